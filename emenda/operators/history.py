@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from emenda.functions.logic import first_label, struct_of
 from emenda.functions.times import instant
 from emenda.model.spec import ObjectType
-from emenda.operators.feeds import CHANGES_TABLE, feed_order
+from emenda.operators.feeds import CHANGES_TABLE, IS_DELETE, feed_order
 from emenda.operators.layer import Layer
 from emenda.operators.reconcile import winning_values, with_computed
 from emenda.plans.keyed import aggregate, union_all
@@ -23,8 +23,8 @@ _GREATEST_BIGINT = f"{2**63 - 1}L"
 
 
 def source_versions(spec: ObjectType, feed: DataFrame) -> DataFrame:
-    """The versions in the source table's change feed."""
-    source = struct_of([*feed_order(spec), *spec.values])
+    """The versions in the source table's change feed. A delete carries the removed values, which must not show."""
+    source = struct_of([*feed_order(spec), *[f"IF({IS_DELETE}, NULL, {name}) AS {name}" for name in spec.values]])
     return feed.where(CHANGES_TABLE).selectExpr(*spec.keys, "_commit_timestamp AS instant", f"{source} AS source")
 
 
