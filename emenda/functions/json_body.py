@@ -1,28 +1,32 @@
 """Strict reading of JSON request bodies, and the rules that turn a field into a property value.
 
-Fields are read as variants, which keep apart what a struct of strings would confuse: an absent field and a
-JSON null, the number ``7`` and the string ``"7"``.
+Fields are read as variants, which keep apart what a struct of strings would confuse: an absent field and a JSON
+null, the number ``7`` and the string ``"7"``.
 """
 
 from collections.abc import Sequence
 
 from emenda.functions.text import matches, one_of, strict_date, trimmed
-from emenda.model.spec import Property
+from emenda.model.spec import Property, exact_digits
 
 JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
+_NUMBER_FAMILIES = ("int", "bigint", "double", "decimal")
+_JSON_TYPES = {"boolean": "BOOLEAN", "array": "ARRAY", "struct": "OBJECT", "map": "OBJECT"}
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def parse_body(body: str, fields: Sequence[str]) -> str:
-    """Parse ``body`` once, for :func:`is_object` and :func:`field_of`. Of repeated fields the last counts.
+    """Parse ``body`` once, for :func:`is_object` and :func:`field_of`.
 
-    ``from_json`` ignores whatever follows the first value. So the body is parsed as the first element of an
-    array whose second element is a seal, which is only reached if nothing trails the body.
+    Spark's JSON readers ignore whatever follows the first value. So the body is parsed as the first element of an
+    array whose second element is a seal, which is only reached if nothing trails the body. The quick reader gives up
+    on a repeated field; the slow one then takes its last value.
     """
-    columns = "".join(f"`{field}`: variant, " for field in fields)
+    schema = f"'array<struct<{''.join(f'`{field}`: variant, ' for field in fields)}_seal: bigint>>'"
     sealed = f"""concat('[', {body}, ',{{"_seal":', CAST(xxhash64({body}) AS string), '}}]')"""
-    return f"from_json({sealed}, 'array<struct<{columns}_seal: bigint>>', {_STRICT})"
+    quick = f"try_variant_get(try_parse_json({sealed}), '$', {schema})"
+    return f"coalesce({quick}, from_json({sealed}, {schema}, {_STRICT}))"
 
 
 def is_object(parsed: str, body: str) -> str:
@@ -30,27 +34,37 @@ def is_object(parsed: str, body: str) -> str:
     return f"(get({parsed}, 0) IS NOT NULL AND get({parsed}, 1)._seal <=> xxhash64({body}))"
 
 
-def field_of(parsed: str, body: str, field: str) -> str:
+def fields_of_nested(body: str) -> str:
+    """The top-level field names of a body that may hold a nested object, else null."""
+    return f"CASE WHEN locate('{{', {body}, instr({body}, '{{') + 1) > 0 THEN json_object_keys({body}) END"
+
+
+def field_of(parsed: str, nested_fields: str, field: str) -> str:
     """A top-level field as a variant, null if absent.
 
-    A variant cannot hold a nested object that repeats a key, and Spark reads such a field as absent. It is
-    present all the same, so it gets a stand-in that no rule accepts.
+    A variant cannot hold a nested object that repeats a key, and Spark reads such a field as absent. It is present
+    all the same, so it gets a stand-in that no rule accepts.
     """
-    unreadable = f"{body} RLIKE '[{{][^{{]*+[{{]' AND array_contains(json_object_keys({body}), '{field}')"
-    return f"coalesce(get({parsed}, 0).`{field}`, CASE WHEN {unreadable} THEN CAST(X'' AS variant) END)"
+    stand_in = f"CASE WHEN array_contains({nested_fields}, '{field}') THEN CAST(X'00' AS variant) END"
+    return f"coalesce(get({parsed}, 0).`{field}`, {stand_in})"
 
 
-def clean_value(prop: Property, variant: str) -> str:
-    """The value of ``prop`` that a field supplies, or null if the field breaks the property's rules."""
-    if prop.type == "string":
-        return _text(prop, variant)
-    if prop.type == "date":
-        return strict_date(_if_json_type(variant, "STRING", "string"))
-    if prop.type in ("int", "bigint", "double") or prop.type.startswith("decimal"):
-        return _number(prop, variant)
-    family = prop.type.partition("<")[0]
-    json_type = {"boolean": "BOOLEAN", "timestamp": "STRING", "array": "ARRAY"}.get(family, "OBJECT")
-    return _if_json_type(variant, json_type, prop.type)
+def cleaning_steps(prop: Property, variant: str) -> tuple[str, str, str]:
+    """From a field to the value of ``prop`` that it supplies, or to null if it breaks the property's rules.
+
+    The steps take the field's content, read it as the property's type, and check it. Each finds the result of the one
+    before under the property's name, so that nothing costly is computed twice.
+    """
+    value = prop.name
+    checked = f"CASE WHEN {within_rules(prop, value)} THEN try_cast({value} AS {prop.type}) END"
+    if prop.family in _NUMBER_FAMILIES:
+        # Forms send an empty number as null or blank, which counts as 0.
+        text = trimmed(f"try_variant_get({variant}, '$', 'string')")
+        return f"IF(is_variant_null({variant}), '', {text})", _number(prop, value), checked
+    has_type = f"startswith(schema_of_variant({variant}), '{_JSON_TYPES.get(prop.family, 'STRING')}')"
+    content_type = "string" if prop.family == "date" else prop.type
+    content = f"CASE WHEN {has_type} THEN try_variant_get({variant}, '$', '{content_type}') END"
+    return content, strict_date(value) if prop.family == "date" else trimmed(value) if prop.length else value, checked
 
 
 def within_rules(prop: Property, value: str) -> str:
@@ -65,31 +79,19 @@ def within_rules(prop: Property, value: str) -> str:
     return f"({' AND '.join(tests)})"
 
 
-def _if_json_type(variant: str, json_type: str, data_type: str) -> str:
-    has_type = f"startswith(schema_of_variant({variant}), '{json_type}')"
-    return f"CASE WHEN {has_type} THEN try_variant_get({variant}, '$', '{data_type}') END"
-
+def _number(prop: Property, text: str) -> str:
+    """The number that ``text`` spells, not yet rounded: ``-0.001`` must not pass for a valid zero.
 
-def _text(prop: Property, variant: str) -> str:
-    text = _if_json_type(variant, "STRING", "string")
-    value = trimmed(text) if prop.length else text
-    return f"CASE WHEN {within_rules(prop, value)} THEN {value} END"
-
-
-def _number(prop: Property, variant: str) -> str:
-    """A JSON number, or a string that spells one. Forms send an empty number as null or blank: that is 0.
-
-    Bounds are tested before rounding, so ``-0.001`` is not a valid zero. The wide decimal is exact near a
-    bound, and the double catches magnitudes that the decimal cannot hold.
+    Extreme exponents are judged as doubles, since converting them to a decimal could take a task hours.
     """
-    sent = trimmed(f"try_variant_get({variant}, '$', 'string')")
-    blank = f"is_variant_null({variant}) OR (schema_of_variant({variant}) = 'STRING' AND {sent} = '')"
-    value = f"try_cast({sent} AS {prop.type})"
-    in_range = [within_rules(prop, f"try_cast({sent} AS double)")]
-    if prop.bounds:
-        digits = max(len(bound.lstrip("-").partition(".")[0]) for bound in prop.bounds)
-        in_range.append(within_rules(prop, f"try_cast({sent} AS decimal(38, {38 - digits}))"))
-    return (
-        f"CASE WHEN {matches(sent, JSON_NUMBER)} THEN CASE WHEN {' AND '.join(in_range)} THEN {value} END "
-        f"WHEN ({blank}) AND {within_rules(prop, '0')} THEN CAST(0 AS {prop.type}) END"
-    )
+    rough = f"try_cast({text} AS double)"
+    if prop.family == "double":
+        number = f"nullif(nullif({rough}, double('inf')), double('-inf'))"
+    else:
+        exact = f"try_cast({text} AS decimal(38, {38 - exact_digits(prop.type)[0]}))"
+        if prop.family != "decimal":
+            exact = f"CASE WHEN {exact} % 1 = 0 THEN {exact} END"
+        number = f"""
+            CASE WHEN abs({rough}) < 1e-38 THEN IF({within_rules(prop, rough)}, 0, NULL)
+                 WHEN abs({rough}) < 1e38 THEN {exact} END"""
+    return f"CASE WHEN {text} = '' THEN 0 WHEN {matches(text, JSON_NUMBER)} THEN {number} END"

@@ -54,6 +54,13 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+def exact_digits(data_type: str) -> tuple[int, int] | None:
+    """How many digits an integer or decimal type can have before and after the point; ``None`` for other types."""
+    if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", data_type):
+        return int(decimal[1]) - int(decimal[2]), int(decimal[2])
+    return {"int": (10, 0), "bigint": (19, 0)}.get(data_type)
+
+
 @dataclass(frozen=True)
 class Property:
     """One column of an object type.
@@ -92,6 +99,11 @@ class Property:
         if self.kind == "link" and not (self.target and self.link_name):
             raise DeclarationError(f"{self.name}: a link needs a target and a link_name")
 
+    @property
+    def family(self) -> str:
+        """The type without its parameters: ``decimal`` for ``decimal(12,2)``, ``array`` for ``array<string>``."""
+        return re.split("[(<]", self.type)[0]
+
     @property
     def field(self) -> str:
         """The property's name in request bodies: ``hire_date`` is sent as ``hireDate``."""
@@ -149,8 +161,11 @@ class ObjectType:
         except AnalysisException as error:
             raise DeclarationError(f"{self.name}: {error.getMessage()}") from error
         for column in declared:
+            spelled = column.dataType.simpleString()
             if not _is_supported(column.dataType):
-                raise DeclarationError(f"{column.name}: unknown type {column.dataType.simpleString()}")
+                raise DeclarationError(f"{column.name}: unknown type {spelled}")
+            if self[column.name].type != spelled:
+                raise DeclarationError(f"{column.name}: write the type as {spelled}")
 
     def __getitem__(self, name: str) -> Property:
         for prop in self.properties:

@@ -96,10 +96,18 @@ def outcome_of(spec: ObjectType, state: str = "_state") -> str:
     return first_label(refusals | by_rule, "not_found")
 
 
-def judge(layer: Layer, validated: DataFrame) -> tuple[DataFrame, Timeline]:
-    """Add each validated request's ``outcome``. The timeline is returned for further running aggregates."""
+def judge(
+    layer: Layer,
+    requests: DataFrame,
+    actions: Sequence[Action] | None = None,
+    targets: Sequence[Layer] = (),
+    strict: bool = False,
+) -> tuple[DataFrame, Timeline]:
+    """:func:`action_outcomes`, and the timeline by which its rows are partitioned, for further running aggregates."""
     spec = layer.spec
-    timeline = Timeline.of(validated, spec.keys, "seq")
+    actions = actions or spec.actions()
+    timeline = Timeline.of(requests.where(one_of("op", [action.op for action in actions])), spec.keys, "seq")
+    validated = check_targets(spec, validate_actions(spec, requests, actions, strict), targets)
     started = timeline.attach(validated, layer.key_states("_start"))
     judged = with_state(spec, started, timeline, start="coalesce(_start, 'absent')")
     return judged.selectExpr("*", f"{outcome_of(spec)} AS outcome").drop("_start"), timeline
@@ -112,13 +120,11 @@ def action_outcomes(
     targets: Sequence[Layer] = (),
     strict: bool = False,
 ) -> DataFrame:
-    """Every request for ``actions``, validated and with the ``outcome`` that it would have had on its turn.
+    """Every raw request for ``actions``, validated and with the ``outcome`` that it would have had on its turn.
 
     New links must point at objects that are visible in ``targets``.
     """
-    validated = validate_actions(layer.spec, requests, actions, strict)
-    judged, _ = judge(layer, stage(check_targets(layer.spec, validated, targets)))
-    return judged.drop("_slice")
+    return judge(layer, requests, actions, targets, strict)[0].drop("_slice")
 
 
 def with_status_code(judged: DataFrame) -> DataFrame:
@@ -133,52 +139,46 @@ def refusal_columns(spec: ObjectType) -> list[str]:
 
 
 def patches(spec: ObjectType, order: str = "seq") -> dict[str, str]:
-    """For each column of the edit row: ``(at, value)`` if an accepted request writes it, else null.
+    """For each group of columns that are written together: their values if a request writes them, else null.
 
-    A create writes every column, which is what clears the overrides of a pair that is linked again.
+    A patch is a struct that begins with the request's place in the ``order``, so the greatest patch is the last.
     """
-    writes = {name: (f"_verb = 'create' OR {name} IS NOT NULL OR property = '{name}'", name) for name in spec.values}
-    writes["is_new"] = ("_verb = 'create'", "true")
-    writes["is_deleted"] = ("_verb IN ('create', 'delete')", "_verb = 'delete'")
-    writes["editor"] = ("true", "editor")
-    writes["updated_at"] = ("true", "ts")
     return {
-        name: f"CASE WHEN {IS_ACCEPTED} AND ({written}) THEN named_struct('at', {order}, 'value', {value}) END"
-        for name, (written, value) in writes.items()
+        group: f"""CASE WHEN {IS_ACCEPTED} AND ({written})
+                   THEN struct({order} AS _at, {", ".join(f"{value} AS {name}" for name, value in values.items())}) END"""
+        for group, (written, values) in _column_groups(spec).items()
     }
 
 
-def patched_columns(spec: ObjectType, stored: str, patch: Mapping[str, str]) -> list[str]:
-    """The non-key columns of the edit row ``stored``, which may be missing, with the given patches on top."""
-    columns = []
-    for name in spec.hot_columns:
-        if name in spec.keys:
-            continue
-        kept = f"{stored}.{name} IS TRUE" if name in ("is_new", "is_deleted") else f"{stored}.{name}"
-        value = f"IF({patch[name]} IS NULL, {kept}, ({patch[name]}).value)" if name in patch else kept
-        columns.append(f"{value} AS {name}")
-    return columns
+def patched_columns(spec: ObjectType, stored: str) -> list[str]:
+    """The non-key columns of the edit row ``stored`` under the :func:`patches`, which are columns by their names."""
+    patched = {
+        name: f"IF({group} IS NULL, {_kept(stored, name)}, {group}.{name})"
+        for group, (_, values) in _column_groups(spec).items()
+        for name in values
+    }
+    return _edit_row(spec, stored, patched)
 
 
 def changed_edits(spec: ObjectType, edits: DataFrame, judged: DataFrame, order: str = "seq") -> DataFrame:
     """The edit rows that the accepted requests leave behind, for the keys that have any."""
-    last = {f"_last_{name}": f"max({patch})" for name, patch in patches(spec, order).items()}
+    last = {group: f"max({patch})" for group, patch in patches(spec, order).items()}
     folded = aggregate(judged.where(IS_ACCEPTED), spec.keys, **last)
-    columns = patched_columns(spec, "stored", {name: f"_last_{name}" for name in patches(spec)})
-    return folded.join(edits.alias("stored"), spec.keys, "left").selectExpr(*spec.keys, *columns)
+    return folded.join(edits.alias("stored"), spec.keys, "left").selectExpr(*spec.keys, *patched_columns(spec, "stored"))
 
 
-def with_row_images(spec: ObjectType, judged: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add ``_before`` and ``_after``: the key's edit row around each request, null while it has none.
+def with_row_before(spec: ObjectType, judged: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add ``_before``, the edit row that each request finds, given the row ``_stored`` before all of them."""
+    running = timeline.with_earlier(judged, **{group: ("max", patch) for group, patch in patches(spec).items()})
+    before = f"IF(_stamp_patch IS NULL, _stored, {struct_of(patched_columns(spec, '_stored'))})"
+    return running.selectExpr(*judged.columns, f"{before} AS _before")
 
-    ``judged`` carries the row before all of its requests as the struct ``_stored``.
-    """
-    own = patches(spec)
-    earlier = {name: f"_last_{name}" for name in own}
-    running = timeline.with_earlier(judged, **{earlier[name]: ("max", patch) for name, patch in own.items()})
-    before = f"IF(_last_editor IS NULL, _stored, {struct_of(patched_columns(spec, '_stored', earlier))})"
-    after = f"IF({IS_ACCEPTED}, {struct_of(patched_columns(spec, '_before', own))}, _before)"
-    return running.selectExpr(*judged.columns, f"{before} AS _before").selectExpr("*", f"{after} AS _after")
+
+def with_row_after(spec: ObjectType, judged: DataFrame) -> DataFrame:
+    """Add ``_after``, the edit row that each request leaves, given the row ``_before`` it."""
+    own = judged.selectExpr("*", *[f"{patch} AS {group}" for group, patch in patches(spec).items()])
+    after = f"IF({IS_ACCEPTED}, {struct_of(patched_columns(spec, '_before'))}, _before)"
+    return own.selectExpr(*judged.columns, f"{after} AS _after")
 
 
 def apply_actions(
@@ -193,18 +193,10 @@ def apply_actions(
     return upsert(layer.edits, stage(changed_edits(layer.spec, layer.edits, judged)), layer.spec.keys)
 
 
-def overwritten(
-    spec: ObjectType, stored: str, values: Mapping[str, str], editor: str, now: datetime | None
-) -> list[str]:
-    """The non-key columns of the edit row ``stored`` after ``editor`` has set some of them to SQL ``values``."""
-    written = {**values, "editor": quote(editor), "updated_at": instant(now)}
-    return patched_columns(spec, stored, {name: f"named_struct('value', {v})" for name, v in written.items()})
-
-
 def tombstones(spec: ObjectType, edits: DataFrame, keys: DataFrame, editor: str, now: datetime | None) -> DataFrame:
     """The edit rows that delete the distinct ``keys``. Their overrides are kept."""
     stored = keys.selectExpr(*spec.keys).join(edits.alias("stored"), spec.keys, "left")
-    return stored.selectExpr(*spec.keys, *overwritten(spec, "stored", {"is_deleted": "true"}, editor, now))
+    return stored.selectExpr(*spec.keys, *_edit_row(spec, "stored", {"is_deleted": "true"} | _stamp(editor, now)))
 
 
 def edit_where(
@@ -224,5 +216,33 @@ def edit_where(
         *spec.keys, "_stored", *[f"try_cast(({value}) AS {spec[name].type}) AS {name}" for name, value in values.items()]
     )
     error = first_label({name: f"NOT {within_rules(spec[name], name)}" for name in values})
-    columns = overwritten(spec, "_stored", {name: name for name in values}, editor, now)
+    columns = _edit_row(spec, "_stored", {name: name for name in values} | _stamp(editor, now))
     return proposed.selectExpr(*spec.keys, *columns, f"{error} AS error")
+
+
+def _column_groups(spec: ObjectType) -> dict[str, tuple[str, dict[str, str]]]:
+    """Group name -> (which requests write it, its columns' new values).
+
+    A create writes every group, which is what clears the overrides of a pair that is linked again.
+    """
+    groups = {
+        "_stamp_patch": ("true", {"editor": "editor", "updated_at": "ts"}),
+        "_birth_patch": ("_verb = 'create'", {p.name: p.name for p in spec.of_kind("source")} | {"is_new": "true"}),
+        "_death_patch": ("_verb IN ('create', 'delete')", {"is_deleted": "_verb = 'delete'"}),
+    }
+    for name in (prop.name for prop in spec.of_kind("editable", "link")):
+        groups[f"_patch_{name}"] = (f"_verb = 'create' OR {name} IS NOT NULL OR property = '{name}'", {name: name})
+    return groups
+
+
+def _kept(stored: str, name: str) -> str:
+    """A column of the edit row ``stored``. A row that does not exist yet has null values and false flags."""
+    return f"{stored}.{name} IS TRUE" if name in ("is_new", "is_deleted") else f"{stored}.{name}"
+
+
+def _edit_row(spec: ObjectType, stored: str, values: Mapping[str, str]) -> list[str]:
+    return [f"{values.get(name, _kept(stored, name))} AS {name}" for name in spec.hot_columns if name not in spec.keys]
+
+
+def _stamp(editor: str, now: datetime | None) -> dict[str, str]:
+    return {"editor": quote(editor), "updated_at": instant(now)}

@@ -12,7 +12,7 @@ from emenda.functions.times import BRIDGE_INTERVAL, interval_start
 from emenda.model.spec import ObjectType
 from emenda.operators.actions import IS_ACCEPTED, judge
 from emenda.operators.layer import Layer
-from emenda.operators.validation import requests_for, validate_actions
+from emenda.operators.validation import requests_for
 from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.pointers import nodes_on_paths
 from emenda.plans.staging import stage
@@ -81,7 +81,7 @@ def optimistic_lock_replay(spec: ObjectType, edits: DataFrame, requests: DataFra
 def lost_updates(layer: Layer, requests: DataFrame, interval: timedelta = BRIDGE_INTERVAL) -> DataFrame:
     """The writes that another editor replaced within one bridge interval, so no durable row ever held them."""
     spec = layer.spec
-    judged, timeline = judge(layer, stage(validate_actions(spec, requests).drop("body")))
+    judged, timeline = judge(layer, requests)
     writes = {
         prop.name: f"""
             CASE WHEN {IS_ACCEPTED} AND (_verb = 'edit' AND {prop.name} IS NOT NULL OR property = '{prop.name}')

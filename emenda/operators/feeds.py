@@ -56,11 +56,11 @@ def presence_changes(spec: ObjectType, feed: DataFrame) -> DataFrame:
     return aggregate(changes, [*spec.keys, "instant"], change="max(struct(_commit_version, _change_type))")
 
 
-def with_presence(spec: ObjectType, requests: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add ``_in_source``: whether the ``changes`` up to a request's ``ts`` leave its key in the source.
+def presence_at(spec: ObjectType, requests: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per key and ``ts`` of the requests: whether the ``changes`` up to then leave the key ``in_source``.
 
-    It is null before the key's first change. This as-of join is a running maximum over both sides merged in time, so
-    a key's requests are never paired with all of its changes.
+    There is no row before a key's first change. This as-of join is a running maximum over both sides merged in time,
+    so a key's requests are never paired with all of its changes.
     """
     keys, moment = spec.keys, [*spec.keys, "ts"]
     asked = requests.selectExpr(*moment, "true AS _is_asked")
@@ -68,8 +68,8 @@ def with_presence(spec: ObjectType, requests: DataFrame, changes: DataFrame) ->
     events = union_all([asked, relevant.withColumnRenamed("instant", "ts")])
     moments = aggregate(events, moment, change="max(change)", _is_asked="max(_is_asked)")
     running = Timeline.of(events, keys, "unix_micros(ts)").with_earlier(moments, _earlier=("max", "change"))
-    is_present = "greatest(change, _earlier)._change_type != 'delete' AS _in_source"
-    return lookup(requests, running.where("_is_asked").selectExpr(*moment, is_present), moment)
+    in_source = "greatest(change, _earlier)._change_type != 'delete' AS in_source"
+    return running.where("_is_asked").selectExpr(*moment, in_source).where("in_source IS NOT NULL")
 
 
 def commit_audit(spec: ObjectType, feed: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ member of a project. Any hub may have a large part of all links.
 
 from pyspark.sql import DataFrame
 
-from emenda.plans.keyed import aggregate, lookup, union_all
+from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.pointers import follow_to_end
-from emenda.plans.staging import stage, stage_measured
+from emenda.plans.staging import read_together, stage, stage_measured
 
 # A member with more hubs than this has them cut into blocks of about this size.
 BLOCK_SIZE = 256
@@ -25,18 +25,25 @@ def reachable_from(pairs: DataFrame, starts: DataFrame) -> DataFrame:
     """
     pairs = stage(pairs.toDF("member", "hub"))
     connecting = aggregate(pairs, ["member"], hubs="count(*)").where("hubs > 1").drop("hubs")
-    edges = stage(lookup(pairs, connecting, ["member"], "inner"))
+    edges, left = stage_measured(lookup(pairs, connecting, ["member"], "inner"), hubs="approx_count_distinct(hub)")
     levels = [stage(starts.toDF("hub").selectExpr("hub", "hub AS nearest_start", "0 AS hops"))]
+    passed = 0
     while True:
         members = aggregate(lookup(edges, levels[-1], ["hub"], "inner"), ["member"], nearest_start="min(nearest_start)")
         hubs = aggregate(lookup(edges, members, ["member"], "inner"), ["hub"], nearest_start="min(nearest_start)")
         # Links go both ways, so a neighbour that has been seen before is on one of the last two levels.
-        unseen = hubs.join(union_all(levels[-2:]), "hub", "left_anti")
-        level, counts = stage_measured(unseen.selectExpr("*", f"{2 * len(levels)} AS hops"), hubs="count(*)")
-        if not counts["hubs"]:
+        unseen = hubs.join(read_together(levels[-2:]), "hub", "left_anti")
+        level, found = stage_measured(unseen.selectExpr("*", f"{2 * len(levels)} AS hops"), hubs="count(*)")
+        if not found["hubs"]:
             break
+        # Once most hubs lie behind the search, their edges are dropped, which makes its long thin tail cheap.
+        if passed > left["hubs"] / 2:
+            ahead = lookup(edges, read_together(levels), ["hub"], "left_anti")
+            edges, left = stage_measured(ahead, hubs="approx_count_distinct(hub)")
+            passed = 0
         levels.append(level)
-    hubs = union_all(levels)
+        passed += found["hubs"]
+    hubs = read_together(levels)
     members = aggregate(lookup(pairs, hubs, ["hub"], "inner"), ["member"], via="min(struct(hops, nearest_start))")
     return hubs.selectExpr("true AS is_hub", "hub AS id", "hops", "nearest_start").union(
         members.selectExpr("false", "member", "via.hops + 1", "via.nearest_start")
@@ -62,11 +69,13 @@ def components(pairs: DataFrame) -> DataFrame:
         edges = _renamed(_renamed(edges, "high", merges[-1]), "low", merges[-1])
         edges = edges.selectExpr("greatest(high, low) AS high", "least(high, low) AS low")
 
-    labels = pairs.selectExpr("hub AS node", "hub AS last").where("false")
-    for merged in reversed(merges):
-        labels = stage(_renamed(merged, "last", labels).union(labels))
-    objects = pairs.selectExpr("true AS is_hub", "hub AS id", "hub AS component_id").distinct()
-    objects = _renamed(objects.union(anchors.selectExpr("false", "member", "anchor")), "component_id", labels)
+    labels = pairs.selectExpr("hub AS node", "hub AS last").distinct()
+    for merged in merges:
+        labels = _renamed(labels, "last", merged)
+    labels = stage(labels)
+    objects = labels.selectExpr("true AS is_hub", "node AS id", "last AS component_id").union(
+        _renamed(anchors, "anchor", labels).selectExpr("false", "member", "anchor")
+    )
     sizes = aggregate(objects, ["component_id"], members="count_if(NOT is_hub)", hubs="count_if(is_hub)")
     return lookup(objects, sizes, ["component_id"])
 

@@ -72,19 +72,14 @@ def advanced_states(spec: ObjectType, states: DataFrame, versions: DataFrame) ->
     keys = spec.keys
     named = states.join(versions.selectExpr(*keys).distinct(), keys, "left_semi")
     held = named.selectExpr(*keys, "source AS old_source", "edit AS old_edit")
-    merged = newest_versions(spec, versions).join(held, keys, "left").selectExpr(
-        *keys, "greatest(source, old_source) AS source", "greatest(edit, old_edit) AS edit", "old_source", "old_edit"
-    )
+    merged = _advanced(newest_versions(spec, versions).join(held, keys, "left"), *keys)
     return merged.where("NOT (source <=> old_source AND edit <=> old_edit)")
 
 
 def object_changes(spec: ObjectType, advanced: DataFrame) -> DataFrame:
     """The objects that :func:`advanced_states` insert, update or delete. A masked change gives no row."""
-    compared = advanced.selectExpr(
-        *spec.keys, f"{_object(spec, 'old_source', 'old_edit')} AS _old", f"{_object(spec, 'source', 'edit')} AS _new"
-    )
     change_type = first_label({"insert": "_old IS NULL", "delete": "_new IS NULL"}, "update")
-    changes = compared.where("NOT _old <=> _new").selectExpr(
+    changes = _turns(spec, advanced, *spec.keys).selectExpr(
         f"{change_type} AS change_type", *spec.keys, *[f"coalesce(_new, _old).{name} AS {name}" for name in spec.values]
     )
     return with_computed(spec, changes)
@@ -93,38 +88,40 @@ def object_changes(spec: ObjectType, advanced: DataFrame) -> DataFrame:
 def gold_history(layer: Layer, source_feed: DataFrame, edit_feed: DataFrame) -> DataFrame:
     """One row for each longest interval in which an object was visible with the same values.
 
-    ``valid_from`` is null for a state that the snapshot holds, and ``valid_to`` for one that never ends. An
-    interval is written by the change that closes it, and each key gets a closing moment at the end of time, so
-    only earlier rows are ever needed.
+    ``valid_from`` is null for a state that the snapshot holds, and ``valid_to`` for one that never ends. All changes of
+    one instant act together.
     """
     spec, keys = layer.spec, layer.spec.keys
-    start, end = f"-{_GREATEST_BIGINT}", _GREATEST_BIGINT
     changes = feed_versions(spec, source_feed, edit_feed)
-    timeline = Timeline.of(changes.selectExpr("*", "unix_micros(instant) AS _at"), keys, "_at")
+    timeline = Timeline.of(changes, keys, f"coalesce(unix_micros(instant), -{_GREATEST_BIGINT})")
     versions = snapshot_versions(layer).unionByName(changes)
-    stamped = versions.selectExpr(*keys, f"coalesce(unix_micros(instant), {start}) AS _at", "source", "edit")
-    closed = union_all([stamped, versions.selectExpr(*keys, f"{end} AS _at")])
-    moments = aggregate(closed, [*keys, "_at"], source="max(source)", edit="max(edit)")
-
+    moments = aggregate(versions, [*keys, "instant"], source="max(source)", edit="max(edit)")
     states = timeline.with_earlier(moments, old_source=("max", "source"), old_edit=("max", "edit"))
-    states = states.selectExpr("*", "greatest(source, old_source) AS new_source", "greatest(edit, old_edit) AS new_edit")
-    turns = states.selectExpr(
-        *timeline.partition,
-        "_at",
-        f"{_object(spec, 'old_source', 'old_edit')} AS _old",
-        f"IF(_at = {end}, NULL, {_object(spec, 'new_source', 'new_edit')}) AS _new",
-    ).where("NOT _old <=> _new")
-    numbered = timeline.with_earlier(turns, _since=("max", "_at"), _opened=("sum", "IF(_new IS NULL, 0, 1)"))
-    intervals = numbered.where("_old IS NOT NULL").selectExpr(
+    turns = _turns(spec, _advanced(states, *timeline.partition, "instant"), *timeline.partition, "instant")
+    numbered = timeline.with_neighbours(
+        turns, earlier={"_opened": ("sum", "IF(_new IS NULL, 0, 1)")}, later={"valid_to": ("min", "instant")}
+    )
+    intervals = numbered.where("_new IS NOT NULL").selectExpr(
         *keys,
-        "CAST(_opened AS int) AS version_no",
-        f"timestamp_micros(nullif(_since, {start})) AS valid_from",
-        f"timestamp_micros(nullif(_at, {end})) AS valid_to",
-        *[f"_old.{name}" for name in spec.values],
+        "CAST(coalesce(_opened, 0) + 1 AS int) AS version_no",
+        "instant AS valid_from",
+        "valid_to",
+        *[f"_new.{name}" for name in spec.values],
     )
     return with_computed(spec, intervals)
 
 
+def _advanced(states: DataFrame, *kept: str) -> DataFrame:
+    newest = ["greatest(source, old_source) AS source", "greatest(edit, old_edit) AS edit"]
+    return states.selectExpr(*kept, *newest, "old_source", "old_edit")
+
+
+def _turns(spec: ObjectType, advanced: DataFrame, *kept: str) -> DataFrame:
+    """The rows where the object that readers see differs between the ``_old`` and the ``_new`` state."""
+    old, new = _object(spec, "old_source", "old_edit"), _object(spec, "source", "edit")
+    return advanced.selectExpr(*kept, f"{old} AS _old", f"{new} AS _new").where("NOT _old <=> _new")
+
+
 def _is_visible(source: str, edit: str) -> str:
     return f"coalesce(NOT {edit}.is_deleted, {source}._change_type != 'delete', false)"
 

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emenda.functions.logic import first_label, struct_of
 from emenda.functions.text import matches, strict_date
-from emenda.model.spec import ObjectType
+from emenda.model.spec import ObjectType, exact_digits
 from emenda.plans.keyed import aggregate, greatest_per_key, lookup
 
 
@@ -109,8 +108,7 @@ def _typed(text: str, data_type: str) -> str:
     if data_type == "date":
         return strict_date(text)
     if data_type.startswith("decimal"):
-        decimal = T.DataType.fromDDL(data_type)
-        fraction = f"([.][0-9]{{1,{decimal.scale}}})?" if decimal.scale else ""
-        amount = f"-?[0-9]{{1,{max(1, decimal.precision - decimal.scale)}}}{fraction}"
+        whole, fraction = exact_digits(data_type)
+        amount = f"-?[0-9]{{1,{max(1, whole)}}}" + (f"([.][0-9]{{1,{fraction}}})?" if fraction else "")
         return f"CASE WHEN {matches(text, amount)} THEN try_cast({text} AS {data_type}) END"
     return f"try_cast({text} AS {data_type})"

@@ -11,6 +11,7 @@ from emenda.functions.text import WHITE_SPACE, quote, trimmed
 from emenda.operators.layer import Layer, visibility_of
 from emenda.operators.reconcile import provenance
 from emenda.plans.keyed import aggregate, lookup
+from emenda.plans.staging import stage
 
 PAGE_SIZE = 200
 
@@ -72,9 +73,10 @@ def search_pages(
     texts = [f"_lower_{name}" for name in columns]
     listed = [row.term for row in terms.take(max_inline_terms + 1)]
     if 0 < len(listed) <= max_inline_terms:
-        found = _match_inline(lowered, listed, texts)
+        matched = F.array_compact(F.array(*[F.when(_fits(texts, _pattern(F.lit(term))), term) for term in listed]))
+        found = stage(lowered.select(*objects.columns, matched.alias("_terms"))).selectExpr("*", "explode(_terms) AS term")
     else:
-        found = _match_by_anchor(lowered, terms, texts)
+        found = stage(_match_by_anchor(lowered, terms, texts).select(*objects.columns, "term"))
     position = f"row_number() OVER (PARTITION BY term ORDER BY {', '.join(keys)}) AS page_position"
     pages = found.selectExpr("term", position, *objects.columns).where(f"page_position <= {limit}")
     return pages.join(aggregate(found, ["term"], total_matches="count(*)"), "term")
@@ -90,11 +92,6 @@ def _fits(texts: Sequence[Column | str], pattern: Column) -> Column:
     return reduce(or_, [F.like(text, pattern) for text in texts])
 
 
-def _match_inline(objects: DataFrame, terms: Sequence[str], texts: Sequence[str]) -> DataFrame:
-    tests = [F.when(_fits(texts, _pattern(F.lit(term))), term) for term in terms]
-    return objects.withColumn("term", F.explode(F.array(*tests))).where("term IS NOT NULL")
-
-
 def _match_by_anchor(objects: DataFrame, terms: DataFrame, texts: Sequence[str]) -> DataFrame:
     """Test a term only on the objects that contain its anchor, the end of its longest literal run.
 

@@ -6,17 +6,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from emenda.functions.logic import all_labels, any_true, count_true, first_label, struct_of
 from emenda.functions.text import quote
-from emenda.model.spec import DeclarationError, ObjectType, Property
+from emenda.model.spec import DeclarationError, ObjectType, Property, exact_digits
 from emenda.operators.layer import Layer
 from emenda.plans.keyed import aggregate, union_all
 
 # The changes of type that keep every value, besides those to a decimal with as many digits on both sides.
 WIDENINGS = {("int", "bigint"), ("int", "double")}
-INTEGER_DIGITS = {"int": 10, "bigint": 19}
 
 
 def overrides_any(spec: ObjectType, edit: str) -> str:
@@ -197,11 +195,7 @@ def _is_cleared(name: str) -> str:
 
 
 def _keeps_every_value(old_type: str, new_type: str) -> bool:
-    old, new = T.DataType.fromDDL(old_type), T.DataType.fromDDL(new_type)
-    if old == new or (old.simpleString(), new.simpleString()) in WIDENINGS:
-        return True
-    if old.simpleString() in INTEGER_DIGITS:
-        old = T.DecimalType(INTEGER_DIGITS[old.simpleString()], 0)
-    if isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType):
-        return new.scale >= old.scale and new.precision - new.scale >= old.precision - old.scale
-    return False
+    old, new = exact_digits(old_type), exact_digits(new_type)
+    if old and new and new_type.startswith("decimal"):
+        return new[0] >= old[0] and new[1] >= old[1]
+    return old_type == new_type or (old_type, new_type) in WIDENINGS

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from emenda.functions.json_body import clean_value, field_of, is_object, parse_body
+from emenda.functions.json_body import cleaning_steps, field_of, fields_of_nested, is_object, parse_body
 from emenda.functions.logic import all_labels, any_true, first_label
 from emenda.functions.text import one_of, quote
 from emenda.model.rules import DEFAULT_EDITOR
@@ -30,26 +30,24 @@ def validate_actions(
     """One row per request for ``actions`` (by default create, edit, revert and delete).
 
     ``error`` names the first thing wrong: a key column, ``body``, a field, ``empty`` for an edit that sets
-    nothing, or ``property`` for a revert of something that cannot be reverted. Without an error, the property
-    columns hold the cleaned values that the request supplies, and ``property`` the column that it reverts.
+    nothing, or ``property`` for a revert of something that cannot be reverted. Such a request keeps its raw ``body``.
+    For the others the property columns hold the cleaned values supplied, and ``property`` the column reverted.
     Fields that an action does not take are ignored, but a ``strict`` edit fails on a protected one.
     """
     actions = actions or spec.actions()
     supplied = [p for p in spec.properties if any(a.verb != "revert" and p in a.properties for a in actions)]
     forbidden = spec.of_kind(*PROTECTED_KINDS) if strict else ()
-    header = ["ts", "op", *spec.keys, "batch_id", "body"]
-    sent = requests_for(requests, actions, *header, f"{EDITOR} AS editor")
-
+    header = ["ts", "op", *spec.keys, "batch_id"]
     fields = dict.fromkeys([*(prop.field for prop in (*supplied, *forbidden)), _REVERTED_FIELD])
-    cleaned = _with_fields(sent, list(fields)).selectExpr(
-        "*",
-        *[f"{clean_value(prop, _sent(prop.field))} AS {prop.name}" for prop in supplied],
-        f"{_by_op({a.op: _reverted_property(a) for a in actions})} AS property",
-    )
+    cleaned = sent = _with_fields(requests_for(requests, actions, *header, "body", f"{EDITOR} AS editor"), list(fields))
+    for step in zip(*[cleaning_steps(prop, _sent(prop.field)) for prop in supplied]):
+        cleaned = cleaned.selectExpr(*sent.columns, *[f"{value} AS {p.name}" for value, p in zip(step, supplied)])
+    cleaned = cleaned.selectExpr("*", f"{_by_op({a.op: _reverted_property(a) for a in actions})} AS property")
     error = _by_op({action.op: first_label(_faults(spec, action, forbidden)) for action in actions})
     return cleaned.selectExpr("*", f"{error} AS error").selectExpr(
         "seq",
         *header,
+        "IF(error IS NULL, NULL, body) AS body",
         "editor",
         f"{_by_op({action.op: quote(action.verb) for action in actions})} AS _verb",
         "error",
@@ -82,10 +80,11 @@ def _sent(field: str) -> str:
 
 
 def _with_fields(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return requests.selectExpr("*", f"{parse_body('body', fields)} AS _parsed").selectExpr(
+    parsed = requests.selectExpr("*", f"{parse_body('body', fields)} AS _parsed", f"{fields_of_nested('body')} AS _names")
+    return parsed.selectExpr(
         *requests.columns,
         f"{is_object('_parsed', 'body')} AS _is_object",
-        *[f"{field_of('_parsed', 'body', field)} AS {_sent(field)}" for field in fields],
+        *[f"{field_of('_parsed', '_names', field)} AS {_sent(field)}" for field in fields],
     )
 
 

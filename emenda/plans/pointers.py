@@ -1,4 +1,4 @@
-"""Following chains of pointers by doubling: a chain of length n takes about log2(n) passes.
+"""Following chains of pointers by jumping ever further, so the number of passes is logarithmic in a chain's length.
 
 ``pointers`` has the columns ``node`` and ``next``, with at most one row per node and no nulls.
 """
@@ -6,30 +6,35 @@
 from pyspark.sql import DataFrame
 
 from emenda.plans.keyed import lookup, union_all
-from emenda.plans.staging import stage, stage_measured
+from emenda.plans.staging import read_together, stage, stage_measured
+
+# Three jumps per pass reach four times as far with each pass, and share one shuffle of the table that they look up.
+JUMPS_PER_PASS = 3
 
 
 def follow_to_end(pointers: DataFrame) -> DataFrame:
     """For every node with a pointer: ``last``, the node where its chain stops, and the ``distance`` to it.
 
-    Both are null if the chain runs into a cycle. Every pass finishes the unfinished chain that is nearest to
-    its end, so a pass that finishes none proves that only cycles are left.
+    Both are null if the chain runs into a cycle. Every pass finishes the unfinished chain that is nearest to its end,
+    so a pass that finishes none proves that only cycles are left.
     """
-    walking = stage(pointers.selectExpr("node", "next AS last", "1L AS distance", "false AS done"))
-    finished: list[DataFrame] = []
+    known = walking = stage(pointers.selectExpr("node", "next AS last", "1L AS distance", "false AS done"))
+    passes = []
     while True:
-        ahead = union_all([walking, *finished]).selectExpr("node AS last", "struct(*) AS ahead")
-        jumped = lookup(walking, ahead, ["last"]).selectExpr(
-            "node",
-            "coalesce(ahead.last, last) AS last",
-            "distance + coalesce(ahead.distance, 0) AS distance",
-            "coalesce(ahead.done, true) AS done",
-        )
-        jumped, counts = stage_measured(jumped, done="count_if(done)", walking="count_if(NOT done)")
-        finished.append(jumped.where("done"))
-        walking = jumped.where("NOT done")
+        ahead = known.selectExpr("node AS last", "struct(last, distance, done) AS ahead")
+        for _ in range(JUMPS_PER_PASS):
+            walking = lookup(walking, ahead, ["last"]).selectExpr(
+                "node",
+                "coalesce(ahead.last, last) AS last",
+                "distance + coalesce(ahead.distance, 0) AS distance",
+                "coalesce(ahead.done, true) AS done",
+            )
+        jumped, counts = stage_measured(walking, done="count_if(done)", walking="count_if(NOT done)")
+        passes.append(jumped)
+        finished, walking = read_together(passes).where("done"), jumped.where("NOT done")
         if not counts["done"] or not counts["walking"]:
-            return union_all([*finished, walking.select("node")]).select("node", "last", "distance")
+            return union_all([finished, walking.select("node")]).drop("done")
+        known = finished.unionByName(walking)
 
 
 def nodes_on_paths(starts: DataFrame, pointers: DataFrame) -> DataFrame:

@@ -6,14 +6,18 @@ size, which is what Spark checks before it broadcasts.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emenda.sources.folders import Folder
 
+# Without dictionaries a file is quicker to write, and its size says more about its size in memory.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _staged: ContextVar[list[Folder] | None] = ContextVar("staged_folders", default=None)
 
 
@@ -34,7 +38,7 @@ def stage_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     folder = scratch_folder(rows.sparkSession)
     if (staged := _staged.get()) is not None:
         staged.append(folder)
-    measured = folder.write(rows, **measures)
+    measured = folder.write(rows, measures, _WRITE_OPTIONS)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), measured
 
 
@@ -43,6 +47,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return stage_measured(rows)[0]
 
 
+def read_together(staged: Sequence[DataFrame]) -> DataFrame:
+    """The union of staged results of one schema as a single scan, which keeps the plans of long loops small."""
+    files = [path for rows in staged for path in rows.inputFiles()]
+    folders = sorted({unquote(path.rpartition("/")[0]) for path in files})
+    return staged[0].sparkSession.read.schema(staged[0].schema).parquet(*folders)
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove, at the end of the block, the folders that were staged inside it."""

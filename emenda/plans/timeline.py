@@ -9,7 +9,7 @@ without hot keys costs one plain window.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
@@ -25,6 +25,9 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
 
+# A running aggregate: "min", "max" or "sum", and the SQL expression that it is taken of.
+Mark = tuple[str, str]
+
 _COMBINE = {
     "min": "least({}, {})",
     "max": "greatest({}, {})",
@@ -92,29 +95,25 @@ class Timeline:
             table = table.selectExpr("*", f"explode({slices}) AS _slice")
         return self.sliced(rows).join(table, self.partition, "left")
 
-    def with_earlier(self, rows: DataFrame, **marks: tuple[str, str]) -> DataFrame:
-        """Add aggregates over the strictly earlier rows of each row's key; they are null over no values.
+    def with_earlier(self, rows: DataFrame, **marks: Mark) -> DataFrame:
+        """Add aggregates over the strictly earlier rows of each row's key; they are null over no values."""
+        return self.with_neighbours(rows, marks, {})
 
-        A mark is ``name=(function, expression)``, where the function is ``min``, ``max`` or ``sum``.
-        """
-        rows = self.sliced(rows)
-        window = _preceding(self.partition, self.order)
-        running = {name: f"{function}({value}) {window}" for name, (function, value) in marks.items()}
-        if not self.cuts:
-            return rows.selectExpr("*", *[f"{value} AS {name}" for name, value in running.items()])
-
-        per_slice = {name: f"{function}({value})" for name, (function, value) in marks.items()}
-        earlier_slices = _preceding(self.keys, "_slice")
-        carried = aggregate(rows.where(self.is_hot), self.partition, **per_slice).selectExpr(
-            *self.partition, *[f"{marks[name][0]}({name}) {earlier_slices} AS _carry{name}" for name in marks]
-        )
-        combined = [
-            f"{_COMBINE[function].format(f'_carry{name}', running[name])} AS {name}"
-            for name, (function, _) in marks.items()
-        ]
-        return rows.join(carried, self.partition, "left").selectExpr(*rows.columns, *combined)
-
-
-def _preceding(partition: Sequence[str], order: str) -> str:
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
+    def with_neighbours(self, rows: DataFrame, earlier: Mapping[str, Mark], later: Mapping[str, Mark]) -> DataFrame:
+        """:meth:`with_earlier`, and in the same pass aggregates over the strictly ``later`` rows."""
+        rows, marks = self.sliced(rows), {**earlier, **later}
+
+        def running(name: str, value: str, partition: Sequence[str], order: str) -> str:
+            ordered = f"PARTITION BY {', '.join(partition)} ORDER BY {order} {'DESC' if name in later else 'ASC'}"
+            return f"{marks[name][0]}({value}) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+        values = {name: running(name, value, self.partition, self.order) for name, (_, value) in marks.items()}
+        columns = rows.columns
+        if self.cuts:
+            totals = {name: f"{function}({value})" for name, (function, value) in marks.items()}
+            carried = aggregate(rows.where(self.is_hot), self.partition, **totals).selectExpr(
+                *self.partition, *[f"{running(name, name, self.keys, '_slice')} AS _carry{name}" for name in marks]
+            )
+            rows = rows.join(carried, self.partition, "left")
+            values = {name: _COMBINE[marks[name][0]].format(f"_carry{name}", value) for name, value in values.items()}
+        return rows.selectExpr(*columns, *[f"{value} AS {name}" for name, value in values.items()])

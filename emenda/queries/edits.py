@@ -41,7 +41,8 @@ def bridge_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The before and after images that one bridge run appends to the audit feed."""
     warehouse = Dataset(spark, folder).trial_warehouse("employee_write", "employee_app_changes")
     bridge_jobs.run_bridge(warehouse, EMPLOYEE, RUN_TIME, audit=True)
-    return warehouse.read("employee_bridge_feed")
+    images = warehouse.read("employee_app_changes").selectExpr("*", "'' AS _change_type")
+    return warehouse.snapshot().read_or_empty("employee_bridge_feed", like=images)
 
 
 def bridge_status(spark: SparkSession, folder: str) -> DataFrame:

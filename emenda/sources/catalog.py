@@ -47,7 +47,7 @@ class Namespace:
         return {r.name: "view" if r.tableType == "VIEW" else "table" for r in listed if not r.isTemporary}
 
     def create_view(self, name: str, query: str) -> None:
-        if self._own_kind(name) == "EXTERNAL":
+        if self.check_ownership(name) == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {self.qualify(name)}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} COMMENT '{OWNER_COMMENT}' AS {query}")
 
@@ -56,7 +56,7 @@ class Namespace:
         if len(table.folders) > 1:
             self.create_view(name, table.view_sql())
             return
-        relation, location, kind = self.qualify(name), quote(table.folders[0]), self._own_kind(name)
+        relation, location, kind = self.qualify(name), quote(table.folders[0]), self.check_ownership(name)
         if kind == "EXTERNAL" and self.table(name).dtypes == list(table.columns.items()):
             self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
             return
@@ -67,14 +67,15 @@ class Namespace:
             f"LOCATION {location} COMMENT '{OWNER_COMMENT}'"
         )
 
-    def _location(self) -> str:
-        described = self.spark.sql(f"DESCRIBE SCHEMA {self}").where("info_name = 'Location'")
-        return described.first().info_value
-
-    def _own_kind(self, name: str) -> str | None:
+    def check_ownership(self, name: str) -> str | None:
+        """Fail if ``name`` is someone else's. Returns the catalog's type for it, or ``None`` if the name is free."""
         if not self.spark.catalog.tableExists(self.qualify(name)):
             return None
         relation = self.spark.catalog.getTable(self.qualify(name))
         if relation.description != OWNER_COMMENT or relation.tableType not in ("EXTERNAL", "VIEW"):
             raise RuntimeError(f"{self.qualify(name)} exists and is not {OWNER_COMMENT}")
         return relation.tableType
+
+    def _location(self) -> str:
+        described = self.spark.sql(f"DESCRIBE SCHEMA {self}").where("info_name = 'Location'")
+        return described.first().info_value

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -18,15 +19,13 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def write(self, rows: DataFrame, **measures: str) -> dict:
+    def write(self, rows: DataFrame, measures: Mapping[str, str], options: Mapping[str, str] | None = None) -> dict:
         """Write ``rows`` as Parquet into this new folder, and return the SQL aggregates in ``measures``."""
-        if not measures:
-            rows.write.parquet(self.path)
-            return {}
         observation = Observation()
-        metrics = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
-        rows.observe(observation, *metrics).write.parquet(self.path)
-        return observation.get
+        if measures:
+            rows = rows.observe(observation, *[F.expr(f"{measure} AS {name}") for name, measure in measures.items()])
+        rows.write.options(**(options or {})).parquet(self.path)
+        return observation.get if measures else {}
 
     def qualified(self) -> Folder:
         """The same folder under its absolute path, which means the same to every session and catalog."""

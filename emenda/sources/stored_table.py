@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,18 +41,16 @@ class StoredTable:
 
     def view_sql(self) -> str:
         """The same reading as a statement for a catalog view, for a table of several folders."""
-        first, *others = [f"parquet.`{path.replace('`', '``')}`" for path in self.folders]
-        later = " UNION ALL ".join(f"SELECT {', '.join(self._later_columns)} FROM {path}" for path in others)
+        parent = commonprefix(self.folders[1:]).rpartition("/")[0]
+        glob = f"{parent}/{{{','.join(path.removeprefix(parent + '/') for path in self.folders[1:])}}}"
+        first, later = (f"parquet.`{path.replace('`', '``')}`" for path in (self.folders[0], glob))
         if self.keys:
-            return self._merged_sql(first, f"({later})")
-        return f"SELECT {', '.join(self.columns)} FROM {first} UNION ALL {later}"
-
-    @property
-    def _later_columns(self) -> dict[str, str]:
-        return self.columns | (UPSERT_COLUMNS if self.keys else {})
+            return self._merged_sql(first, later)
+        return " UNION ALL ".join(f"SELECT {', '.join(self.columns)} FROM {files}" for files in (first, later))
 
     def _later(self, spark: SparkSession, start: int) -> DataFrame:
-        return spark.read.schema(ddl(self._later_columns)).parquet(*self.folders[start:])
+        columns = self.columns | (UPSERT_COLUMNS if self.keys else {})
+        return spark.read.schema(ddl(columns)).parquet(*self.folders[start:])
 
     def _newest_sql(self, later: str) -> str:
         newest = f"SELECT max_by(struct(*), _commit) AS newest FROM {later} GROUP BY {', '.join(self.keys)}"
@@ -59,8 +58,8 @@ class StoredTable:
 
     def _merged_sql(self, first: str, later: str) -> str:
         columns, keys = ", ".join(self.columns), ", ".join(self.keys)
-        current = later if len(self.folders) == 2 else f"({self._newest_sql(later)})"
-        return (
-            f"SELECT {columns} FROM {first} AS kept LEFT ANTI JOIN {later} AS changed USING ({keys}) "
-            f"UNION ALL SELECT {columns} FROM {current} WHERE NOT _removed"
-        )
+        current = "later" if len(self.folders) == 2 else f"({self._newest_sql('later')})"
+        return f"""
+            WITH later AS (SELECT * FROM {later})
+            SELECT {columns} FROM {first} AS first LEFT ANTI JOIN later USING ({keys})
+            UNION ALL SELECT {columns} FROM {current} WHERE NOT _removed"""

@@ -64,8 +64,7 @@ class Warehouse:
         self.root = self.namespace.create(location)
         self._commits = self.root / "_commits"
         self._latest = Snapshot(spark, 0, {})
-        for name, table in self.snapshot().tables.items():
-            self.namespace.expose(name, table)
+        self._expose(self.snapshot().tables)
 
     def snapshot(self) -> Snapshot:
         """The newest commit. Commits are numbered without gaps, so it is found by doubling steps."""
@@ -97,6 +96,8 @@ class Warehouse:
             self._publish(commit.before, changed)
 
     def _publish(self, before: Snapshot, changed: Mapping[str, StoredTable]) -> None:
+        for name in changed.keys() - before.tables.keys():
+            self.namespace.check_ownership(name)
         head = before
         while True:
             listed = {name: asdict(table) for name, table in {**head.tables, **changed}.items()}
@@ -105,8 +106,11 @@ class Warehouse:
             head = self.snapshot()
             if overtaken := [name for name in changed if head.tables.get(name) != before.tables.get(name)]:
                 raise ConcurrentWriteError(f"another run has written {', '.join(overtaken)}")
-        for name, table in changed.items():
-            self.namespace.expose(name, table)
+        self._expose(changed)
+
+    def _expose(self, tables: Mapping[str, StoredTable]) -> None:
+        with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+            list(pool.map(self.namespace.expose, tables.keys(), tables.values()))
 
 
 class Commit:
@@ -171,7 +175,7 @@ class Commit:
 
     def _write(self, name: str, table: StoredTable, rows: DataFrame) -> DataFrame:
         folder = self._new_folder(name)
-        if not folder.write(rows, written="count(*)")["written"] and table.folders:
+        if not folder.write(rows, {"written": "count(*)"})["written"] and table.folders:
             folder.remove()
             return replace(table, folders=[]).read(self.before.spark)
         self._changed[name] = self._compacted(name, replace(table, folders=[*table.folders, folder.path]))
@@ -189,8 +193,8 @@ class Commit:
         while start and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
         merged = self._new_folder(name)
-        merged.write(table.read_from(self.before.spark, start))
+        merged.write(table.read_from(self.before.spark, start), {})
         return replace(table, folders=[*table.folders[:start], merged.path])
 
     def _new_folder(self, name: str) -> Folder:
-        return self._root / name / f"{self.before.version + 1}-{uuid.uuid4().hex[:12]}"
+        return self._root / "_data" / name / f"{self.before.version + 1}-{uuid.uuid4().hex[:12]}"

@@ -39,22 +39,24 @@ def requests_to_judge(
 
 
 def judge_and_store(
-    commit: Commit, spec: ObjectType, requests: DataFrame, in_source: str = "source IS NOT NULL"
+    commit: Commit, spec: ObjectType, requests: DataFrame, presence: DataFrame | None = None
 ) -> DataFrame:
     """Judge the result of :func:`requests_to_judge`, and update the journal, the hot store and the refused requests.
 
-    ``in_source`` says whether upstream has a request's key; ``source`` is the key's row in the stored source table.
-    Returns the new journal rows.
+    Upstream has the keys of the stored source table, except where ``presence`` says otherwise for a key and time.
+    Returns the new journal rows, each with the edit row ``_after`` it.
     """
     keys = spec.keys
     timeline = Timeline.of(requests, keys, "seq")
-    started = timeline.attach(requests.drop("_before"), _starting_rows(commit.before, spec, requests))
+    due, in_source = requests.drop("_before"), "source IS NOT NULL"
+    if presence is not None:
+        due, in_source = lookup(due, presence, [*keys, "ts"]), f"coalesce(in_source, {in_source})"
+    started = timeline.attach(due, _starting_rows(commit.before, spec, requests))
     start = state_of(in_source, "_stored IS NOT NULL", "_stored.is_new", "_stored.is_deleted")
     judged = actions.with_state(spec, started.selectExpr("*", f"{start} AS _start"), timeline)
-    judged = actions.with_row_images(spec, judged.selectExpr("*", f"{actions.outcome_of(spec)} AS outcome"), timeline)
-    kept = [name for name in requests.columns if name != "_in_source"]
-    entries = judged.select(*kept, "_state", "outcome", "_after", "source")
-    entries = commit.upsert(spec.table("journal"), entries, ["seq"]).result()
+    judged = actions.with_row_before(spec, judged.selectExpr("*", f"{actions.outcome_of(spec)} AS outcome"), timeline)
+    entries = judged.selectExpr(*requests.columns, "_state", "outcome", "source")
+    entries = actions.with_row_after(spec, commit.upsert(spec.table("journal"), entries, ["seq"]).result())
 
     final = aggregate(entries.where(f"{IS_ACCEPTED} OR _is_rerun"), keys, _row="max_by(_after, seq)")
     commit.upsert(spec.hot_table, final.selectExpr(*keys, "_row.*", "_row IS NULL AS _removed"), keys)

@@ -12,7 +12,7 @@ from emenda.jobs.feeds import advance_mirror, create_mirror
 from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import ObjectType
 from emenda.operators.actions import IS_ACCEPTED, check_targets
-from emenda.operators.feeds import presence_changes, with_presence
+from emenda.operators.feeds import presence_at, presence_changes
 from emenda.operators.reconcile import reconciled_view_sql
 from emenda.operators.traffic import request_rates, windowed_requests
 from emenda.operators.validation import validate_actions
@@ -78,8 +78,8 @@ def stream_live_overlay(
             changed_at = aggregate(changes, keys, _changed_at="min(instant)")
             doubtful = lookup(recent, changed_at, keys, "inner").where("ts >= _changed_at")
         due = requests_to_judge(tables, spec, validate_actions(spec, sent), doubtful)
-        due = stage(with_presence(spec, due, changes.unionByName(tables.read_or_empty(presence, changes))))
-        judge_and_store(commit, spec, due, in_source="coalesce(_in_source, source IS NOT NULL)")
+        all_changes = changes.unionByName(tables.read_or_empty(presence, changes))
+        judge_and_store(commit, spec, due, stage(presence_at(spec, due, all_changes)))
 
     both = union_all([source_feed.selectExpr("struct(*) AS change"), requests.selectExpr("struct(*) AS request")])
     return start_stream(warehouse, spec.table("live_overlay"), both, apply_batch, every)

@@ -211,7 +211,7 @@ class _Dice(Random):
         return log
 
     def body(self, op):
-        if self.random() < 0.06:
+        if self.random() < (0.2 if op == "edit" else 0.06):
             return self.choice(ODD_BODIES)
         if op in REVERTIBLE:
             return json.dumps({"property": self.choice(REVERTIBLE[op] * 6 + ["start_date"])})
