@@ -46,7 +46,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--model", type=Path, help="JSON list of type declarations; by default the workforce model")
     parser.add_argument("--type", default="employee", help="the type to work on")
     parser.add_argument("--output", help="write the whole result to this new folder instead of showing its first rows")
-    parser.add_argument("--every", type=float, default=BRIDGE_INTERVAL.total_seconds(), help="stream cadence in seconds")
+    parser.add_argument("--every", type=float, default=BRIDGE_INTERVAL.total_seconds(), help="seconds between batches")
     parser.add_argument("--once", action="store_true", help="stop a stream when it has caught up")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in vars(Commands).items():

@@ -1,4 +1,4 @@
-"""What the command line can do. Each public method of :class:`Commands` is a command, and its parameters are options."""
+"""What the command line can do: each public method of :class:`Commands` is a command, its parameters the options."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -72,7 +72,8 @@ class Commands:
         pointers = [*self.spec.of_kind("key"), *(prop for action in chosen for prop in action.properties)]
         targets = [self.types[name] for name in sorted({prop.target for prop in pointers if prop.target})]
         (log,) = self._read(requests=requests)
-        return actions.apply_requests(self.warehouse, self.spec, log, chosen, targets, strict).groupBy("outcome").count()
+        judged = actions.apply_requests(self.warehouse, self.spec, log, chosen, targets, strict)
+        return judged.groupBy("op", "outcome").count()
 
     def apply_batches(self, requests: str, serial: bool = False) -> DataFrame:
         """Apply all-or-nothing batches of requests on a link type and on the type at its first end."""
@@ -112,10 +113,11 @@ class Commands:
         """Store who changed which override and when."""
         return publish.write_audit_trail(self.warehouse, self.spec, *self._read(edit_feed=edit_feed))
 
-    def search(self, term: str, columns: Sequence[str] = ()) -> DataFrame:
-        """Show the first page of objects with the term in their key or in one of the columns."""
+    def search(self, term: str, columns: Sequence[str] = (), counts: bool = False) -> DataFrame:
+        """Show the first page of objects with the term in their key or one of the columns, or that page's counts."""
         objects = reconcile.provenance(immediate_layer(self.warehouse.snapshot(), self.spec))
-        return search.list_objects(search.search_objects(objects, term, [*self.spec.keys, *columns]), self.spec.keys)
+        page = search.list_objects(search.search_objects(objects, term, [*self.spec.keys, *columns]), self.spec.keys)
+        return reconcile.object_metrics(self.spec, page) if counts else page
 
     def get(self, key: Sequence[str]) -> DataFrame:
         """Show one object with its provenance, given a value for each key column."""

@@ -12,8 +12,9 @@ from emenda.operators.actions import IS_ACCEPTED, action_outcomes, changed_edits
 from emenda.operators.batches import EditBatches, apply_edit_batches, replay_batches_serially
 from emenda.operators.search import get_objects
 from emenda.operators.validation import validate_actions
+from emenda.plans.keyed import aggregate, lookup, within_range
 from emenda.plans.staging import stage
-from emenda.sources.warehouse import Warehouse
+from emenda.sources.warehouse import Snapshot, Warehouse
 
 
 def screen_requests(warehouse: Warehouse, spec: ObjectType, requests: DataFrame, strict: bool = False) -> DataFrame:
@@ -44,8 +45,7 @@ def apply_requests(
     """
     ledger = spec.table("answered_requests")
     with warehouse.commit() as commit:
-        if ledger in commit.before:
-            requests = requests.join(commit.before.read(ledger), "seq", "left_anti")
+        requests = _unanswered(commit.before, ledger, requests, "seq")
         layer = immediate_layer(commit.before, spec)
         ends = [immediate_layer(commit.before, target) for target in targets]
         judged = commit.append(ledger, action_outcomes(layer, requests, actions, ends, strict)).result()
@@ -70,9 +70,8 @@ def apply_batches(
     """
     ledger = objects.table("answered_batches")
     with warehouse.commit() as commit:
-        if ledger in commit.before:
-            requests = requests.where("batch_id IS NOT NULL").join(commit.before.read(ledger), "batch_id", "left_anti")
-        batches = EditBatches.of(requests, *[immediate_layer(commit.before, spec) for spec in (objects, links, far_end)])
+        layers = [immediate_layer(commit.before, spec) for spec in (objects, links, far_end)]
+        batches = EditBatches.of(_unanswered(commit.before, ledger, requests, "batch_id"), *layers)
         verdicts = replay_batches_serially(batches) if serial else apply_edit_batches(batches)
         verdicts = commit.append(ledger, verdicts).result()
         commit.append(objects.table("rejected_batches"), verdicts.where("verdict != 'committed'"))
@@ -92,7 +91,7 @@ def bulk_edit(
 ) -> DataFrame:
     """Set SQL ``values`` on every object that passes ``condition``. Returns the objects whose new value was refused.
 
-    An ``action_id`` that ``<type>_bulk_actions`` already lists is not run again, so a retried raise raises nobody twice.
+    An ``action_id`` that ``<type>_bulk_actions`` lists is not run again, so a retried raise raises nobody twice.
     """
     ledger, refusals = spec.table("bulk_actions"), spec.table("bulk_refusals")
     is_this_action = F.col("action_id") == action_id
@@ -102,7 +101,8 @@ def bulk_edit(
             named = F.lit(action_id).alias("action_id")
             commit.upsert(spec.hot_table, proposed.where("error IS NULL").drop("error"), spec.keys)
             commit.append(refusals, proposed.where("error IS NOT NULL").select(named, *spec.keys, *values, "error"))
-            commit.append(ledger, proposed.agg(named, F.expr("count(*) AS selected"), F.expr("count(error) AS refused")))
+            counts = aggregate(proposed, [], selected="count(*)", refused="count(error)")
+            commit.append(ledger, counts.select(named, "*"))
     return warehouse.read(refusals).where(is_this_action)
 
 
@@ -117,3 +117,9 @@ def answer_gets(warehouse: Warehouse, spec: ObjectType, requests: DataFrame) ->
         answers = commit.replace(spec.table("get_answers"), answers).result()
         commit.replace(spec.table("unanswered_gets"), answers.where("object_origin IS NULL").select(*wanted.columns))
     return answers.where("object_origin IS NOT NULL")
+
+
+def _unanswered(tables: Snapshot, ledger: str, requests: DataFrame, column: str) -> DataFrame:
+    if ledger not in tables:
+        return requests
+    return lookup(requests, within_range(tables.read(ledger), requests, column), [column], "left_anti")

@@ -45,5 +45,5 @@ def extract_new_edits(warehouse: Warehouse, spec: ObjectType, hot: DataFrame | N
         hot = commit.before.read(spec.hot_table) if hot is None else hot
         mark = bridge.extract_mark(commit.before.read(spec.durable_table))
         mark = commit.replace(spec.table("new_edits_mark"), mark).result()
-        extract = commit.replace(spec.table("new_edits"), bridge.scan_edits(spec, bridge.edits_since(hot, mark)))
+        extract = commit.replace(spec.table("new_edits"), bridge.edits_since(spec, hot, mark))
     return extract.result()

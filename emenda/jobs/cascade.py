@@ -44,5 +44,6 @@ def cascade_to_descendants(
         lost = lookup(pairs.live_keys(), fallen.selectExpr(*spec.keys).toDF(end), [end], "left_semi")
         lost = commit.upsert(links.hot_table, tombstones(links, pairs.edits, lost, CASCADE_EDITOR, now), links.keys)
         counts = aggregate(lost.result(), [end], links_removed="count(*)").withColumnRenamed(end, spec.keys[0])
-        report = commit.append(spec.table("cascades"), fallen.join(counts, spec.keys, "left").fillna(0, ["links_removed"]))
+        counted = fallen.join(counts, spec.keys, "left").fillna(0, ["links_removed"])
+        report = commit.append(spec.table("cascades"), counted)
     return report.result()

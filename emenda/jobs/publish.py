@@ -16,7 +16,7 @@ from emenda.sources.warehouse import Warehouse
 def materialize_gold(
     warehouse: Warehouse, spec: ObjectType, subsets: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
-    """Store the reconciled objects as ``<type>_reconciled``, and each named subset of columns as ``<type>_reconciled_<name>``."""
+    """Store the objects as ``<type>_reconciled``, and named subsets of its columns as ``<type>_reconciled_<name>``."""
     with warehouse.commit() as commit:
         stored = commit.replace(spec.table("reconciled"), gold(durable_layer(commit.before, spec))).result()
         for name, columns in (subsets or {}).items():
@@ -25,7 +25,7 @@ def materialize_gold(
 
 
 def materialize_types(warehouse: Warehouse, specs: Sequence[ObjectType]) -> DataFrame:
-    """Store ``<type>_reconciled`` for several types side by side, and return one row per type that accounts for its keys.
+    """Store ``<type>_reconciled`` for several types side by side, and return a census of each type's keys.
 
     All declarations are checked before anything is written. ``visible`` is counted in the stored table.
     """

@@ -113,12 +113,19 @@ class Property:
 
 @dataclass(frozen=True)
 class Action:
-    """One kind of request: its ``op`` in the log, what it does, and the properties it may set or revert."""
+    """One kind of request: its ``op`` in the log, the ``verb`` by which it is judged, and the properties it may write.
+
+    Its ``body`` holds ``values`` for the properties, or the name of one ``property`` to null, or ``nothing``.
+    """
 
     op: str
     verb: str
-    properties: tuple[Property, ...] = ()
-    has_body: bool = True
+    properties: tuple[Property, ...]
+    body: str
+
+    @property
+    def supplied(self) -> tuple[Property, ...]:
+        return self.properties if self.body == "values" else ()
 
 
 @dataclass(frozen=True)
@@ -232,14 +239,20 @@ class ObjectType:
         return self.table("app_changes")
 
     def actions(self, *verbs: str) -> tuple[Action, ...]:
-        """The type's create, edit, revert and delete actions, or only those with the given verbs."""
-        editable = self.of_kind("editable")
-        writable = (self.of_kind("source", "editable"), editable, editable, ())
-        return tuple(
-            Action(op, verb, properties, has_body=verb != "delete")
-            for op, verb, properties in zip(LINK_OPS if self.is_link else VERBS, VERBS, writable)
-            if verb in verbs or not verbs
-        )
+        """The type's create, edit, revert and delete actions, or only those with the given verbs.
+
+        A clearable type also has ``clear``, an edit that sets one property or link to an explicit null.
+        """
+        create, edit, revert, delete = LINK_OPS if self.is_link else VERBS
+        offered = [
+            Action(create, "create", self.of_kind("source", "editable"), "values"),
+            Action(edit, "edit", self.of_kind("editable"), "values"),
+            Action(revert, "revert", self.of_kind("editable"), "property"),
+            Action(delete, "delete", (), "nothing"),
+        ]
+        if self.clearable:
+            offered.append(Action("clear", "edit", self.of_kind("editable", "link"), "property"))
+        return tuple(action for action in offered if action.verb in verbs or not verbs)
 
     def link_actions(self) -> tuple[Action, ...]:
         """``set_<link>`` and ``revert_<link>`` for each many-to-one link of the type."""
@@ -247,8 +260,8 @@ class ObjectType:
             action
             for link in self.of_kind("link")
             for action in (
-                Action(f"set_{link.link_name}", "edit", (link,)),
-                Action(f"revert_{link.link_name}", "revert", (link,), has_body=False),
+                Action(f"set_{link.link_name}", "edit", (link,), "values"),
+                Action(f"revert_{link.link_name}", "revert", (link,), "nothing"),
             )
         )
 

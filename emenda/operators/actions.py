@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from emenda.functions.json_body import within_rules
-from emenda.functions.logic import first_label, struct_of
+from emenda.functions.logic import all_labels, first_label, struct_of
 from emenda.functions.text import one_of, quote
 from emenda.functions.times import instant
 from emenda.model import rules
@@ -29,6 +29,9 @@ IS_ACCEPTED = one_of("outcome", rules.ACCEPTED_OUTCOMES)
 # A request that is well-formed and whose targets exist. Only the state of its own key can still refuse it.
 IS_SOUND = "(error IS NULL AND _missing_target IS NULL)"
 
+# While a row of a clearable type is patched, its null_overrides are one flag per property, named with this prefix.
+_CLEARED = "_cleared_"
+
 
 def transitions(spec: ObjectType) -> rules.Transitions:
     return rules.LINK_TRANSITIONS if spec.is_link else rules.OBJECT_TRANSITIONS
@@ -138,14 +141,10 @@ def refusal_columns(spec: ObjectType) -> list[str]:
     return ["seq", "ts", "op", *spec.keys, "editor", "body", "outcome", f"{reason} AS reason"]
 
 
-def patches(spec: ObjectType, order: str = "seq") -> dict[str, str]:
-    """For each group of columns that are written together: their values if a request writes them, else null.
-
-    A patch is a struct that begins with the request's place in the ``order``, so the greatest patch is the last.
-    """
+def patches(spec: ObjectType) -> dict[str, str]:
+    """For each group of columns that are written together: a struct of their values if a request writes them."""
     return {
-        group: f"""CASE WHEN {IS_ACCEPTED} AND ({written})
-                   THEN struct({order} AS _at, {", ".join(f"{value} AS {name}" for name, value in values.items())}) END"""
+        group: f"IF({IS_ACCEPTED} AND ({written}), {struct_of(f'{v} AS {name}' for name, v in values.items())}, NULL)"
         for group, (written, values) in _column_groups(spec).items()
     }
 
@@ -161,15 +160,16 @@ def patched_columns(spec: ObjectType, stored: str) -> list[str]:
 
 
 def changed_edits(spec: ObjectType, edits: DataFrame, judged: DataFrame, order: str = "seq") -> DataFrame:
-    """The edit rows that the accepted requests leave behind, for the keys that have any."""
-    last = {group: f"max({patch})" for group, patch in patches(spec, order).items()}
-    folded = aggregate(judged.where(IS_ACCEPTED), spec.keys, **last)
-    return folded.join(edits.alias("stored"), spec.keys, "left").selectExpr(*spec.keys, *patched_columns(spec, "stored"))
+    """The edit rows that the accepted requests, taken in ``order``, leave behind for the keys that have any."""
+    own = patches(spec)
+    last = {group: f"max_by({patch}, IF({patch} IS NULL, NULL, {order}))" for group, patch in own.items()}
+    folded = aggregate(judged.where(IS_ACCEPTED), spec.keys, **last).join(edits.alias("stored"), spec.keys, "left")
+    return folded.selectExpr(*spec.keys, *patched_columns(spec, "stored"))
 
 
 def with_row_before(spec: ObjectType, judged: DataFrame, timeline: Timeline) -> DataFrame:
     """Add ``_before``, the edit row that each request finds, given the row ``_stored`` before all of them."""
-    running = timeline.with_earlier(judged, **{group: ("max", patch) for group, patch in patches(spec).items()})
+    running = timeline.with_earlier(judged, **{group: ("last", patch) for group, patch in patches(spec).items()})
     before = f"IF(_stamp_patch IS NULL, _stored, {struct_of(patched_columns(spec, '_stored'))})"
     return running.selectExpr(*judged.columns, f"{before} AS _before")
 
@@ -212,11 +212,11 @@ def edit_where(
         raise DeclarationError(f"an edit must set editable properties of {spec.name}, not {list(values)}")
     stored = struct_of(f"edit.{name}" for name in spec.hot_columns if name not in spec.keys)
     selected = gold(layer, f"{stored} AS _stored").where(condition)
-    proposed = selected.selectExpr(
-        *spec.keys, "_stored", *[f"try_cast(({value}) AS {spec[name].type}) AS {name}" for name, value in values.items()]
-    )
+    typed = [f"try_cast(({value}) AS {spec[name].type}) AS {name}" for name, value in values.items()]
+    proposed = selected.selectExpr(*spec.keys, "_stored", *typed)
     error = first_label({name: f"NOT {within_rules(spec[name], name)}" for name in values})
-    columns = _edit_row(spec, "_stored", {name: name for name in values} | _stamp(editor, now))
+    written = {name: name for name in values} | {f"{_CLEARED}{name}": "false" for name in values}
+    columns = _edit_row(spec, "_stored", written | _stamp(editor, now))
     return proposed.selectExpr(*spec.keys, *columns, f"{error} AS error")
 
 
@@ -231,17 +231,28 @@ def _column_groups(spec: ObjectType) -> dict[str, tuple[str, dict[str, str]]]:
         "_death_patch": ("_verb IN ('create', 'delete')", {"is_deleted": "_verb = 'delete'"}),
     }
     for name in (prop.name for prop in spec.of_kind("editable", "link")):
-        groups[f"_patch_{name}"] = (f"_verb = 'create' OR {name} IS NOT NULL OR property = '{name}'", {name: name})
+        cleared = {f"{_CLEARED}{name}": "_verb = 'edit' AND property IS NOT NULL"} if spec.clearable else {}
+        written = f"_verb = 'create' OR {name} IS NOT NULL OR property = '{name}'"
+        groups[f"_patch_{name}"] = (written, {name: name} | cleared)
     return groups
 
 
 def _kept(stored: str, name: str) -> str:
     """A column of the edit row ``stored``. A row that does not exist yet has null values and false flags."""
+    if name.startswith(_CLEARED):
+        return f"array_contains({stored}.null_overrides, '{name.removeprefix(_CLEARED)}')"
     return f"{stored}.{name} IS TRUE" if name in ("is_new", "is_deleted") else f"{stored}.{name}"
 
 
 def _edit_row(spec: ObjectType, stored: str, values: Mapping[str, str]) -> list[str]:
-    return [f"{values.get(name, _kept(stored, name))} AS {name}" for name in spec.hot_columns if name not in spec.keys]
+    """The non-key columns of the edit row ``stored``, with some set to SQL ``values``."""
+
+    def value(name: str) -> str:
+        if name == "null_overrides":
+            return all_labels({prop: value(f"{_CLEARED}{prop}") for prop in spec.values})
+        return values.get(name, _kept(stored, name))
+
+    return [f"{value(name)} AS {name}" for name in spec.hot_columns if name not in spec.keys]
 
 
 def _stamp(editor: str, now: datetime | None) -> dict[str, str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from emenda.functions.logic import first_label, struct_of
 from emenda.functions.times import BRIDGE_INTERVAL, micros, utc_day
 from emenda.model.spec import ObjectType
-from emenda.plans.keyed import aggregate, lookup
+from emenda.plans.keyed import aggregate, by_property, lookup
 from emenda.plans.timeline import Timeline
 
 # percentile_approx is off by at most 1 / accuracy in rank.
@@ -36,12 +36,16 @@ def edit_audit_trail(spec: ObjectType, feed: DataFrame, durable: DataFrame) -> D
     timeline = Timeline.of(feed, keys, "unix_micros(updated_at)")
     held = durable.selectExpr(*keys, f"{struct_of(['src_updated_at AS updated_at', *audited])} AS _held")
     states = timeline.attach(first_pulls(spec, feed), held).where("(updated_at > _held.updated_at) IS NOT FALSE")
-    states = timeline.with_earlier(states, _earlier=("max", struct_of(["updated_at", *audited])))
-
-    old = {name: f"_old.{name}" for name in spec.values} | {"is_deleted": "_old.is_deleted IS TRUE"}
-    values = ", ".join(f"'{name}', CAST({old[name]} AS string), CAST({name} AS string)" for name in audited)
-    compared = states.selectExpr("*", "coalesce(_earlier, _held) AS _old").selectExpr(
-        *keys, "updated_at", "editor", f"stack({len(audited)}, {values}) AS (property, old_value, new_value)"
+    states = timeline.with_earlier(states, _earlier=("last", struct_of(["updated_at", *audited])))
+
+    old_values = [f"coalesce(_earlier, _held).{name} AS {name}" for name in spec.values]
+    old_row = struct_of([*old_values, "coalesce(_earlier, _held).is_deleted IS TRUE AS is_deleted"])
+    compared = by_property(
+        states.selectExpr("*", f"{old_row} AS _old"),
+        [*keys, "updated_at", "editor"],
+        audited,
+        old_value="CAST(_old.{0} AS string)",
+        new_value="CAST({0} AS string)",
     )
     kinds = {
         "delete": "property = 'is_deleted' AND new_value = 'true'",
@@ -49,8 +53,9 @@ def edit_audit_trail(spec: ObjectType, feed: DataFrame, durable: DataFrame) -> D
         "set": "old_value IS NULL",
         "revert": "new_value IS NULL",
     }
+    change_type = first_label(kinds, "change")
     return compared.where("NOT old_value <=> new_value").selectExpr(
-        *keys, "updated_at", "property", "editor", "old_value", "new_value", f"{first_label(kinds, 'change')} AS change_type"
+        *keys, "updated_at", "property", "editor", "old_value", "new_value", f"{change_type} AS change_type"
     )
 
 
@@ -65,9 +70,10 @@ def flag_alerts(
     keys = spec.keys
     state = struct_of(["updated_at", "is_deleted", *inputs])
     timeline = Timeline.of(states, keys, "unix_micros(updated_at)")
-    rows = timeline.attach(states.selectExpr(*keys, "updated_at", "editor", f"{state} AS _new"), before.selectExpr(*keys, f"{state} AS _held"))
+    rows = states.selectExpr(*keys, "updated_at", "editor", f"{state} AS _new")
+    rows = timeline.attach(rows, before.selectExpr(*keys, f"{state} AS _held"))
     rows = timeline.attach(rows, mirror.selectExpr(*keys, f"{struct_of(inputs)} AS source"))
-    rows = timeline.with_earlier(rows, _earlier=("max", "_new")).selectExpr("*", "coalesce(_earlier, _held) AS _old")
+    rows = timeline.with_earlier(rows, _earlier=("last", "_new")).selectExpr("*", "coalesce(_earlier, _held) AS _old")
     for edit, prefix in (("_old", "previous_"), ("_new", "")):
         reconciled = rows.selectExpr("*", *[f"coalesce({edit}.{name}, source.{name}) AS {name}" for name in inputs])
         is_on = f"({spec[flag].expression}) IS TRUE AND {edit}.is_deleted IS NOT TRUE AS {edit}_is_on"
@@ -82,7 +88,8 @@ def bridge_lag_quantiles(
 ) -> DataFrame:
     """Per UTC day: how long new edit states waited for the bridge, in microseconds, and how many missed ``cadence``."""
     states = new_states(spec, feed.selectExpr(*spec.keys, "updated_at", "pulled_at"), durable)
-    lags = states.selectExpr(f"{utc_day('pulled_at')} AS pull_day", "unix_micros(pulled_at) - unix_micros(updated_at) AS lag")
+    lag = "unix_micros(pulled_at) - unix_micros(updated_at)"
+    lags = states.selectExpr(f"{utc_day('pulled_at')} AS pull_day", f"{lag} AS lag")
     quantiles = f"percentile_approx(lag, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return aggregate(
         lags,

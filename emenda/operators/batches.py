@@ -16,7 +16,7 @@ from emenda.operators.layer import Layer
 from emenda.operators.validation import validate_actions
 from emenda.plans.keyed import aggregate, lookup, same_rows, union_all
 from emenda.plans.staging import stage
-from emenda.plans.timeline import Timeline, slice_rows
+from emenda.plans.timeline import STRICTLY_PRECEDING, Timeline, slice_rows
 
 _FAILURE = f"CASE WHEN NOT {IS_ACCEPTED} THEN struct(seq, outcome) END"
 
@@ -156,10 +156,10 @@ def _run_in_blocks(batches: EditBatches, steps: DataFrame, summary: DataFrame) -
     needed = planned.selectExpr("block", "lane", "explode(array_compact(array(object_key, link_key))) AS key")
     needed = needed.distinct()
     incoming = needed.selectExpr("*", "'' AS state").where("false")
-    earlier = "PARTITION BY key ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY key ORDER BY block {STRICTLY_PRECEDING}"
     while True:
         results = stage(_run_blocks(planned, incoming))
-        failures = aggregate(results.where("outcome IS NOT NULL"), ["batch_id"], late_failure="min(struct(seq, outcome))")
+        failures = aggregate(results.where("outcome IS NOT NULL"), ["batch_id"], late_failure=f"min({_FAILURE})")
         left = results.where("key IS NOT NULL").selectExpr("batch_id", "block", "key", "state")
         left = lookup(left, failures, ["batch_id"], "left_anti")
         handed_on = needed.join(left, ["key", "block"], "left").selectExpr(

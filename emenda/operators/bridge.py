@@ -6,6 +6,7 @@ Rows are copied whole, nulls and tombstones included. That is how reverts and de
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emenda.functions.logic import all_labels, first_label, struct_of
 from emenda.functions.times import BRIDGE_INTERVAL, instant, micros
@@ -20,7 +21,7 @@ IS_PENDING = "(durable.src_updated_at IS NULL OR hot.updated_at > durable.src_up
 
 def scan_edits(spec: ObjectType, rows: DataFrame) -> DataFrame:
     """Rows of a hot store, from any source, in its fixed schema. A null key, flag or time fails the read."""
-    return conform(rows, spec.hot_columns, required=[*spec.keys, "is_new", "is_deleted", "updated_at"])
+    return conform(rows, spec.hot_columns, _never_null(spec))
 
 
 def pending_edits(spec: ObjectType, durable: DataFrame, hot: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -41,11 +42,15 @@ def newer_pulls(spec: ObjectType, durable: DataFrame, feed: DataFrame, from_feed
     it, provided that version came from a pull too; ``from_feed`` lists those by key and ``src_updated_at``.
     """
     keys = spec.keys
-    newest = f"max_by({struct_of(c for c in feed.columns if c not in keys)}, struct(updated_at, -unix_micros(pulled_at)))"
-    candidates = aggregate(feed, keys, _newest=newest).selectExpr(*keys, "_newest.*")
+    row = struct_of(name for name in feed.columns if name not in keys)
+    newest = aggregate(feed, keys, _row=f"max_by({row}, struct(updated_at, -unix_micros(pulled_at)))")
+    candidates = newest.selectExpr(*keys, "_row.*")
+
+    # Only a stored version as new as some pulled row can stand in its way, so older files need not be read.
+    is_recent = F.col("src_updated_at") >= feed.selectExpr("min(updated_at)").scalar()
     named = feed.selectExpr(*keys).distinct()
-    held = durable.join(named, keys, "left_semi")
-    pulled = from_feed.join(named, keys, "left_semi").withColumnRenamed("src_updated_at", "_pulled_version")
+    held, pulled = (rows.where(is_recent).join(named, keys, "left_semi") for rows in (durable, from_feed))
+    pulled = pulled.withColumnRenamed("src_updated_at", "_pulled_version")
     compared = candidates.alias("hot").join(held.alias("durable"), keys, "left").join(pulled, keys, "left")
     pulled_earlier = "updated_at = src_updated_at AND updated_at = _pulled_version AND pulled_at < synced_at"
     return compared.where(f"{IS_PENDING} OR ({pulled_earlier})").selectExpr(*_as_durable(spec, "pulled_at"))
@@ -72,13 +77,16 @@ def extract_mark(durable: DataFrame, overlap: timedelta = BRIDGE_INTERVAL) -> Da
     return durable.selectExpr(f"timestamp_micros(unix_micros(max(src_updated_at)) - {micros(overlap)}) AS mark")
 
 
-def edits_since(hot: DataFrame, mark: DataFrame) -> DataFrame:
-    """The hot rows written at or after the one-row ``mark``, or all if it is null. The filter reaches the scan.
+def edits_since(spec: ObjectType, hot: DataFrame, mark: DataFrame) -> DataFrame:
+    """:func:`scan_edits` of the rows written at or after the one-row ``mark``, or of all if it is null.
 
-    Undated rows are kept, so that :func:`scan_edits` can refuse them rather than have them vanish.
+    The filter reaches the scan. It lets incomplete rows of any age through, so that they fail the read.
     """
     since = mark.selectExpr("unix_micros(mark)").first()[0]
-    return hot if since is None else hot.where(f"updated_at >= timestamp_micros({since}) OR updated_at IS NULL")
+    if since is not None:
+        is_incomplete = " OR ".join(f"{name} IS NULL" for name in _never_null(spec))
+        hot = hot.where(f"updated_at >= timestamp_micros({since}) OR {is_incomplete}")
+    return scan_edits(spec, hot)
 
 
 def overlay_gold_drift(layer: Layer, durable: DataFrame) -> DataFrame:
@@ -108,6 +116,10 @@ def overlay_gold_drift(layer: Layer, durable: DataFrame) -> DataFrame:
     return drift.where("drift != 'values' OR properties != ''")
 
 
+def _never_null(spec: ObjectType) -> list[str]:
+    return [*spec.keys, "is_new", "is_deleted", "updated_at"]
+
+
 def _as_durable(spec: ObjectType, synced_at: str) -> list[str]:
     copied = [f"hot.{name}" for name in spec.edit_columns]
     return [*copied, "hot.updated_at AS src_updated_at", f"{synced_at} AS synced_at"]

@@ -89,7 +89,7 @@ def lost_updates(layer: Layer, requests: DataFrame, interval: timedelta = BRIDGE
             END"""
         for prop in spec.of_kind("editable")
     }
-    running = timeline.with_earlier(judged, **{f"_last_{name}": ("max", write) for name, write in writes.items()})
+    running = timeline.with_earlier(judged, **{f"_last_{name}": ("last", write) for name, write in writes.items()})
     successions = ", ".join(f"'{name}', _last_{name}, {write}" for name, write in writes.items())
     return (
         running.selectExpr(*spec.keys, f"stack({len(writes)}, {successions}) AS (property, lost, next)")

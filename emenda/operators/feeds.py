@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emenda.functions.logic import all_labels, struct_of
 from emenda.functions.text import quote
@@ -42,11 +43,16 @@ def apply_changes(
 def newer_changes(
     target: DataFrame, feed: DataFrame, keys: Sequence[str], sequence_by: Sequence[str], delete_when: str
 ) -> DataFrame:
-    """Only the rows that :func:`apply_changes` would replace or add."""
+    """Only the rows that :func:`apply_changes` would replace or add.
+
+    A stored row from before the feed's earliest change loses in any case, so only the target's recent files are read.
+    """
     keys = list(keys)
     winners = greatest_per_key(_as_target_rows(target, feed, delete_when), keys, sequence_by)
     rank = row_rank(target, keys, sequence_by)
-    held = target.join(feed.selectExpr(*keys).distinct(), keys, "left_semi").selectExpr(*keys, f"{rank} AS _held")
+    earliest = feed.selectExpr(f"min(struct({sequence_by[0]})).{sequence_by[0]}").first()[0]
+    recent = target if earliest is None else target.where(F.col(sequence_by[0]) >= earliest)
+    held = recent.join(feed.selectExpr(*keys).distinct(), keys, "left_semi").selectExpr(*keys, f"{rank} AS _held")
     return winners.join(held, keys, "left").where(f"_held IS NULL OR {rank} > _held").selectExpr(*target.columns)
 
 
@@ -121,7 +127,7 @@ def feed_continuity_check(spec: ObjectType, source: DataFrame, feed: DataFrame)
         "unpaired_update": "unpaired",
     }
     return (
-        timeline.with_earlier(started, earlier=("max", "change"))
+        timeline.with_earlier(started, earlier=("last", "change"))
         .selectExpr("*", f"{prior} AS prior")
         .selectExpr(*keys, "_commit_version", f"explode({all_labels(problems)}) AS problem")
     )

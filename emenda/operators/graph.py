@@ -5,6 +5,7 @@ member of a project. Any hub may have a large part of all links.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.pointers import follow_to_end
@@ -109,7 +110,8 @@ def fellow_member_counts(pairs: DataFrame, tolerance: float = 0.05) -> DataFrame
     The others get the union of their hubs' HyperLogLog sketches.
     """
     pairs = stage(pairs.toDF("member", "hub"))
-    hubs = stage(aggregate(pairs, ["hub"], others="count(*) - 1", sketch=f"hll_sketch_agg(xxhash64(member), {SKETCH_BITS})"))
+    sketch = f"hll_sketch_agg(xxhash64(member), {SKETCH_BITS})"
+    hubs = stage(aggregate(pairs, ["hub"], others="count(*) - 1", sketch=sketch))
     sized = lookup(pairs, hubs.drop("sketch"), ["hub"])
     bounds = stage(aggregate(sized, ["member"], hubs="count(*)", low="max(others)", high="sum(others)"))
     unsure = bounds.where(f"high - low > {2 * tolerance} * low").selectExpr("member")
@@ -123,4 +125,4 @@ def fellow_member_counts(pairs: DataFrame, tolerance: float = 0.05) -> DataFrame
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """``rows`` where each hub in ``column`` is replaced by the one it was merged into, if any."""
     found = lookup(rows, merged.toDF(column, "_into"), [column])
-    return found.selectExpr(*[f"coalesce(_into, {name}) AS {name}" if name == column else name for name in rows.columns])
+    return found.withColumn(column, F.expr(f"coalesce(_into, {column})")).drop("_into")

@@ -20,6 +20,7 @@ from emenda.plans.keyed import aggregate, union_all
 from emenda.plans.timeline import Timeline
 
 _GREATEST_BIGINT = f"{2**63 - 1}L"
+_EVER = "CAST(NULL AS timestamp)"
 
 
 def source_versions(spec: ObjectType, feed: DataFrame) -> DataFrame:
@@ -35,14 +36,16 @@ def edit_versions(spec: ObjectType, feed: DataFrame) -> DataFrame:
     return feed.selectExpr(*spec.keys, "pulled_at AS instant", f"{edit} AS edit")
 
 
-def snapshot_versions(layer: Layer) -> DataFrame:
-    """The versions in the source table and the durable edit table, which hold from the start."""
-    never = "CAST(NULL AS timestamp)"
-    source = layer.source.selectExpr(
-        "*", "'insert' AS _change_type", "CAST(NULL AS bigint) AS _commit_version", f"{never} AS _commit_timestamp"
-    )
-    edits = layer.edits.selectExpr("*", "src_updated_at AS updated_at", f"{never} AS pulled_at")
-    return feed_versions(layer.spec, source, edits)
+def snapshot_versions(spec: ObjectType, source: DataFrame) -> DataFrame:
+    """The versions in the source table, which hold from the start and lose to any change."""
+    as_feed = ["'insert' AS _change_type", "CAST(NULL AS bigint) AS _commit_version", f"{_EVER} AS _commit_timestamp"]
+    return source_versions(spec, source.selectExpr("*", *as_feed))
+
+
+def starting_versions(layer: Layer) -> DataFrame:
+    """The versions in the source table and the durable edit table."""
+    as_pulled = layer.edits.selectExpr("*", "src_updated_at AS updated_at", f"{_EVER} AS pulled_at")
+    return union_all([snapshot_versions(layer.spec, layer.source), edit_versions(layer.spec, as_pulled)])
 
 
 def feed_versions(spec: ObjectType, source_feed: DataFrame, edit_feed: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def gold_as_of(layer: Layer, source_feed: DataFrame, edit_feed: DataFrame, momen
     """The reconciled objects as analysts saw them at ``moment``: one shuffle and no join."""
     spec = layer.spec
     by_then = feed_versions(spec, source_feed, edit_feed).where(f"instant <= {instant(moment)}")
-    return objects_of(spec, newest_versions(spec, snapshot_versions(layer).unionByName(by_then)))
+    return objects_of(spec, newest_versions(spec, starting_versions(layer).unionByName(by_then)))
 
 
 def advanced_states(spec: ObjectType, states: DataFrame, versions: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def gold_history(layer: Layer, source_feed: DataFrame, edit_feed: DataFrame) ->
     spec, keys = layer.spec, layer.spec.keys
     changes = feed_versions(spec, source_feed, edit_feed)
     timeline = Timeline.of(changes, keys, f"coalesce(unix_micros(instant), -{_GREATEST_BIGINT})")
-    versions = snapshot_versions(layer).unionByName(changes)
+    versions = starting_versions(layer).unionByName(changes)
     moments = aggregate(versions, [*keys, "instant"], source="max(source)", edit="max(edit)")
     states = timeline.with_earlier(moments, old_source=("max", "source"), old_edit=("max", "edit"))
     turns = _turns(spec, _advanced(states, *timeline.partition, "instant"), *timeline.partition, "instant")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emenda.functions.logic import first_label, struct_of
 from emenda.functions.text import matches, strict_date
 from emenda.model.spec import ObjectType, exact_digits
-from emenda.plans.keyed import aggregate, greatest_per_key, lookup
+from emenda.plans.keyed import aggregate, by_property, greatest_per_key, lookup
 
 
 def check_lines(spec: ObjectType, extract: DataFrame, run_mode: str) -> DataFrame:
@@ -87,15 +87,13 @@ def refresh_impact(spec: ObjectType, mirror: DataFrame, edits: DataFrame, batch:
         .join(mirror.selectExpr("*", "true AS in_source").alias("source"), keys, "left")
         .join(edits.alias("edit"), keys, "left")
     )
-    changes = ", ".join(
-        f"'{name}', CAST(source.{name} AS string), CAST(fresh.{name} AS string), edit.{name} IS NOT NULL"
-        for name in spec.values
-    )
-    per_property = compared.selectExpr(
-        *keys,
-        "in_source",
-        "edit.is_deleted",
-        f"stack({len(spec.values)}, {changes}) AS (property, old_value, new_value, is_overridden)",
+    per_property = by_property(
+        compared,
+        [*keys, "in_source", "edit.is_deleted"],
+        spec.values,
+        old_value="CAST(source.{0} AS string)",
+        new_value="CAST(fresh.{0} AS string)",
+        is_overridden="edit.{0} IS NOT NULL",
     )
     effect = first_label({"hidden": "is_deleted", "masked": "is_overridden"}, "shown")
     return per_property.where("NOT old_value <=> new_value").selectExpr(

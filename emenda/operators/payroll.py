@@ -1,36 +1,12 @@
 """Reports on reconciled employees. Unlike the other operators, these know the workforce model's properties."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emenda.model.workforce import HIGH_RISK_SALARY
 from emenda.operators.audit import QUANTILE_ACCURACY
 from emenda.operators.layer import Layer
 from emenda.operators.reconcile import gold, overlay
 from emenda.plans.keyed import aggregate, lookup, union_all
-from emenda.plans.staging import stage_measured
-
-# This many imaginary average employees join each hiring year, to steady the small ones.
-COHORT_PRIOR = 5
-
-# Hiring years are used only if they explain this many times the variance that chance alone would.
-MIN_COHORT_EVIDENCE = 5
-
-# An override is flagged if it is this many times above or below the expected salary.
-SUSPICIOUS_FACTOR = 2
-
-
-def object_metrics(employees: DataFrame) -> DataFrame:
-    """The console's counters over any set of employees with their ``object_origin``: a page, or all of them."""
-    return aggregate(
-        employees,
-        [],
-        effective="count(*)",
-        edited="count_if(object_origin = 'app-edited')",
-        created="count_if(object_origin = 'app-created')",
-        high_risk=f"count_if(salary > {HIGH_RISK_SALARY})",
-        synced="count_if(object_origin != 'app-created')",
-    )
 
 
 def payroll_rollup(employees: Layer) -> DataFrame:
@@ -108,39 +84,6 @@ def project_staffing(assignments: Layer, employees: Layer, projects: Layer) -> D
     return listed.selectExpr("project_id", *counts, f"{_amount('salary')} AS total_salary", "roles", "first_start")
 
 
-def salary_override_review(employees: Layer) -> DataFrame:
-    """Every salary override with the salary expected for that employee, ``flagged`` if it looks mistyped.
-
-    The model is additive in the logarithm: the department's mean, or the overall one, plus an effect of the hiring year
-    if the data show one. It learns from employees without an override, reduced to one row per department and year.
-    """
-    people = overlay(employees, "edit.salary AS salary_override").selectExpr("*", "year(hire_date) AS cohort")
-    training = people.where("salary_override IS NULL AND salary > 0")
-    sums = {"people": "count(*)", "total": "sum(ln(salary))", "squares": "sum(pow(ln(salary), 2))"}
-    cells, overall = stage_measured(aggregate(training, ["department_id", "cohort"], **sums), mean="sum(total) / sum(people)")
-    departments = aggregate(cells, ["department_id"], level="sum(total) / sum(people)")
-
-    def with_level(rows: DataFrame) -> DataFrame:
-        return lookup(rows, departments, ["department_id"]).withColumn("level", F.coalesce("level", F.lit(overall["mean"])))
-
-    residuals = aggregate(
-        with_level(cells).where("cohort IS NOT NULL"),
-        ["cohort"],
-        people="sum(people)",
-        total="sum(total - people * level)",
-        squares="sum(squares - 2 * level * total + people * level * level)",
-    )
-    explained = "sum(total * total / people)"
-    is_evident = f"{explained} * (sum(people) - count(*)) > {MIN_COHORT_EVIDENCE} * count(*) * abs(sum(squares) - {explained})"
-    residuals, test = stage_measured(residuals, is_evident=is_evident)
-    cohorts = residuals.where(F.lit(bool(test["is_evident"]))).selectExpr("cohort", f"total / (people + {COHORT_PRIOR}) AS effect")
-    scored = lookup(with_level(people.where("salary_override IS NOT NULL")), cohorts, ["cohort"]).selectExpr(
-        "employee_id", "salary_override", "exp(level + coalesce(effect, 0)) AS expected_salary"
-    )
-    plausible = f"salary_override BETWEEN expected_salary / {SUSPICIOUS_FACTOR} AND expected_salary * {SUSPICIOUS_FACTOR}"
-    return scored.selectExpr("*", f"({plausible}) IS FALSE AS flagged")
-
-
 def _amount(total: str) -> str:
     return f"CAST(coalesce({total}, 0) AS decimal(22,2))"
 

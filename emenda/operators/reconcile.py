@@ -57,6 +57,23 @@ def provenance(layer: Layer) -> DataFrame:
     )
 
 
+def object_metrics(spec: ObjectType, objects: DataFrame) -> DataFrame:
+    """The console's counters over objects with their ``object_origin``: a page of them, or all.
+
+    Each computed flag is counted too, without its ``is_``. ``synced`` are the objects that no user has created.
+    """
+    flags = [prop for prop in spec.of_kind("computed") if prop.type == "boolean"]
+    return aggregate(
+        objects,
+        [],
+        effective="count(*)",
+        edited="count_if(object_origin = 'app-edited')",
+        created="count_if(object_origin = 'app-created')",
+        **{flag.name.removeprefix("is_"): f"count_if({flag.expression})" for flag in flags},
+        synced="count_if(object_origin != 'app-created')",
+    )
+
+
 def reconcile_with_policy(layer: Layer, policy: Mapping[str, str]) -> DataFrame:
     """:func:`gold` where ``policy`` may name properties whose source value beats an edit.
 

@@ -74,7 +74,8 @@ def search_pages(
     listed = [row.term for row in terms.take(max_inline_terms + 1)]
     if 0 < len(listed) <= max_inline_terms:
         matched = F.array_compact(F.array(*[F.when(_fits(texts, _pattern(F.lit(term))), term) for term in listed]))
-        found = stage(lowered.select(*objects.columns, matched.alias("_terms"))).selectExpr("*", "explode(_terms) AS term")
+        tested = stage(lowered.select(*objects.columns, matched.alias("_terms")))
+        found = tested.selectExpr("*", "explode(_terms) AS term")
     else:
         found = stage(_match_by_anchor(lowered, terms, texts).select(*objects.columns, "term"))
     position = f"row_number() OVER (PARTITION BY term ORDER BY {', '.join(keys)}) AS page_position"

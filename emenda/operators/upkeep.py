@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from emenda.functions.logic import all_labels, any_true, count_true, first_label, struct_of
 from emenda.functions.text import quote
 from emenda.model.spec import DeclarationError, ObjectType, Property, exact_digits
+from emenda.operators.history import snapshot_versions, source_versions
 from emenda.operators.layer import Layer
-from emenda.plans.keyed import aggregate, union_all
+from emenda.plans.keyed import aggregate, by_property, lookup, union_all
 
 # The changes of type that keep every value, besides those to a decimal with as many digits on both sides.
 WIDENINGS = {("int", "bigint"), ("int", "double")}
@@ -71,6 +72,35 @@ def edit_store_profile(layer: Layer, durable: DataFrame) -> DataFrame:
     )
 
 
+def stale_overrides(layer: Layer, feed: DataFrame) -> DataFrame:
+    """The overrides under which upstream has changed the value since the row was last edited.
+
+    Such an override keeps winning although its editor never saw the ``source_value_now``. ``feed`` is the change feed
+    that continues the layer's source. Keys that upstream lacks then or now are left out.
+    """
+    spec, keys = layer.spec, layer.spec.keys
+    edits = layer.edits.alias("edit").where(f"NOT is_deleted AND {overrides_any(spec, 'edit')}")
+    versions = union_all([snapshot_versions(spec, layer.source), source_versions(spec, feed)])
+    sources = aggregate(
+        lookup(versions, edits.selectExpr(*keys, "updated_at"), keys, "inner"),
+        keys,
+        _then="max(IF(instant > updated_at, NULL, source))",
+        _now="max(source)",
+    )
+    compared = sources.where("'delete' NOT IN (_then._change_type, _now._change_type)").join(edits, keys)
+    per_property = by_property(
+        compared,
+        [*keys, "editor", "updated_at"],
+        spec.values,
+        override="CAST({0} AS string)",
+        source_value_then="CAST(_then.{0} AS string)",
+        source_value_now="CAST(_now.{0} AS string)",
+    )
+    return per_property.where(
+        "override IS NOT NULL AND NOT source_value_now <=> source_value_then AND NOT source_value_now <=> override"
+    )
+
+
 def purge_decisions(layer: Layer, durable: DataFrame) -> DataFrame:
     """Every hot row with its ``decision``: ``purged``, or the first reason to keep it.
 
@@ -121,9 +151,9 @@ def orphaned_edits(layer: Layer) -> DataFrame:
     """The edit rows that are stranded: their source row is gone, or they override a retired property."""
     spec, keys = layer.spec, layer.spec.keys
     sourceless = layer.edits.where("NOT is_new").join(layer.source.selectExpr(*keys).distinct(), keys, "left_anti")
-    findings = [(sourceless, "missing_source", "NULL")] + [
-        (layer.edits.where(f"{prop.name} IS NOT NULL"), "dropped_property", prop.name) for prop in spec.of_kind("retired")
-    ]
+    findings = [(sourceless, "missing_source", "NULL")]
+    for prop in spec.of_kind("retired"):
+        findings.append((layer.edits.where(f"{prop.name} IS NOT NULL"), "dropped_property", prop.name))
     return union_all(
         [
             rows.selectExpr(

@@ -16,7 +16,7 @@ EDITOR = f"coalesce(email, user_name, {quote(DEFAULT_EDITOR)})"
 # The kinds of property that an edit may not write.
 PROTECTED_KINDS = ("key", "source", "computed")
 
-_REVERTED_FIELD = "property"
+_PROPERTY_FIELD = "property"
 
 
 def requests_for(requests: DataFrame, actions: Sequence[Action], *columns: str) -> DataFrame:
@@ -35,14 +35,14 @@ def validate_actions(
     Fields that an action does not take are ignored, but a ``strict`` edit fails on a protected one.
     """
     actions = actions or spec.actions()
-    supplied = [p for p in spec.properties if any(a.verb != "revert" and p in a.properties for a in actions)]
+    supplied = [prop for prop in spec.properties if any(prop in action.supplied for action in actions)]
     forbidden = spec.of_kind(*PROTECTED_KINDS) if strict else ()
     header = ["ts", "op", *spec.keys, "batch_id"]
-    fields = dict.fromkeys([*(prop.field for prop in (*supplied, *forbidden)), _REVERTED_FIELD])
+    fields = dict.fromkeys([*(prop.field for prop in (*supplied, *forbidden)), _PROPERTY_FIELD])
     cleaned = sent = _with_fields(requests_for(requests, actions, *header, "body", f"{EDITOR} AS editor"), list(fields))
     for step in zip(*[cleaning_steps(prop, _sent(prop.field)) for prop in supplied]):
         cleaned = cleaned.selectExpr(*sent.columns, *[f"{value} AS {p.name}" for value, p in zip(step, supplied)])
-    cleaned = cleaned.selectExpr("*", f"{_by_op({a.op: _reverted_property(a) for a in actions})} AS property")
+    cleaned = cleaned.selectExpr("*", f"{_by_op({a.op: _nulled_property(a) for a in actions})} AS property")
     error = _by_op({action.op: first_label(_faults(spec, action, forbidden)) for action in actions})
     return cleaned.selectExpr("*", f"{error} AS error").selectExpr(
         "seq",
@@ -80,7 +80,9 @@ def _sent(field: str) -> str:
 
 
 def _with_fields(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    parsed = requests.selectExpr("*", f"{parse_body('body', fields)} AS _parsed", f"{fields_of_nested('body')} AS _names")
+    parsed = requests.selectExpr(
+        "*", f"{parse_body('body', fields)} AS _parsed", f"{fields_of_nested('body')} AS _names"
+    )
     return parsed.selectExpr(
         *requests.columns,
         f"{is_object('_parsed', 'body')} AS _is_object",
@@ -92,12 +94,12 @@ def _by_op(values: dict[str, str]) -> str:
     return f"CASE op {' '.join(f'WHEN {quote(op)} THEN {value}' for op, value in values.items())} END"
 
 
-def _reverted_property(action: Action) -> str:
-    if action.verb != "revert":
+def _nulled_property(action: Action) -> str:
+    if action.supplied or not action.properties:
         return "CAST(NULL AS string)"
-    if not action.has_body:
+    if action.body == "nothing":
         return quote(action.properties[0].name)
-    named = f"try_variant_get({_sent(_REVERTED_FIELD)}, '$', 'string')"
+    named = f"try_variant_get({_sent(_PROPERTY_FIELD)}, '$', 'string')"
     return first_label({prop.name: f"{named} = '{prop.field}'" for prop in action.properties})
 
 
@@ -106,9 +108,10 @@ def _faults(spec: ObjectType, action: Action, forbidden: Sequence[Property]) ->
     faults = {key: f"{key} IS NULL" for key in spec.keys}
     if action.verb == "create" and spec.key_prefix:
         faults[spec.keys[0]] += f" OR NOT startswith({spec.keys[0]}, {quote(spec.key_prefix)})"
-    if action.has_body:
-        faults["body"] = "NOT _is_object"
-    if action.verb == "revert":
+    if action.body == "nothing":
+        return faults
+    faults["body"] = "NOT _is_object"
+    if action.body == "property":
         return faults | {"property": "property IS NULL"}
     if action.verb == "edit":
         for prop in forbidden:
@@ -126,6 +129,6 @@ def _accepted_value(prop: Property, actions: Sequence[Action]) -> str:
     values = {
         action.op: f"coalesce({prop.name}, {default})" if action.verb == "create" else prop.name
         for action in actions
-        if action.verb != "revert" and prop in action.properties
+        if prop in action.supplied
     }
     return f"IF(error IS NULL, {_by_op(values)}, NULL)" if values else f"CAST(NULL AS {prop.type})"

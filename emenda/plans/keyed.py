@@ -60,6 +60,12 @@ def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFram
     return rows.groupBy(*keys).agg(*[F.expr(f"{measure} AS {name}") for name, measure in measures.items()])
 
 
+def by_property(rows: DataFrame, kept: Sequence[str], properties: Sequence[str], **templates: str) -> DataFrame:
+    """One row per row and ``property``. Each further column is a SQL template with ``{0}`` for the property's name."""
+    cells = [f"'{name}', {', '.join(template.format(name) for template in templates.values())}" for name in properties]
+    return rows.selectExpr(*kept, f"stack({len(cells)}, {', '.join(cells)}) AS (property, {', '.join(templates)})")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -69,3 +75,12 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two frames hold the same rows equally often, found with one shuffle."""
     signed = left.selectExpr("*", "1 AS _sign").unionByName(right.selectExpr("*", "-1 AS _sign"))
     return aggregate(signed, left.columns, _balance="sum(_sign)").where("_balance != 0").isEmpty()
+
+
+def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The ``stored`` rows whose ``column`` lies in the range that ``batch`` spans.
+
+    Logs grow roughly in order, so Parquet statistics let this filter skip all but their recent files.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(low, high))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,27 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
 
-# A running aggregate: "min", "max" or "sum", and the SQL expression that it is taken of.
+STRICTLY_PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+# A running aggregate: its function, and the SQL expression that it is taken of. "last" is the last value not null.
 Mark = tuple[str, str]
 
-_COMBINE = {
-    "min": "least({}, {})",
-    "max": "greatest({}, {})",
-    "sum": "coalesce({0} + {1}, {0}, {1})",
+
+class _Forms(NamedTuple):
+    """SQL templates of one function: over a window, over a whole slice, and to continue from earlier slices."""
+
+    window: str
+    total: str
+    continued: str
+
+
+_FORMS = {
+    "min": _Forms("min({value})", "min({value})", "least({carry}, {value})"),
+    "max": _Forms("max({value})", "max({value})", "greatest({carry}, {value})"),
+    "sum": _Forms("sum({value})", "sum({value})", "coalesce({carry} + {value}, {carry}, {value})"),
+    "last": _Forms(
+        "last({value}, true)", "max_by({value}, IF({value} IS NULL, NULL, {order}))", "coalesce({value}, {carry})"
+    ),
 }
 
 
@@ -100,20 +115,21 @@ class Timeline:
         return self.with_neighbours(rows, marks, {})
 
     def with_neighbours(self, rows: DataFrame, earlier: Mapping[str, Mark], later: Mapping[str, Mark]) -> DataFrame:
-        """:meth:`with_earlier`, and in the same pass aggregates over the strictly ``later`` rows."""
+        """:meth:`with_earlier`, and in the same pass minima, maxima or sums over the strictly ``later`` rows."""
         rows, marks = self.sliced(rows), {**earlier, **later}
+        forms = {name: _FORMS[function] for name, (function, _) in marks.items()}
+        columns = rows.columns
 
         def running(name: str, value: str, partition: Sequence[str], order: str) -> str:
             ordered = f"PARTITION BY {', '.join(partition)} ORDER BY {order} {'DESC' if name in later else 'ASC'}"
-            return f"{marks[name][0]}({value}) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+            return f"{forms[name].window.format(value=value)} OVER ({ordered} {STRICTLY_PRECEDING})"
 
         values = {name: running(name, value, self.partition, self.order) for name, (_, value) in marks.items()}
-        columns = rows.columns
         if self.cuts:
-            totals = {name: f"{function}({value})" for name, (function, value) in marks.items()}
+            totals = {name: forms[name].total.format(value=marks[name][1], order=self.order) for name in marks}
             carried = aggregate(rows.where(self.is_hot), self.partition, **totals).selectExpr(
                 *self.partition, *[f"{running(name, name, self.keys, '_slice')} AS _carry{name}" for name in marks]
             )
             rows = rows.join(carried, self.partition, "left")
-            values = {name: _COMBINE[marks[name][0]].format(f"_carry{name}", value) for name, value in values.items()}
+            values = {name: forms[name].continued.format(carry=f"_carry{name}", value=values[name]) for name in marks}
         return rows.selectExpr(*columns, *[f"{value} AS {name}" for name, value in values.items()])

@@ -84,7 +84,7 @@ def actions_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def object_layer_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Employees after a cycle of requests, refresh and bridge, showing which salaries are users' and which upstream's."""
+    """Employees after a cycle of requests, refresh and bridge, with the source salary beside the effective one."""
     data = Dataset(spark, folder)
     warehouse = data.trial_warehouse()
     seeds = [data.seed(table) for table in ("employee_base", "employee_write", "employee_app_changes")]

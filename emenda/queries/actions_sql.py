@@ -142,14 +142,16 @@ DELETE_OBJECTS = f"WITH {_replayed('delete')} SELECT * FROM hot"
 ACTIONS_TO_GOLD = f"WITH {_REPLAYED} SELECT * FROM {reconciled(MIRROR, bridged('hot'), RISK)}"
 
 _CYCLE_COLUMNS = f"""
-    {RISK}, b.salary AS source_salary, _etl_run_id, w.salary IS NOT NULL AS salary_overridden, {ORIGIN} AS object_origin"""
+    {RISK}, b.salary AS source_salary, _etl_run_id, w.salary IS NOT NULL AS salary_overridden,
+    {ORIGIN} AS object_origin"""
 
 OBJECT_LAYER_CYCLE = f"""
     WITH {_REPLAYED} SELECT * FROM {reconciled(latest(REFRESHED_SOURCE), bridged("hot"), _CYCLE_COLUMNS)}"""
 
 STREAM_ACTIONS = f"""
     WITH {_REPLAYED}
-    SELECT seq, op, employee_id, editor, NOT is_deleted AS visible, {each("if(is_deleted, NULL, coalesce(a.#, b.#)) AS #")}
+    SELECT seq, op, employee_id, editor, NOT is_deleted AS visible,
+        {each("if(is_deleted, NULL, coalesce(a.#, b.#)) AS #")}
     FROM applied a LEFT JOIN {MIRROR} b USING (employee_id)"""
 
 _PROPERTY_WRITES = f"""

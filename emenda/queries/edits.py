@@ -132,6 +132,12 @@ def edit_store_profile(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.edit_store_profile(data.immediate(EMPLOYEE), data.read("employee_app_changes"))
 
 
+def stale_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    """The hot overrides that hide a value which upstream changed after the edit."""
+    data = Dataset(spark, folder)
+    return upkeep.stale_overrides(data.immediate(EMPLOYEE), data.read("employee_base_feed"))
+
+
 def orphaned_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The employee and project edits whose source row or property is gone."""
     data = Dataset(spark, folder)

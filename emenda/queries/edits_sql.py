@@ -74,7 +74,8 @@ EDIT_AUDIT_TRAIL = f"""
     FROM ({each(_AUDITED, (*PROPERTIES, "is_deleted"), " UNION ALL ")})"""
 
 STREAM_HIGH_RISK_ALERTS = f"""
-    SELECT employee_id, updated_at, editor, if(is_risky, 'raised', 'cleared') AS alert, previous_salary, new_salary AS salary
+    SELECT employee_id, updated_at, editor, if(is_risky, 'raised', 'cleared') AS alert,
+        previous_salary, new_salary AS salary
     FROM (
         SELECT employee_id, updated_at, editor,
             coalesce(old_salary, b.salary) AS previous_salary, coalesce(s.salary, b.salary) AS new_salary,
@@ -98,15 +99,17 @@ STREAM_BRIDGE = f"SELECT * FROM {_durable_after()}"
 STREAM_GOLD = f"SELECT * FROM {reconciled(mirror_after(), _durable_after(), RISK)}"
 
 _BY_THEN = "<= TIMESTAMPTZ '2026-03-15 12:00:00+00'"
+_SOURCE_THEN = mirror_after(f"_commit_timestamp {_BY_THEN}")
+_EDITS_THEN = _durable_after(f"pulled_at {_BY_THEN}")
 
-GOLD_AS_OF = f"""
-    SELECT * FROM {reconciled(mirror_after(f"_commit_timestamp {_BY_THEN}"), _durable_after(f"pulled_at {_BY_THEN}"), RISK)}"""
+GOLD_AS_OF = f"SELECT * FROM {reconciled(_SOURCE_THEN, _EDITS_THEN, RISK)}"
 
 GOLD_INCREMENTAL_REFRESH = f"""
     WITH stale AS {GOLD}, fresh AS ({STREAM_GOLD})
     SELECT 'delete' AS change_type, * FROM stale ANTI JOIN fresh USING (employee_id)
     UNION ALL
-    SELECT if(employee_id IN (SELECT employee_id FROM stale), 'update', 'insert'), * FROM (FROM fresh EXCEPT FROM stale)"""
+    SELECT if(employee_id IN (SELECT employee_id FROM stale), 'update', 'insert'), *
+    FROM (FROM fresh EXCEPT FROM stale)"""
 
 KEY_INTEGRITY_CHECK = f"""
     SELECT * FROM (
@@ -139,6 +142,19 @@ EDIT_STORE_PROFILE = f"""
     LEFT JOIN {MIRROR} b USING (employee_id)
     GROUP BY ALL"""
 
+_BEFORE_THE_EDIT = """_commit_timestamp <= (
+    SELECT updated_at FROM employee_write WHERE employee_write.employee_id = employee_base_feed.employee_id)"""
+
+_STALE = """
+    SELECT employee_id, editor, updated_at, '#' AS property, CAST(w.# AS VARCHAR) AS override,
+        CAST(seen.# AS VARCHAR) AS source_value_then, CAST(latest.# AS VARCHAR) AS source_value_now
+    FROM employee_write w JOIN seen USING (employee_id) JOIN latest USING (employee_id)
+    WHERE NOT is_deleted AND w.# IS NOT NULL AND latest.# IS DISTINCT FROM seen.# AND latest.# IS DISTINCT FROM w.#"""
+
+STALE_OVERRIDES = f"""
+    WITH seen AS {mirror_after(_BEFORE_THE_EDIT)}, latest AS {mirror_after()}
+    {each(_STALE, separator=" UNION ALL ")}"""
+
 ORPHANED_EDITS = """
     SELECT 'employee' AS object_type, employee_id AS object_id, 'missing_source' AS reason,
         CAST(NULL AS VARCHAR) AS stranded_value, is_deleted, editor, updated_at

@@ -1,4 +1,4 @@
-"""Links: employees to departments, projects to their parents and leads, and assignments between employees and projects."""
+"""Links: from employees to departments, from projects to parents and leads, and between employees and projects."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,12 @@ def link_gold(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.namespace.table(setup.register_object(warehouse, ASSIGNMENT))
 
 
+def link_overlay(spark: SparkSession, folder: str) -> DataFrame:
+    """The view ``assignment_overlay``: upstream's assignments under the hot link edits, as users see them."""
+    warehouse = _editing_warehouse(Dataset(spark, folder), ASSIGNMENT)
+    return warehouse.namespace.table(setup.register_hot_store(warehouse, ASSIGNMENT))
+
+
 def live_links(spark: SparkSession, folder: str) -> DataFrame:
     """The reconciled assignments whose employee and project are both live."""
     data = Dataset(spark, folder)

@@ -18,6 +18,8 @@ _HOT_LINKS = reconciled(_SOURCE, _HOT, key=PAIR, names=LINK_PROPERTIES)
 
 LINK_GOLD = f"SELECT * FROM {reconciled(_SOURCE, _DURABLE, key=PAIR, names=LINK_PROPERTIES)}"
 
+LINK_OVERLAY = f"SELECT * FROM {_HOT_LINKS}"
+
 LIVE_LINKS = f"{LINK_GOLD} SEMI JOIN {GOLD} USING (employee_id) SEMI JOIN {PROJECTS} USING (project_id)"
 
 TRAVERSE_LINKS = f"""

@@ -8,7 +8,7 @@ from emenda.jobs import publish, setup
 from emenda.jobs.actions import answer_gets
 from emenda.model.spec import Property
 from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
-from emenda.operators import payroll, reconcile, search
+from emenda.operators import reconcile, search
 from emenda.queries.dataset import RUN_TIME, Dataset
 
 SEARCHED_COLUMNS = ("employee_id", "first_name", "department")
@@ -64,6 +64,11 @@ def search_objects(spark: SparkSession, folder: str, term: str = " VoR_e ") -> D
     return found.selectExpr(*EMPLOYEE.object_columns, "object_origin")
 
 
+def list_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The page that the console opens with: the first employees by id, before any search."""
+    return search.list_objects(object_provenance(spark, folder), EMPLOYEE.keys)
+
+
 def console_page(spark: SparkSession, folder: str, term: str = " LAB ") -> DataFrame:
     """The first page of employees that match ``term``, in id order and with provenance."""
     found = search.search_objects(object_provenance(spark, folder), term, SEARCHED_COLUMNS)
@@ -72,12 +77,12 @@ def console_page(spark: SparkSession, folder: str, term: str = " LAB ") -> DataF
 
 def console_page_metrics(spark: SparkSession, folder: str, term: str = " LAB ") -> DataFrame:
     """The counters that the console shows above :func:`console_page`."""
-    return payroll.object_metrics(console_page(spark, folder, term))
+    return reconcile.object_metrics(EMPLOYEE, console_page(spark, folder, term))
 
 
 def object_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The console's counters over all employees."""
-    return payroll.object_metrics(object_provenance(spark, folder))
+    return reconcile.object_metrics(EMPLOYEE, object_provenance(spark, folder))
 
 
 def search_request_pages(spark: SparkSession, folder: str) -> DataFrame:

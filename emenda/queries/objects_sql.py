@@ -51,6 +51,8 @@ def _fits(pattern: str) -> str:
 SEARCH_OBJECTS = f"""
     SELECT employee_id, {each("#")}, object_origin FROM ({OBJECT_PROVENANCE}) WHERE {_fits("'%vor_e%'")}"""
 
+LIST_OBJECTS = f"{OBJECT_PROVENANCE} ORDER BY employee_id LIMIT 200"
+
 CONSOLE_PAGE = f"""{OBJECT_PROVENANCE} WHERE {_fits("'%lab%'")} ORDER BY employee_id LIMIT 200"""
 
 _METRICS = """

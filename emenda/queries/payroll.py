@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emenda.model.workforce import ASSIGNMENT, DEPARTMENT, EMPLOYEE, PROJECT
-from emenda.operators import payroll
+from emenda.operators import payroll, salary_model
 from emenda.queries.dataset import Dataset
 
 
@@ -31,4 +31,4 @@ def project_staffing(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_override_review(spark: SparkSession, folder: str) -> DataFrame:
     """Every salary override beside the expected salary, flagged if it is less than half or more than twice that."""
-    return payroll.salary_override_review(Dataset(spark, folder).immediate(EMPLOYEE))
+    return salary_model.salary_override_review(Dataset(spark, folder).immediate(EMPLOYEE))

@@ -3,7 +3,8 @@
 from emenda.queries.common_sql import GOLD, MIRROR, PROJECTS, reconciled
 from emenda.queries.links_sql import LIVE_LINKS
 
-_EMPLOYEES = reconciled(MIRROR, "employee_app_changes", "b.salary AS base_salary, b.department_id AS base_department_id")
+_SOURCE_VALUES = "b.salary AS base_salary, b.department_id AS base_department_id"
+_EMPLOYEES = reconciled(MIRROR, "employee_app_changes", _SOURCE_VALUES)
 
 
 def _total(column: str) -> str:
@@ -11,7 +12,8 @@ def _total(column: str) -> str:
 
 
 PAYROLL_ROLLUP = f"""
-    SELECT CASE grouping(department, status) WHEN 0 THEN 'detail' WHEN 1 THEN 'department' ELSE 'total' END AS group_level,
+    SELECT
+        CASE grouping(department, status) WHEN 0 THEN 'detail' WHEN 1 THEN 'department' ELSE 'total' END AS group_level,
         department, status, count(*) AS headcount, count(*) FILTER (salary > 200000) AS high_risk,
         {_total("salary")} AS total_salary, {_total("base_salary")} AS source_salary,
         count(*) FILTER (coalesce(salary > 200000, false) <> coalesce(base_salary > 200000, false)) AS risk_flipped

@@ -46,6 +46,15 @@ def refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.refresh_impact(EMPLOYEE, layer.mirror(), layer.edits, batch)
 
 
+def refresh_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The before and after images that the refresh leaves in the keyed source, for mirrors to follow."""
+    data = Dataset(spark, folder)
+    batch = ingest.refresh_rows(EMPLOYEE, ingest.check_lines(EMPLOYEE, data.read("employee_extract"), "refresh"))
+    images = feeds.audit_changes(data.durable(EMPLOYEE).mirror(), batch, EMPLOYEE.keys)
+    # A refresh keeps the keys that it does not deliver.
+    return images.where("_change_type != 'delete'")
+
+
 def apply_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed source after its change feed, with tombstones and the commit that last changed each row."""
     data = Dataset(spark, folder)

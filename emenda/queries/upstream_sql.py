@@ -37,6 +37,13 @@ _CHANGED_VALUE = """
 
 REFRESH_IMPACT = f"WITH n AS {REFRESH_WINNERS}, b AS {MIRROR} {each(_CHANGED_VALUE, PROPERTIES, ' UNION ALL ')}"
 
+REFRESH_CHANGE_FEED = f"""
+    WITH stale AS {MIRROR}, fresh AS {latest(REFRESHED_SOURCE)}
+    SELECT *, 'update_preimage' AS _change_type FROM (FROM stale EXCEPT FROM fresh)
+    UNION ALL
+    SELECT *, if(employee_id IN (SELECT employee_id FROM stale), 'update_postimage', 'insert')
+    FROM (FROM fresh EXCEPT FROM stale)"""
+
 APPLY_CHANGE_FEED = f"""
     WITH winners AS {feed_winners()}
     SELECT employee_id, {each("#")}, _etl_run_id, _etl_ts, _change_type = 'delete' AS is_deleted,

@@ -23,14 +23,14 @@ def stream_gold(
 ) -> StreamingQuery:
     """Keep ``<type>_live_gold`` current, building it from the stored source and durable tables on the first start.
 
-    ``<type>_live_gold_inputs`` holds each key's winning source and edit version, which is all that a batch needs to know
-    of the past. Every batch appends the objects that it changed to ``<type>_live_gold_changes``, and how far it got in
-    both feeds to ``<type>_live_gold_progress``.
+    ``<type>_live_gold_inputs`` holds each key's winning source and edit version, which is all that a batch needs to
+    know of the past. Every batch appends the objects that it changed to ``<type>_live_gold_changes``, and how far it
+    got in both feeds to ``<type>_live_gold_progress``.
     """
     stored, inputs = spec.table("live_gold"), spec.table("live_gold_inputs")
     with warehouse.commit() as first_start:
         if inputs not in first_start.before:
-            snapshot = history.snapshot_versions(durable_layer(first_start.before, spec))
+            snapshot = history.starting_versions(durable_layer(first_start.before, spec))
             states = first_start.replace(inputs, history.newest_versions(spec, snapshot))
             first_start.replace(stored, history.objects_of(spec, states.result()))
 
@@ -47,7 +47,8 @@ def stream_gold(
         advanced = stage(history.advanced_states(spec, commit.before.read(inputs), versions))
         changes = history.object_changes(spec, advanced)
         commit.upsert(inputs, advanced.drop("old_source", "old_edit"), spec.keys)
-        commit.upsert(stored, changes.selectExpr("*", "change_type = 'delete' AS _removed").drop("change_type"), spec.keys)
+        objects = changes.selectExpr("*", "change_type = 'delete' AS _removed").drop("change_type")
+        commit.upsert(stored, objects, spec.keys)
         commit.append(spec.table("live_gold_changes"), changes.selectExpr("*", f"{refresh_no} AS refresh_no"))
 
     return start_stream(warehouse, stored, history.feed_versions(spec, source_feed, edit_feed), apply_batch, every)

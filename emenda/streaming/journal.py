@@ -1,8 +1,9 @@
 """Applying requests in ``seq`` order although they arrive in any order.
 
-``<type>_journal`` holds every request with its outcome and the edit row that it found. When a late request comes, its key
-is wound back to the row that the next request found, and only the requests from there on are judged again. So a batch
-costs its own size plus its lateness, however long a key's history is.
+``<type>_journal`` holds every request with its outcome and the edit row that it found. When a late request comes, its
+key is wound back to the row that the next request found, and only the requests from there on are judged again. So a
+batch costs its own size plus its lateness, however long a key's history is. Winding back assumes that no other job has
+written the key's edit row in the meantime.
 """
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,10 @@ from emenda.model.spec import ObjectType
 from emenda.operators import actions
 from emenda.operators.actions import IS_ACCEPTED
 from emenda.operators.layer import state_of
-from emenda.plans.keyed import aggregate, lookup, union_all
+from emenda.plans.keyed import aggregate, lookup, union_all, within_range
 from emenda.plans.staging import stage, stage_measured
 from emenda.plans.timeline import Timeline
 from emenda.sources.warehouse import Commit, Snapshot
-from emenda.streaming.runner import within_range
 
 
 def requests_to_judge(

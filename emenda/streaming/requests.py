@@ -16,11 +16,11 @@ from emenda.operators.feeds import presence_at, presence_changes
 from emenda.operators.reconcile import reconciled_view_sql
 from emenda.operators.traffic import request_rates, windowed_requests
 from emenda.operators.validation import validate_actions
-from emenda.plans.keyed import aggregate, lookup, union_all
+from emenda.plans.keyed import aggregate, lookup, union_all, within_range
 from emenda.plans.staging import stage
 from emenda.sources.warehouse import Commit, Warehouse
 from emenda.streaming.journal import judge_and_store, requests_to_judge
-from emenda.streaming.runner import start_stream, within_range
+from emenda.streaming.runner import start_stream
 
 
 def stream_actions(
@@ -40,11 +40,7 @@ def stream_actions(
         ends = [immediate_layer(commit.before, target) for target in targets]
         validated = check_targets(spec, validate_actions(spec, batch), ends)
         entries = judge_and_store(commit, spec, requests_to_judge(commit.before, spec, validated))
-        shown = [f"IF(_after.is_deleted, NULL, coalesce(_after.{name}, source.{name})) AS {name}" for name in spec.values]
-        results = entries.where(f"{IS_ACCEPTED} OR _is_rerun").selectExpr(
-            "seq", "op", *spec.keys, "editor", "NOT _after.is_deleted AS visible", *shown, f"NOT {IS_ACCEPTED} AS _removed"
-        )
-        commit.upsert(spec.table("action_results"), results, ["seq"])
+        commit.upsert(spec.table("action_results"), _objects_after(spec, entries), ["seq"])
 
     return start_stream(warehouse, spec.table("actions"), requests, apply_batch, every)
 
@@ -108,3 +104,16 @@ def stream_request_rates(
         commit.upsert(spec.table("request_rates"), request_rates(spec, fresh.unionByName(affected)), cell)
 
     return start_stream(warehouse, spec.table("request_rates"), requests, apply_batch, every)
+
+
+def _objects_after(spec: ObjectType, entries: DataFrame) -> DataFrame:
+    """The object after each accepted journal entry, and a removal for each entry that is no longer accepted."""
+    return entries.where(f"{IS_ACCEPTED} OR _is_rerun").selectExpr(
+        "seq",
+        "op",
+        *spec.keys,
+        "editor",
+        "NOT _after.is_deleted AS visible",
+        *[f"IF(_after.is_deleted, NULL, coalesce(_after.{name}, source.{name})) AS {name}" for name in spec.values],
+        f"NOT {IS_ACCEPTED} AS _removed",
+    )

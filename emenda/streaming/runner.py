@@ -4,7 +4,6 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emenda.sources.warehouse import Commit, Warehouse
@@ -35,12 +34,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The ``stored`` rows whose ``column`` lies in the range that ``batch`` spans.
-
-    Logs grow roughly in order, so Parquet statistics let this filter skip all but their recent files.
-    """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(low, high))

@@ -9,8 +9,9 @@ from emenda.jobs.feeds import advance_mirror, create_mirror
 from emenda.jobs.ingest import quarantine
 from emenda.model.spec import ObjectType
 from emenda.operators.ingest import append_rows, check_lines
+from emenda.plans.keyed import within_range
 from emenda.sources.warehouse import Commit, Warehouse
-from emenda.streaming.runner import start_stream, within_range
+from emenda.streaming.runner import start_stream
 
 
 def stream_mirror(

@@ -71,8 +71,9 @@ TERMS = [None, " ", "lab", " LAB", "_", "%", "r\\_d", "r_d", "100\\", "\\desk",
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     pairs = sorted({(dice.hot(EMPLOYEES), dice.hot(PROJECTS)) for _ in range(90)})
+    upstream = EMPLOYEES[:20] + EMPLOYEES[-6:]
     return {
-        "employee_base": dice.with_copies([dice.source_row(dice.hot(EMPLOYEES[:20] + EMPLOYEES[-6:])) for _ in range(70)]),
+        "employee_base": dice.with_copies([dice.source_row(dice.hot(upstream)) for _ in range(70)]),
         "employee_write": [dice.edit_row(key) | {"updated_at": dice.time()} for key in dice.sample(EMPLOYEES[1:], 16)]
         + [dice.edit_row(EMPLOYEES[0]) | {"is_new": False, "is_deleted": False, "updated_at": at(0)}],
         "employee_app_changes": [
@@ -188,10 +189,10 @@ class _Dice(Random):
         return {"employee_id": pair[0], "project_id": pair[1]} | values
 
     def requests(self, pairs):
-        log = []
+        log, linkable = [], pairs[len(pairs) // 3 :] + pairs
         for number in range(1500):
             op = self.choices(list(OP_WEIGHTS), list(OP_WEIGHTS.values()))[0]
-            employee, project = self.hot(pairs[len(pairs) // 3 :] + pairs) if "link" in op else (self.hot(EMPLOYEES), None)
+            employee, project = self.hot(linkable) if "link" in op else (self.hot(EMPLOYEES), None)
             if op in ("create", "delete") and number < 1300:
                 employee = self.choice(EMPLOYEES[24:] if op == "create" else EMPLOYEES[1:])
             log.append(

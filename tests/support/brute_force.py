@@ -110,7 +110,8 @@ def apply_edit_batches(tables: Tables):
     for requests in batches_in_order(tables):
         result = service.run_batch(requests, keep=False)
         named = {request["employee_id"] for request in requests} - {None}
-        yield result | {"verdict": "rejected" if result["failed_outcome"] else "overlap" if named & taken else "committed"}
+        verdict = "rejected" if result["failed_outcome"] else "overlap" if named & taken else "committed"
+        yield result | {"verdict": verdict}
         taken |= named
 
 
@@ -180,4 +181,5 @@ def link_components(tables: Tables):
         unplaced -= nodes
         projects = [key for kind, key in nodes if kind == "project"]
         sizes = {"component_employees": len(nodes) - len(projects), "component_projects": len(projects)}
-        yield from ({"object_type": kind, "object_id": key, "component_id": min(projects)} | sizes for kind, key in nodes)
+        for kind, key in nodes:
+            yield {"object_type": kind, "object_id": key, "component_id": min(projects)} | sizes

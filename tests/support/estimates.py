@@ -28,7 +28,9 @@ def _assert_close(estimate, exact, share):
 
 
 def bridge_lag_quantiles(tables: Tables, rows):
-    lags = f"SELECT CAST(pulled_at AS DATE) AS day, epoch_us(pulled_at) - epoch_us(updated_at) AS lag FROM ({NEW_EDIT_STATES})"
+    lags = f"""
+        SELECT CAST(pulled_at AS DATE) AS day, epoch_us(pulled_at) - epoch_us(updated_at) AS lag
+        FROM ({NEW_EDIT_STATES})"""
     for row, states in _paired(rows, grouped(tables.sql(lags), "day"), "pull_day"):
         values = [state["lag"] for state in states]
         assert (row["states"], row["max_lag_us"]) == (len(values), max(values))

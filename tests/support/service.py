@@ -69,7 +69,8 @@ def written_values(request) -> dict:
         return {"department_id": None}
     body, values = _body(request), {}
     if op in ("revert", "revert_link"):
-        _require(body.get("property") in (["salary", "status"] if op == "revert" else ["role", "startDate"]), "property")
+        revertible = ["salary", "status"] if op == "revert" else ["role", "startDate"]
+        _require(body.get("property") in revertible, "property")
         return {body["property"].replace("Date", "_date"): None}
     if op == "set_department":
         _require(isinstance(body.get("departmentId"), str), "departmentId")

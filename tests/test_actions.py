@@ -8,12 +8,14 @@ import pytest
 from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
 from emenda.operators.actions import apply_actions
 from emenda.operators.layer import Layer
+from emenda.operators.reconcile import overlay_with_nulls
 from emenda.plans.staging import stage
 from emenda.queries.dataset import Dataset
+from emenda.sources.schemas import request_columns
 from tests.support import brute_force
 from tests.support.expected import QUERIES
 from tests.support.service import LINK_OPS, OBJECT_OPS
-from tests.support.tables import Tables, assert_same_rows, at
+from tests.support.tables import Tables, assert_same_rows, at, frame, rows_of
 
 # (in the source, the stored row's flags or None)
 STARTS = list(product([False, True], [None, *product([False, True], repeat=2)]))
@@ -96,3 +98,22 @@ def test_a_lock_chain_that_crosses_many_slices_and_returns_to_old_versions(spark
     expected = list(brute_force.optimistic_lock_replay(tables))
     assert sum(row["accepted"] for row in expected) > 25
     assert_same_rows(QUERIES["optimistic_lock_replay"](spark, str(tables)), expected)
+
+
+def test_a_cleared_property_is_null_until_it_is_edited_or_reverted(spark):
+    source = [{"project_id": key, "priority": 1, "lead_employee_id": "emp-1"} for key in "abcd"]
+    stored = {"project_id": "d", "null_overrides": ["priority"], "is_new": False, "is_deleted": False}
+    layer = Layer(PROJECT, frame(spark, PROJECT.source_columns, source), frame(spark, PROJECT.hot_columns, [stored]))
+    steps = [(key, "clear", {"property": "priority"}) for key in "abc"] + [
+        ("b", "edit", {"priority": 2}),
+        ("c", "revert", {"property": "priority"}),
+        ("d", "clear", {"property": "leadEmployeeId"}),
+    ]
+    log = [
+        {"seq": seq, "ts": at(seq), "project_id": key, "op": op, "body": json.dumps(sent)}
+        for seq, (key, op, sent) in enumerate(steps)
+    ]
+    edits = apply_actions(layer, frame(spark, request_columns(PROJECT), log))
+    projects = rows_of(overlay_with_nulls(Layer(PROJECT, layer.source, edits)))
+    shown = {row["project_id"]: (row["priority"], row["lead_employee_id"]) for row in projects}
+    assert shown == {"a": (None, "emp-1"), "b": (2, "emp-1"), "c": (1, "emp-1"), "d": (None, None)}

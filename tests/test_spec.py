@@ -57,6 +57,7 @@ def test_computed_properties_are_never_stored():
 
 def test_actions_follow_from_the_kinds_of_property():
     writable = {action.op: [prop.field for prop in action.properties] for action in EMPLOYEE.actions("create", "edit")}
-    assert writable == {"create": ["firstName", "department", "hireDate", "salary", "status"], "edit": ["salary", "status"]}
+    assert writable["create"] == ["firstName", "department", "hireDate", "salary", "status"]
+    assert writable["edit"] == ["salary", "status"]
     assert [action.op for action in EMPLOYEE.link_actions()] == ["set_department", "revert_department"]
     assert [action.op for action in ASSIGNMENT.actions()] == ["link", "edit_link", "revert_link", "unlink"]

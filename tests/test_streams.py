@@ -80,7 +80,8 @@ class StopsAfterCommitting(Warehouse):
 
 def run_disorderly(spark, tables, case: Case, folder) -> Warehouse:
     """Deliver the inputs shuffled, in three overlapping parts with a restart for each, and crash during the second."""
-    warehouse = Dataset(spark, str(tables)).trial_warehouse(*EMPLOYEE_TABLES, *(LINK_TABLES if case.spec.is_link else ()))
+    needed = EMPLOYEE_TABLES + LINK_TABLES if case.spec.is_link else EMPLOYEE_TABLES
+    warehouse = Dataset(spark, str(tables)).trial_warehouse(*needed)
     address = (spark, warehouse.namespace.catalog, warehouse.namespace.schema, warehouse.root.path)
     for part in range(3):
         for name in case.inputs:

@@ -33,9 +33,10 @@ def test_salaries_are_checked_before_they_are_rounded(spark):
     rows = validate(spark, "edit", [f'{{"salary": {sent}}}' for sent in accepted])
     assert [row["salary"] for row in rows] == [Decimal(value) for value in accepted.values()]
 
-    refused = ["-0.001", '"-1e-60"', "9999999999.991", "1e30", "1e400", '"1e2147483647"', '"+1"', '"01"', '".5"', '"1."']
-    refused += ['"NaN"', '"0x10"', '"1d"', "true", "[1]", "{}", '{"a": 1, "a": 2}']
-    assert {row["error"] for row in validate(spark, "edit", [f'{{"salary": {sent}}}' for sent in refused])} == {"salary"}
+    refused = ["-0.001", '"-1e-60"', "9999999999.991", "1e30", "1e400", '"1e2147483647"', '"+1"', '"01"']
+    refused += ['".5"', '"1."', '"NaN"', '"0x10"', '"1d"', "true", "[1]", "{}", '{"a": 1, "a": 2}']
+    rows = validate(spark, "edit", [f'{{"salary": {sent}}}' for sent in refused])
+    assert [row["error"] for row in rows] == ["salary"] * len(refused)
 
 
 def test_only_one_strict_json_object_is_a_body(spark):
@@ -71,13 +72,15 @@ def test_a_create_reports_its_first_fault(spark):
 def test_a_create_is_trimmed_measured_in_characters_and_given_defaults(spark):
     name = "\N{ROCKET}" * 120
     (row,) = validate(spark, "create", [json.dumps(HIRE | {"firstName": f"\N{NO-BREAK SPACE}{name}\n"})])
-    assert (row["first_name"], row["hire_date"], row["salary"], row["status"]) == (name, date(2024, 2, 29), None, "active")
+    assert (row["first_name"], row["hire_date"]) == (name, date(2024, 2, 29))
+    assert (row["salary"], row["status"]) == (None, "active")
 
 
 def test_protected_fields_are_ignored_unless_the_edit_is_strict(spark):
     bodies = ['{"salary": 1, "hireDate": null}', '{"salary": 1, "isHighRisk": false}', '{"firstName": "Ada"}']
     assert [row["error"] for row in validate(spark, "edit", bodies)] == [None, None, "empty"]
-    assert [row["error"] for row in validate(spark, "edit", bodies, strict=True)] == ["hireDate", "isHighRisk", "firstName"]
+    strictly = validate(spark, "edit", bodies, strict=True)
+    assert [row["error"] for row in strictly] == ["hireDate", "isHighRisk", "firstName"]
 
 
 def test_other_property_types_get_rules_from_their_declaration(spark):
