@@ -90,13 +90,13 @@ def with_state(
 
 def outcome_of(spec: ObjectType, state: str = "_state") -> str:
     """A request's outcome. Validation comes first, then its targets, then the state of its key."""
-    cases: dict[str, list[str]] = {}
-    for verb, by_state in transitions(spec).items():
-        for before, (outcome, _) in by_state.items():
-            cases.setdefault(outcome, []).append(f"_verb = '{verb}' AND {state} = '{before}'")
-    by_rule = {outcome: " OR ".join(conditions) for outcome, conditions in cases.items()}
-    refusals = {"invalid": "error IS NOT NULL", "not_found": "_missing_target IS NOT NULL"}
-    return first_label(refusals | by_rule, "not_found")
+    table = ", ".join(
+        f"'{verb} {before}', '{outcome}'"
+        for verb, by_state in transitions(spec).items()
+        for before, (outcome, _) in by_state.items()
+    )
+    by_rule = f"IF(_missing_target IS NULL, map({table})[_verb || ' ' || {state}], NULL)"
+    return f"IF(error IS NULL, coalesce({by_rule}, 'not_found'), 'invalid')"
 
 
 def judge(

@@ -4,12 +4,20 @@
 member of a project. Any hub may have a large part of all links.
 """
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.pointers import follow_to_end
 from emenda.plans.staging import read_together, stage, stage_measured
+from emenda.plans.timeline import slice_rows
+
+# After this many passes of a search, the small parts of the remaining graph are each finished inside a task.
+PATIENCE = 14
+_ROUGH_HUB_COUNT = "approx_count_distinct(hub)"
 
 # A member with more hubs than this has them cut into blocks of about this size.
 BLOCK_SIZE = 256
@@ -26,9 +34,9 @@ def reachable_from(pairs: DataFrame, starts: DataFrame) -> DataFrame:
     """
     pairs = stage(pairs.toDF("member", "hub"))
     connecting = aggregate(pairs, ["member"], hubs="count(*)").where("hubs > 1").drop("hubs")
-    edges, left = stage_measured(lookup(pairs, connecting, ["member"], "inner"), hubs="approx_count_distinct(hub)")
+    edges, left = stage_measured(lookup(pairs, connecting, ["member"], "inner"), hubs=_ROUGH_HUB_COUNT)
     levels = [stage(starts.toDF("hub").selectExpr("hub", "hub AS nearest_start", "0 AS hops"))]
-    passed = 0
+    walked, passed = [], 0
     while True:
         members = aggregate(lookup(edges, levels[-1], ["hub"], "inner"), ["member"], nearest_start="min(nearest_start)")
         hubs = aggregate(lookup(edges, members, ["member"], "inner"), ["hub"], nearest_start="min(nearest_start)")
@@ -37,14 +45,17 @@ def reachable_from(pairs: DataFrame, starts: DataFrame) -> DataFrame:
         level, found = stage_measured(unseen.selectExpr("*", f"{2 * len(levels)} AS hops"), hubs="count(*)")
         if not found["hubs"]:
             break
-        # Once most hubs lie behind the search, their edges are dropped, which makes its long thin tail cheap.
-        if passed > left["hubs"] / 2:
+        is_dragging_on = len(levels) % PATIENCE == 0
+        # Once most hubs lie behind the search, their edges are dropped, which makes its thin tail cheap.
+        if is_dragging_on or passed > left["hubs"] / 2:
             ahead = lookup(edges, read_together(levels), ["hub"], "left_anti")
-            edges, left = stage_measured(ahead, hubs="approx_count_distinct(hub)")
-            passed = 0
+            if is_dragging_on:
+                finished, ahead = _walk_small_parts(ahead, level)
+                walked.append(finished)
+            (edges, left), passed = stage_measured(ahead, hubs=_ROUGH_HUB_COUNT), 0
         levels.append(level)
         passed += found["hubs"]
-    hubs = read_together(levels)
+    hubs = read_together([*levels, *walked])
     members = aggregate(lookup(pairs, hubs, ["hub"], "inner"), ["member"], via="min(struct(hops, nearest_start))")
     return hubs.selectExpr("true AS is_hub", "hub AS id", "hops", "nearest_start").union(
         members.selectExpr("false", "member", "via.hops + 1", "via.nearest_start")
@@ -96,7 +107,10 @@ def hubs_sharing_members(pairs: DataFrame, block_size: int = BLOCK_SIZE) -> Data
     every_block = "explode(sequence(0, blocks - 1))"
     rows = placed.selectExpr("member", "block AS grid_row", f"{every_block} AS grid_column", "hub AS hub_a")
     columns = placed.selectExpr("member", f"{every_block} AS grid_row", "block AS grid_column", "hub AS hub_b")
-    met = rows.hint("merge").join(columns, ["member", "grid_row", "grid_column"]).where("hub_a < hub_b")
+    # The join's output is far larger than its input, so its tasks must not be merged for having little to read.
+    cell = ["member", "grid_row", "grid_column"]
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = rows.repartition(tasks, *cell).hint("merge").join(columns, cell).where("hub_a < hub_b")
     shared = aggregate(met, ["hub_a", "hub_b"], shared="count(*)")
     sizes = aggregate(pairs, ["hub"], size="count(*)")
     return lookup(lookup(shared, sizes.toDF("hub_a", "size_a"), ["hub_a"]), sizes.toDF("hub_b", "size_b"), ["hub_b"])
@@ -122,6 +136,38 @@ def fellow_member_counts(pairs: DataFrame, tolerance: float = 0.05) -> DataFrame
     )
 
 
+def _walk_small_parts(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Finish the search in every connected part of ``edges`` that is small enough for a task, however long its paths.
+
+    Returns the hubs found beyond the ``frontier``, and the edges of the larger parts that it touches.
+    """
+    parts = components(edges).where("is_hub").selectExpr("id AS hub", "component_id AS part")
+    placed = stage(lookup(edges, parts.join(frontier, "hub", "left"), ["hub"]))
+    is_small = f"count(*) <= {slice_rows(edges.sparkSession)}"
+    touched = aggregate(placed, ["part"], is_small=is_small, entered_at="min(hops)").where("entered_at IS NOT NULL")
+    placed = lookup(placed, touched, ["part"], "inner")
+
+    def walk(part: pa.Table) -> pa.Table:
+        members_of, hubs_of, routes = defaultdict(list), defaultdict(list), {}
+        for edge in part.to_pylist():
+            members_of[edge["hub"]].append(edge["member"])
+            hubs_of[edge["member"]].append(edge["hub"])
+            if edge["hops"] is not None:
+                routes[edge["hub"]] = edge
+        # A queue that begins in the order of the starts reaches every hub from its smallest nearest start first.
+        queue = sorted(routes.values(), key=lambda route: route["nearest_start"])
+        known = len(queue)
+        for route in queue:
+            for hub in (hub for member in members_of[route["hub"]] for hub in hubs_of.pop(member, ())):
+                if hub not in routes:
+                    routes[hub] = route | {"hub": hub, "hops": route["hops"] + 2}
+                    queue.append(routes[hub])
+        return pa.Table.from_pylist(queue[known:], part.schema)
+
+    found = placed.where("is_small").groupBy("part").applyInArrow(walk, placed.schema)
+    return stage(found.select(*frontier.columns)), placed.where("NOT is_small").select(*edges.columns)
+
+
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """``rows`` where each hub in ``column`` is replaced by the one it was merged into, if any."""
     found = lookup(rows, merged.toDF(column, "_into"), [column])

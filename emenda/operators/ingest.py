@@ -62,9 +62,12 @@ def latest_run_id(base: DataFrame) -> str | None:
 
 
 def run_rows(spec: ObjectType, base: DataFrame, run_id: str | None = None) -> DataFrame:
-    """The source rows that one run, by default the latest, was the last to write, in key order."""
+    """The source rows that one run, by default the latest, was the last to write, in key order.
+
+    Ties are ordered by value, which lets the sort spread a much repeated key over several tasks.
+    """
     wanted = latest_run_id(base) if run_id is None else run_id
-    return base.where(F.col("_etl_run_id") == F.lit(wanted)).orderBy(*spec.keys)
+    return base.where(F.col("_etl_run_id") == F.lit(wanted)).orderBy(*spec.keys, *spec.values)
 
 
 def refresh_summary(spec: ObjectType, base: DataFrame, watched: DataFrame | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
-from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +41,10 @@ class StoredTable:
 
     def view_sql(self) -> str:
         """The same reading as a statement for a catalog view, for a table of several folders."""
-        parent = commonprefix(self.folders[1:]).rpartition("/")[0]
-        glob = f"{parent}/{{{','.join(path.removeprefix(parent + '/') for path in self.folders[1:])}}}"
-        first, later = (f"parquet.`{path.replace('`', '``')}`" for path in (self.folders[0], glob))
-        if self.keys:
-            return self._merged_sql(first, later)
-        return " UNION ALL ".join(f"SELECT {', '.join(self.columns)} FROM {files}" for files in (first, later))
+        first, *others = [f"parquet.`{path.replace('`', '``')}`" for path in self.folders]
+        if not self.keys:
+            return _union_sql(self.columns, [first, *others])
+        return self._merged_sql(first, f"({_union_sql(self.columns | UPSERT_COLUMNS, others)})")
 
     def _later(self, spark: SparkSession, start: int) -> DataFrame:
         columns = self.columns | (UPSERT_COLUMNS if self.keys else {})
@@ -63,3 +61,8 @@ class StoredTable:
             WITH later AS (SELECT * FROM {later})
             SELECT {columns} FROM {first} AS first LEFT ANTI JOIN later USING ({keys})
             UNION ALL SELECT {columns} FROM {current} WHERE NOT _removed"""
+
+
+def _union_sql(columns: Iterable[str], relations: Iterable[str]) -> str:
+    listed = ", ".join(columns)
+    return " UNION ALL ".join(f"SELECT {listed} FROM {relation}" for relation in relations)

@@ -26,7 +26,7 @@ from emenda.sources.folders import Folder
 from emenda.sources.stored_table import StoredTable
 
 # A table with more folders than this has its newest ones merged.
-MAX_FOLDERS = 16
+MAX_FOLDERS = 12
 PARALLEL_WRITES = 4
 
 

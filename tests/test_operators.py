@@ -96,14 +96,26 @@ def test_a_member_of_very_many_hubs_is_paired_block_by_block(spark):
     assert_same_rows(shared, expected)
 
 
-@pytest.mark.parametrize("name", ["link_components", "link_reachability"])
-def test_a_long_path_of_links_in_scrambled_order(spark, tmp_path, name):
-    keys = [f"p-{n * 17 % 41:02}" for n in range(41)]
-    starts = keys[0], keys[20]
+def ring_of_links(folder, projects: int) -> Tables:
+    """Projects in a ring, in scrambled order, each sharing one employee with the next. Two are restricted."""
+    keys = [f"p-{n * 17 % projects:04}" for n in range(projects)]
+    starts = keys[1], keys[5]
+    links = [{"employee_id": ends[0], "project_id": end} for ends in pairwise([*keys, keys[0]]) for end in ends]
     tables = {
         "project_sync": [{"project_id": key, "tags": ["restricted"] if key in starts else []} for key in keys],
         "employee_base": [{"employee_id": key} for key in keys],
-        "assignment_base": [{"employee_id": ends[0], "project_id": end} for ends in pairwise(keys) for end in ends],
+        "assignment_base": links,
     }
-    written = Tables.write(tmp_path, tables)
-    check_result(name, written, rows_of(QUERIES[name](spark, str(written))))
+    return Tables.write(folder, tables)
+
+
+@pytest.mark.parametrize("name", ["link_components", "link_reachability"])
+def test_paths_of_a_thousand_hops(spark, tmp_path, name):
+    ring = ring_of_links(tmp_path, 1000)
+    check_result(name, ring, rows_of(QUERIES[name](spark, str(ring))))
+
+
+def test_a_search_goes_on_in_parts_that_are_too_large_for_a_task(spark, tmp_path, tiny_slices, monkeypatch):
+    monkeypatch.setattr(graph, "PATIENCE", 3)
+    ring = ring_of_links(tmp_path, 20)
+    check_result("link_reachability", ring, rows_of(QUERIES["link_reachability"](spark, str(ring))))

@@ -21,6 +21,7 @@ from emenda.sources.warehouse import Warehouse
 from emenda.streaming.edits import stream_bridge, stream_flag_alerts
 from emenda.streaming.gold import refresh_gold, stream_gold
 from emenda.streaming.requests import stream_actions, stream_live_overlay, stream_request_rates
+from emenda.streaming.runner import start_stream
 from emenda.streaming.source import stream_ingest, stream_mirror
 from tests.support import brute_force
 from tests.support.expected import check_result
@@ -158,3 +159,14 @@ def test_an_incremental_refresh_records_its_progress_and_a_rerun_changes_nothing
     version = warehouse.snapshot().version
     assert refresh_gold(warehouse, EMPLOYEE, *feeds).isEmpty()
     assert warehouse.snapshot().version == version
+
+
+def test_batches_are_planned_adaptively_so_that_hot_keys_can_be_split(spark, awkward, warehouse):
+    settings = []
+
+    def note_setting(_commit, batch):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    requests = Dataset(spark, str(awkward)).stream("action_requests")
+    start_stream(warehouse, "probe", requests, note_setting, every=None).awaitTermination()
+    assert settings == ["true"]
