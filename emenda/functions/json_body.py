@@ -1,97 +1,61 @@
-"""Strict reading of JSON request bodies, and the rules that turn a field into a property value.
+"""Strict reading of JSON request bodies.
 
-Fields are read as variants, which keep apart what a struct of strings would confuse: an absent field and a JSON
-null, the number ``7`` and the string ``"7"``.
+Fields are read as variants, which keep apart what a struct of strings would confuse: an absent field and a JSON null,
+the number ``7`` and the string ``"7"``. A number is exact up to 38 digits. With more, with an exponent, or in a body
+that repeats a key, it is read as a double.
+
+Spark's JSON readers ignore whatever follows the first value. So a body is parsed as the first element of an array whose
+second element is a seal, which is only reached if nothing trails the body.
 """
 
 from collections.abc import Sequence
 
-from emenda.functions.text import matches, one_of, strict_date, trimmed
-from emenda.model.spec import Property, exact_digits
-
-JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+from emenda.functions.text import quote
 
-_NUMBER_FAMILIES = ("int", "bigint", "double", "decimal")
-_JSON_TYPES = {"boolean": "BOOLEAN", "array": "ARRAY", "struct": "OBJECT", "map": "OBJECT"}
+_JSON_WHITE_SPACE = quote(" \t\n\r")
+_JSON_STRING = quote(r'"((?:[^"\\]++|\\.)*+)"')
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_SEAL = "_end_of_body"
+_STAND_IN = "CAST(X'00' AS variant)"
 
 
-def parse_body(body: str, fields: Sequence[str]) -> str:
-    """Parse ``body`` once, for :func:`is_object` and :func:`field_of`.
-
-    Spark's JSON readers ignore whatever follows the first value. So the body is parsed as the first element of an
-    array whose second element is a seal, which is only reached if nothing trails the body. The quick reader gives up
-    on a repeated field; the slow one then takes its last value.
-    """
-    schema = f"'array<struct<{''.join(f'`{field}`: variant, ' for field in fields)}_seal: bigint>>'"
-    sealed = f"""concat('[', {body}, ',{{"_seal":', CAST(xxhash64({body}) AS string), '}}]')"""
-    quick = f"try_variant_get(try_parse_json({sealed}), '$', {schema})"
-    return f"coalesce({quick}, from_json({sealed}, {schema}, {_STRICT}))"
-
-
-def is_object(parsed: str, body: str) -> str:
-    """Whether the body is exactly one well-formed JSON object."""
-    return f"(get({parsed}, 0) IS NOT NULL AND get({parsed}, 1)._seal <=> xxhash64({body}))"
-
-
-def fields_of_nested(body: str) -> str:
-    """The top-level field names of a body that may hold a nested object, else null."""
-    return f"CASE WHEN locate('{{', {body}, instr({body}, '{{') + 1) > 0 THEN json_object_keys({body}) END"
-
-
-def field_of(parsed: str, nested_fields: str, field: str) -> str:
-    """A top-level field as a variant, null if absent.
-
-    A variant cannot hold a nested object that repeats a key, and Spark reads such a field as absent. It is present
-    all the same, so it gets a stand-in that no rule accepts.
-    """
-    stand_in = f"CASE WHEN array_contains({nested_fields}, '{field}') THEN CAST(X'00' AS variant) END"
-    return f"coalesce(get({parsed}, 0).`{field}`, {stand_in})"
+def parse_quickly(body: str) -> str:
+    """The sealed body as a variant. It is null if the body is malformed, but also if any object repeats a key."""
+    return f"try_parse_json({_sealed(body)})"
 
 
-def cleaning_steps(prop: Property, variant: str) -> tuple[str, str, str]:
-    """From a field to the value of ``prop`` that it supplies, or to null if it breaks the property's rules.
+def top_level_fields(body: str, parsed: str, fields: Sequence[str]) -> str:
+    """An array with a variant for each of ``fields``, null where absent. Of repeated fields the last counts.
 
-    The steps take the field's content, read it as the property's type, and check it. Each finds the result of the one
-    before under the property's name, so that nothing costly is computed twice.
+    The whole array is null unless the body is one well-formed object. ``parsed`` comes from :func:`parse_quickly`.
     """
-    value = prop.name
-    checked = f"CASE WHEN {within_rules(prop, value)} THEN try_cast({value} AS {prop.type}) END"
-    if prop.family in _NUMBER_FAMILIES:
-        # Forms send an empty number as null or blank, which counts as 0.
-        text = trimmed(f"try_variant_get({variant}, '$', 'string')")
-        return f"IF(is_variant_null({variant}), '', {text})", _number(prop, value), checked
-    has_type = f"startswith(schema_of_variant({variant}), '{_JSON_TYPES.get(prop.family, 'STRING')}')"
-    content_type = "string" if prop.family == "date" else prop.type
-    content = f"CASE WHEN {has_type} THEN try_variant_get({variant}, '$', '{content_type}') END"
-    return content, strict_date(value) if prop.family == "date" else trimmed(value) if prop.length else value, checked
+    picked = ", ".join(f"try_variant_get({parsed}, '$[0].{field}')" for field in fields)
+    # from_json carries on after an error inside a field that it was asked for, so it is asked for the seal alone.
+    skimmed = f"from_json({_sealed(body)}, 'array<struct<{_SEAL}: bigint>>', {_STRICT})"
+    return f"""
+        CASE WHEN NOT startswith(trim(LEADING {_JSON_WHITE_SPACE} FROM {body}), '{{') THEN NULL
+             WHEN try_variant_get({parsed}, '$[1].{_SEAL}', 'bigint') = xxhash64({body}) THEN array({picked})
+             WHEN get({skimmed}, 1).{_SEAL} = xxhash64({body}) THEN {_last_occurrences(body, fields)} END"""
 
 
-def within_rules(prop: Property, value: str) -> str:
-    """Whether a typed value keeps to the property's length, bounds and choices."""
-    tests = [f"{value} IS NOT NULL"]
-    if prop.length:
-        tests.append(f"length({value}) >= {prop.length[0]} AND length({value}) <= {prop.length[1]}")
-    if prop.bounds:
-        tests.append(f"{value} >= {prop.bounds[0]} AND {value} <= {prop.bounds[1]}")
-    if prop.choices:
-        tests.append(one_of(value, prop.choices))
-    return f"({' AND '.join(tests)})"
+def _sealed(body: str) -> str:
+    return f"""concat('[', {body}, ',{{"{_SEAL}":', CAST(xxhash64({body}) AS string), '}}]')"""
 
 
-def _number(prop: Property, text: str) -> str:
-    """The number that ``text`` spells, not yet rounded: ``-0.001`` must not pass for a valid zero.
+def _last_occurrences(body: str, fields: Sequence[str]) -> str:
+    """The slow way, for a well-formed object that repeats a key somewhere.
 
-    Extreme exponents are judged as doubles, since converting them to a decimal could take a task hours.
+    A map of strings keeps all entries, but not their JSON types. So every string first gets an ``s`` in front, which
+    no other value starts with. What no variant can hold, a nested repeat or a number that comes back as
+    ``"Infinity"``, gets a stand-in that no rule accepts.
     """
-    rough = f"try_cast({text} AS double)"
-    if prop.family == "double":
-        number = f"nullif(nullif({rough}, double('inf')), double('-inf'))"
-    else:
-        exact = f"try_cast({text} AS decimal(38, {38 - exact_digits(prop.type)[0]}))"
-        if prop.family != "decimal":
-            exact = f"CASE WHEN {exact} % 1 = 0 THEN {exact} END"
-        number = f"""
-            CASE WHEN abs({rough}) < 1e-38 THEN IF({within_rules(prop, rough)}, 0, NULL)
-                 WHEN abs({rough}) < 1e38 THEN {exact} END"""
-    return f"CASE WHEN {text} = '' THEN 0 WHEN {matches(text, JSON_NUMBER)} THEN {number} END"
+    tagged = f"""regexp_replace({body}, {_JSON_STRING}, '"s$1"')"""
+    entries = f"map_entries(from_json({tagged}, 'map<string, string>'))"
+    as_variant = f"""
+        CASE left(entry.value, 1)
+            WHEN 's' THEN CAST(substr(entry.value, 2) AS variant)
+            WHEN '"' THEN {_STAND_IN}
+            ELSE coalesce(try_parse_json(coalesce(entry.value, 'null')), {_STAND_IN}) END"""
+    keep_last = f"(found, entry) -> IF(entry.key = 's' || wanted, {as_variant}, found)"
+    names = ", ".join(map(quote, fields))
+    return f"transform(array({names}), wanted -> aggregate({entries}, CAST(NULL AS variant), {keep_last}))"

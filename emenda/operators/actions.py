@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from emenda.functions.json_body import within_rules
+from emenda.functions.field_rules import within_rules
 from emenda.functions.logic import all_labels, first_label, struct_of
 from emenda.functions.text import one_of, quote
 from emenda.functions.times import instant

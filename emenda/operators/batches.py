@@ -61,8 +61,8 @@ def apply_edit_batches(batches: EditBatches) -> DataFrame:
     named = lookup(named, summary.selectExpr("batch_id", "first_seq"), ["batch_id"])
     earliest = aggregate(named, keys, first_seq="min(first_seq)")
     latecomers = named.join(earliest, [*keys, "first_seq"], "left_anti")
-    overlapping = latecomers.selectExpr("batch_id", "true AS overlaps").distinct()
-    verdict = first_label({"rejected": "failure IS NOT NULL", "overlap": "overlaps"}, "committed")
+    overlapping = latecomers.selectExpr("batch_id", "true AS is_overlapping").distinct()
+    verdict = first_label({"rejected": "failure IS NOT NULL", "overlap": "is_overlapping"}, "committed")
     return summary.join(overlapping, "batch_id", "left").selectExpr(
         "batch_id",
         "first_seq",

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from emenda.functions.json_body import cleaning_steps, field_of, fields_of_nested, is_object, parse_body
+from emenda.functions.field_rules import cleaning_steps
+from emenda.functions.json_body import parse_quickly, top_level_fields
 from emenda.functions.logic import all_labels, any_true, first_label
 from emenda.functions.text import one_of, quote
 from emenda.model.rules import DEFAULT_EDITOR
@@ -61,6 +62,8 @@ def protected_field_writes(spec: ObjectType, requests: DataFrame) -> DataFrame:
     """One row for each key, upstream-owned or computed field that an edit request tries to write."""
     protected, editable = spec.of_kind(*PROTECTED_KINDS), spec.of_kind("editable")
     edits = requests.where(one_of("op", [action.op for action in spec.actions("edit")]))
+    # Few bodies need parsing: those that spell a protected name, or could do so with an escape.
+    edits = edits.where(any_true(f"contains(body, {quote(text)})" for text in ("\\u", *(p.field for p in protected))))
     sent = _with_fields(edits, [prop.field for prop in (*protected, *editable)])
     written = all_labels({p.field: f"_is_object AND {_sent(p.field)} IS NOT NULL" for p in protected})
     kinds = {kind: one_of("field_name", [p.field for p in spec.of_kind(kind)]) for kind in PROTECTED_KINDS}
@@ -80,14 +83,10 @@ def _sent(field: str) -> str:
 
 
 def _with_fields(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    parsed = requests.selectExpr(
-        "*", f"{parse_body('body', fields)} AS _parsed", f"{fields_of_nested('body')} AS _names"
-    )
-    return parsed.selectExpr(
-        *requests.columns,
-        f"{is_object('_parsed', 'body')} AS _is_object",
-        *[f"{field_of('_parsed', '_names', field)} AS {_sent(field)}" for field in fields],
-    )
+    parsed = requests.selectExpr("*", f"{parse_quickly('body')} AS _parsed")
+    found = parsed.selectExpr(*requests.columns, f"{top_level_fields('body', '_parsed', fields)} AS _fields")
+    sent = [f"get(_fields, {position}) AS {_sent(field)}" for position, field in enumerate(fields)]
+    return found.selectExpr(*requests.columns, "_fields IS NOT NULL AS _is_object", *sent)
 
 
 def _by_op(values: dict[str, str]) -> str:

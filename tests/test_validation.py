@@ -42,7 +42,8 @@ def test_salaries_are_checked_before_they_are_rounded(spark):
 def test_only_one_strict_json_object_is_a_body(spark):
     bodies = [None, "", "null", "7", '[{"salary": 1}]', '{"salary": 1}]', '{"salary": 1}, {}', '{"salary": 1} {}']
     bodies += ['{"salary": 1,}', "{'salary': 1}", "{salary: 1}", '{"salary": NaN}', '{"salary": 1, "note": "a\tb"}']
-    bodies += ['{"salary": 1},{"_seal": 0}]', '{"salary": 1} // comment', "[" * 5000]
+    bodies += ['{"salary": 1},{"_end_of_body": 0}]', '{"salary": 1} // comment', "[" * 5000]
+    bodies += ['{"salary": 1, "status": [,]}', '{"firstName": "a\t, "salary": 1}', '{"status": "\\u00", "salary": 1}']
     assert [row["error"] for row in validate(spark, "edit", bodies)] == ["body"] * len(bodies)
     assert [row["error"] for row in validate(spark, "delete", bodies)] == [None] * len(bodies)
 
@@ -53,6 +54,12 @@ def test_fields_are_matched_exactly_at_the_top_level_and_the_last_counts(spark):
     assert found == [(None, 2), (None, 3), ("empty", None), ("empty", None)]
 
 
+def test_repeated_keys_deep_inside_a_field_are_still_json(spark):
+    nested = '[{}, {"a": {"b": 1, "b": 2}}]'
+    bodies = [f'{{"firstName": {nested}, "salary": 1}}', f'{{"status": "active", "status": {nested}}}']
+    assert [row["error"] for row in validate(spark, "edit", bodies)] == [None, "status"]
+
+
 def test_a_create_reports_its_first_fault(spark):
     faults = [
         ("firstName", {"firstName": 7, "department": "", "salary": -1}),
