@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import Action, ObjectType
-from emenda.operators.actions import IS_ACCEPTED, action_outcomes, changed_edits, edit_where, refusal_columns
+from emenda.operators.actions import edit_where
 from emenda.operators.batches import EditBatches, apply_edit_batches, replay_batches_serially
+from emenda.operators.outcomes import IS_ACCEPTED, action_outcomes, refusal_columns
+from emenda.operators.patches import changed_edits
 from emenda.operators.search import get_objects
 from emenda.operators.validation import validate_actions
 from emenda.plans.keyed import aggregate, lookup, within_range

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from emenda.jobs.tables import Seed, create_missing, declared_columns
 from emenda.model.spec import DeclarationError, ObjectType
-from emenda.operators.links import traverse_fk_sql
-from emenda.operators.reconcile import reconciled_view_sql
+from emenda.operators import views
 from emenda.plans.keyed import union_all
 from emenda.sources.stored_table import StoredTable
 from emenda.sources.warehouse import Warehouse
@@ -20,18 +19,22 @@ def register_object(warehouse: Warehouse, spec: ObjectType, source: Seed = None,
     of a many-to-many link is one link. Returns the view's name.
     """
     _create_tables(warehouse, spec, {spec.source_table: source, spec.durable_table: durable})
-    return _create_view(warehouse, spec, "gold", spec.durable_table, computed=True, keyed=spec.is_link)
+    reconciled = views.one_row_per_key if spec.is_link else views.one_row_per_source_row
+    objects = reconciled(spec, *map(warehouse.namespace.qualify, (spec.source_table, spec.durable_table)))
+    return warehouse.namespace.create_view(spec.table("gold"), views.with_computed_columns(spec, objects))
 
 
 def register_hot_store(warehouse: Warehouse, spec: ObjectType, source: Seed = None, hot: Seed = None) -> str:
     """Create the source table and the hot edit store where absent, and the view ``<type>_overlay`` over both."""
     _create_tables(warehouse, spec, {spec.source_table: source, spec.hot_table: hot})
-    return _create_view(warehouse, spec, "overlay", spec.hot_table, computed=False, keyed=True)
+    objects = views.one_row_per_key(spec, *map(warehouse.namespace.qualify, (spec.source_table, spec.hot_table)))
+    return warehouse.namespace.create_view(spec.table("overlay"), objects)
 
 
 def register_keyed_view(warehouse: Warehouse, spec: ObjectType) -> str:
     """Create the view ``<type>_objects``, which is ``<type>_gold`` with exactly one row per key."""
-    return _create_view(warehouse, spec, "objects", spec.durable_table, computed=True, keyed=True)
+    objects = views.one_row_per_key(spec, *map(warehouse.namespace.qualify, (spec.source_table, spec.durable_table)))
+    return warehouse.namespace.create_view(spec.table("objects"), views.with_computed_columns(spec, objects))
 
 
 def register_link_view(warehouse: Warehouse, spec: ObjectType, link: str, target: ObjectType) -> str:
@@ -39,8 +42,7 @@ def register_link_view(warehouse: Warehouse, spec: ObjectType, link: str, target
     namespace = warehouse.namespace
     objects, targets = (namespace.qualify(register_keyed_view(warehouse, end)) for end in (spec, target))
     name = spec.table(f"with_{spec[link].link_name}")
-    namespace.create_view(name, traverse_fk_sql(objects, link, target, targets))
-    return name
+    return namespace.create_view(name, views.with_link_target(objects, link, target, targets))
 
 
 def list_relations(warehouse: Warehouse) -> DataFrame:
@@ -62,10 +64,3 @@ def _create_tables(warehouse: Warehouse, spec: ObjectType, seeds: Mapping[str, S
         declared = StoredTable(declared_columns(spec)[table]).read(warehouse.spark).dtypes
         if found != declared:
             raise DeclarationError(f"{table} has the columns {found}, but {declared} are declared")
-
-
-def _create_view(warehouse: Warehouse, spec: ObjectType, suffix: str, edits: str, computed: bool, keyed: bool) -> str:
-    namespace = warehouse.namespace
-    source, edits = namespace.qualify(spec.source_table), namespace.qualify(edits)
-    namespace.create_view(spec.table(suffix), reconciled_view_sql(spec, source, edits, computed=computed, keyed=keyed))
-    return spec.table(suffix)

@@ -1,10 +1,4 @@
-"""Applying an ordered log of requests as if each had run alone, for objects and many-to-many links alike.
-
-Whether a request is accepted depends on the earlier ones, yet nothing here loops over rows. A key's state before
-a request follows from a few milestones among the earlier requests, such as the first create and the last delete,
-and those are running minima and maxima. An accepted request is then a patch of some columns of the edit row, and
-the final row is the last patch of each column, which is a plain aggregate.
-"""
+"""Changing an edit store: by a log of requests, or by one action on many objects."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -12,173 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from emenda.functions.field_rules import within_rules
-from emenda.functions.logic import all_labels, first_label, struct_of
-from emenda.functions.text import one_of, quote
+from emenda.functions.logic import first_label, struct_of
+from emenda.functions.text import quote
 from emenda.functions.times import instant
-from emenda.model import rules
 from emenda.model.spec import Action, DeclarationError, ObjectType
-from emenda.operators.layer import Layer, state_of
+from emenda.operators.layer import Layer
+from emenda.operators.outcomes import action_outcomes
+from emenda.operators.patches import CLEARED, changed_edits, edit_row
 from emenda.operators.reconcile import gold
-from emenda.operators.validation import validate_actions
-from emenda.plans.keyed import aggregate, lookup, upsert
+from emenda.plans.keyed import upsert
 from emenda.plans.staging import stage
-from emenda.plans.timeline import Timeline
-
-IS_ACCEPTED = one_of("outcome", rules.ACCEPTED_OUTCOMES)
-
-# A request that is well-formed and whose targets exist. Only the state of its own key can still refuse it.
-IS_SOUND = "(error IS NULL AND _missing_target IS NULL)"
-
-# While a row of a clearable type is patched, its null_overrides are one flag per property, named with this prefix.
-_CLEARED = "_cleared_"
-
-
-def transitions(spec: ObjectType) -> rules.Transitions:
-    return rules.LINK_TRANSITIONS if spec.is_link else rules.OBJECT_TRANSITIONS
-
-
-def check_targets(spec: ObjectType, requests: DataFrame, targets: Sequence[Layer]) -> DataFrame:
-    """Mark validated requests that would make a link to an object that is not visible in one of ``targets``."""
-    for target in targets:
-        for prop in spec.of_kind("key", "link"):
-            if prop.target != target.spec.name:
-                continue
-            live = target.live_keys().toDF(prop.name).selectExpr("*", "true AS _is_live")
-            points_there = "_verb = 'create'" if prop.kind == "key" else f"{prop.name} IS NOT NULL"
-            missing = f"coalesce(_missing_target, IF({points_there} AND _is_live IS NULL, '{prop.name}', NULL))"
-            kept = [name for name in requests.columns if name != "_missing_target"]
-            requests = lookup(requests, live, [prop.name]).selectExpr(*kept, f"{missing} AS _missing_target")
-    return requests
-
-
-def with_state(
-    spec: ObjectType, requests: DataFrame, timeline: Timeline, start: str = "_start", counts: str = IS_SOUND
-) -> DataFrame:
-    """Add ``_state``, the state in which each request finds its key.
-
-    ``start`` is the state that the key would be in without any of these requests, and only the requests for
-    which ``counts`` holds can change it.
-    """
-
-    def milestone(function: str, condition: str) -> tuple[str, str]:
-        return function, f"CASE WHEN {counts} AND {condition} THEN seq END"
-
-    marks = {
-        "_first_touch": milestone("min", f"_verb IN ('edit', 'delete') AND {start} = 'source'"),
-        "_last_delete": milestone("max", "_verb = 'delete'"),
-    }
-    was_stored = f"NOT {one_of(start, rules.UNSTORED_STATES)}"
-    was_deleted = one_of(start, rules.TOMBSTONE_STATES)
-    if spec.is_link:
-        # A link request leaves the pair visible whether it is accepted or not, and an unlink leaves it hidden.
-        marks["_last_create"] = milestone("max", "_verb = 'create'")
-        marks["_first_delete"] = milestone("min", "_verb = 'delete'")
-        was_visible = one_of(start, rules.VISIBLE_STATES)
-        made = f"IF({was_visible}, _last_create > _first_delete, _last_create IS NOT NULL)"
-        hidden = f"IF(_last_create IS NULL, {was_deleted} OR _last_delete IS NOT NULL, _last_delete > _last_create)"
-    else:
-        # Once an object has an edit row, the next delete hides it for good.
-        marks["_first_create"] = milestone("min", f"_verb = 'create' AND {start} = 'absent'")
-        row_made_at = "least(_first_create, _first_touch)"
-        made = f"_first_create = {row_made_at}"
-        hidden = f"{was_deleted} OR _last_delete >= coalesce({row_made_at}, _last_delete)"
-    has_row = f"({was_stored} OR {made} OR _first_touch IS NOT NULL)"
-    is_new = f"{one_of(start, rules.USER_MADE_STATES)} OR {made}"
-    state = state_of(f"{start} = 'source'", has_row, is_new, f"{has_row} AND ({hidden})")
-    return timeline.with_earlier(requests, **marks).selectExpr("*", f"{state} AS _state").drop(*marks)
-
-
-def outcome_of(spec: ObjectType, state: str = "_state") -> str:
-    """A request's outcome. Validation comes first, then its targets, then the state of its key."""
-    table = ", ".join(
-        f"'{verb} {before}', '{outcome}'"
-        for verb, by_state in transitions(spec).items()
-        for before, (outcome, _) in by_state.items()
-    )
-    by_rule = f"IF(_missing_target IS NULL, map({table})[_verb || ' ' || {state}], NULL)"
-    return f"IF(error IS NULL, coalesce({by_rule}, 'not_found'), 'invalid')"
-
-
-def judge(
-    layer: Layer,
-    requests: DataFrame,
-    actions: Sequence[Action] | None = None,
-    targets: Sequence[Layer] = (),
-    strict: bool = False,
-) -> tuple[DataFrame, Timeline]:
-    """:func:`action_outcomes`, and the timeline by which its rows are partitioned, for further running aggregates."""
-    spec = layer.spec
-    actions = actions or spec.actions()
-    timeline = Timeline.of(requests.where(one_of("op", [action.op for action in actions])), spec.keys, "seq")
-    validated = check_targets(spec, validate_actions(spec, requests, actions, strict), targets)
-    started = timeline.attach(validated, layer.key_states("_start"))
-    judged = with_state(spec, started, timeline, start="coalesce(_start, 'absent')")
-    return judged.selectExpr("*", f"{outcome_of(spec)} AS outcome").drop("_start"), timeline
-
-
-def action_outcomes(
-    layer: Layer,
-    requests: DataFrame,
-    actions: Sequence[Action] | None = None,
-    targets: Sequence[Layer] = (),
-    strict: bool = False,
-) -> DataFrame:
-    """Every raw request for ``actions``, validated and with the ``outcome`` that it would have had on its turn.
-
-    New links must point at objects that are visible in ``targets``.
-    """
-    return judge(layer, requests, actions, targets, strict)[0].drop("_slice")
-
-
-def with_status_code(judged: DataFrame) -> DataFrame:
-    codes = ", ".join(f"'{outcome}', {code}" for outcome, code in rules.STATUS_CODES.items())
-    return judged.selectExpr("*", f"map({codes})[outcome] AS status_code")
-
-
-def refusal_columns(spec: ObjectType) -> list[str]:
-    """What is kept of a judged request that was refused: the request as sent, its outcome, and the reason."""
-    reason = "coalesce('invalid ' || error, _missing_target || ' is not visible', 'key is ' || _state)"
-    return ["seq", "ts", "op", *spec.keys, "editor", "body", "outcome", f"{reason} AS reason"]
-
-
-def patches(spec: ObjectType) -> dict[str, str]:
-    """For each group of columns that are written together: a struct of their values if a request writes them."""
-    return {
-        group: f"IF({IS_ACCEPTED} AND ({written}), {struct_of(f'{v} AS {name}' for name, v in values.items())}, NULL)"
-        for group, (written, values) in _column_groups(spec).items()
-    }
-
-
-def patched_columns(spec: ObjectType, stored: str) -> list[str]:
-    """The non-key columns of the edit row ``stored`` under the :func:`patches`, which are columns by their names."""
-    patched = {
-        name: f"IF({group} IS NULL, {_kept(stored, name)}, {group}.{name})"
-        for group, (_, values) in _column_groups(spec).items()
-        for name in values
-    }
-    return _edit_row(spec, stored, patched)
-
-
-def changed_edits(spec: ObjectType, edits: DataFrame, judged: DataFrame, order: str = "seq") -> DataFrame:
-    """The edit rows that the accepted requests, taken in ``order``, leave behind for the keys that have any."""
-    own = patches(spec)
-    last = {group: f"max_by({patch}, IF({patch} IS NULL, NULL, {order}))" for group, patch in own.items()}
-    folded = aggregate(judged.where(IS_ACCEPTED), spec.keys, **last).join(edits.alias("stored"), spec.keys, "left")
-    return folded.selectExpr(*spec.keys, *patched_columns(spec, "stored"))
-
-
-def with_row_before(spec: ObjectType, judged: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add ``_before``, the edit row that each request finds, given the row ``_stored`` before all of them."""
-    running = timeline.with_earlier(judged, **{group: ("last", patch) for group, patch in patches(spec).items()})
-    before = f"IF(_stamp_patch IS NULL, _stored, {struct_of(patched_columns(spec, '_stored'))})"
-    return running.selectExpr(*judged.columns, f"{before} AS _before")
-
-
-def with_row_after(spec: ObjectType, judged: DataFrame) -> DataFrame:
-    """Add ``_after``, the edit row that each request leaves, given the row ``_before`` it."""
-    own = judged.selectExpr("*", *[f"{patch} AS {group}" for group, patch in patches(spec).items()])
-    after = f"IF({IS_ACCEPTED}, {struct_of(patched_columns(spec, '_before'))}, _before)"
-    return own.selectExpr(*judged.columns, f"{after} AS _after")
 
 
 def apply_actions(
@@ -196,7 +33,7 @@ def apply_actions(
 def tombstones(spec: ObjectType, edits: DataFrame, keys: DataFrame, editor: str, now: datetime | None) -> DataFrame:
     """The edit rows that delete the distinct ``keys``. Their overrides are kept."""
     stored = keys.selectExpr(*spec.keys).join(edits.alias("stored"), spec.keys, "left")
-    return stored.selectExpr(*spec.keys, *_edit_row(spec, "stored", {"is_deleted": "true"} | _stamp(editor, now)))
+    return stored.selectExpr(*spec.keys, *edit_row(spec, "stored", {"is_deleted": "true"} | _stamp(editor, now)))
 
 
 def edit_where(
@@ -215,45 +52,10 @@ def edit_where(
     typed = [f"try_cast(({value}) AS {spec[name].type}) AS {name}" for name, value in values.items()]
     proposed = selected.selectExpr(*spec.keys, "_stored", *typed)
     error = first_label({name: f"NOT {within_rules(spec[name], name)}" for name in values})
-    written = {name: name for name in values} | {f"{_CLEARED}{name}": "false" for name in values}
-    columns = _edit_row(spec, "_stored", written | _stamp(editor, now))
+    written = {name: name for name in values} | {CLEARED + name: "false" for name in values}
+    columns = edit_row(spec, "_stored", written | _stamp(editor, now))
     return proposed.selectExpr(*spec.keys, *columns, f"{error} AS error")
 
 
-def _column_groups(spec: ObjectType) -> dict[str, tuple[str, dict[str, str]]]:
-    """Group name -> (which requests write it, its columns' new values).
-
-    A create writes every group, which is what clears the overrides of a pair that is linked again.
-    """
-    groups = {
-        "_stamp_patch": ("true", {"editor": "editor", "updated_at": "ts"}),
-        "_birth_patch": ("_verb = 'create'", {p.name: p.name for p in spec.of_kind("source")} | {"is_new": "true"}),
-        "_death_patch": ("_verb IN ('create', 'delete')", {"is_deleted": "_verb = 'delete'"}),
-    }
-    for name in (prop.name for prop in spec.of_kind("editable", "link")):
-        cleared = {f"{_CLEARED}{name}": "_verb = 'edit' AND property IS NOT NULL"} if spec.clearable else {}
-        written = f"_verb = 'create' OR {name} IS NOT NULL OR property = '{name}'"
-        groups[f"_patch_{name}"] = (written, {name: name} | cleared)
-    return groups
-
-
-def _kept(stored: str, name: str) -> str:
-    """A column of the edit row ``stored``. A row that does not exist yet has null values and false flags."""
-    if name.startswith(_CLEARED):
-        return f"array_contains({stored}.null_overrides, '{name.removeprefix(_CLEARED)}')"
-    return f"{stored}.{name} IS TRUE" if name in ("is_new", "is_deleted") else f"{stored}.{name}"
-
-
-def _edit_row(spec: ObjectType, stored: str, values: Mapping[str, str]) -> list[str]:
-    """The non-key columns of the edit row ``stored``, with some set to SQL ``values``."""
-
-    def value(name: str) -> str:
-        if name == "null_overrides":
-            return all_labels({prop: value(f"{_CLEARED}{prop}") for prop in spec.values})
-        return values.get(name, _kept(stored, name))
-
-    return [f"{value(name)} AS {name}" for name in spec.hot_columns if name not in spec.keys]
-
-
 def _stamp(editor: str, now: datetime | None) -> dict[str, str]:
     return {"editor": quote(editor), "updated_at": instant(now)}

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from emenda.functions.logic import first_label, struct_of
 from emenda.functions.text import one_of
 from emenda.model import rules
-from emenda.operators.actions import IS_ACCEPTED, IS_SOUND, changed_edits, check_targets, outcome_of, with_state
 from emenda.operators.layer import Layer
+from emenda.operators.outcomes import IS_ACCEPTED, IS_SOUND, check_targets, outcome_of, with_state
+from emenda.operators.patches import changed_edits
 from emenda.operators.validation import validate_actions
 from emenda.plans.keyed import aggregate, lookup, same_rows, union_all
 from emenda.plans.staging import stage

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from emenda.functions.logic import first_label, struct_of
 from emenda.functions.times import BRIDGE_INTERVAL, interval_start
 from emenda.model.spec import ObjectType
-from emenda.operators.actions import IS_ACCEPTED, judge
 from emenda.operators.layer import Layer
+from emenda.operators.outcomes import IS_ACCEPTED, judge
 from emenda.operators.validation import requests_for
 from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.pointers import nodes_on_paths

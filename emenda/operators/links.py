@@ -28,14 +28,6 @@ def traverse_fk(objects: DataFrame, link: str, targets: Layer) -> DataFrame:
     return lookup(objects, overlay(targets).withColumnRenamed(targets.spec.keys[0], link), [link])
 
 
-def traverse_fk_sql(objects: str, link: str, target: ObjectType, targets: str) -> str:
-    """:func:`traverse_fk` over two named reconciled views, as the text of a view."""
-    shown = ", ".join(f"target.{name}" for name in target.values)
-    return f"""
-        SELECT object.*, {shown}
-        FROM {objects} AS object LEFT JOIN {targets} AS target ON object.{link} = target.{target.keys[0]}"""
-
-
 def live_links(spec: ObjectType, links: DataFrame, ends: Sequence[Layer]) -> DataFrame:
     """The rows of ``links`` whose two ends are both visible. ``ends`` are in the order of the key columns."""
     for column, end in zip(spec.keys, ends, strict=True):

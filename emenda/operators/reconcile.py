@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from emenda.functions.logic import count_true, first_label, struct_of
+from emenda.functions.logic import count_true, first_label
 from emenda.model.spec import DeclarationError, ObjectType
 from emenda.operators.layer import Layer
 from emenda.plans.keyed import aggregate
@@ -122,35 +122,3 @@ def key_census(layer: Layer) -> DataFrame:
 def whole_years_since(start: str, today: date) -> str:
     """Years of 365.25 days from a date column to ``today``, rounded down. Stored tables need a fixed day."""
     return f"CAST(floor(datediff(DATE '{today.isoformat()}', {start}) / 365.25) AS int)"
-
-
-def reconciled_view_sql(spec: ObjectType, source: str, edits: str, *, computed: bool, keyed: bool) -> str:
-    """The reconciliation of two named tables, as the text of a view.
-
-    Unless ``keyed``, a key that the source repeats stays repeated. The view is a left join plus the edits without
-    a source row, rather than a full join: in this form a reader's filter on the key reaches both scans, a small
-    edit table is broadcast, and a hot source key can be split.
-    """
-    keys = ", ".join(spec.keys)
-    source_rows = source
-    if keyed and not spec.mirrored:
-        rank = struct_of(["_etl_ts", *[_orderable(spec, name) for name in spec.values], "_etl_run_id"])
-        latest = f"max_by({struct_of(spec.object_columns)}, {rank})"
-        source_rows = (
-            f"(SELECT {', '.join([keys, *[f'latest.{name}' for name in spec.values]])} "
-            f"FROM (SELECT {keys}, {latest} AS latest FROM {source} GROUP BY {keys}))"
-        )
-    return f"""
-        SELECT {", ".join(["*", *(spec.computed_sql if computed else [])])} FROM (
-            SELECT {", ".join([keys, *winning_values(spec)])}
-            FROM {source_rows} AS source LEFT JOIN {edits} AS edit USING ({keys})
-            WHERE edit.is_deleted IS NOT TRUE
-            UNION ALL
-            SELECT {", ".join(spec.object_columns)}
-            FROM {edits} AS edit LEFT ANTI JOIN (SELECT DISTINCT {keys} FROM {source}) AS known USING ({keys})
-            WHERE NOT edit.is_deleted
-        )"""
-
-
-def _orderable(spec: ObjectType, name: str) -> str:
-    return f"to_json({name})" if "map<" in spec[name].type else name

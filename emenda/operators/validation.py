@@ -36,14 +36,10 @@ def validate_actions(
     Fields that an action does not take are ignored, but a ``strict`` edit fails on a protected one.
     """
     actions = actions or spec.actions()
-    supplied = [prop for prop in spec.properties if any(prop in action.supplied for action in actions)]
     forbidden = spec.of_kind(*PROTECTED_KINDS) if strict else ()
     header = ["ts", "op", *spec.keys, "batch_id"]
-    fields = dict.fromkeys([*(prop.field for prop in (*supplied, *forbidden)), _PROPERTY_FIELD])
-    cleaned = sent = _with_fields(requests_for(requests, actions, *header, "body", f"{EDITOR} AS editor"), list(fields))
-    for step in zip(*[cleaning_steps(prop, _sent(prop.field)) for prop in supplied]):
-        cleaned = cleaned.selectExpr(*sent.columns, *[f"{value} AS {p.name}" for value, p in zip(step, supplied)])
-    cleaned = cleaned.selectExpr("*", f"{_by_op({a.op: _nulled_property(a) for a in actions})} AS property")
+    sent = requests_for(requests, actions, *header, "body", f"{EDITOR} AS editor")
+    cleaned = _with_cleaned_values(sent, actions, forbidden)
     error = _by_op({action.op: first_label(_faults(spec, action, forbidden)) for action in actions})
     return cleaned.selectExpr("*", f"{error} AS error").selectExpr(
         "seq",
@@ -63,17 +59,19 @@ def protected_field_writes(spec: ObjectType, requests: DataFrame) -> DataFrame:
     protected, editable = spec.of_kind(*PROTECTED_KINDS), spec.of_kind("editable")
     edits = requests.where(one_of("op", [action.op for action in spec.actions("edit")]))
     # Few bodies need parsing: those that spell a protected name, or could do so with an escape.
-    edits = edits.where(any_true(f"contains(body, {quote(text)})" for text in ("\\u", *(p.field for p in protected))))
+    clues = [*(prop.field for prop in protected), "\\u"]
+    edits = edits.where(any_true(f"contains(body, {quote(clue)})" for clue in clues))
     sent = _with_fields(edits, [prop.field for prop in (*protected, *editable)])
     written = all_labels({p.field: f"_is_object AND {_sent(p.field)} IS NOT NULL" for p in protected})
     kinds = {kind: one_of("field_name", [p.field for p in spec.of_kind(kind)]) for kind in PROTECTED_KINDS}
+    has_editable_field = any_true(f"{_sent(prop.field)} IS NOT NULL" for prop in editable)
     found = sent.selectExpr("*", f"explode({written}) AS field_name").selectExpr(
         "seq",
         "field_name",
         f"{first_label(kinds)} AS property_class",
         *spec.keys,
         f"{EDITOR} AS editor",
-        f"{any_true(f'{_sent(prop.field)} IS NOT NULL' for prop in editable)} AS has_editable_field",
+        f"{has_editable_field} AS has_editable_field",
     )
     return found.distinct()
 
@@ -89,8 +87,21 @@ def _with_fields(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     return found.selectExpr(*requests.columns, "_fields IS NOT NULL AS _is_object", *sent)
 
 
+def _with_cleaned_values(requests: DataFrame, actions: Sequence[Action], watched: Sequence[Property]) -> DataFrame:
+    """Add the fields as sent, each suppliable property's value if its field keeps the rules, and ``property``."""
+    supplied = list(dict.fromkeys(prop for action in actions for prop in action.supplied))
+    fields = dict.fromkeys([*(prop.field for prop in (*supplied, *watched)), _PROPERTY_FIELD])
+    cleaned = sent = _with_fields(requests, list(fields))
+    steps_by_property = [cleaning_steps(prop, _sent(prop.field)) for prop in supplied]
+    for step in zip(*steps_by_property):
+        cleaned = cleaned.selectExpr(*sent.columns, *[f"{value} AS {prop.name}" for value, prop in zip(step, supplied)])
+    nulled = _by_op({action.op: _nulled_property(action) for action in actions})
+    return cleaned.selectExpr("*", f"{nulled} AS property")
+
+
 def _by_op(values: dict[str, str]) -> str:
-    return f"CASE op {' '.join(f'WHEN {quote(op)} THEN {value}' for op, value in values.items())} END"
+    branches = " ".join(f"WHEN {quote(op)} THEN {value}" for op, value in values.items())
+    return f"CASE op {branches} END"
 
 
 def _nulled_property(action: Action) -> str:
@@ -119,7 +130,7 @@ def _faults(spec: ObjectType, action: Action, forbidden: Sequence[Property]) ->
         is_needed = "true" if action.verb == "create" and prop.required else f"{_sent(prop.field)} IS NOT NULL"
         faults[prop.field] = f"{is_needed} AND {prop.name} IS NULL"
     if action.verb == "edit":
-        faults["empty"] = f"NOT {any_true(f'{prop.name} IS NOT NULL' for prop in action.properties)}"
+        faults["empty"] = "NOT " + any_true(f"{prop.name} IS NOT NULL" for prop in action.properties)
     return faults
 
 

@@ -43,7 +43,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     and the hot key would go to one task. Joining on a hash of the key as well rules that out, and it gives
     the sort a numeric prefix. A side that Spark measures as small is still broadcast.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    types = dict(rows.dtypes)
+    as_in_rows = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    key_hash = f"xxhash64({as_in_rows}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_key_hash")]
     return joined.selectExpr(*rows.columns, *added)

@@ -9,7 +9,7 @@ from emenda.jobs.cycle import requests_to_gold, run_cycle
 from emenda.jobs.tables import durable_layer
 from emenda.model.spec import Action
 from emenda.model.workforce import EMPLOYEE
-from emenda.operators import actions, concurrency, traffic, validation
+from emenda.operators import concurrency, outcomes, traffic, validation
 from emenda.operators.layer import Layer
 from emenda.operators.reconcile import ORIGIN, gold, overlay
 from emenda.queries.dataset import RUN_TIME, Dataset
@@ -32,7 +32,7 @@ def protected_field_writes(spark: SparkSession, folder: str) -> DataFrame:
 def action_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome and HTTP status that each request gets when the log runs in order."""
     data = Dataset(spark, folder)
-    judged = actions.with_status_code(actions.action_outcomes(data.immediate(EMPLOYEE), data.requests()))
+    judged = outcomes.with_status_code(outcomes.action_outcomes(data.immediate(EMPLOYEE), data.requests()))
     return judged.selectExpr("seq", "op", "employee_id", "outcome", "status_code")
 
 

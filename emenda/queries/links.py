@@ -9,7 +9,7 @@ from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import ObjectType
 from emenda.model.workforce import ASSIGNMENT, DEPARTMENT, EMPLOYEE, PROJECT, WORKFORCE
 from emenda.operators import graph, hierarchy, links
-from emenda.operators.actions import action_outcomes
+from emenda.operators.outcomes import action_outcomes
 from emenda.operators.reconcile import ORIGIN, overlay
 from emenda.queries.dataset import RUN_TIME, Dataset
 from emenda.sources.warehouse import Warehouse

@@ -46,10 +46,12 @@ class Namespace:
         listed = self.spark.catalog.listTables(str(self))
         return {r.name: "view" if r.tableType == "VIEW" else "table" for r in listed if not r.isTemporary}
 
-    def create_view(self, name: str, query: str) -> None:
+    def create_view(self, name: str, query: str) -> str:
+        """Create or replace a view, and return its name."""
         if self.check_ownership(name) == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {self.qualify(name)}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} COMMENT '{OWNER_COMMENT}' AS {query}")
+        return name
 
     def expose(self, name: str, table: StoredTable) -> None:
         """Point ``name`` at a stored table: an external table for one folder, a view for several."""

@@ -109,8 +109,12 @@ class Warehouse:
         self._expose(changed)
 
     def _expose(self, tables: Mapping[str, StoredTable]) -> None:
-        with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-            list(pool.map(self.namespace.expose, tables.keys(), tables.values()))
+        """Point the catalog at ``tables``, and again at any that another run has moved on in the meantime."""
+        while tables:
+            with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+                list(pool.map(self.namespace.expose, tables.keys(), tables.values()))
+            newest = self.snapshot().tables
+            tables = {name: newest[name] for name, table in tables.items() if newest[name] != table}
 
 
 class Commit:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from emenda.functions.logic import struct_of
 from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import ObjectType
-from emenda.operators import actions
-from emenda.operators.actions import IS_ACCEPTED
 from emenda.operators.layer import state_of
+from emenda.operators.outcomes import IS_ACCEPTED, outcome_of, refusal_columns, with_state
+from emenda.operators.patches import with_row_after, with_row_before
 from emenda.plans.keyed import aggregate, lookup, union_all, within_range
 from emenda.plans.staging import stage, stage_measured
 from emenda.plans.timeline import Timeline
@@ -53,15 +53,15 @@ def judge_and_store(
         due, in_source = lookup(due, presence, [*keys, "ts"]), f"coalesce(in_source, {in_source})"
     started = timeline.attach(due, _starting_rows(commit.before, spec, requests))
     start = state_of(in_source, "_stored IS NOT NULL", "_stored.is_new", "_stored.is_deleted")
-    judged = actions.with_state(spec, started.selectExpr("*", f"{start} AS _start"), timeline)
-    judged = actions.with_row_before(spec, judged.selectExpr("*", f"{actions.outcome_of(spec)} AS outcome"), timeline)
+    judged = with_state(spec, started.selectExpr("*", f"{start} AS _start"), timeline)
+    judged = with_row_before(spec, judged.selectExpr("*", f"{outcome_of(spec)} AS outcome"), timeline)
     entries = judged.selectExpr(*requests.columns, "_state", "outcome", "source")
-    entries = actions.with_row_after(spec, commit.upsert(spec.table("journal"), entries, ["seq"]).result())
+    entries = with_row_after(spec, commit.upsert(spec.table("journal"), entries, ["seq"]).result())
 
     final = aggregate(entries.where(f"{IS_ACCEPTED} OR _is_rerun"), keys, _row="max_by(_after, seq)")
     commit.upsert(spec.hot_table, final.selectExpr(*keys, "_row.*", "_row IS NULL AS _removed"), keys)
     refused = entries.where(f"NOT {IS_ACCEPTED} OR _is_rerun")
-    refused = refused.selectExpr(*actions.refusal_columns(spec), f"{IS_ACCEPTED} AS _removed")
+    refused = refused.selectExpr(*refusal_columns(spec), f"{IS_ACCEPTED} AS _removed")
     commit.upsert(spec.table("refused_requests"), refused, ["seq"])
     return entries
 

@@ -11,11 +11,11 @@ from emenda.functions.times import BRIDGE_INTERVAL
 from emenda.jobs.feeds import advance_mirror, create_mirror
 from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import ObjectType
-from emenda.operators.actions import IS_ACCEPTED, check_targets
 from emenda.operators.feeds import presence_at, presence_changes
-from emenda.operators.reconcile import reconciled_view_sql
+from emenda.operators.outcomes import IS_ACCEPTED, check_targets
 from emenda.operators.traffic import request_rates, windowed_requests
 from emenda.operators.validation import validate_actions
+from emenda.operators.views import one_row_per_source_row
 from emenda.plans.keyed import aggregate, lookup, union_all, within_range
 from emenda.plans.staging import stage
 from emenda.sources.warehouse import Commit, Warehouse
@@ -60,8 +60,7 @@ def stream_live_overlay(
     keys, presence, journal = spec.keys, spec.table("presence"), spec.table("journal")
     create_mirror(warehouse, spec)
     mirror, hot = (warehouse.namespace.qualify(name) for name in (spec.table("mirror"), spec.hot_table))
-    view = reconciled_view_sql(spec, mirror, hot, computed=False, keyed=False)
-    warehouse.namespace.create_view(spec.table("live_overlay"), view)
+    warehouse.namespace.create_view(spec.table("live_overlay"), one_row_per_source_row(spec, mirror, hot))
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         tables = commit.before

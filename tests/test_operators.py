@@ -6,8 +6,8 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from emenda.model.spec import DeclarationError
-from emenda.model.workforce import EMPLOYEE
-from emenda.operators import bridge, feeds, graph, reconcile, search
+from emenda.model.workforce import DEPARTMENT, EMPLOYEE
+from emenda.operators import bridge, feeds, graph, links, reconcile, search
 from emenda.plans.staging import stage
 from emenda.queries.dataset import RUN_TIME, Dataset
 from emenda.queries.links_sql import TRAVERSE_LINKS
@@ -78,6 +78,12 @@ def test_the_images_of_a_change_turn_the_old_table_into_the_new(spark, awkward):
     assert_same_rows(added, new.exceptAll(old))
 
 
+def test_a_foreign_key_can_be_followed_without_a_view(spark, awkward):
+    data = Dataset(spark, str(awkward))
+    resolved = links.traverse_fk(reconcile.gold(data.durable(EMPLOYEE)), "department_id", data.durable(DEPARTMENT))
+    check_result("employee_with_department", awkward, rows_of(resolved))
+
+
 def test_a_hop_can_start_from_some_objects_at_either_end(spark, awkward):
     starts = spark.createDataFrame([("p-0",), ("p-0",), ("nowhere",)], "project_id string")
     hops = QUERIES["traverse_links"](spark, str(awkward), "backward", starts)

@@ -74,6 +74,11 @@ def test_a_lookup_in_an_aggregated_table_is_split_at_the_hot_key(spark, plan_of)
     assert "skew=true" in plan_of(regrouped)
 
 
+def test_a_lookup_matches_keys_of_different_widths(spark):
+    rows, table = spark.range(3).selectExpr("CAST(id AS int) AS id"), spark.range(1, 2**32, 2**31)
+    assert rows_of(lookup(rows, table, ["id"], "inner")) == [{"id": 1}]
+
+
 def test_long_chains_cycles_and_self_loops_are_followed(spark):
     pointers = {n: n - 1 for n in range(1, 300)} | {n: n + 1 for n in range(1000, 1040)} | {1040: 1020, 2000: 2000}
     ends = follow_to_end(spark.createDataFrame(pointers.items(), "node int, next int"))
