@@ -48,17 +48,18 @@ class Commands:
         setup.register_hot_store(self.warehouse, spec, hot=rows[1])
         return setup.list_relations(self.warehouse)
 
-    def refresh(self, extract: str) -> DataFrame:
+    def refresh(self, extract: str, audit: bool = False) -> DataFrame:
         """Merge upstream's refresh runs into the source table."""
-        return ingest.refresh_source(self.warehouse, self.spec, *self._read(extract=extract))
+        return ingest.refresh_source(self.warehouse, self.spec, *self._read(extract=extract), audit)
 
-    def append(self, extract: str) -> DataFrame:
+    def append(self, extract: str, audit: bool = False) -> DataFrame:
         """Append upstream's batches of new objects to the source table."""
-        return ingest.append_source(self.warehouse, self.spec, *self._read(extract=extract))
+        return ingest.append_source(self.warehouse, self.spec, *self._read(extract=extract), audit)
 
-    def mirror(self, source_feed: str) -> DataFrame:
-        """Apply the source's change feed to its keyed mirror."""
-        return feeds.apply_source_feed(self.warehouse, self.spec, *self._read(source_feed=source_feed))
+    def mirror(self, source_feed: str = "") -> DataFrame:
+        """Apply a change feed to the source's keyed mirror; by default the one that audited runs have recorded."""
+        (feed,) = self._read(source_feed=source_feed) if source_feed else [self._table("source_feed")]
+        return feeds.apply_source_feed(self.warehouse, self.spec, feed)
 
     def validate(self, requests: str, strict: bool = False) -> DataFrame:
         """Check requests and quarantine the invalid ones, without applying any."""
@@ -168,6 +169,10 @@ class Commands:
         upkeep.migrate_edit_stores(self.warehouse, self.spec, SchemaChange(tuple(drop), _pairs(rename), _pairs(widen)))
         return self.warehouse.read(self.spec.hot_table)
 
+    def unused_folders(self) -> DataFrame:
+        """List the folders that no table uses any more. Nothing is deleted."""
+        return self.warehouse.spark.createDataFrame(self.warehouse.unused_folders(), "string").toDF("path")
+
     def stream_ingest(self, extract: str) -> StreamingQuery:
         """Append upstream's live rows as their files arrive."""
         return stream_ingest(self.warehouse, self.spec, *self._stream(extract=extract), self.every)
@@ -201,6 +206,9 @@ class Commands:
         """Count write requests per bridge interval as they arrive."""
         return stream_request_rates(self.warehouse, self.spec, *self._stream(requests=requests), every=self.every)
 
+    def _table(self, suffix: str) -> DataFrame:
+        return self.warehouse.read(self.spec.table(suffix))
+
     def _ends(self) -> list[ObjectType]:
         return [self.types[key.target] for key in self.spec.of_kind("key") if key.target]
 

@@ -1,12 +1,16 @@
 """Upstream's two ways into the source table. Neither touches an edit store.
 
-Unreadable lines go to ``<type>_quarantine`` with their reason, in the same commit as the good ones.
+Unreadable lines go to ``<type>_quarantine`` with their reason, in the same commit as the good ones. With
+``audit``, that commit also adds its before and after images to ``<type>_source_feed``, which mirrors can follow.
 """
 
 from pyspark.sql import DataFrame
 
+from emenda.functions.times import instant
 from emenda.model.spec import ObjectType
 from emenda.operators import ingest
+from emenda.operators.feeds import audit_changes
+from emenda.operators.layer import latest_source
 from emenda.plans.keyed import lookup
 from emenda.plans.staging import stage
 from emenda.sources.warehouse import Commit, Warehouse
@@ -18,17 +22,19 @@ def quarantine(commit: Commit, spec: ObjectType, lines: DataFrame) -> None:
     commit.upsert(spec.table("quarantine"), ingest.bad_lines(lines), ["line_id"])
 
 
-def refresh_source(warehouse: Warehouse, spec: ObjectType, extract: DataFrame) -> DataFrame:
+def refresh_source(warehouse: Warehouse, spec: ObjectType, extract: DataFrame, audit: bool = False) -> DataFrame:
     """Merge the extract's ``refresh`` runs into the source table. Returns the rows and time of each run."""
     lines = ingest.check_lines(spec, extract, "refresh")
     with warehouse.commit() as commit:
         quarantine(commit, spec, lines)
         batch = stage(ingest.refresh_rows(spec, lines))
         commit.replace(spec.source_table, ingest.upsert_base(spec, commit.before.read(spec.source_table), batch))
+        if audit:
+            _record_changes(commit, spec, _mirror_of(commit, spec, batch), batch)
     return ingest.refresh_summary(spec, _rows_of_runs(warehouse, spec, lines))
 
 
-def append_source(warehouse: Warehouse, spec: ObjectType, extract: DataFrame) -> DataFrame:
+def append_source(warehouse: Warehouse, spec: ObjectType, extract: DataFrame, audit: bool = False) -> DataFrame:
     """Append the extract's ``append`` batches to the source table. Returns their runs' rows, by run and key.
 
     A batch is the lines of one run that were cut at one time. It is entered in ``<type>_appended_batches`` by the
@@ -43,9 +49,23 @@ def append_source(warehouse: Warehouse, spec: ObjectType, extract: DataFrame) ->
             rows = lookup(rows, commit.before.read(ledger), _BATCH, "left_anti")
         appended = commit.append(spec.source_table, rows).result()
         commit.append(ledger, appended.selectExpr(*_BATCH).distinct())
+        if audit:
+            old = _mirror_of(commit, spec, appended)
+            _record_changes(commit, spec, old, latest_source(spec, old.unionByName(appended)))
     return _rows_of_runs(warehouse, spec, lines).orderBy("_etl_run_id", *spec.keys)
 
 
+def _mirror_of(commit: Commit, spec: ObjectType, delivered: DataFrame) -> DataFrame:
+    """The source rows that counted for the delivered keys before the commit."""
+    mirror = latest_source(spec, commit.before.read(spec.source_table))
+    return mirror.join(delivered.selectExpr(*spec.keys).distinct(), spec.keys, "left_semi")
+
+
+def _record_changes(commit: Commit, spec: ObjectType, old: DataFrame, new: DataFrame) -> None:
+    stamp = [f"{commit.number}L AS _commit_version", f"{instant(None)} AS _commit_timestamp"]
+    commit.append(spec.table("source_feed"), audit_changes(old, new, spec.keys).selectExpr("*", *stamp))
+
+
 def _rows_of_runs(warehouse: Warehouse, spec: ObjectType, lines: DataFrame) -> DataFrame:
     runs = lines.selectExpr("run_id AS _etl_run_id").distinct()
     return lookup(warehouse.read(spec.source_table), runs, ["_etl_run_id"], "left_semi")

@@ -49,10 +49,9 @@ def refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The before and after images that the refresh leaves in the keyed source, for mirrors to follow."""
     data = Dataset(spark, folder)
-    batch = ingest.refresh_rows(EMPLOYEE, ingest.check_lines(EMPLOYEE, data.read("employee_extract"), "refresh"))
-    images = feeds.audit_changes(data.durable(EMPLOYEE).mirror(), batch, EMPLOYEE.keys)
-    # A refresh keeps the keys that it does not deliver.
-    return images.where("_change_type != 'delete'")
+    warehouse = data.trial_warehouse("employee_base")
+    refresh_source(warehouse, EMPLOYEE, data.read("employee_extract"), audit=True)
+    return warehouse.read("employee_source_feed").drop("_commit_version", "_commit_timestamp")
 
 
 def apply_change_feed(spark: SparkSession, folder: str) -> DataFrame:

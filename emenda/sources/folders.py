@@ -36,6 +36,10 @@ class Folder:
         files, path = self._open()
         return files.exists(path)
 
+    def children(self) -> list[Folder]:
+        files, path = self._open()
+        return [self / entry.getPath().getName() for entry in files.listStatus(path)] if self.exists() else []
+
     def size(self) -> int:
         files, path = self._open()
         return files.getContentSummary(path).getLength()

@@ -63,6 +63,7 @@ class Warehouse:
         self.namespace = Namespace(spark, catalog, schema)
         self.root = self.namespace.create(location)
         self._commits = self.root / "_commits"
+        self._data = self.root / "_data"
         self._latest = Snapshot(spark, 0, {})
         self._expose(self.snapshot().tables)
 
@@ -88,16 +89,25 @@ class Warehouse:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect writes, and publish all of them at the end of the block, or none if anything fails."""
-        with staging_scope(), ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-            commit = Commit(self.snapshot(), self.root, pool)
-            yield commit
-            changed = commit.finish()
+        commit = Commit(self.snapshot(), self._data)
+        with staging_scope():
+            try:
+                yield commit
+                changed = commit.finish()
+                for name in changed.keys() - commit.before.tables.keys():
+                    self.namespace.check_ownership(name)
+            except BaseException:
+                commit.abandon()
+                raise
         if changed:
             self._publish(commit.before, changed)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table lists. They can go once the jobs and readers that are running now have ended."""
+        written = [folder.path for table in self._data.children() for folder in table.children()]
+        return sorted(set(written) - {path for table in self.snapshot().tables.values() for path in table.folders})
+
     def _publish(self, before: Snapshot, changed: Mapping[str, StoredTable]) -> None:
-        for name in changed.keys() - before.tables.keys():
-            self.namespace.check_ownership(name)
         head = before
         while True:
             listed = {name: asdict(table) for name, table in {**head.tables, **changed}.items()}
@@ -120,14 +130,18 @@ class Warehouse:
 class Commit:
     """The writes of one job run. ``before`` holds the tables as the run found them.
 
+    Among the commits that write one table, a later one has a greater ``number``.
+
     Writes start at once and run side by side. Each returns a future of the rows that it wrote, so later steps
     can read them instead of computing them again.
     """
 
-    def __init__(self, before: Snapshot, root: Folder, pool: ThreadPoolExecutor):
+    def __init__(self, before: Snapshot, data: Folder):
         self.before = before
-        self._root = root
-        self._pool = pool
+        self.number = before.version + 1
+        self._data = data
+        self._pool = ThreadPoolExecutor(PARALLEL_WRITES)
+        self._folders: list[Folder] = []
         self._writes: dict[str, Future[DataFrame]] = {}
         self._changed: dict[str, StoredTable] = {}
 
@@ -152,15 +166,22 @@ class Commit:
         """Replace or add one row per key; only these rows are written. A true ``_removed`` deletes the key."""
         table = self._to_extend(name, rows.drop("_removed"), list(keys))
         flag = [] if "_removed" in rows.columns else ["false AS _removed"]
-        changes = rows.selectExpr("*", *flag, f"{self.before.version + 1}L AS _commit")
+        changes = rows.selectExpr("*", *flag, f"{self.number}L AS _commit")
         return self._start(name, table, changes if table.folders else changes.where("NOT _removed"))
 
     def finish(self) -> dict[str, StoredTable]:
         """Wait for all writes and return the tables that have changed."""
+        self._pool.shutdown()
         for write in self._writes.values():
             write.result()
         return self._changed
 
+    def abandon(self) -> None:
+        """Remove the folders that this commit has made and will not publish."""
+        self._pool.shutdown(cancel_futures=True)
+        for folder in self._folders:
+            folder.remove()
+
     def _to_extend(self, name: str, rows: DataFrame, keys: list[str]) -> StoredTable:
         columns = dict(rows.dtypes)
         table = self.before.tables.get(name, StoredTable(columns))
@@ -201,4 +222,6 @@ class Commit:
         return replace(table, folders=[*table.folders[:start], merged.path])
 
     def _new_folder(self, name: str) -> Folder:
-        return self._root / "_data" / name / f"{self.before.version + 1}-{uuid.uuid4().hex[:12]}"
+        folder = self._data / name / f"{self.number}-{uuid.uuid4().hex[:12]}"
+        self._folders.append(folder)
+        return folder

@@ -35,7 +35,7 @@ def stream_gold(
             first_start.replace(stored, history.objects_of(spec, states.result()))
 
     def apply_batch(commit: Commit, versions: DataFrame) -> None:
-        refresh_no = f"{commit.before.version + 1}L"
+        refresh_no = f"{commit.number}L"
         progress = aggregate(
             versions,
             [],

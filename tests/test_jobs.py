@@ -5,10 +5,11 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
-from emenda.jobs import actions, bridge, cascade, cycle, ingest, publish, setup, upkeep
+from emenda.jobs import actions, bridge, cascade, cycle, feeds, ingest, publish, setup, upkeep
 from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import DeclarationError, Property
 from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
+from emenda.operators.feeds import feed_continuity_check
 from emenda.operators.reconcile import overlay
 from emenda.operators.upkeep import SchemaChange
 from emenda.queries.dataset import RUN_TIME, Dataset
@@ -87,6 +88,17 @@ def test_an_append_skips_the_batches_that_it_has(staff, data, awkward):
     check_result("source_append", awkward, rows_of(staff.namespace.table("employee_base")))
 
 
+def test_a_mirror_can_follow_the_feed_that_ingest_runs_record(staff, data):
+    snapshot = staff.read("employee_base")
+    feeds.create_mirror(staff, EMPLOYEE)
+    for job in (ingest.append_source, ingest.refresh_source):
+        job(staff, EMPLOYEE, data.read("employee_extract"), audit=True)
+    feed = staff.read("employee_source_feed")
+    assert feed_continuity_check(EMPLOYEE, snapshot, feed).isEmpty()
+    feeds.apply_source_feed(staff, EMPLOYEE, feed)
+    assert_same_rows(staff.namespace.table("employee_mirror"), immediate_layer(staff.snapshot(), EMPLOYEE).mirror())
+
+
 def test_a_second_bridge_run_writes_nothing_and_reports_no_backlog(staff, awkward):
     first = written_by(staff, lambda: bridge.run_bridge(staff, EMPLOYEE, RUN_TIME, audit=True))
     assert first == {"employee_app_changes", "employee_bridge_feed"}
