@@ -13,7 +13,8 @@ def merge_feed(
     commit: Commit, table: str, feed: DataFrame, keys: Sequence[str], sequence_by: Sequence[str], delete_when: str
 ) -> None:
     """Upsert the changes that are newer than what ``table`` holds. Deletes are stored as tombstones."""
-    commit.upsert(table, newer_changes(commit.before.read(table), feed, keys, sequence_by, delete_when), keys)
+    target = commit.before.read(table, only=feed.selectExpr(*keys).distinct())
+    commit.upsert(table, newer_changes(target, feed, keys, sequence_by, delete_when), keys)
 
 
 def create_mirror(warehouse: Warehouse, spec: ObjectType) -> None:

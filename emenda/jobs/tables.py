@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from emenda.model.spec import ObjectType
-from emenda.operators.layer import Layer
+from emenda.operators.layer import Layer, latest_source
 from emenda.sources.schemas import conform
 from emenda.sources.stored_table import StoredTable
 from emenda.sources.warehouse import Commit, Snapshot
@@ -24,6 +24,12 @@ def durable_layer(tables: Snapshot, spec: ObjectType) -> Layer:
     return Layer(spec, tables.read(spec.source_table), tables.read(spec.durable_table))
 
 
+def narrow_layer(tables: Snapshot, spec: ObjectType, edits: str, keys: DataFrame) -> Layer:
+    """The source under the table ``edits``, for the distinct ``keys`` of one micro-batch."""
+    mirror = latest_source(spec, tables.read(spec.source_table)).join(keys, spec.keys, "left_semi")
+    return Layer(spec, mirror, tables.read(edits, only=keys), keyed=True)
+
+
 def declared_columns(spec: ObjectType) -> dict[str, dict[str, str]]:
     return {
         spec.source_table: spec.source_columns,

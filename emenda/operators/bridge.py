@@ -48,9 +48,8 @@ def newer_pulls(spec: ObjectType, durable: DataFrame, feed: DataFrame, from_feed
 
     # Only a stored version as new as some pulled row can stand in its way, so older files need not be read.
     is_recent = F.col("src_updated_at") >= feed.selectExpr("min(updated_at)").scalar()
-    named = feed.selectExpr(*keys).distinct()
-    held, pulled = (rows.where(is_recent).join(named, keys, "left_semi") for rows in (durable, from_feed))
-    pulled = pulled.withColumnRenamed("src_updated_at", "_pulled_version")
+    held = durable.where(is_recent)
+    pulled = from_feed.where(is_recent).withColumnRenamed("src_updated_at", "_pulled_version")
     compared = candidates.alias("hot").join(held.alias("durable"), keys, "left").join(pulled, keys, "left")
     pulled_earlier = "updated_at = src_updated_at AND updated_at = _pulled_version AND pulled_at < synced_at"
     return compared.where(f"{IS_PENDING} OR ({pulled_earlier})").selectExpr(*_as_durable(spec, "pulled_at"))

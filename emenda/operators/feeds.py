@@ -52,7 +52,7 @@ def newer_changes(
     rank = row_rank(target, keys, sequence_by)
     earliest = feed.selectExpr(f"min(struct({sequence_by[0]})).{sequence_by[0]}").first()[0]
     recent = target if earliest is None else target.where(F.col(sequence_by[0]) >= earliest)
-    held = recent.join(feed.selectExpr(*keys).distinct(), keys, "left_semi").selectExpr(*keys, f"{rank} AS _held")
+    held = recent.selectExpr(*keys, f"{rank} AS _held")
     return winners.join(held, keys, "left").where(f"_held IS NULL OR {rank} > _held").selectExpr(*target.columns)
 
 

@@ -73,8 +73,7 @@ def gold_as_of(layer: Layer, source_feed: DataFrame, edit_feed: DataFrame, momen
 def advanced_states(spec: ObjectType, states: DataFrame, versions: DataFrame) -> DataFrame:
     """The rows of ``states`` that new ``versions`` change or add, beside their ``old_source`` and ``old_edit``."""
     keys = spec.keys
-    named = states.join(versions.selectExpr(*keys).distinct(), keys, "left_semi")
-    held = named.selectExpr(*keys, "source AS old_source", "edit AS old_edit")
+    held = states.selectExpr(*keys, "source AS old_source", "edit AS old_edit")
     merged = _advanced(newest_versions(spec, versions).join(held, keys, "left"), *keys)
     return merged.where("NOT (source <=> old_source AND edit <=> old_edit)")
 

@@ -23,44 +23,57 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not self.folders:
-            blank = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
-            return spark.sql(f"SELECT {blank} WHERE false")
-        if len(self.folders) == 1 or not self.keys:
+    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or ``only`` those with the distinct keys in another frame.
+
+        Those are picked right at the scans, so that a micro-batch never shuffles a whole table.
+        """
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi").selectExpr(*rows.columns)
+
+        if len(self.folders) <= 1 or not self.keys:
+            return picked(self.read_versions(spark))
+        first, later = spark.read.schema(ddl(self.columns)).parquet(self.folders[0]), self._later(spark, 1)
+        return spark.sql(self._current_sql("{first}", "{later}"), first=picked(first), later=picked(later))
+
+    def read_versions(self, spark: SparkSession) -> DataFrame:
+        """All stored rows, including those that upserts have replaced. This is a plain scan."""
+        if self.folders:
             return spark.read.schema(ddl(self.columns)).parquet(*self.folders)
-        first = spark.read.schema(ddl(self.columns)).parquet(self.folders[0])
-        return spark.sql(self._merged_sql("{first}", "{later}"), first=first, later=self._later(spark, 1))
+        blank = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {blank} WHERE false")
 
     def read_from(self, spark: SparkSession, start: int) -> DataFrame:
         """The rows of one folder that could stand in for all folders from ``start`` on."""
         if start == 0:
             return self.read(spark)
         later = self._later(spark, start)
-        return spark.sql(self._newest_sql("{later}"), later=later) if self.keys else later
+        return spark.sql(self._newest_sql("later", "{later}"), later=later) if self.keys else later
 
     def view_sql(self) -> str:
-        """The same reading as a statement for a catalog view, for a table of several folders."""
+        """:meth:`read` as the statement of a catalog view, for a table of several folders."""
         first, *others = [f"parquet.`{path.replace('`', '``')}`" for path in self.folders]
         if not self.keys:
             return _union_sql(self.columns, [first, *others])
-        return self._merged_sql(first, f"({_union_sql(self.columns | UPSERT_COLUMNS, others)})")
+        return self._current_sql(first, f"({_union_sql(self.columns | UPSERT_COLUMNS, others)})")
 
     def _later(self, spark: SparkSession, start: int) -> DataFrame:
         columns = self.columns | (UPSERT_COLUMNS if self.keys else {})
         return spark.read.schema(ddl(columns)).parquet(*self.folders[start:])
 
-    def _newest_sql(self, later: str) -> str:
-        newest = f"SELECT max_by(struct(*), _commit) AS newest FROM {later} GROUP BY {', '.join(self.keys)}"
-        return f"SELECT newest.* FROM ({newest})"
+    def _current_sql(self, first: str, later: str) -> str:
+        columns = ", ".join(self.columns)
+        versions = f"(SELECT {columns}, false AS _removed, 0L AS _commit FROM {first} UNION ALL SELECT * FROM later)"
+        return f"SELECT {columns} FROM ({self._newest_sql(versions, later)}) WHERE NOT _removed"
 
-    def _merged_sql(self, first: str, later: str) -> str:
-        columns, keys = ", ".join(self.columns), ", ".join(self.keys)
-        current = "later" if len(self.folders) == 2 else f"({self._newest_sql('later')})"
+    def _newest_sql(self, versions: str, later: str) -> str:
+        """The ``versions`` that no upsert in ``later`` supersedes. A reader's filters pass through to the scans."""
+        same_key = " AND ".join(f"later.{key} = versions.{key}" for key in self.keys)
         return f"""
             WITH later AS (SELECT * FROM {later})
-            SELECT {columns} FROM {first} AS first LEFT ANTI JOIN later USING ({keys})
-            UNION ALL SELECT {columns} FROM {current} WHERE NOT _removed"""
+            SELECT * FROM {versions} AS versions
+            LEFT ANTI JOIN later ON {same_key} AND later._commit > versions._commit"""
 
 
 def _union_sql(columns: Iterable[str], relations: Iterable[str]) -> str:

@@ -45,14 +45,15 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or ``only`` those with the distinct keys in another frame."""
         if name not in self:
             raise LookupError(f"there is no table {name}; run the job that sets it up first")
-        return self.tables[name].read(self.spark)
+        return self.tables[name].read(self.spark, only)
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """The table, or no rows in the columns of ``like`` if nothing has been written to it yet."""
-        return self.read(name) if name in self else StoredTable(dict(like.dtypes)).read(self.spark)
+    def read_or_empty(self, name: str, like: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """:meth:`read`, but with no rows in the columns of ``like`` if nothing has been written to the table yet."""
+        return self.tables.get(name, StoredTable(dict(like.dtypes))).read(self.spark, only)
 
 
 class Warehouse:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from emenda.functions.times import BRIDGE_INTERVAL
+from emenda.jobs.tables import narrow_layer
 from emenda.model.spec import ObjectType
 from emenda.operators.audit import first_pulls, flag_alerts, new_states
 from emenda.operators.bridge import newer_pulls
-from emenda.operators.layer import Layer
 from emenda.plans.keyed import aggregate, greatest_per_key, lookup, union_all
 from emenda.plans.staging import stage
 from emenda.sources.warehouse import Commit, Warehouse
@@ -27,8 +27,9 @@ def stream_bridge(
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         if batch.isEmpty():
             return
-        durable = commit.before.read(spec.durable_table)
-        from_feed = commit.before.read_or_empty(pulled_versions, durable.select(*version))
+        named = batch.select(*spec.keys).distinct()
+        durable = commit.before.read(spec.durable_table, only=named)
+        from_feed = commit.before.read_or_empty(pulled_versions, like=durable.select(*version), only=named)
         merged = commit.upsert(spec.durable_table, newer_pulls(spec, durable, batch, from_feed), spec.keys)
         commit.upsert(pulled_versions, merged.result().select(*version), spec.keys)
 
@@ -55,13 +56,14 @@ def stream_flag_alerts(
             first_start.clone(baseline, spec.durable_table)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        tables = commit.before
-        layer = Layer(spec, tables.read(spec.source_table), tables.read(baseline)).only(batch.select(*keys).distinct())
+        tables, named = commit.before, batch.select(*keys).distinct()
+        layer = narrow_layer(tables, spec, baseline, named)
         states = new_states(spec, batch, layer.edits)
         before = layer.edits.selectExpr(*keys, "src_updated_at AS updated_at", "is_deleted", *inputs)
         if seen in tables:
             states = stage(states)
-            known = lookup(tables.read(seen), aggregate(states, keys, _since="min(updated_at)"), keys, "inner")
+            since = aggregate(states, keys, _since="min(updated_at)")
+            known = lookup(tables.read(seen, only=named), since, keys, "inner")
             before = greatest_per_key(union_all([before, known.where("updated_at < _since")]), keys, ["updated_at"])
             states = first_pulls(spec, states.unionByName(known.where("updated_at >= _since").drop("_since")))
         states = commit.upsert(seen, states, identity).result()

@@ -44,7 +44,8 @@ def stream_gold(
             pulled_at="max(IF(edit IS NULL, NULL, instant))",
         )
         commit.append(spec.table("live_gold_progress"), progress)
-        advanced = stage(history.advanced_states(spec, commit.before.read(inputs), versions))
+        held = commit.before.read(inputs, only=versions.select(*spec.keys).distinct())
+        advanced = stage(history.advanced_states(spec, held, versions))
         changes = history.object_changes(spec, advanced)
         commit.upsert(inputs, advanced.drop("old_source", "old_edit"), spec.keys)
         objects = changes.selectExpr("*", "change_type = 'delete' AS _removed").drop("change_type")

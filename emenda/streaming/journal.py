@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emenda.functions.logic import struct_of
-from emenda.jobs.tables import immediate_layer
+from emenda.jobs.tables import narrow_layer
 from emenda.model.spec import ObjectType
 from emenda.operators.layer import state_of
 from emenda.operators.outcomes import IS_ACCEPTED, outcome_of, refusal_columns, with_state
@@ -72,7 +72,7 @@ def _starting_rows(tables: Snapshot, spec: ObjectType, requests: DataFrame) -> D
     named = aggregate(
         requests, keys, _rewound="bool_or(_is_rerun)", _found="min_by(_before, IF(_is_rerun, seq, NULL))"
     )
-    layer = immediate_layer(tables, spec).only(requests.select(*keys).distinct())
+    layer = narrow_layer(tables, spec, spec.hot_table, requests.select(*keys).distinct())
     current = layer.edits.selectExpr(*keys, f"{struct_of(c for c in spec.hot_columns if c not in keys)} AS _current")
     source = layer.mirror().selectExpr(*keys, f"{struct_of(spec.object_columns)} AS source")
     joined = named.join(current, keys, "left").join(source, keys, "left")

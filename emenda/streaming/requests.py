@@ -9,16 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emenda.functions.times import BRIDGE_INTERVAL
 from emenda.jobs.feeds import advance_mirror, create_mirror
-from emenda.jobs.tables import immediate_layer
+from emenda.jobs.tables import narrow_layer
 from emenda.model.spec import ObjectType
 from emenda.operators.feeds import presence_at, presence_changes
+from emenda.operators.layer import Layer
+from emenda.operators.links import end_column
 from emenda.operators.outcomes import IS_ACCEPTED, check_targets
 from emenda.operators.traffic import request_rates, windowed_requests
 from emenda.operators.validation import validate_actions
 from emenda.operators.views import one_row_per_source_row
 from emenda.plans.keyed import aggregate, lookup, union_all, within_range
 from emenda.plans.staging import stage
-from emenda.sources.warehouse import Commit, Warehouse
+from emenda.sources.warehouse import Commit, Snapshot, Warehouse
 from emenda.streaming.journal import judge_and_store, requests_to_judge
 from emenda.streaming.runner import start_stream
 
@@ -37,7 +39,7 @@ def stream_actions(
     """
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        ends = [immediate_layer(commit.before, target) for target in targets]
+        ends = [_named_end(commit.before, spec, target, batch) for target in targets]
         validated = check_targets(spec, validate_actions(spec, batch), ends)
         entries = judge_and_store(commit, spec, requests_to_judge(commit.before, spec, validated))
         commit.upsert(spec.table("action_results"), _objects_after(spec, entries), ["seq"])
@@ -57,7 +59,7 @@ def stream_live_overlay(
     The mirror and the hot store advance in one commit, and the view ``<type>_live_overlay`` reconciles them. A source
     change that comes late has the requests after it judged again.
     """
-    keys, presence, journal = spec.keys, spec.table("presence"), spec.table("journal")
+    presence = spec.table("presence")
     create_mirror(warehouse, spec)
     mirror, hot = (warehouse.namespace.qualify(name) for name in (spec.table("mirror"), spec.hot_table))
     warehouse.namespace.create_view(spec.table("live_overlay"), one_row_per_source_row(spec, mirror, hot))
@@ -67,12 +69,7 @@ def stream_live_overlay(
         feed, sent = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("change", "request"))
         advance_mirror(commit, spec, feed)
         changes = commit.append(presence, presence_changes(spec, feed)).result()
-        doubtful = None
-        if journal in tables:
-            recent = tables.read(journal).where(F.col("ts") >= changes.selectExpr("min(instant)").scalar())
-            changed_at = aggregate(changes, keys, _changed_at="min(instant)")
-            doubtful = lookup(recent, changed_at, keys, "inner").where("ts >= _changed_at")
-        due = requests_to_judge(tables, spec, validate_actions(spec, sent), doubtful)
+        due = requests_to_judge(tables, spec, validate_actions(spec, sent), _overtaken_requests(tables, spec, changes))
         all_changes = changes.unionByName(tables.read_or_empty(presence, changes))
         judge_and_store(commit, spec, due, stage(presence_at(spec, due, all_changes)))
 
@@ -105,6 +102,25 @@ def stream_request_rates(
     return start_stream(warehouse, spec.table("request_rates"), requests, apply_batch, every)
 
 
+def _named_end(tables: Snapshot, link: ObjectType, end: ObjectType, batch: DataFrame) -> Layer:
+    """The objects at one end of a link type that a batch of requests names."""
+    named = batch.select(end_column(link, end)).toDF(*end.keys).distinct()
+    return narrow_layer(tables, end, end.hot_table, named)
+
+
+def _overtaken_requests(tables: Snapshot, spec: ObjectType, changes: DataFrame) -> DataFrame | None:
+    """The judged requests that are no earlier than a newly arrived change of their key.
+
+    A request's key and time are the same in all its journal entries, so these need not be reduced to the newest.
+    """
+    if spec.table("journal") not in tables:
+        return None
+    judged = tables.tables[spec.table("journal")].read_versions(tables.spark)
+    recent = judged.where(F.col("ts") >= changes.selectExpr("min(instant)").scalar())
+    changed_at = aggregate(changes, spec.keys, _changed_at="min(instant)")
+    return lookup(recent, changed_at, spec.keys, "inner").where("ts >= _changed_at")
+
+
 def _objects_after(spec: ObjectType, entries: DataFrame) -> DataFrame:
     """The object after each accepted journal entry, and a removal for each entry that is no longer accepted."""
     return entries.where(f"{IS_ACCEPTED} OR _is_rerun").selectExpr(

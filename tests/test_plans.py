@@ -95,6 +95,15 @@ def test_a_filter_on_the_key_reaches_every_scan(spark, sample, plan_of):
         assert plan.count("EqualTo(employee_id,emp-000000001)") == plan.count("ReadSchema") > 1
 
 
+def test_filters_and_column_choices_reach_all_folders_of_an_upserted_table(spark, warehouse, plan_of):
+    for _ in range(3):
+        with warehouse.commit() as commit:
+            commit.upsert("things", spark.range(9, numPartitions=1).selectExpr("id", "'wide' AS payload"), ["id"])
+    plan = plan_of(warehouse.read("things").where("id > 7").select("id"))
+    assert plan.count("GreaterThan(id,7)") == plan.count("ReadSchema") == 3
+    assert "payload" not in plan
+
+
 def test_judging_requests_reads_only_the_keys_of_the_source_and_runs_no_python(spark, sample, plan_of):
     plan = plan_of(QUERIES["action_outcomes"](spark, str(sample)))
     assert re.search(r"employee_base.parquet]\n(PushedFilters.*\n)?ReadSchema: struct<employee_id:string>", plan)
