@@ -87,7 +87,10 @@ def replay_batches_serially(batches: EditBatches) -> DataFrame:
     steps = lookup(steps, contested, keys)
     is_open = f"(_contested AND {IS_SOUND}) IS TRUE"
     summary = stage(_summarize(steps, f"IF({is_open}, NULL, {_FAILURE})", open_steps=f"count_if({is_open})"))
-    failures = _run_in_blocks(batches, steps.where(is_open), summary.where("open_steps > 0"))
+    # Between a create and a delete, a batch's further edits or reverts of a key fare like its first.
+    alike = ["batch_id", *batches.links.spec.keys, "_on_link", "_verb", "_epoch", "_object_start", "_link_start"]
+    open_steps = aggregate(steps.where(is_open), alike, seq="min(seq)")
+    failures = _run_in_blocks(batches, open_steps, summary.where("open_steps > 0"))
     failure = "least(failure, late_failure)"
     return summary.join(failures, "batch_id", "left").selectExpr(
         "batch_id",
@@ -104,7 +107,10 @@ def _summarize(steps: DataFrame, failure: str, **more: str) -> DataFrame:
 
 
 def _judge_alone(batches: EditBatches) -> DataFrame:
-    """Every request with the ``outcome`` that it has if its batch is the only one."""
+    """Every request with the ``outcome`` that it has if its batch is the only one.
+
+    ``_epoch`` is the batch's last earlier request to create or delete the same object or link.
+    """
     objects, links = batches.objects.spec, batches.links.spec
     common = ["batch_id", "seq", "_verb", "error", "_missing_target"]
     steps = union_all(
@@ -127,7 +133,8 @@ def _judge_alone(batches: EditBatches) -> DataFrame:
         CASE WHEN NOT _on_link THEN {outcome_of(objects, "_object_state")}
              WHEN {IS_SOUND} AND {lacks_end} THEN 'not_found'
              ELSE {outcome_of(links)} END"""
-    return seen.selectExpr(*steps.columns, f"{outcome} AS outcome")
+    seen = by_link.with_earlier(seen, _epoch=("max", "IF(_verb IN ('create', 'delete'), seq, NULL)"))
+    return seen.selectExpr(*steps.columns, "_epoch", f"{outcome} AS outcome")
 
 
 def _run_in_blocks(batches: EditBatches, steps: DataFrame, summary: DataFrame) -> DataFrame:

@@ -91,6 +91,7 @@ def stream_request_rates(
     counted, cell = spec.table("counted_requests"), ["window_start", "op"]
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
+        # A number has Parquet statistics to skip files by, whichever way the session writes timestamps.
         sent = windowed_requests(spec, batch, window).selectExpr("*", "unix_seconds(window_start) AS window_second")
         earlier = sent.limit(0)
         if counted in commit.before:

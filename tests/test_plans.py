@@ -100,7 +100,7 @@ def test_filters_and_column_choices_reach_all_folders_of_an_upserted_table(spark
         with warehouse.commit() as commit:
             commit.upsert("things", spark.range(9, numPartitions=1).selectExpr("id", "'wide' AS payload"), ["id"])
     plan = plan_of(warehouse.read("things").where("id > 7").select("id"))
-    assert plan.count("GreaterThan(id,7)") == plan.count("ReadSchema") == 3
+    assert plan.count("GreaterThan(id,7)") == plan.count("ReadSchema") == 4
     assert "payload" not in plan
 
 

@@ -161,12 +161,14 @@ def test_an_incremental_refresh_records_its_progress_and_a_rerun_changes_nothing
     assert warehouse.snapshot().version == version
 
 
-def test_batches_are_planned_adaptively_so_that_hot_keys_can_be_split(spark, awkward, warehouse):
-    settings = []
+def test_a_small_batch_reads_stored_rows_without_shuffling_them_and_is_planned_adaptively(spark, awkward, capsys):
+    data = Dataset(spark, str(awkward))
 
-    def note_setting(_commit, batch):
-        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+    def explain_read(commit, batch):
+        named = batch.select("employee_id").distinct()
+        named.join(commit.before.read("employee_write", only=named), "employee_id", "left").explain()
 
-    requests = Dataset(spark, str(awkward)).stream("action_requests")
-    start_stream(warehouse, "probe", requests, note_setting, every=None).awaitTermination()
-    assert settings == ["true"]
+    warehouse = data.trial_warehouse("employee_write")
+    start_stream(warehouse, "probe", data.stream("action_requests"), explain_read, every=None).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "AdaptiveSparkPlan" in plan and "LeftSemi, BuildRight" in plan
