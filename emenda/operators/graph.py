@@ -10,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emenda.plans.keyed import aggregate, lookup
+from emenda.plans.keyed import aggregate, lookup, union_all
 from emenda.plans.pointers import follow_to_end
-from emenda.plans.staging import read_together, stage, stage_measured
+from emenda.plans.staging import StagedSeries, stage, stage_measured
 from emenda.plans.timeline import slice_rows
 
 # After this many passes of a search, the small parts of the remaining graph are each finished inside a task.
-PATIENCE = 14
-_ROUGH_HUB_COUNT = "approx_count_distinct(hub)"
+PATIENCE = 20
 
 # A member with more hubs than this has them cut into blocks of about this size.
 BLOCK_SIZE = 256
@@ -34,28 +33,7 @@ def reachable_from(pairs: DataFrame, starts: DataFrame) -> DataFrame:
     """
     pairs = stage(pairs.toDF("member", "hub"))
     connecting = aggregate(pairs, ["member"], hubs="count(*)").where("hubs > 1").drop("hubs")
-    edges, left = stage_measured(lookup(pairs, connecting, ["member"], "inner"), hubs=_ROUGH_HUB_COUNT)
-    levels = [stage(starts.toDF("hub").selectExpr("hub", "hub AS nearest_start", "0 AS hops"))]
-    walked, passed = [], 0
-    while True:
-        members = aggregate(lookup(edges, levels[-1], ["hub"], "inner"), ["member"], nearest_start="min(nearest_start)")
-        hubs = aggregate(lookup(edges, members, ["member"], "inner"), ["hub"], nearest_start="min(nearest_start)")
-        # Links go both ways, so a neighbour that has been seen before is on one of the last two levels.
-        unseen = hubs.join(read_together(levels[-2:]), "hub", "left_anti")
-        level, found = stage_measured(unseen.selectExpr("*", f"{2 * len(levels)} AS hops"), hubs="count(*)")
-        if not found["hubs"]:
-            break
-        is_dragging_on = len(levels) % PATIENCE == 0
-        # Once most hubs lie behind the search, their edges are dropped, which makes its thin tail cheap.
-        if is_dragging_on or passed > left["hubs"] / 2:
-            ahead = lookup(edges, read_together(levels), ["hub"], "left_anti")
-            if is_dragging_on:
-                finished, ahead = _walk_small_parts(ahead, level)
-                walked.append(finished)
-            (edges, left), passed = stage_measured(ahead, hubs=_ROUGH_HUB_COUNT), 0
-        levels.append(level)
-        passed += found["hubs"]
-    hubs = read_together([*levels, *walked])
+    hubs = _reachable_hubs(lookup(pairs, connecting, ["member"], "inner"), starts.toDF("hub"))
     members = aggregate(lookup(pairs, hubs, ["hub"], "inner"), ["member"], via="min(struct(hops, nearest_start))")
     return hubs.selectExpr("true AS is_hub", "hub AS id", "hops", "nearest_start").union(
         members.selectExpr("false", "member", "via.hops + 1", "via.nearest_start")
@@ -136,6 +114,35 @@ def fellow_member_counts(pairs: DataFrame, tolerance: float = 0.05) -> DataFrame
     )
 
 
+def _reachable_hubs(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Search level by level. Each level is the hubs two hops beyond the one before."""
+    levels, walked = StagedSeries(), []
+    edges, left = stage_measured(edges, hubs="approx_count_distinct(hub)")
+    found = levels.add(starts.selectExpr("hub", "hub AS nearest_start", "0 AS hops"), hubs="count(*)")
+    passed = 0
+    while found["hubs"]:
+        frontier, hops = levels.read(latest=1), 2 * (len(levels) - 1)
+        is_dragging_on = len(levels) % PATIENCE == 0
+        # Once most hubs lie behind the search, their edges are dropped, which makes its thin tail cheap.
+        if is_dragging_on or passed > left["hubs"] / 2:
+            edges = lookup(edges, levels.read().where(f"hops < {hops}"), ["hub"], "left_anti")
+            if is_dragging_on:
+                finished, edges = _walk_small_parts(edges, frontier)
+                walked.append(finished)
+            edges, left = stage_measured(edges, hubs="approx_count_distinct(hub)")
+            passed = 0
+        passed += found["hubs"]
+        neighbours = _hop(edges, _hop(edges, frontier, "hub", "member"), "member", "hub")
+        # Links go both ways, so a neighbour that has been seen before is on one of the last two levels.
+        unseen = neighbours.join(levels.read(latest=2), "hub", "left_anti")
+        found = levels.add(unseen.selectExpr("*", f"{hops + 2} AS hops"), hubs="count(*)")
+    return union_all([levels.read(), *walked])
+
+
+def _hop(edges: DataFrame, reached: DataFrame, near: str, far: str) -> DataFrame:
+    return aggregate(lookup(edges, reached, [near], "inner"), [far], nearest_start="min(nearest_start)")
+
+
 def _walk_small_parts(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Finish the search in every connected part of ``edges`` that is small enough for a task, however long its paths.
 

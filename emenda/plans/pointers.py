@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 
 from emenda.plans.keyed import lookup, union_all
-from emenda.plans.staging import read_together, stage, stage_measured
+from emenda.plans.staging import StagedSeries, stage
 
 # Three jumps per pass reach four times as far with each pass, and share one shuffle of the table that they look up.
 JUMPS_PER_PASS = 3
@@ -19,7 +19,7 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
     so a pass that finishes none proves that only cycles are left.
     """
     known = walking = stage(pointers.selectExpr("node", "next AS last", "1L AS distance", "false AS done"))
-    passes = []
+    passes = StagedSeries()
     while True:
         ahead = known.selectExpr("node AS last", "struct(last, distance, done) AS ahead")
         for _ in range(JUMPS_PER_PASS):
@@ -29,9 +29,8 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
                 "distance + coalesce(ahead.distance, 0) AS distance",
                 "coalesce(ahead.done, true) AS done",
             )
-        jumped, counts = stage_measured(walking, done="count_if(done)", walking="count_if(NOT done)")
-        passes.append(jumped)
-        finished, walking = read_together(passes).where("done"), jumped.where("NOT done")
+        counts = passes.add(walking, done="count_if(done)", walking="count_if(NOT done)")
+        finished, walking = passes.read().where("done"), passes.read(latest=1).where("NOT done")
         if not counts["done"] or not counts["walking"]:
             return union_all([finished, walking.select("node")]).drop("done")
         known = finished.unionByName(walking)
@@ -39,12 +38,11 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
 
 def nodes_on_paths(starts: DataFrame, pointers: DataFrame) -> DataFrame:
     """The ``node`` of every start and all nodes after it. The paths must be disjoint and free of cycles."""
-    reached = [starts]
+    reached, beyond = starts, StagedSeries()
     while True:
-        beyond = pointers.join(union_all(reached), "node", "left_semi").selectExpr("next AS node")
-        beyond, counts = stage_measured(beyond, nodes="count(*)")
-        if not counts["nodes"]:
-            return union_all(reached)
-        reached.append(beyond)
+        found = beyond.add(pointers.join(reached, "node", "left_semi").selectExpr("next AS node"), nodes="count(*)")
+        if not found["nodes"]:
+            return reached
+        reached = starts.unionByName(beyond.read())
         onward = pointers.selectExpr("node AS next", "next AS after_next")
         pointers = stage(lookup(pointers, onward, ["next"], "inner").selectExpr("node", "after_next AS next"))

@@ -6,12 +6,11 @@ size, which is what Spark checks before it broadcasts.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from emenda.sources.folders import Folder
 
@@ -33,13 +32,36 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, root) / f"emenda-{uuid.uuid4().hex}"
 
 
+class StagedSeries:
+    """The results of a loop's passes, in one schema. Any number of them read as one scan, so plans stay small."""
+
+    def __init__(self) -> None:
+        self._paths: list[str] = []
+        self._reader: DataFrameReader | None = None
+
+    def __len__(self) -> int:
+        return len(self._paths)
+
+    def add(self, rows: DataFrame, **measures: str) -> dict:
+        """Write ``rows``, and return the SQL aggregates in ``measures``, which are taken on the way."""
+        folder = scratch_folder(rows.sparkSession)
+        if (staged := _staged.get()) is not None:
+            staged.append(folder)
+        measured = folder.write(rows, measures, _WRITE_OPTIONS)
+        self._paths.append(folder.path)
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+        return measured
+
+    def read(self, latest: int | None = None) -> DataFrame:
+        """All results, or only some ``latest`` ones."""
+        return self._reader.parquet(*self._paths[-latest if latest else 0 :])
+
+
 def stage_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """Write ``rows`` and read them back. The SQL aggregates in ``measures`` are taken on the way."""
-    folder = scratch_folder(rows.sparkSession)
-    if (staged := _staged.get()) is not None:
-        staged.append(folder)
-    measured = folder.write(rows, measures, _WRITE_OPTIONS)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), measured
+    """:func:`stage`, and the SQL aggregates in ``measures``."""
+    series = StagedSeries()
+    measured = series.add(rows, **measures)
+    return series.read(), measured
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -47,13 +69,6 @@ def stage(rows: DataFrame) -> DataFrame:
     return stage_measured(rows)[0]
 
 
-def read_together(staged: Sequence[DataFrame]) -> DataFrame:
-    """The union of staged results of one schema as a single scan, which keeps the plans of long loops small."""
-    files = [path for rows in staged for path in rows.inputFiles()]
-    folders = sorted({unquote(path.rpartition("/")[0]) for path in files})
-    return staged[0].sparkSession.read.schema(staged[0].schema).parquet(*folders)
-
-
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove, at the end of the block, the folders that were staged inside it."""

@@ -1,6 +1,6 @@
 """Running aggregates along each key's history, without sending a hot key to one task.
 
-A window partitioned by key puts all rows of a key into one task. Here the keys with many rows are counted
+A window partitioned by key puts all rows of a key into one task. Here the keys with many rows are found
 first, and their histories are cut into slices at quantiles of the order column. The window runs per key and
 slice, and each slice starts from the totals of the slices before it. Other keys are one slice each, so a log
 without hot keys costs one plain window.
@@ -26,6 +26,9 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
 
+# With this many sampled rows, the size of a slice is known to about 5%.
+SAMPLES_PER_SLICE = 400
+
 STRICTLY_PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # A running aggregate: its function, and the SQL expression that it is taken of. "last" is the last value not null.
@@ -66,16 +69,23 @@ class Timeline:
 
     @classmethod
     def of(cls, log: DataFrame, keys: Sequence[str], order: str) -> Timeline:
-        """Measure ``log``. Only its key and order columns are read, and only key hashes are shuffled."""
+        """Find the hot keys of ``log`` and where to cut them, reading only its key and order columns.
+
+        Like Spark's range partitioning this looks at a sample, which decides where rows go but never what they yield.
+        """
         limit = slice_rows(log.sparkSession)
         key_hash = f"xxhash64({', '.join(keys)})"
-        sizes = aggregate(log.selectExpr(f"{key_hash} AS key_hash"), ["key_hash"], size="count(*)")
+        share = min(1.0, SAMPLES_PER_SLICE / limit)
+        hashes = log.selectExpr(f"{key_hash} AS key_hash").sample(share, seed=0)
+        sizes = aggregate(hashes, ["key_hash"], size=f"count(*) / {share}D")
         hot = sizes.where(f"size > {limit}").orderBy("size", ascending=False).take(MAX_HOT_KEYS)
         if not hot:
             return cls(tuple(keys), order)
-        is_hot = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})"
-        slices = min(MAX_SLICES, math.ceil(sum(row.size for row in hot) / limit))
+
+        listed, hot_rows = ", ".join(f"{row.key_hash}L" for row in hot), sum(row.size for row in hot)
+        is_hot, slices = f"{key_hash} IN ({listed})", min(MAX_SLICES, math.ceil(hot_rows / limit))
         positions = log.where(is_hot).selectExpr(f"CAST({order} AS double) AS position")
+        positions = positions.sample(min(1.0, SAMPLES_PER_SLICE * slices / hot_rows), seed=0)
         cuts = positions.approxQuantile("position", [i / slices for i in range(1, slices)], 0.2 / slices)
         return cls(tuple(keys), order, is_hot, tuple(sorted(set(cuts))))
 
