@@ -1 +1,8 @@
 """Editable tables on Spark: upstream owns the source rows, users' edits live beside them, and readers see both."""
+
+from emenda.model.spec import ObjectType, Property
+from emenda.operators.layer import Layer
+from emenda.session import build_session
+from emenda.sources.warehouse import Warehouse
+
+__all__ = ["Layer", "ObjectType", "Property", "Warehouse", "build_session"]

@@ -2,10 +2,12 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from pathlib import Path
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.type not in types:
         parser.error(f"--type must be one of {', '.join(types)}")
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("emenda").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(), given.catalog, given.schema, given.location)
     commands = Commands(warehouse, types, types[given.type], None if given.once else timedelta(seconds=given.every))
     result = given.command(commands, **{option.name: getattr(given, option.name) for option in _options(given.command)})
@@ -55,11 +59,17 @@ def _parser() -> ArgumentParser:
         subparser = subparsers.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in _options(command):
-            shape = {bool: {"action": "store_true"}, Sequence[str]: {"nargs": "+"}}.get(option.annotation, {})
             flag = f"--{option.name.replace('_', '-')}"
-            subparser.add_argument(flag, required=option.default is option.empty, default=option.default, **shape)
+            is_required = option.default is option.empty
+            subparser.add_argument(flag, required=is_required, default=option.default, **_shape(option.annotation))
     return parser
 
 
 def _options(command: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(command).parameters.values())[1:]
+
+
+def _shape(annotation: object) -> dict:
+    if get_origin(annotation) is Literal:
+        return {"choices": get_args(annotation)}
+    return {bool: {"action": "store_true"}, Sequence[str]: {"nargs": "+"}}.get(annotation, {})

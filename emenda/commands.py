@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from emenda.jobs import actions, bridge, cascade, cycle, feeds, ingest, publish,
 from emenda.jobs.tables import durable_layer, immediate_layer
 from emenda.model.spec import ObjectType
 from emenda.operators import history, links, reconcile, search
+from emenda.operators.bridge import bridge_status, overlay_gold_drift
 from emenda.operators.ingest import run_rows
-from emenda.operators.upkeep import SchemaChange
+from emenda.operators.upkeep import SchemaChange, edit_store_profile, key_integrity_check, orphaned_edits
 from emenda.sources import schemas
 from emenda.sources.database import read_hot_table
 from emenda.sources.warehouse import Warehouse
@@ -144,6 +146,21 @@ class Commands:
         keys = self.warehouse.spark.read.parquet(starts) if starts else None
         return links.traverse_links(durable_layer(tables, self.spec), *ends, direction, keys)
 
+    def check(self, what: Literal["backlog", "drift", "keys", "stores", "orphans", "links"]) -> DataFrame:
+        """Report the bridge's backlog, drift between the views, broken key rules, store contents or stranded rows."""
+        tables = self.warehouse.snapshot()
+        layer, durable = immediate_layer(tables, self.spec), tables.read(self.spec.durable_table)
+        set_up = [spec for spec in self.types.values() if spec.durable_table in tables]
+        reports = {
+            "backlog": lambda: bridge_status(self.spec, durable, layer.edits),
+            "drift": lambda: overlay_gold_drift(layer, durable),
+            "keys": lambda: key_integrity_check(layer),
+            "stores": lambda: edit_store_profile(layer, durable),
+            "orphans": lambda: orphaned_edits(layer),
+            "links": lambda: links.dangling_references([durable_layer(tables, spec) for spec in set_up]),
+        }
+        return reports[what]()
+
     def cascade_links(self) -> DataFrame:
         """Tombstone the rows of a link type that have a deleted end."""
         return cascade.cascade_to_links(self.warehouse, self.spec, self._ends())

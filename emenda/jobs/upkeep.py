@@ -1,7 +1,10 @@
 """Maintenance of the edit stores. Whatever these jobs take out of a store is archived or reported."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from emenda.functions.times import instant
 from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import ObjectType
 from emenda.operators import upkeep
@@ -11,15 +14,17 @@ from emenda.plans.keyed import aggregate, same_rows, union_all
 from emenda.sources.warehouse import Snapshot, Warehouse
 
 
-def drop_all_edits(warehouse: Warehouse, spec: ObjectType) -> DataFrame:
+def drop_all_edits(warehouse: Warehouse, spec: ObjectType, now: datetime | None = None) -> DataFrame:
     """Empty both edit stores, and return the number of rows dropped from each.
 
-    Both are emptied by one commit. Were the durable table emptied alone, the next bridge run would refill it.
+    Both are emptied by one commit. Were the durable table emptied alone, the next bridge run would refill it. The
+    time goes to ``<type>_last_drop``, so that the streaming bridge ignores rows that were pulled before it.
     """
     with warehouse.commit() as commit:
         stores = _edit_stores(commit.before, spec)
         for table, rows in stores.items():
             commit.replace(table, rows.limit(0))
+        commit.replace(spec.table("last_drop"), warehouse.spark.sql(f"SELECT {instant(now)} AS dropped_at"))
     counts = [rows.selectExpr(f"'{table}' AS table_name", "count(*) AS dropped_rows") for table, rows in stores.items()]
     return union_all(counts)
 
@@ -44,7 +49,7 @@ def purge_edits(warehouse: Warehouse, spec: ObjectType) -> DataFrame:
 
 
 def rebuild_hot_store(warehouse: Warehouse, spec: ObjectType) -> DataFrame:
-    """Replace the hot store, which may be gone, by its durable copy. Returns the comparison of both per key.
+    """Make the hot store anew from its durable copy. Returns the comparison of both per key.
 
     The former hot rows that are lost or overwritten are saved in ``<type>_unrecovered_edits``.
     """
@@ -60,7 +65,8 @@ def rebuild_hot_store(warehouse: Warehouse, spec: ObjectType) -> DataFrame:
 def migrate_edit_stores(warehouse: Warehouse, spec: ObjectType, change: upkeep.SchemaChange) -> None:
     """Carry the edit stores of ``spec`` through a schema change, archiving lost values in ``<type>_dropped_overrides``.
 
-    A store that no longer has the old schema has been migrated already, and is left alone.
+    A store that no longer has the old schema has been migrated already, and is left alone. The source table is
+    upstream's to change; after that, setting the type up with its new declaration renews the views.
     """
     change.check(spec)
     with warehouse.commit() as commit:

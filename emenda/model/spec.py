@@ -20,10 +20,15 @@ LINK_OPS = ("link", "edit_link", "revert_link", "unlink")
 LINEAGE_COLUMNS = {"_etl_run_id": "string", "_etl_ts": "timestamp"}
 CONTROL_COLUMNS = {"is_new": "boolean", "is_deleted": "boolean", "editor": "string"}
 
-# Names that the edit stores and the request log use for their own columns.
+# The columns that edit stores, deliveries, requests and reports put beside a type's own.
 RESERVED_NAMES = frozenset(
-    "is_new is_deleted editor updated_at src_updated_at synced_at null_overrides source edit "
-    "seq ts op body batch_id error property outcome".split()
+    """
+    is_new is_deleted editor updated_at src_updated_at synced_at pulled_at null_overrides
+    line_id run_id run_mode batch_ts
+    seq ts op body batch_id error property outcome
+    source edit in_source has_edit object_origin visible instant version_no valid_from valid_to change_type refresh_no
+    base_rows decision recovery
+    """.split()
 )
 
 _SCALAR_TYPES = (

@@ -10,23 +10,23 @@ from emenda.plans.keyed import aggregate, by_property, greatest_per_key, lookup
 
 
 def check_lines(spec: ObjectType, extract: DataFrame, run_mode: str) -> DataFrame:
-    """The lines of one ``run_mode`` with the ``reason`` why each is unreadable, null for a good line."""
+    """The lines of one ``run_mode`` with the ``_reason`` why each is unreadable, null for a good line."""
     faults = {f"missing {key}": f"{key} IS NULL OR {key} = ''" for key in spec.keys}
     for name, data_type in spec.object_columns.items():
         if data_type != "string":
             faults[f"unreadable {name}"] = f"{name} IS NOT NULL AND {_typed(name, data_type)} IS NULL"
-    return extract.where(F.col("run_mode") == run_mode).selectExpr("*", f"{first_label(faults)} AS reason")
+    return extract.where(F.col("run_mode") == run_mode).selectExpr("*", f"{first_label(faults)} AS _reason")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The checked lines to quarantine, as delivered, each once."""
-    return lines.where("reason IS NOT NULL").distinct()
+    return lines.where("_reason IS NOT NULL").distinct()
 
 
 def good_rows(spec: ObjectType, lines: DataFrame) -> DataFrame:
     """The good lines as typed source rows, stamped with their run. A line sent twice is still there twice."""
     typed = [f"{_typed(name, data_type)} AS {name}" for name, data_type in spec.object_columns.items()]
-    return lines.where("reason IS NULL").selectExpr("line_id", *typed, "run_id AS _etl_run_id", "batch_ts AS _etl_ts")
+    return lines.where("_reason IS NULL").selectExpr("line_id", *typed, "run_id AS _etl_run_id", "batch_ts AS _etl_ts")
 
 
 def refresh_rows(spec: ObjectType, lines: DataFrame) -> DataFrame:

@@ -105,6 +105,8 @@ def dangling_references(layers: Sequence[Layer]) -> DataFrame:
         )
         rows = overlay(layer) if spec.of_kind("link") else layer.live_keys()
         made.append(rows.selectExpr(f"stack({len(pointers)}, {listed}) AS (link_type, target_type, target_id)"))
+    if not made:
+        raise DeclarationError(f"there is no link among the types {', '.join(by_name)}")
     pointed_at = union_all(made).where("target_id IS NOT NULL")
     counted = aggregate(pointed_at, ["link_type", "target_type", "target_id"], referrers="count(*)")
     known = union_all([_known_ids(by_name[name]) for name in sorted(target_names)])

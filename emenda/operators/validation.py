@@ -34,6 +34,7 @@ def validate_actions(
     nothing, or ``property`` for a revert of something that cannot be reverted. Such a request keeps its raw ``body``.
     For the others the property columns hold the cleaned values supplied, and ``property`` the column reverted.
     Fields that an action does not take are ignored, but a ``strict`` edit fails on a protected one.
+    ``_verb`` and the still empty ``_missing_target`` are for :mod:`emenda.operators.outcomes`.
     """
     actions = actions or spec.actions()
     forbidden = spec.of_kind(*PROTECTED_KINDS) if strict else ()

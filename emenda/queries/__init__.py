@@ -1,6 +1,25 @@
 """Ready-made runs of the operators, jobs and streams over a folder of workforce tables.
 
-Every public function here takes ``(spark, folder)`` and returns a DataFrame. The folder is only read: a query that
-runs a job does so in a trial warehouse of its own. Each ``<area>_sql`` module states the results of its area in plain
-DuckDB SQL, which the tests hold the queries to.
+Every public function of an area takes ``(spark, folder)`` and returns a DataFrame. The folder is only read: a query
+that runs a job does so in a trial warehouse of its own. Each ``<area>_sql`` module states the results of its area in
+plain DuckDB SQL, which the tests hold the queries to.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = ("objects", "upstream", "actions", "edits", "links", "payroll")
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of every area, by name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -148,7 +148,7 @@ def drop_all_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Employees after both edit stores have been emptied, with what that did to each."""
     data = Dataset(spark, folder)
     warehouse = data.trial_warehouse("employee_base", "employee_write", "employee_app_changes")
-    upkeep_jobs.drop_all_edits(warehouse, EMPLOYEE)
+    upkeep_jobs.drop_all_edits(warehouse, EMPLOYEE, RUN_TIME)
     employees = gold(durable_layer(warehouse.snapshot(), EMPLOYEE))
     return upkeep.reset_effects(EMPLOYEE, employees, data.read("employee_app_changes"))
 

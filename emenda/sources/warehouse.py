@@ -10,6 +10,7 @@ folders, so SQL users find every table under ``catalog.schema.name``.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -25,6 +26,8 @@ from emenda.sources.catalog import Namespace
 from emenda.sources.folders import Folder
 from emenda.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 # A table with more folders than this has its newest ones merged.
 MAX_FOLDERS = 12
 PARALLEL_WRITES = 4
@@ -102,6 +105,7 @@ class Warehouse:
                 raise
         if changed:
             self._publish(commit.before, changed)
+            log.info("%s: rows written: %s", self.namespace.schema, commit.rows_written)
 
     def unused_folders(self) -> list[str]:
         """The folders that no table lists. They can go once the jobs and readers that are running now have ended."""
@@ -140,6 +144,7 @@ class Commit:
     def __init__(self, before: Snapshot, data: Folder):
         self.before = before
         self.number = before.version + 1
+        self.rows_written: dict[str, int] = {}
         self._data = data
         self._pool = ThreadPoolExecutor(PARALLEL_WRITES)
         self._folders: list[Folder] = []
@@ -201,7 +206,8 @@ class Commit:
 
     def _write(self, name: str, table: StoredTable, rows: DataFrame) -> DataFrame:
         folder = self._new_folder(name)
-        if not folder.write(rows, {"written": "count(*)"})["written"] and table.folders:
+        self.rows_written[name] = folder.write(rows, {"written": "count(*)"})["written"]
+        if table.folders and not self.rows_written[name]:
             folder.remove()
             return replace(table, folders=[]).read(self.before.spark)
         self._changed[name] = self._compacted(name, replace(table, folders=[*table.folders, folder.path]))

@@ -21,10 +21,12 @@ def stream_bridge(
     warehouse: Warehouse, spec: ObjectType, feed: DataFrame, every: timedelta | None = BRIDGE_INTERVAL
 ) -> StreamingQuery:
     """Merge pulled rows into the durable edit table. Stale and repeated rows change nothing."""
-    pulled_versions = spec.table("pulled_versions")
+    pulled_versions, last_drop = spec.table("pulled_versions"), spec.table("last_drop")
     version = [*spec.keys, "src_updated_at"]
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
+        if last_drop in commit.before:
+            batch = batch.where(batch.pulled_at > commit.before.read(last_drop).scalar())
         if batch.isEmpty():
             return
         named = batch.select(*spec.keys).distinct()

@@ -1,19 +1,12 @@
 """The ready-made queries, and everything that each one's result is held to."""
 
-import inspect
 from importlib import import_module
 
+from emenda.queries import all_queries
 from tests.support import brute_force, estimates
 from tests.support.tables import Tables, assert_same_rows
 
-AREAS = ("objects", "upstream", "actions", "edits", "links", "payroll")
-
-QUERIES = {
-    name: query
-    for area in AREAS
-    for name, query in inspect.getmembers(import_module(f"emenda.queries.{area}"), inspect.isfunction)
-    if query.__module__ == f"emenda.queries.{area}" and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 def check_result(name: str, tables: Tables, rows: list[dict]) -> None:

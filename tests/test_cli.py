@@ -24,6 +24,8 @@ def test_a_namespace_is_set_up_searched_and_fed(spark, awkward, tmp_path):
     run("setup", "--source", source, "--hot", hot, "--durable", durable)
     run("--output", str(tmp_path / "page"), "search", "--term", "lab", "--columns", "first_name", "department")
     check_result("console_page", awkward, rows_of(spark.read.parquet(str(tmp_path / "page"))))
+    run("--output", str(tmp_path / "drift"), "check", "--what", "drift")
+    check_result("overlay_gold_drift", awkward, rows_of(spark.read.parquet(str(tmp_path / "drift"))))
     run("--once", "stream-bridge", "--edit-feed", path("employee_write_feed"))
     check_result("stream_bridge", awkward, rows_of(spark.table("cli_staff.employee_app_changes")))
     run("apply", "--requests", path("action_requests"), "--ops", "delete")

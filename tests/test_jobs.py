@@ -75,7 +75,7 @@ def test_a_refresh_quarantines_reports_and_can_be_repeated(staff, data, awkward)
     check_result("source_refresh", awkward, stored)
     runs = brute_force.grouped(stored, "_etl_run_id")
     assert by_key(report, "_etl_run_id", "row_count") == {run: len(runs[run]) for run in ("r1", "r2")}
-    reasons = by_key(staff.read("employee_quarantine"), "line_id", "reason")
+    reasons = by_key(staff.read("employee_quarantine"), "line_id", "_reason")
     assert set(reasons.values()) == {"missing employee_id", "unreadable hire_date", "unreadable salary"}
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from emenda.jobs.tables import immediate_layer
+from emenda.jobs.upkeep import drop_all_edits
 from emenda.model.spec import ObjectType
 from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
 from emenda.operators.reconcile import ORIGIN, overlay
@@ -26,7 +27,7 @@ from emenda.streaming.source import stream_ingest, stream_mirror
 from tests.support import brute_force
 from tests.support.expected import check_result
 from tests.support.service import ACCEPTED
-from tests.support.tables import arrow_table, assert_same_rows, rows_of
+from tests.support.tables import arrow_table, assert_same_rows, at, by_key, rows_of
 
 EMPLOYEE_TABLES = ("employee_base", "employee_write", "employee_app_changes")
 LINK_TABLES = ("assignment_base", "assignment_write", "project_sync", "project_write")
@@ -147,6 +148,16 @@ def test_the_bridge_writes_nothing_for_an_empty_batch_at_its_default_cadence(spa
     assert warehouse.snapshot().version == before
 
 
+def test_rows_that_were_pulled_before_all_edits_were_dropped_do_not_come_back(spark, awkward):
+    data = Dataset(spark, str(awkward))
+    warehouse, dropped_at = data.trial_warehouse(*EMPLOYEE_TABLES), at(38_000)
+    drop_all_edits(warehouse, EMPLOYEE, dropped_at)
+    stream_bridge(warehouse, EMPLOYEE, data.stream("employee_write_feed"), every=None).awaitTermination()
+    edited_since = {row["employee_id"] for row in awkward["employee_write_feed"] if row["pulled_at"] > dropped_at}
+    synced = by_key(warehouse.read("employee_app_changes"), "employee_id", "synced_at")
+    assert synced.keys() == edited_since and min(synced.values()) > dropped_at
+
+
 def test_an_incremental_refresh_records_its_progress_and_a_rerun_changes_nothing(spark, awkward):
     data = Dataset(spark, str(awkward))
     warehouse = data.trial_warehouse(*EMPLOYEE_TABLES)
