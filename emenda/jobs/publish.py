@@ -8,6 +8,7 @@ from emenda.jobs.tables import durable_layer
 from emenda.model.spec import ObjectType
 from emenda.operators.audit import edit_audit_trail
 from emenda.operators.history import gold_history
+from emenda.operators.layer import Layer
 from emenda.operators.reconcile import gold, key_census
 from emenda.plans.keyed import union_all
 from emenda.sources.warehouse import Warehouse
@@ -43,16 +44,23 @@ def materialize_types(warehouse: Warehouse, specs: Sequence[ObjectType]) -> Data
 
 
 def write_history(warehouse: Warehouse, spec: ObjectType, source_feed: DataFrame, edit_feed: DataFrame) -> DataFrame:
-    """Store every version of every object as ``<type>_history``. The feeds continue the stored tables."""
+    """Store every version of every object as ``<type>_history``.
+
+    History begins with the stored tables as the first run finds them, and every run takes the whole feeds since then.
+    """
     with warehouse.commit() as commit:
-        history = gold_history(durable_layer(commit.before, spec), source_feed, edit_feed)
-        stored = commit.replace(spec.table("history"), history)
+        source = commit.baseline(spec.table("history_first_source"), spec.source_table)
+        edits = commit.baseline(spec.table("history_first_edits"), spec.durable_table)
+        stored = commit.replace(spec.table("history"), gold_history(Layer(spec, source, edits), source_feed, edit_feed))
     return stored.result()
 
 
 def write_audit_trail(warehouse: Warehouse, spec: ObjectType, edit_feed: DataFrame) -> DataFrame:
-    """Add to ``<type>_audit_trail`` every change in the pulled rows that the durable table does not have yet."""
+    """Store who changed which override and when as ``<type>_audit_trail``.
+
+    The trail begins with the durable table as the first run finds it, and every run takes the whole feed since then.
+    """
     with warehouse.commit() as commit:
-        trail = edit_audit_trail(spec, edit_feed, commit.before.read(spec.durable_table))
-        commit.upsert(spec.table("audit_trail"), trail, [*spec.keys, "updated_at", "property"])
-    return warehouse.read(spec.table("audit_trail"))
+        edits = commit.baseline(spec.table("audit_first_edits"), spec.durable_table)
+        stored = commit.replace(spec.table("audit_trail"), edit_audit_trail(spec, edit_feed, edits))
+    return stored.result()

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import MutableMapping
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -203,27 +206,32 @@ def _run_blocks(planned: DataFrame, incoming: DataFrame) -> DataFrame:
     numbers, texts = ("block", "batch_id", "seq"), ("outcome", "key", "state")
     schema = pa.schema(dict.fromkeys(numbers, pa.int64()) | dict.fromkeys(texts, pa.string()))
 
+    def take(step: dict, states: MutableMapping[str, str]) -> str:
+        """Move the step's key to its next state, and return the outcome."""
+        key, transitions = step["object_key"], object_rules
+        state = states.get(key, step["object_start"])
+        if step["link_key"]:
+            if step["verb"] == "create" and state not in visible:
+                return "not_found"
+            key, transitions = step["link_key"], link_rules
+            state = states.get(key, step["link_start"])
+        outcome, states[key] = transitions[step["verb"]].get(state, ("not_found", state))
+        return outcome
+
     def run(steps: pa.Table, handed: pa.Table) -> pa.Table:
-        states = dict(zip(handed["key"].to_pylist(), handed["state"].to_pylist()))
+        committed = dict(zip(handed["key"].to_pylist(), handed["state"].to_pylist()))
         failures, left = [], {}
         in_order = steps.sort_by([("first_seq", "ascending"), ("seq", "ascending")]).to_pylist()
-        for batch_id, batch in groupby(in_order, lambda step: step["batch_id"]):
-            pending = {}
-            for step in batch:
-                key, table = step["object_key"], object_rules
-                state = pending.get(key) or states.get(key, step["object_start"])
-                if step["link_key"]:
-                    lacks_end = step["verb"] == "create" and state not in visible
-                    key, table = step["link_key"], link_rules
-                    state = None if lacks_end else pending.get(key) or states.get(key, step["link_start"])
-                outcome, pending[key] = table[step["verb"]].get(state, ("not_found", state))
-                if outcome not in accepted:
-                    failures.append({"batch_id": batch_id, "seq": step["seq"], "outcome": outcome})
-                    break
-            if outcome in accepted and not step["doomed"]:
-                states.update(pending)
+        for (batch_id, block, doomed), batch in groupby(in_order, itemgetter("batch_id", "block", "doomed")):
+            pending: dict[str, str] = {}
+            states = ChainMap(pending, committed)
+            tried = ({"batch_id": batch_id, "seq": step["seq"], "outcome": take(step, states)} for step in batch)
+            if failure := next((result for result in tried if result["outcome"] not in accepted), None):
+                failures.append(failure)
+            elif not doomed:
+                committed.update(pending)
                 for key, state in pending.items():
-                    left[key] = {"block": step["block"], "batch_id": batch_id, "key": key, "state": state}
+                    left[key] = {"block": block, "batch_id": batch_id, "key": key, "state": state}
         return pa.Table.from_pylist([*failures, *left.values()], schema)
 
     columns = ", ".join([*[f"{name} bigint" for name in numbers], *[f"{name} string" for name in texts]])

@@ -23,6 +23,9 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
 
+    def with_folders(self, *folders: str) -> StoredTable:
+        return StoredTable(self.columns, list(folders), self.keys)
+
     def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or ``only`` those with the distinct keys in another frame.
 

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -156,9 +156,13 @@ class Commit:
         folder = Folder(self.before.spark, path).qualified()
         self._changed[check_identifier(name)] = StoredTable(dict(columns), [folder.path])
 
-    def clone(self, name: str, table: str) -> None:
-        """Keep the present rows of ``table`` under another name. Nothing is copied."""
+    def baseline(self, name: str, table: str) -> DataFrame:
+        """The rows that ``table`` had when it was first asked for under ``name``. Nothing is copied."""
+        if name in self.before:
+            return self.before.read(name)
+        rows = self.before.read(table)
         self._changed[check_identifier(name)] = self.before.tables[table]
+        return rows
 
     def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Make ``rows`` the whole table."""
@@ -195,7 +199,7 @@ class Commit:
             raise ValueError(f"{name} has the columns {table.columns}, not {columns}")
         if len(table.folders) > 1 and table.keys != keys:
             raise ValueError(f"{name} has been written with the keys {table.keys}, not {keys}")
-        return replace(table, keys=keys)
+        return StoredTable(table.columns, table.folders, keys)
 
     def _start(self, name: str, table: StoredTable, rows: DataFrame) -> Future[DataFrame]:
         if check_identifier(name) in self._writes:
@@ -209,9 +213,9 @@ class Commit:
         self.rows_written[name] = folder.write(rows, {"written": "count(*)"})["written"]
         if table.folders and not self.rows_written[name]:
             folder.remove()
-            return replace(table, folders=[]).read(self.before.spark)
-        self._changed[name] = self._compacted(name, replace(table, folders=[*table.folders, folder.path]))
-        return replace(table, folders=[folder.path]).read(self.before.spark)
+            return table.with_folders().read(self.before.spark)
+        self._changed[name] = self._compacted(name, table.with_folders(*table.folders, folder.path))
+        return table.with_folders(folder.path).read(self.before.spark)
 
     def _compacted(self, name: str, table: StoredTable) -> StoredTable:
         """Merge the newest folders, going back only as far as they outweigh the next older one.
@@ -226,7 +230,7 @@ class Commit:
             start -= 1
         merged = self._new_folder(name)
         merged.write(table.read_from(self.before.spark, start), {})
-        return replace(table, folders=[*table.folders[:start], merged.path])
+        return table.with_folders(*table.folders[:start], merged.path)
 
     def _new_folder(self, name: str) -> Folder:
         folder = self._data / name / f"{self.number}-{uuid.uuid4().hex[:12]}"

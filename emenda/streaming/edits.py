@@ -54,8 +54,7 @@ def stream_flag_alerts(
     baseline, seen, alerts = (spec.table(f"{flag}_{suffix}") for suffix in ("baseline", "states", "alerts"))
     keys, identity = spec.keys, [*spec.keys, "updated_at"]
     with warehouse.commit() as first_start:
-        if baseline not in first_start.before:
-            first_start.clone(baseline, spec.durable_table)
+        first_start.baseline(baseline, spec.durable_table)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         tables, named = commit.before, batch.select(*keys).distinct()

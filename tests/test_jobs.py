@@ -237,6 +237,15 @@ def test_a_migration_is_not_applied_twice(workforce):
     assert not written_by(workforce, migrate)
 
 
+def test_the_past_stays_the_same_after_the_bridge_has_moved_on(staff, data, awkward):
+    changes, pulled = data.read("employee_base_feed"), data.read("employee_write_feed")
+    publish.write_history(staff, EMPLOYEE, changes.limit(0), pulled.limit(0))
+    publish.write_audit_trail(staff, EMPLOYEE, pulled.where("is_deleted"))
+    bridge.run_bridge(staff, EMPLOYEE)
+    check_result("gold_history", awkward, rows_of(publish.write_history(staff, EMPLOYEE, changes, pulled)))
+    check_result("edit_audit_trail", awkward, rows_of(publish.write_audit_trail(staff, EMPLOYEE, pulled)))
+
+
 def test_types_are_materialized_on_their_own_and_only_if_all_are_sound(data):
     warehouse = data.trial_warehouse(*EMPLOYEE_TABLES, "project_sync", "project_app_changes")
     broken = replace(PROJECT, properties=(*PROJECT.properties, Property("age", "int", "computed", "born + 1")))
