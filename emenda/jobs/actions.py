@@ -71,7 +71,7 @@ def apply_batches(
     enters the batches in ``<type>_answered_batches`` and the failed ones in ``<type>_rejected_batches``.
     """
     ledger = objects.table("answered_batches")
-    with warehouse.commit() as commit:
+    with warehouse.commit(in_step=[objects.hot_table, links.hot_table]) as commit:
         layers = [immediate_layer(commit.before, spec) for spec in (objects, links, far_end)]
         batches = EditBatches.of(_unanswered(commit.before, ledger, requests, "batch_id"), *layers)
         verdicts = replay_batches_serially(batches) if serial else apply_edit_batches(batches)

@@ -37,7 +37,7 @@ def cascade_to_descendants(
     appended to ``<type>_cascades``.
     """
     end = end_column(links, spec)
-    with warehouse.commit() as commit:
+    with warehouse.commit(in_step=[spec.hot_table, links.hot_table]) as commit:
         objects, pairs = immediate_layer(commit.before, spec), immediate_layer(commit.before, links)
         fallen = stage(descendants_of_deleted(objects, parent))
         commit.upsert(spec.hot_table, tombstones(spec, objects.edits, fallen, CASCADE_EDITOR, now), spec.keys)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,20 +57,37 @@ class Namespace:
         return name
 
     def expose(self, name: str, table: StoredTable) -> None:
-        """Point ``name`` at a stored table: an external table for one folder, a view for several."""
-        if len(table.folders) > 1:
-            self.create_view(name, table.view_sql())
-            return
+        """Point ``name`` at a stored table.
+
+        It is an external table until it first has several folders or other columns, and a view from then on.
+        """
         relation, location, kind = self.qualify(name), quote(table.folders[0]), self.check_ownership(name)
-        if kind == "EXTERNAL" and self.table(name).dtypes == list(table.columns.items()):
+        is_reshaped = kind == "EXTERNAL" and self.table(name).dtypes != list(table.columns.items())
+        if kind == "VIEW" or is_reshaped or len(table.folders) > 1:
+            self.create_view(name, table.view_sql())
+        elif kind:
             self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
-            return
-        if kind:
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {relation}")
-        self.spark.sql(
-            f"CREATE TABLE {relation} ({ddl(table.columns)}) USING parquet "
-            f"LOCATION {location} COMMENT '{OWNER_COMMENT}'"
-        )
+        else:
+            self.spark.sql(
+                f"CREATE TABLE {relation} ({ddl(table.columns)}) USING parquet "
+                f"LOCATION {location} COMMENT '{OWNER_COMMENT}'"
+            )
+
+    @contextmanager
+    def switched_together(self, tables: Mapping[str, tuple[StoredTable, StoredTable]]) -> Iterator[None]:
+        """Move several names from their old to their new table with a single statement.
+
+        Each name first becomes a view of both, which a shared one-row view chooses between. The block must give the
+        names their plain definitions back.
+        """
+        switch = self.create_view(f"switch_{uuid.uuid4().hex}", "SELECT false AS is_on")
+        is_on = f"(SELECT is_on FROM {self.qualify(switch)})"
+        for name, (old, new) in tables.items():
+            either = f"FROM ({old.view_sql()}) WHERE NOT {is_on}", f"FROM ({new.view_sql()}) WHERE {is_on}"
+            self.create_view(name, " UNION ALL ".join(f"SELECT * {rows}" for rows in either))
+        self.create_view(switch, "SELECT true AS is_on")
+        yield
+        self.spark.sql(f"DROP VIEW {self.qualify(switch)}")
 
     def check_ownership(self, name: str) -> str | None:
         """Fail if ``name`` is someone else's. Returns the catalog's type for it, or ``None`` if the name is free."""

@@ -55,9 +55,9 @@ class StoredTable:
         return spark.sql(self._newest_sql("later", "{later}"), later=later) if self.keys else later
 
     def view_sql(self) -> str:
-        """:meth:`read` as the statement of a catalog view, for a table of several folders."""
+        """:meth:`read` as the statement of a catalog view."""
         first, *others = [f"parquet.`{path.replace('`', '``')}`" for path in self.folders]
-        if not self.keys:
+        if not (self.keys and others):
             return _union_sql(self.columns, [first, *others])
         return self._current_sql(first, f"({_union_sql(self.columns | UPSERT_COLUMNS, others)})")
 

@@ -14,7 +14,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark import inheritable_thread_target
@@ -91,8 +91,11 @@ class Warehouse:
         return self.snapshot().read(name)
 
     @contextmanager
-    def commit(self) -> Iterator[Commit]:
-        """Collect writes, and publish all of them at the end of the block, or none if anything fails."""
+    def commit(self, in_step: Sequence[str] = ()) -> Iterator[Commit]:
+        """Collect writes, and publish all of them at the end of the block, or none if anything fails.
+
+        Catalog names follow one by one, except those of the existing tables ``in_step``, which all move at once.
+        """
         commit = Commit(self.snapshot(), self._data)
         with staging_scope():
             try:
@@ -105,6 +108,9 @@ class Warehouse:
                 raise
         if changed:
             self._publish(commit.before, changed)
+            moves = {name: (commit.before.tables[name], changed[name]) for name in in_step if name in changed}
+            with self.namespace.switched_together(moves) if len(moves) > 1 else nullcontext():
+                self._expose(changed)
             log.info("%s: rows written: %s", self.namespace.schema, commit.rows_written)
 
     def unused_folders(self) -> list[str]:
@@ -117,11 +123,10 @@ class Warehouse:
         while True:
             listed = {name: asdict(table) for name, table in {**head.tables, **changed}.items()}
             if self._commits.create_text(f"{head.version + 1}.json", json.dumps(listed, indent=1)):
-                break
+                return
             head = self.snapshot()
             if overtaken := [name for name in changed if head.tables.get(name) != before.tables.get(name)]:
                 raise ConcurrentWriteError(f"another run has written {', '.join(overtaken)}")
-        self._expose(changed)
 
     def _expose(self, tables: Mapping[str, StoredTable]) -> None:
         """Point the catalog at ``tables``, and again at any that another run has moved on in the meantime."""
