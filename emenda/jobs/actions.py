@@ -42,8 +42,9 @@ def apply_requests(
 ) -> DataFrame:
     """Apply a log's requests for ``actions`` to the hot store, in ``seq`` order. Returns them with their outcomes.
 
-    New links must point at visible objects of the ``targets``. Refused requests go to ``<type>_refused_requests``
-    with a reason. All are entered in ``<type>_answered_requests`` by the same commit, so none is applied twice.
+    A new link to one of the types in ``targets`` must point at a visible object; links to other types are not checked.
+    Refused requests go to ``<type>_refused_requests`` with a reason. All are entered in ``<type>_answered_requests`` by
+    the same commit, so none is applied twice. One that first comes in a later run applies after all of this run's.
     """
     ledger = spec.table("answered_requests")
     with warehouse.commit() as commit:
@@ -102,7 +103,8 @@ def bulk_edit(
             proposed = stage(edit_where(immediate_layer(commit.before, spec), condition, values, editor, now))
             named = F.lit(action_id).alias("action_id")
             commit.upsert(spec.hot_table, proposed.where("error IS NULL").drop("error"), spec.keys)
-            commit.append(refusals, proposed.where("error IS NOT NULL").select(named, *spec.keys, *values, "error"))
+            refused = proposed.where("error IS NOT NULL").withColumn("refused_values", F.to_json(F.struct(*values)))
+            commit.append(refusals, refused.select(named, *spec.keys, "refused_values", "error"))
             counts = aggregate(proposed, [], selected="count(*)", refused="count(error)")
             commit.append(ledger, counts.select(named, "*"))
     return warehouse.read(refusals).where(is_this_action)

@@ -1,6 +1,5 @@
 """A folder of workforce tables, each a Parquet file or folder called ``<table>.parquet``."""
 
-import re
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -72,7 +71,7 @@ class Dataset:
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream. Its path is given as a glob, since the file source refuses the path of a single file."""
-        as_glob = re.sub(r"(.)$", r"[\1]", self.path(table))
+        as_glob = f"{self.folder}/{table}[.]parquet"
         return schemas.stream_files(self.spark, as_glob, FILES[table])
 
     def requests(self) -> DataFrame:

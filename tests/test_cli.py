@@ -18,7 +18,7 @@ def test_a_namespace_is_set_up_searched_and_fed(spark, awkward, tmp_path):
         main(["--schema", "cli_staff", "--location", str(tmp_path / "tables"), *arguments])
 
     def path(table):
-        return f"{awkward}/{table}.parque[t]"
+        return f"{awkward}/{table}[.]parquet"
 
     source, hot, durable = map(path, ("employee_base", "employee_write", "employee_app_changes"))
     run("setup", "--source", source, "--hot", hot, "--durable", durable)

@@ -1,5 +1,6 @@
 """What jobs do besides returning their result: side outputs, reports, refusals, and being safe to run again."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -145,8 +146,10 @@ def test_every_get_is_either_answered_or_listed(staff, data, awkward):
 def test_a_retried_raise_raises_nobody_twice(staff, awkward):
     raise_ = ("status = 'active' AND NOT is_high_risk", {"salary": "round(salary * 1.03, 2)"}, "bulk-raise", RUN_TIME)
     first, second = (rows_of(actions.bulk_edit(staff, EMPLOYEE, "spring", *raise_)) for _ in range(2))
-    assert first == second and first and all(row["salary"] < 0 for row in first)
+    assert first == second and first and all(json.loads(row["refused_values"])["salary"] < 0 for row in first)
     check_result("bulk_edit_by_filter", awkward, rows_of(staff.read("employee_write")))
+    refused = actions.bulk_edit(staff, EMPLOYEE, "autumn", "true", {"status": "'retired'"}, "someone")
+    assert {row["error"] for row in rows_of(refused)} == {"status"}
     with pytest.raises(DeclarationError):
         actions.bulk_edit(staff, EMPLOYEE, "rename", "true", {"first_name": "'X'"}, "someone")
 
