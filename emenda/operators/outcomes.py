@@ -15,6 +15,7 @@ from emenda.model.spec import Action, ObjectType
 from emenda.operators.layer import Layer, state_of
 from emenda.operators.validation import validate_actions
 from emenda.plans.keyed import lookup
+from emenda.plans.staging import stage
 from emenda.plans.timeline import Mark, Timeline
 
 IS_ACCEPTED = one_of("outcome", rules.ACCEPTED_OUTCOMES)
@@ -50,9 +51,13 @@ def judge(
     actions = actions or spec.actions()
     timeline = Timeline.of(requests.where(one_of("op", [action.op for action in actions])), spec.keys, "seq")
     validated = check_targets(spec, validate_actions(spec, requests, actions, strict), targets)
+    # Edits alone, or reverts alone, cannot change one another's outcome.
+    is_order_free = {action.verb for action in actions} in ({"edit"}, {"revert"})
+    if timeline.cuts and not is_order_free:
+        # The rows of hot keys are read twice, and should not be parsed twice.
+        validated = stage(validated)
     started, start = timeline.attach(validated, layer.key_states("_start")), "coalesce(_start, 'absent')"
-    if {action.verb for action in actions} in ({"edit"}, {"revert"}):
-        # Edits alone, or reverts alone, cannot change one another's outcome.
+    if is_order_free:
         judged = started.selectExpr("*", f"{start} AS _state")
     else:
         judged = with_state(spec, started, timeline, start)
