@@ -21,6 +21,7 @@ from emenda.sources.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, then show its result, write it, or wait for its stream."""
     parser = _parser()
     given = parser.parse_args(arguments)
     types = WORKFORCE

@@ -100,8 +100,7 @@ class Commands:
 
     def cycle(self, requests: str, extract: str) -> DataFrame:
         """Apply requests, merge upstream's refresh, and run the bridge."""
-        cycle.run_cycle(self.warehouse, self.spec, *self._read(requests=requests, extract=extract))
-        return setup.list_relations(self.warehouse)
+        return cycle.run_cycle(self.warehouse, self.spec, *self._read(requests=requests, extract=extract))
 
     def materialize(self, also: Sequence[str] = ()) -> DataFrame:
         """Store the reconciled objects of the type, and of any further types."""

@@ -19,12 +19,15 @@ def all_labels(conditions: Mapping[str, str]) -> str:
 
 
 def count_true(conditions: Iterable[str]) -> str:
+    """How many of the conditions hold."""
     return "(" + (" + ".join(f"IF({condition}, 1, 0)" for condition in conditions) or "0") + ")"
 
 
 def any_true(conditions: Iterable[str]) -> str:
+    """Whether any of the conditions holds; never null."""
     return "coalesce(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ", false)"
 
 
 def struct_of(columns: Iterable[str]) -> str:
+    """A struct of the columns. Structs compare field by field, with null lowest."""
     return f"struct({', '.join(columns)})"

@@ -9,6 +9,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def micros(length: timedelta) -> int:
+    """A duration in whole microseconds."""
     return length // timedelta(microseconds=1)
 
 
@@ -25,5 +26,6 @@ def interval_start(timestamp: str, length: timedelta = BRIDGE_INTERVAL) -> str:
 
 
 def utc_day(timestamp: str) -> str:
+    """The UTC date of ``timestamp``."""
     day = timedelta(days=1)
     return f"date_from_unix_date(CAST(unix_micros({interval_start(timestamp, day)}) DIV {micros(day)} AS int))"

@@ -31,10 +31,10 @@ def run_cycle(
     source: Seed = None,
     hot: Seed = None,
     durable: Seed = None,
-) -> None:
+) -> DataFrame:
     """Set up what is missing, then apply users' requests, merge upstream's refresh, and run the bridge.
 
-    Fails if the source table changes during any stage but the refresh.
+    Returns the bridge's status. Fails if the source table changes during any stage but the refresh.
     """
     register_object(warehouse, spec, source, durable)
     register_hot_store(warehouse, spec, source, hot)
@@ -44,8 +44,9 @@ def run_cycle(
 
     refresh_source(warehouse, spec, extract)
     refreshed = warehouse.snapshot()
-    run_bridge(warehouse, spec, now)
+    status = run_bridge(warehouse, spec, now)
     _check_source_unchanged(warehouse, spec, refreshed)
+    return status
 
 
 def _check_source_unchanged(warehouse: Warehouse, spec: ObjectType, since: Snapshot) -> None:

@@ -31,6 +31,7 @@ def create_mirror(warehouse: Warehouse, spec: ObjectType) -> None:
 
 
 def advance_mirror(commit: Commit, spec: ObjectType, feed: DataFrame) -> None:
+    """Merge some rows of the source's change feed into the mirror, as part of a larger commit."""
     merge_feed(commit, spec.table("mirror_state"), feed.where(CHANGES_TABLE), spec.keys, feed_order(spec), IS_DELETE)
 
 

@@ -19,6 +19,7 @@ _BATCH = ["_etl_run_id", "_etl_ts"]
 
 
 def quarantine(commit: Commit, spec: ObjectType, lines: DataFrame) -> None:
+    """File the unreadable ones among checked ``lines``, each once however often it is delivered."""
     commit.upsert(spec.table("quarantine"), ingest.bad_lines(lines), ["line_id"])
 
 

@@ -31,6 +31,7 @@ def narrow_layer(tables: Snapshot, spec: ObjectType, edits: str, keys: DataFrame
 
 
 def declared_columns(spec: ObjectType) -> dict[str, dict[str, str]]:
+    """The columns of each core table, by table name."""
     return {
         spec.source_table: spec.source_columns,
         spec.hot_table: spec.hot_columns,

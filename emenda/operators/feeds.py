@@ -45,13 +45,14 @@ def newer_changes(
 ) -> DataFrame:
     """Only the rows that :func:`apply_changes` would replace or add.
 
-    A stored row from before the feed's earliest change loses in any case, so only the target's recent files are read.
+    A stored row from before the feed's earliest change loses in any case. So where changes are numbered, only the
+    target's recent files are read.
     """
     keys = list(keys)
     winners = greatest_per_key(_as_target_rows(target, feed, delete_when), keys, sequence_by)
     rank = row_rank(target, keys, sequence_by)
     earliest = feed.selectExpr(f"min(struct({sequence_by[0]})).{sequence_by[0]}").first()[0]
-    recent = target if earliest is None else target.where(F.col(sequence_by[0]) >= earliest)
+    recent = target.where(F.col(sequence_by[0]) >= earliest) if isinstance(earliest, int) else target
     held = recent.selectExpr(*keys, f"{rank} AS _held")
     return winners.join(held, keys, "left").where(f"_held IS NULL OR {rank} > _held").selectExpr(*target.columns)
 

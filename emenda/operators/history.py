@@ -54,6 +54,7 @@ def feed_versions(spec: ObjectType, source_feed: DataFrame, edit_feed: DataFrame
 
 
 def newest_versions(spec: ObjectType, versions: DataFrame) -> DataFrame:
+    """Per key, the winning ``source`` and the winning ``edit`` among ``versions``."""
     return aggregate(versions, spec.keys, source="max(source)", edit="max(edit)")
 
 

@@ -23,6 +23,7 @@ ORIGIN = first_label({"app-created": "edit.is_new", "app-edited": "has_edit"}, "
 
 
 def winning_values(spec: ObjectType, edit: str = "edit", source: str = "source") -> list[str]:
+    """Each stored property from the row ``edit`` unless it is null there, else from the row ``source``."""
     return [f"coalesce({edit}.{name}, {source}.{name}) AS {name}" for name in spec.values]
 
 

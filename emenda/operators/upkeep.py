@@ -19,6 +19,7 @@ WIDENINGS = {("int", "bigint"), ("int", "double")}
 
 
 def overrides_any(spec: ObjectType, edit: str) -> str:
+    """Whether the row ``edit`` overrides a property, with a value or with an explicit null."""
     cleared = [f"array_size({edit}.null_overrides) > 0"] if spec.clearable else []
     return any_true([*(f"{edit}.{name} IS NOT NULL" for name in spec.values), *cleared])
 

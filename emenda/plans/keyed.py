@@ -80,7 +80,7 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
 
 
 def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The ``stored`` rows whose ``column`` lies in the range that ``batch`` spans.
+    """The ``stored`` rows whose integer ``column`` lies in the range that ``batch`` spans.
 
     Logs grow roughly in order, so Parquet statistics let this filter skip all but their recent files.
     """

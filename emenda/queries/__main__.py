@@ -7,6 +7,7 @@ from emenda.session import build_session
 
 
 def main() -> None:
+    """Run the query that the arguments name, and show or write its result."""
     queries = all_queries()
     parser = ArgumentParser(prog="python -m emenda.queries", description=__doc__)
     parser.add_argument("query", choices=sorted(queries), metavar="query", help="one of: %(choices)s")

@@ -52,6 +52,8 @@ _OWNERS = {table: spec for spec in WORKFORCE.values() for table in declared_colu
 
 @dataclass(frozen=True)
 class Dataset:
+    """Reads the tables of a folder in their fixed schemas: as frames, streams, layers or a trial warehouse."""
+
     spark: SparkSession
     folder: str
 

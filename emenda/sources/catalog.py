@@ -20,6 +20,8 @@ OWNER_COMMENT = "maintained by emenda"
 
 @dataclass(frozen=True)
 class Namespace:
+    """A ``catalog.schema``. Both names must be plain identifiers."""
+
     spark: SparkSession
     catalog: str
     schema: str

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Folder:
+    """A path on whichever file system the session's Hadoop configuration gives it."""
+
     spark: SparkSession
     path: str
 

@@ -41,6 +41,7 @@ def request_columns(spec: ObjectType) -> dict[str, str]:
 
 
 def read_files(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The Parquet files at ``path``, in the given columns."""
     return spark.read.schema(ddl(columns)).parquet(path)
 
 

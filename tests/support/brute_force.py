@@ -1,14 +1,15 @@
 """Row-by-row versions of the queries that are sequential or recursive. Each function is named after its query."""
 
 from collections import defaultdict
+from datetime import datetime, timezone
 from itertools import count, groupby
 
 from emenda.queries.common_sql import PROJECTS
 from emenda.queries.links_sql import LIVE_LINKS
 from tests.support.service import ACCEPTED, LINK_OPS, OBJECT_OPS, PROPERTIES, Service, requests_in_order
-from tests.support.tables import Tables, at
+from tests.support.tables import Tables
 
-DAWN, DUSK = at(-(10**7)), at(10**7)
+DAWN, DUSK = datetime.min.replace(tzinfo=timezone.utc), datetime.max.replace(tzinfo=timezone.utc)
 
 
 def grouped(rows, *columns) -> defaultdict:
