@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emenda.plans.components import renamed, smallest_connected
 from emenda.plans.keyed import aggregate, lookup, union_all
-from emenda.plans.pointers import follow_to_end
 from emenda.plans.staging import StagedSeries, stage, stage_measured
 from emenda.plans.timeline import slice_rows
 
@@ -43,28 +43,14 @@ def reachable_from(pairs: DataFrame, starts: DataFrame) -> DataFrame:
 def components(pairs: DataFrame) -> DataFrame:
     """Every linked object with its ``component_id``, the smallest hub it is connected to, and the component's size.
 
-    Members are taken out first, each tying its hubs to its smallest one. Then every hub is merged into its
-    smallest neighbour until no edge is left; the number of hubs at least halves in any two passes.
+    Members are taken out first, each tying its hubs to its smallest one, which leaves a graph of hubs to contract.
     """
     pairs = stage(pairs.toDF("member", "hub"))
     anchors = stage(aggregate(pairs, ["member"], anchor="min(hub)"))
-    edges = lookup(pairs, anchors, ["member"]).selectExpr("hub AS high", "anchor AS low")
-    merges = []
-    while True:
-        edges, counts = stage_measured(edges.where("high != low").distinct(), edges="count(*)")
-        if not counts["edges"]:
-            break
-        merged = follow_to_end(aggregate(edges, ["high"], next="min(low)").toDF("node", "next"))
-        merges.append(merged.selectExpr("node", "last"))
-        edges = _renamed(_renamed(edges, "high", merges[-1]), "low", merges[-1])
-        edges = edges.selectExpr("greatest(high, low) AS high", "least(high, low) AS low")
-
-    labels = pairs.selectExpr("hub AS node", "hub AS last").distinct()
-    for merged in merges:
-        labels = _renamed(labels, "last", merged)
-    labels = stage(labels)
+    smallest = smallest_connected(lookup(pairs, anchors, ["member"]).select("hub", "anchor"))
+    labels = renamed(pairs.selectExpr("hub AS node", "hub AS last").distinct(), "last", smallest)
     objects = labels.selectExpr("true AS is_hub", "node AS id", "last AS component_id").union(
-        _renamed(anchors, "anchor", labels).selectExpr("false", "member", "anchor")
+        renamed(anchors, "anchor", smallest).selectExpr("false", "member", "anchor")
     )
     sizes = aggregate(objects, ["component_id"], members="count_if(NOT is_hub)", hubs="count_if(is_hub)")
     return lookup(objects, sizes, ["component_id"])
@@ -173,9 +159,3 @@ def _walk_small_parts(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame,
 
     found = placed.where("is_small").groupBy("part").applyInArrow(walk, placed.schema)
     return stage(found.select(*frontier.columns)), placed.where("NOT is_small").select(*edges.columns)
-
-
-def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """``rows`` where each hub in ``column`` is replaced by the one it was merged into, if any."""
-    found = lookup(rows, merged.toDF(column, "_into"), [column])
-    return found.withColumn(column, F.expr(f"coalesce(_into, {column})")).drop("_into")

@@ -4,7 +4,6 @@ A written result survives the loss of executors, ends the lineage of a loop, and
 size, which is what Spark checks before it broadcasts.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,14 +20,9 @@ _staged: ContextVar[list[Folder] | None] = ContextVar("staged_folders", default=
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A fresh path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="emenda-"))
-        root = context.getCheckpointDir()
+    """A fresh path under ``spark.checkpoint.dir`` or, if that is unset, under the session's warehouse folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/emenda-scratch"
     return Folder(spark, root) / f"emenda-{uuid.uuid4().hex}"
 
 
@@ -42,7 +36,7 @@ class StagedSeries:
     def __len__(self) -> int:
         return len(self._paths)
 
-    def add(self, rows: DataFrame, **measures: str) -> dict:
+    def add(self, rows: DataFrame, /, **measures: str) -> dict:
         """Write ``rows``, and return the SQL aggregates in ``measures``, which are taken on the way."""
         folder = scratch_folder(rows.sparkSession)
         if (staged := _staged.get()) is not None:
@@ -57,7 +51,7 @@ class StagedSeries:
         return self._reader.parquet(*self._paths[-latest if latest else 0 :])
 
 
-def stage_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+def stage_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
     """:func:`stage`, and the SQL aggregates in ``measures``."""
     series = StagedSeries()
     measured = series.add(rows, **measures)
