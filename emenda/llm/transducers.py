@@ -6,6 +6,7 @@ which each chunk is really entered. The second reads the bytes between two cuts,
 of tokens that they make final. Every cut resets it, so all pieces run side by side.
 """
 
+import math
 from collections.abc import Sequence
 from enum import IntEnum
 from functools import lru_cache
@@ -98,12 +99,14 @@ class MergeTransducer:
 
     def __init__(self, merges: Sequence[tuple[bytes, bytes]], max_states: int = 500_000):
         self._max_states = max_states
-        self._merges = {left + right: (rank, left, right) for rank, (left, right) in enumerate(merges)}
-        for rank, left, right in self._merges.values():
-            if any(len(part) > 1 and self._merges.get(part, (rank,))[0] >= rank for part in (left, right)):
+        made_at = {left + right: rank for rank, (left, right) in reversed(list(enumerate(merges)))}
+        self._merges: dict[bytes, tuple[int, bytes, bytes]] = {}
+        for rank, (left, right) in enumerate(merges):
+            if max(made_at.get(left, -1), made_at.get(right, -1)) > rank:
                 raise ValueError(f"the merge of {left!r} and {right!r} comes before the merges of its parts")
-        if len(self._merges) < len(merges):
-            raise ValueError("two merges make the same token")
+            # A merge never applies if earlier ones do not leave its parts side by side.
+            if all(len(part) == 1 or part in self._merges for part in (left, right)) and self._stay_apart(left, right):
+                self._merges[left + right] = rank, left, right
         self._prefixes = {token[:length] for token in self._merges for length in range(len(token))}
         self._stay_apart = lru_cache(maxsize=1 << 17)(self._stay_apart)
         self._forget()
@@ -196,7 +199,7 @@ class MergeTransducer:
 
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
         """Whether two tokens are the encoding of their bytes. Their merges are undone, the latest first."""
-        limit = len(self._merges)
+        limit = math.inf
         while True:
             rank, merges_from, _ = self._merges.get(left + right, (limit, None, None))
             if rank < limit and merges_from == left:
