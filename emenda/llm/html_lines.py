@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert so many digits to a number.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 class Line(NamedTuple):
@@ -57,7 +59,7 @@ class _Open(NamedTuple):
 def read_lines(html: str) -> list[Line]:
     """The visible blocks of a page in order, with references decoded and white space collapsed. Any input is read."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_line()
     return reader.lines
@@ -102,6 +104,8 @@ def _prefix_matches(a: list[int], b: list[int]) -> np.ndarray:
 class _LineReader(HTMLParser):
     """Follows the open elements, closing those that sloppy pages leave open much as a browser would."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
+
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
@@ -136,6 +140,10 @@ class _LineReader(HTMLParser):
             if not data.isspace():
                 self._marks, self._box = self._marks & marks, box
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers read ``<![...>`` as a comment. The standard parser fails on most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def end_line(self) -> None:
         """Finish the current block. It has the marks that all its text has."""
         if text := " ".join("".join(self._texts).split()):
