@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Thousands of short jobs finish sooner if the JVM skips its slowest compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Not UTC, and not a whole number of hours away from it, to show that no result depends on the session's zone.
