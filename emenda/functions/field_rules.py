@@ -1,30 +1,34 @@
 """The rules that turn a field of a request body into the value of a property."""
 
-from emenda.functions.text import matches, one_of, strict_date, trimmed
-from emenda.model.spec import Property, exact_digits
+from decimal import Decimal
 
-JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+from pyspark.sql import types as T
+
+from emenda.functions.json_body import JSON_NUMBER, elements_of, fields_of, names_of, number_in, string_in
+from emenda.functions.text import camel_case, matches, one_of, quote, strict_date, strict_instant, trimmed
+from emenda.model.spec import Property
 
 _NUMBER_FAMILIES = ("int", "bigint", "double", "decimal")
-_JSON_TYPES = {"boolean": "BOOLEAN", "array": "ARRAY", "struct": "OBJECT", "map": "OBJECT"}
 
 
-def cleaning_steps(prop: Property, variant: str) -> tuple[str, str, str]:
-    """From a field to the value of ``prop`` that it supplies, or to null if it breaks the property's rules.
+def cleaning_steps(prop: Property, field: str) -> tuple[str, str]:
+    """From a tagged field to the value of ``prop`` that it supplies, or to null if it breaks the property's rules.
 
-    The steps take the field's content, read it as the property's type, and check it. Each finds the result of the one
-    before under the property's name, so that nothing costly is computed twice.
+    The first step reads the field and the second checks it. The second finds the first's result under the property's
+    name, so that nothing costly is computed twice. A number stays text until its bounds are checked, and is rounded once.
     """
     value = prop.name
-    checked = f"CASE WHEN {within_rules(prop, value)} THEN try_cast({value} AS {prop.type}) END"
-    if prop.family in _NUMBER_FAMILIES:
-        # Forms send an empty number as null or blank, which counts as 0.
-        text = trimmed(f"try_variant_get({variant}, '$', 'string')")
-        return f"IF(is_variant_null({variant}), '', {text})", _number(prop, value), checked
-    has_type = f"startswith(schema_of_variant({variant}), '{_JSON_TYPES.get(prop.family, 'STRING')}')"
-    content_type = "string" if prop.family == "date" else prop.type
-    content = f"CASE WHEN {has_type} THEN try_variant_get({variant}, '$', '{content_type}') END"
-    return content, strict_date(value) if prop.family == "date" else trimmed(value) if prop.length else value, checked
+    if prop.family not in _NUMBER_FAMILIES:
+        content = _typed(field, T.DataType.fromDDL(prop.type))
+        return trimmed(content) if prop.length else content, f"IF({within_rules(prop, value)}, {value}, NULL)"
+    text, tests = number_in(field), ["true"]
+    if prop.from_form:
+        spelled = f"coalesce({text}, {trimmed(string_in(field))})"
+        text, tests = f"IF({field} = 'null' OR {spelled} = '', '0', {spelled})", [matches(value, JSON_NUMBER)]
+    if prop.bounds:
+        low, high = map(Decimal, prop.bounds)
+        tests += [_is_at_most(value, high, "startswith"), _is_at_most(value, low.copy_negate(), "NOT startswith")]
+    return text, f"CASE WHEN {' AND '.join(tests)} THEN {_number(value, prop.type)} END"
 
 
 def within_rules(prop: Property, value: str) -> str:
@@ -39,19 +43,72 @@ def within_rules(prop: Property, value: str) -> str:
     return f"({' AND '.join(tests)})"
 
 
-def _number(prop: Property, text: str) -> str:
-    """The number that ``text`` spells, not yet rounded: ``-0.001`` must not pass for a valid zero.
+def _typed(value: str, data_type: T.DataType, depth: int = 0) -> str:
+    """A tagged value as ``data_type``, or null if it or anything in it has another JSON type. Parts may be null."""
+    part, parts = f"part{depth}", f"parts{depth}"
+
+    def read(text: str, part_type: T.DataType) -> str:
+        return _typed(text, part_type, depth + 1)
+
+    def fits(text: str, part_type: T.DataType) -> str:
+        return f"(coalesce({text}, 'null') = 'null' OR {read(text, part_type)} IS NOT NULL)"
+
+    match data_type:
+        case T.ArrayType(elementType=inner):
+            opening, found = "[", elements_of(value)
+            is_sound = f"forall({parts}, {part} -> {fits(part, inner)})"
+            built = f"transform({parts}, {part} -> {read(part, inner)})"
+        case T.MapType(keyType=key, valueType=inner):
+            opening, found = "{", fields_of(value, names_of(value))
+            keys = f"array_distinct(array_compact(try_cast({names_of(value)} AS array<{key.simpleString()}>)))"
+            is_sound = f"size({keys}) = size({parts}) AND forall({parts}, {part} -> {fits(part, inner)})"
+            built = f"map_from_arrays({keys}, transform({parts}, {part} -> {read(part, inner)}))"
+        case T.StructType():
+            opening, found = "{", fields_of(value, f"array({', '.join(quote(camel_case(f.name)) for f in data_type)})")
+            fields = {f.name: (f"{parts}[{position}]", f.dataType) for position, f in enumerate(data_type)}
+            is_sound = " AND ".join(fits(*field) for field in fields.values())
+            built = f"struct({', '.join(f'{read(*field)} AS `{name}`' for name, field in fields.items())})"
+        case _:
+            return _scalar(value, data_type.simpleString())
+    checked = f"transform(array({found}), {parts} -> IF({is_sound}, {built}, NULL))[0]"
+    return f"IF(startswith({value}, '{opening}'), {checked}, NULL)"
+
 
-    Extreme exponents are judged as doubles, since converting them to a decimal could take a task hours.
+def _scalar(value: str, data_type: str) -> str:
+    readers = {"string": str, "date": strict_date, "timestamp": strict_instant}
+    if data_type in readers:
+        return readers[data_type](string_in(value))
+    if data_type == "boolean":
+        return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return _number(number_in(value), data_type)
+
+
+def _number(text: str, data_type: str) -> str:
+    """The JSON number ``text`` in a type, rounded half up; null if it does not fit. An integer must be spelled as one.
+
+    Extreme exponents are settled as doubles, since converting them to a decimal could take a task hours.
     """
-    rough = f"try_cast({text} AS double)"
-    if prop.family == "double":
-        number = f"nullif(nullif({rough}, double('inf')), double('-inf'))"
-    else:
-        exact = f"try_cast({text} AS decimal(38, {38 - exact_digits(prop.type)[0]}))"
-        if prop.family != "decimal":
-            exact = f"CASE WHEN {exact} % 1 = 0 THEN {exact} END"
-        number = f"""
-            CASE WHEN abs({rough}) < 1e-38 THEN IF({within_rules(prop, rough)}, 0, NULL)
-                 WHEN abs({rough}) < 1e38 THEN {exact} END"""
-    return f"CASE WHEN {text} = '' THEN 0 WHEN {matches(text, JSON_NUMBER)} THEN {number} END"
+    size, cast = f"abs(try_cast({text} AS double))", f"try_cast({text} AS {data_type})"
+    if data_type.startswith("decimal"):
+        return f"CASE WHEN {size} < 1e-39 THEN CAST(0 AS {data_type}) WHEN {size} < 1e39 THEN {cast} END"
+    fits = f"{size} < double('inf')" if data_type == "double" else matches(text, "-?[0-9]+")
+    return f"IF({fits}, {cast}, NULL)"
+
+
+def _is_at_most(text: str, bound: Decimal, minus_test: str) -> str:
+    """Whether the JSON number ``text`` is at most ``bound``, told from its digits. ``NOT startswith`` flips its sign."""
+    mantissa = f"btrim(substring_index(lower({text}), 'e', 1), '-')"
+    is_negative, is_zero = f"({minus_test}({text}, '-'))", f"btrim({mantissa}, '0.') = ''"
+    if not bound:
+        return f"({is_negative} OR {is_zero})"
+    # Magnitudes compare as the place of their first significant digit, and then as the text of their digits.
+    digits = f"replace({mantissa}, '.')"
+    leading_zeros = f"length({digits}) - length(trim(LEADING '0' FROM {digits}))"
+    exponent = f"coalesce(try_cast(get(split(lower({text}), 'e'), 1) AS double), 0)"
+    place = f"length(substring_index({mantissa}, '.', 1)) - ({leading_zeros}) + {exponent}"
+    size = f"named_struct('place', {place}, 'digits', btrim({digits}, '0'))"
+    its_digits = "".join(map(str, bound.as_tuple().digits)).strip("0")
+    limit = f"named_struct('place', {bound.adjusted() + 1}D, 'digits', '{its_digits}')"
+    if bound > 0:
+        return f"({is_negative} OR {is_zero} OR {size} <= {limit})"
+    return f"({is_negative} AND NOT {is_zero} AND {size} >= {limit})"

@@ -1,8 +1,9 @@
 """Strict reading of JSON request bodies.
 
-Fields are read as variants, which keep apart what a struct of strings would confuse: an absent field and a JSON null,
-the number ``7`` and the string ``"7"``. A number is exact up to 38 digits. With more, with an exponent, or in a body
-that repeats a key, it is read as a double.
+Spark reads some numbers as doubles, and a struct of strings confuses the number ``7`` with the string ``"7"``. So
+before a body is parsed, each string gets a tag in front, and each number becomes a string with the tag behind. A
+*tagged value* is then a text whose first character tells its JSON type, and in which a number keeps every digit:
+``sabc``, ``1.50s``, ``true``, ``null``, ``["sa",2s]``. An absent field is SQL null.
 
 Spark's JSON readers ignore whatever follows the first value. So a body is parsed as the first element of an array whose
 second element is a seal, which is only reached if nothing trails the body.
@@ -12,50 +13,74 @@ from collections.abc import Sequence
 
 from emenda.functions.text import quote
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+# A number in the place of a key, or in a string without an end, is left alone, so that no broken body is mended.
+_SCALAR = quote(rf'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)|((?>{JSON_NUMBER}))(?!\s*:)')
+_TAG = "s"
 _JSON_WHITE_SPACE = quote(" \t\n\r")
-_JSON_STRING = quote(r'"((?:[^"\\]++|\\.)*+)"')
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _SEAL = "_end_of_body"
-_STAND_IN = "CAST(X'00' AS variant)"
+
+
+def tagged(body: str) -> str:
+    """The body with its strings and numbers tagged. It is well-formed exactly if the body is."""
+    return f"""regexp_replace({body}, {_SCALAR}, '"$2{_TAG}$1"')"""
 
 
 def parse_quickly(body: str) -> str:
-    """The sealed body as a variant. It is null if the body is malformed, but also if any object repeats a key."""
+    """The sealed :func:`tagged` body as a variant. It is null if malformed, but also if any object repeats a key."""
     return f"try_parse_json({_sealed(body)})"
 
 
 def top_level_fields(body: str, parsed: str, fields: Sequence[str]) -> str:
-    """An array with a variant for each of ``fields``, null where absent. Of repeated fields the last counts.
+    """An array with the tagged value of each of ``fields``. Of repeated fields the last counts.
 
-    The whole array is null unless the body is one well-formed object. ``parsed`` comes from :func:`parse_quickly`.
+    It is null unless the :func:`tagged` ``body`` is one well-formed object. ``parsed`` is from :func:`parse_quickly`.
     """
-    picked = ", ".join(f"try_variant_get({parsed}, '$[0].{field}')" for field in fields)
+    paths = [f"{parsed}, '$[0].{_TAG}{field}'" for field in fields]
+    picked = ", ".join(
+        f"IF(try_variant_get({path}) IS NULL, NULL, coalesce(try_variant_get({path}, 'string'), 'null'))"
+        for path in paths
+    )
     # from_json carries on after an error inside a field that it was asked for, so it is asked for the seal alone.
     skimmed = f"from_json({_sealed(body)}, 'array<struct<{_SEAL}: bigint>>', {_STRICT})"
     return f"""
         CASE WHEN NOT startswith(trim(LEADING {_JSON_WHITE_SPACE} FROM {body}), '{{') THEN NULL
              WHEN try_variant_get({parsed}, '$[1].{_SEAL}', 'bigint') = xxhash64({body}) THEN array({picked})
-             WHEN get({skimmed}, 1).{_SEAL} = xxhash64({body}) THEN {_last_occurrences(body, fields)} END"""
+             WHEN get({skimmed}, 1).{_SEAL} = xxhash64({body})
+             THEN {fields_of(body, f"array({', '.join(map(quote, fields))})")} END"""
 
 
-def _sealed(body: str) -> str:
-    return f"""concat('[', {body}, ',{{"{_SEAL}":', CAST(xxhash64({body}) AS string), '}}]')"""
+def fields_of(value: str, names: str) -> str:
+    """The tagged values of an array of ``names`` in a tagged object. Of repeated fields the last counts."""
+    keep_last = f"(found, entry) -> IF(entry.key = '{_TAG}' || wanted, coalesce(entry.value, 'null'), found)"
+    return f"transform({names}, wanted -> aggregate(map_entries({_members(value)}), string(NULL), {keep_last}))"
 
 
-def _last_occurrences(body: str, fields: Sequence[str]) -> str:
-    """The slow way, for a well-formed object that repeats a key somewhere.
+def names_of(value: str) -> str:
+    """The distinct names of the fields of a tagged object."""
+    return f"array_distinct(transform(map_keys({_members(value)}), name -> substr(name, 2)))"
 
-    A map of strings keeps all entries, but not their JSON types. So every string first gets an ``s`` in front, which
-    no other value starts with. What no variant can hold, a nested repeat or a number that comes back as
-    ``"Infinity"``, gets a stand-in that no rule accepts.
-    """
-    tagged = f"""regexp_replace({body}, {_JSON_STRING}, '"s$1"')"""
-    entries = f"map_entries(from_json({tagged}, 'map<string, string>'))"
-    as_variant = f"""
-        CASE left(entry.value, 1)
-            WHEN 's' THEN CAST(substr(entry.value, 2) AS variant)
-            WHEN '"' THEN {_STAND_IN}
-            ELSE coalesce(try_parse_json(coalesce(entry.value, 'null')), {_STAND_IN}) END"""
-    keep_last = f"(found, entry) -> IF(entry.key = 's' || wanted, {as_variant}, found)"
-    names = ", ".join(map(quote, fields))
-    return f"transform(array({names}), wanted -> aggregate({entries}, CAST(NULL AS variant), {keep_last}))"
+
+def elements_of(value: str) -> str:
+    """The tagged values in a tagged array."""
+    return f"transform(from_json({value}, 'array<string>'), element -> coalesce(element, 'null'))"
+
+
+def string_in(value: str) -> str:
+    """The text of a tagged string; null for any other value."""
+    return f"IF(startswith({value}, '{_TAG}'), substr({value}, 2), NULL)"
+
+
+def number_in(value: str) -> str:
+    """A tagged number as it was spelled; null for any other value."""
+    return f"IF({value} >= '-' AND {value} < ':', trim(TRAILING '{_TAG}' FROM {value}), NULL)"
+
+
+def _members(value: str) -> str:
+    return f"from_json({value}, 'map<string, string>')"
+
+
+def _sealed(body: str) -> str:
+    return f"""concat('[', {body}, ',{{"{_SEAL}":', CAST(xxhash64({body}) AS string), '}}]')"""

@@ -9,6 +9,7 @@ WHITE_SPACE = (
 )
 
 ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_INSTANT = ISO_DATE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 
 
 def quote(value: str) -> str:
@@ -36,3 +37,14 @@ def matches(text: str, pattern: str) -> str:
 def strict_date(text: str) -> str:
     """The real ``yyyy-MM-dd`` date that ``text`` spells, else null. A cast alone accepts ``2026-8-1``."""
     return f"CASE WHEN {matches(text, ISO_DATE)} THEN try_cast({text} AS date) END"
+
+
+def strict_instant(text: str) -> str:
+    """The real ``yyyy-MM-ddTHH:mm:ssZ`` instant that ``text`` spells, else null."""
+    return f"CASE WHEN {matches(text, ISO_INSTANT)} THEN try_cast({text} AS timestamp) END"
+
+
+def camel_case(name: str) -> str:
+    """``hireDate`` for ``hire_date``."""
+    head, *rest = name.split("_")
+    return head + "".join(word.capitalize() for word in rest)

@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from emenda.functions.text import camel_case
+
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 KINDS = ("key", "source", "editable", "link", "computed", "retired")
@@ -78,7 +80,8 @@ class Property:
     ``target`` names the type that a link, or a key column of a many-to-many link, points at; ``link_name``
     is what requests call the link. The other fields constrain requests: ``required`` and ``default`` apply
     on create, text with a ``length`` is trimmed before it is measured, ``bounds`` are inclusive decimal
-    literals, and ``choices`` lists the only texts allowed.
+    literals, and ``choices`` lists the only texts allowed. A number that comes ``from_form`` may be
+    sent as a string, and counts as 0 if it is null or blank.
     """
 
     name: str
@@ -92,6 +95,7 @@ class Property:
     length: tuple[int, int] | None = None
     bounds: tuple[str, str] | None = None
     choices: tuple[str, ...] = ()
+    from_form: bool = False
 
     def __post_init__(self) -> None:
         check_identifier(self.name)
@@ -112,8 +116,7 @@ class Property:
     @property
     def field(self) -> str:
         """The property's name in request bodies: ``hire_date`` is sent as ``hireDate``."""
-        head, *rest = self.name.split("_")
-        return head + "".join(word.capitalize() for word in rest)
+        return camel_case(self.name)
 
 
 @dataclass(frozen=True)
@@ -246,17 +249,19 @@ class ObjectType:
     def actions(self, *verbs: str) -> tuple[Action, ...]:
         """The type's create, edit, revert and delete actions, or only those with the given verbs.
 
-        A clearable type also has ``clear``, an edit that sets one property or link to an explicit null.
+        A clearable type also has ``clear``, an edit that sets one property or link to an explicit null. What can be
+        cleared can also be reverted.
         """
         create, edit, revert, delete = LINK_OPS if self.is_link else VERBS
+        nullable = self.of_kind("editable", "link") if self.clearable else self.of_kind("editable")
         offered = [
             Action(create, "create", self.of_kind("source", "editable"), "values"),
             Action(edit, "edit", self.of_kind("editable"), "values"),
-            Action(revert, "revert", self.of_kind("editable"), "property"),
+            Action(revert, "revert", nullable, "property"),
             Action(delete, "delete", (), "nothing"),
         ]
         if self.clearable:
-            offered.append(Action("clear", "edit", self.of_kind("editable", "link"), "property"))
+            offered.append(Action("clear", "edit", nullable, "property"))
         return tuple(action for action in offered if action.verb in verbs or not verbs)
 
     def link_actions(self) -> tuple[Action, ...]:

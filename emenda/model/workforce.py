@@ -16,7 +16,7 @@ EMPLOYEE = ObjectType(
         Property("first_name", "string", "source", required=True, length=LABEL_LENGTH),
         Property("department", "string", "source", required=True, length=LABEL_LENGTH),
         Property("hire_date", "date", "source", required=True),
-        Property("salary", "decimal(12,2)", "editable", bounds=SALARY_BOUNDS),
+        Property("salary", "decimal(12,2)", "editable", bounds=SALARY_BOUNDS, from_form=True),
         Property("status", "string", "editable", choices=STATUSES, default="active"),
         Property("department_id", "string", "link", target="department", link_name="department"),
         Property("is_high_risk", "boolean", "computed", expression=f"salary > {HIGH_RISK_SALARY}"),

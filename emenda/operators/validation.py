@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from emenda.functions.field_rules import cleaning_steps
-from emenda.functions.json_body import parse_quickly, top_level_fields
+from emenda.functions.json_body import parse_quickly, string_in, tagged, top_level_fields
 from emenda.functions.logic import all_labels, any_true, first_label
 from emenda.functions.text import one_of, quote
 from emenda.model.rules import DEFAULT_EDITOR
@@ -82,8 +82,9 @@ def _sent(field: str) -> str:
 
 
 def _with_fields(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    parsed = requests.selectExpr("*", f"{parse_quickly('body')} AS _parsed")
-    found = parsed.selectExpr(*requests.columns, f"{top_level_fields('body', '_parsed', fields)} AS _fields")
+    marked = requests.selectExpr("*", f"{tagged('body')} AS _tagged")
+    parsed = marked.selectExpr("*", f"{parse_quickly('_tagged')} AS _parsed")
+    found = parsed.selectExpr(*requests.columns, f"{top_level_fields('_tagged', '_parsed', fields)} AS _fields")
     sent = [f"get(_fields, {position}) AS {_sent(field)}" for position, field in enumerate(fields)]
     return found.selectExpr(*requests.columns, "_fields IS NOT NULL AS _is_object", *sent)
 
@@ -110,7 +111,7 @@ def _nulled_property(action: Action) -> str:
         return "CAST(NULL AS string)"
     if action.body == "nothing":
         return quote(action.properties[0].name)
-    named = f"try_variant_get({_sent(_PROPERTY_FIELD)}, '$', 'string')"
+    named = string_in(_sent(_PROPERTY_FIELD))
     return first_label({prop.name: f"{named} = '{prop.field}'" for prop in action.properties})
 
 

@@ -29,12 +29,18 @@ def test_salaries_are_checked_before_they_are_rounded(spark):
         '"1e-999999999"': "0.00",
         "null": "0.00",
         '" "': "0.00",
+        "1.00499999999999999999e0": "1.00",
+        '"0.00499999999999999999999999999999"': "0.00",
+        "0.00" + "4" + "9" * 2000: "0.00",
+        "0.0000999999999999E+14": "9999999999.99",
+        '5, "x": 1, "x": 2, "salary": 2.67499999999999999999': "2.67",
     }
     rows = validate(spark, "edit", [f'{{"salary": {sent}}}' for sent in accepted])
     assert [row["salary"] for row in rows] == [Decimal(value) for value in accepted.values()]
 
     refused = ["-0.001", '"-1e-60"', "9999999999.991", "1e30", "1e400", '"1e2147483647"', '"+1"', '"01"']
     refused += ['".5"', '"1."', '"NaN"', '"0x10"', '"1d"', "true", "[1]", "{}", '{"a": 1, "a": 2}']
+    refused += ['9999999999.9900001, "x": 1, "x": 2', "9.9999999999900001e9", '"-1e-400"', f"9999999999.99{'0' * 60}1"]
     rows = validate(spark, "edit", [f'{{"salary": {sent}}}' for sent in refused])
     assert [row["error"] for row in rows] == ["salary"] * len(refused)
 
@@ -44,6 +50,7 @@ def test_only_one_strict_json_object_is_a_body(spark):
     bodies += ['{"salary": 1,}', "{'salary': 1}", "{salary: 1}", '{"salary": NaN}', '{"salary": 1, "note": "a\tb"}']
     bodies += ['{"salary": 1},{"_end_of_body": 0}]', '{"salary": 1} // comment', "[" * 5000]
     bodies += ['{"salary": 1, "status": [,]}', '{"firstName": "a\t, "salary": 1}', '{"status": "\\u00", "salary": 1}']
+    bodies += ['{"salary": 1, 12 : 2}', '{"salary": 01}', '{"salary": 1, "note": "x\\1}', '{"salary": 1.}']
     assert [row["error"] for row in validate(spark, "edit", bodies)] == ["body"] * len(bodies)
     assert [row["error"] for row in validate(spark, "delete", bodies)] == [None] * len(bodies)
 
@@ -92,16 +99,17 @@ def test_protected_fields_are_ignored_unless_the_edit_is_strict(spark):
 
 def test_other_property_types_get_rules_from_their_declaration(spark):
     sent = {
-        "priority": "3",
+        "priority": 3,
         "progress": 0.5,
         "isBillable": False,
         "dueAt": "2026-03-01T00:01:00Z",
         "tags": ["a", None],
-        "site": {"city": "Umea"},
+        "site": {"city": "Umea", "floorNo": 2},
     }
-    wrong = {"priority": 1.5, "progress": "1e999", "isBillable": "true", "dueAt": "soon", "tags": "a", "site": []}
+    wrong = {"priority": 1.5, "budget": "3", "progress": None, "isBillable": "true", "dueAt": "2026-03-01"}
+    wrong |= {"tags": ["a", 1], "site": {"floorNo": "2"}}
     bodies = [json.dumps(sent), *(json.dumps({field: value}) for field, value in wrong.items())]
     good, *bad = validate(spark, "edit", bodies, PROJECT)
     cleaned = [good[name] for name in ("error", "priority", "progress", "is_billable", "due_at", "tags", "site")]
-    assert cleaned == [None, 3, 0.5, False, at(1), ["a", None], {"city": "Umea", "floor_no": None}]
+    assert cleaned == [None, 3, 0.5, False, at(1), ["a", None], {"city": "Umea", "floor_no": 2}]
     assert [row["error"] for row in bad] == list(wrong)
