@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
+from collections import ChainMap, Counter
 from collections.abc import MutableMapping
 from dataclasses import dataclass
 from itertools import groupby
@@ -10,6 +10,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emenda.functions.logic import first_label, struct_of
 from emenda.functions.text import one_of
@@ -18,9 +19,12 @@ from emenda.operators.layer import Layer
 from emenda.operators.outcomes import IS_ACCEPTED, IS_SOUND, check_targets, outcome_of, with_state
 from emenda.operators.patches import changed_edits
 from emenda.operators.validation import validate_actions
-from emenda.plans.keyed import aggregate, lookup, same_rows, union_all
-from emenda.plans.staging import stage
-from emenda.plans.timeline import STRICTLY_PRECEDING, Timeline, slice_rows
+from emenda.plans.keyed import aggregate, lookup, union_all
+from emenda.plans.staging import stage, stage_measured
+from emenda.plans.timeline import Timeline, slice_rows
+
+# How often a block of serial batches is run again from states that may still change.
+GUESSES = 2
 
 _FAILURE = f"CASE WHEN NOT {IS_ACCEPTED} THEN struct(seq, outcome) END"
 
@@ -143,16 +147,49 @@ def _judge_alone(batches: EditBatches) -> DataFrame:
 def _run_in_blocks(batches: EditBatches, steps: DataFrame, summary: DataFrame) -> DataFrame:
     """The first failure among the contested ``steps`` of each batch, as ``late_failure``.
 
-    The batches are cut, in order, into blocks of bounded size. In each pass all blocks run at once, each from the
-    states that the earlier blocks left in the previous pass, until those states stop changing. A chain of dependent
-    batches thus costs one pass per block that it crosses, not one per batch.
+    The batches are cut, in order, into blocks of bounded size, and all blocks run at once from the stored states. A
+    block is stale, and runs again, if the earlier blocks hand it other states than it ran with. Once it has used up its
+    guesses it waits until it is the first stale block, whose states are final. So every block runs a few times at most.
+    """
+    planned = _planned_steps(batches, steps, summary)
+    needed = planned.selectExpr("block", "lane", "explode(array_compact(array(object_key, link_key))) AS key")
+    needed = needed.distinct()
+    incoming = assumed = needed.selectExpr("*", "'' AS state").where("false")
+    results, reruns = stage(_run_blocks(planned, incoming)), Counter()
+    earlier = "PARTITION BY key ORDER BY block RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    while True:
+        failures = aggregate(results.where("outcome IS NOT NULL"), ["batch_id"], late_failure=f"min({_FAILURE})")
+        left = results.where("key IS NOT NULL").selectExpr("batch_id", "block", "key", "state")
+        left = lookup(left, failures, ["batch_id"], "left_anti")
+        handed_on = needed.join(left, ["key", "block"], "left").selectExpr(
+            *needed.columns, f"last(state, true) OVER ({earlier}) AS state"
+        )
+        compared = handed_on.join(assumed.withColumnRenamed("state", "assumed"), needed.columns, "left")
+        compared, found = stage_measured(compared, stale="collect_set(IF(state <=> assumed, NULL, block))")
+        if not found["stale"]:
+            return failures
+        first, *later = sorted(found["stale"])
+        due = [first, *(block for block in later if reruns[block] < GUESSES)]
+        reruns.update(due)
+        is_due = F.col("block").isin(due)
+        incoming = compared.where(is_due).where("state IS NOT NULL")
+        assumed = compared.select(*needed.columns, F.when(is_due, F.col("state")).otherwise(F.col("assumed")).alias("state"))
+        results = stage(results.where(~is_due).unionByName(_run_blocks(planned.where(is_due), incoming)))
+
+
+def _planned_steps(batches: EditBatches, steps: DataFrame, summary: DataFrame) -> DataFrame:
+    """The steps with their ``block`` and ``lane``, which is that of their object or their pair.
+
+    A new link must know whether its object is visible. Up to the batch's first failure, only the object's first create
+    and first delete can change that, so these two also go to the lanes of its links, as guests.
     """
     planned = lookup(steps, _blocks(summary), ["batch_id"]).where("failure IS NULL OR seq < failure.seq")
     object_key = f"to_json({struct_of(batches.objects.spec.keys)})"
-    planned = stage(
+    link_key = f"IF(_on_link, to_json({struct_of(batches.links.spec.keys)}), NULL)"
+    planned, found = stage_measured(
         planned.selectExpr(
             "block",
-            f"pmod(xxhash64({object_key}), lanes) AS lane",
+            f"pmod(xxhash64(coalesce({link_key}, {object_key})), lanes) AS lane",
             "first_seq",
             "seq",
             "batch_id",
@@ -160,32 +197,27 @@ def _run_in_blocks(batches: EditBatches, steps: DataFrame, summary: DataFrame) -
             "_verb AS verb",
             f"{object_key} AS object_key",
             "_object_start AS object_start",
-            f"IF(_on_link, to_json({struct_of(batches.links.spec.keys)}), NULL) AS link_key",
+            f"{link_key} AS link_key",
             "_link_start AS link_start",
-        )
+            "false AS is_guest",
+        ),
+        has_lanes="bool_or(lane > 0)",
     )
-    needed = planned.selectExpr("block", "lane", "explode(array_compact(array(object_key, link_key))) AS key")
-    needed = needed.distinct()
-    incoming = needed.selectExpr("*", "'' AS state").where("false")
-    earlier = f"PARTITION BY key ORDER BY block {STRICTLY_PRECEDING}"
-    while True:
-        results = stage(_run_blocks(planned, incoming))
-        failures = aggregate(results.where("outcome IS NOT NULL"), ["batch_id"], late_failure=f"min({_FAILURE})")
-        left = results.where("key IS NOT NULL").selectExpr("batch_id", "block", "key", "state")
-        left = lookup(left, failures, ["batch_id"], "left_anti")
-        handed_on = needed.join(left, ["key", "block"], "left").selectExpr(
-            *needed.columns, f"last(state, true) OVER ({earlier}) AS state"
-        )
-        previous, incoming = incoming, stage(handed_on.where("state IS NOT NULL"))
-        if same_rows(previous, incoming):
-            return failures
+    if not found["has_lanes"]:
+        return planned
+    subject = ["batch_id", "object_key"]
+    milestones = planned.where("link_key IS NULL AND verb IN ('create', 'delete')")
+    firsts = aggregate(milestones, [*subject, "verb"], first="min_by(struct(*), seq)").select("first.*")
+    hosts = planned.where("link_key IS NOT NULL").selectExpr(*subject, "lane AS host").distinct()
+    guests = firsts.join(hosts, subject).where("host != lane").withColumns({"lane": F.col("host"), "is_guest": F.lit(True)})
+    return stage(planned.unionByName(guests.drop("host")))
 
 
 def _blocks(summary: DataFrame) -> DataFrame:
     """Give each batch its ``block`` and a number of ``lanes``.
 
-    A batch larger than a block gets a block of its own and is spread over lanes by object, since the objects of
-    one batch do not affect each other.
+    A batch larger than a block gets a block of its own and is spread over lanes, since the objects and pairs of
+    one batch hardly affect each other.
     """
     size = slice_rows(summary.sparkSession)
     queue = summary.selectExpr("*", "0 AS _queue")
@@ -222,16 +254,16 @@ def _run_blocks(planned: DataFrame, incoming: DataFrame) -> DataFrame:
         committed = dict(zip(handed["key"].to_pylist(), handed["state"].to_pylist()))
         failures, left = [], {}
         in_order = steps.sort_by([("first_seq", "ascending"), ("seq", "ascending")]).to_pylist()
+        guests = {step["object_key"] for step in in_order if step["is_guest"]}
         for (batch_id, block, doomed), batch in groupby(in_order, itemgetter("batch_id", "block", "doomed")):
             pending: dict[str, str] = {}
-            states = ChainMap(pending, committed)
-            tried = ({"batch_id": batch_id, "seq": step["seq"], "outcome": take(step, states)} for step in batch)
+            states, origin = ChainMap(pending, committed), {"block": block, "batch_id": batch_id}
+            tried = (origin | {"seq": step["seq"], "outcome": take(step, states)} for step in batch)
             if failure := next((result for result in tried if result["outcome"] not in accepted), None):
                 failures.append(failure)
             elif not doomed:
                 committed.update(pending)
-                for key, state in pending.items():
-                    left[key] = {"block": block, "batch_id": batch_id, "key": key, "state": state}
+                left |= {key: origin | {"key": key, "state": pending[key]} for key in pending.keys() - guests}
         return pa.Table.from_pylist([*failures, *left.values()], schema)
 
     columns = ", ".join([*[f"{name} bigint" for name in numbers], *[f"{name} string" for name in texts]])

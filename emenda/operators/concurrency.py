@@ -51,7 +51,7 @@ def optimistic_lock_replay(spec: ObjectType, edits: DataFrame, requests: DataFra
     timeline = Timeline.of(claims, keys, "seq")
     claims = timeline.sliced(claims)
     entries = edits.selectExpr(*keys, "unix_micros(updated_at) AS version")
-    if timeline.cuts:
+    if timeline.is_sliced:
         entries = _slice_entries(timeline, claims, entries)
     partition = timeline.partition
 
@@ -133,10 +133,10 @@ def _slice_entries(timeline: Timeline, claims: DataFrame, stored: DataFrame) ->
                     found.append(ends_on[expected])
             yield batch.set_column(batch.schema.get_field_index("written"), "written", pa.array(found, pa.int64()))
 
-    hot = claims.where(timeline.is_hot).repartition(*partition)
+    hot = claims.where("_slice > 0").repartition(*partition)
     walked = hot.sortWithinPartitions(*partition, "seq", ascending=False).mapInArrow(exits, hot.schema)
     crossings = stage(aggregate(walked, [*partition, "expected"], version="min_by(written, seq)"))
-    starts = stored.where(timeline.is_hot).selectExpr(*keys, "0 AS _slice", "version")
+    starts = timeline.with_cuts(stored).where("_cuts IS NOT NULL").selectExpr(*keys, "0 AS _slice", "version")
 
     node = struct_of([*partition, "version"])
     leaving = crossings.unionByName(starts, allowMissingColumns=True).selectExpr(*partition, "version").distinct()
@@ -148,8 +148,7 @@ def _slice_entries(timeline: Timeline, claims: DataFrame, stored: DataFrame) ->
     steps = stage(steps.drop("entered"))
 
     path = nodes_on_paths(starts.selectExpr(f"{node} AS node"), steps.where("next IS NOT NULL"))
-    covered = f"sequence(node._slice + 1, coalesce(next._slice, {timeline.last_slice + 1}))"
-    hot_entries = steps.join(path, "node", "left_semi").selectExpr(
-        *[f"node.{key}" for key in keys], f"explode({covered}) AS _slice", "node.version"
-    )
+    walked = steps.join(path, "node", "left_semi").selectExpr("node.*", "next._slice AS _until")
+    covered = "sequence(_slice + 1, coalesce(_until, size(_cuts) + 2))"
+    hot_entries = timeline.with_cuts(walked).selectExpr(*keys, f"explode({covered}) AS _slice", "version")
     return hot_entries.unionByName(stored.selectExpr("*", "0 AS _slice"))

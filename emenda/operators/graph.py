@@ -80,24 +80,21 @@ def hubs_sharing_members(pairs: DataFrame, block_size: int = BLOCK_SIZE) -> Data
     return lookup(lookup(shared, sizes.toDF("hub_a", "size_a"), ["hub_a"]), sizes.toDF("hub_b", "size_b"), ["hub_b"])
 
 
-def fellow_member_counts(pairs: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def fellow_member_counts(pairs: DataFrame) -> DataFrame:
     """Per ``member``: its number of ``hubs``, and an estimate of its ``fellows``, the others who share one.
 
-    The answer lies between the size of the member's largest hub and the sum of all sizes. Where the midpoint is
-    sure to be within ``tolerance`` it is taken, which spares the members of a giant hub from carrying its sketch.
-    The others get the union of their hubs' HyperLogLog sketches.
+    The estimate is the union of the hubs' HyperLogLog sketches, held between the size of the largest hub and the sum of
+    all. Members with the same set of hubs, known by a 128-bit digest, share one union.
     """
     pairs = stage(pairs.toDF("member", "hub"))
     sketch = f"hll_sketch_agg(xxhash64(member), {SKETCH_BITS})"
     hubs = stage(aggregate(pairs, ["hub"], others="count(*) - 1", sketch=sketch))
-    sized = lookup(pairs, hubs.drop("sketch"), ["hub"])
-    bounds = stage(aggregate(sized, ["member"], hubs="count(*)", low="max(others)", high="sum(others)"))
-    unsure = bounds.where(f"high - low > {2 * tolerance} * low").selectExpr("member")
-    sketches = lookup(lookup(pairs, unsure, ["member"], "inner"), hubs, ["hub"])
-    estimates = aggregate(sketches, ["member"], estimate="hll_sketch_estimate(hll_union_agg(sketch)) - 1")
-    return bounds.join(estimates, "member", "left").selectExpr(
-        "member", "hubs", "least(high, greatest(low, coalesce(estimate, (low + high) DIV 2))) AS fellows"
-    )
+    digest = "struct(bit_xor(xxhash64(0, hub)), bit_xor(xxhash64(1, hub)))"
+    members = stage(aggregate(pairs, ["member"], hubs="count(*)", hub_set=digest))
+    sets = lookup(pairs, aggregate(members, ["hub_set"], member="min(member)"), ["member"], "inner")
+    estimate = "least(sum(others), greatest(max(others), hll_sketch_estimate(hll_union_agg(sketch)) - 1))"
+    estimates = aggregate(lookup(sets, hubs, ["hub"]), ["hub_set"], fellows=estimate)
+    return lookup(members, estimates, ["hub_set"]).drop("hub_set")
 
 
 def _reachable_hubs(edges: DataFrame, starts: DataFrame) -> DataFrame:

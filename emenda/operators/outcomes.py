@@ -23,6 +23,9 @@ IS_ACCEPTED = one_of("outcome", rules.ACCEPTED_OUTCOMES)
 # A request that is well-formed and whose targets exist. Only the state of its own key can still refuse it.
 IS_SOUND = "(error IS NULL AND _missing_target IS NULL)"
 
+# What stands in place of the key's state if a request is refused because another object holds its one-to-one target.
+OUTBID = "outbid"
+
 
 def action_outcomes(
     layer: Layer,
@@ -53,15 +56,25 @@ def judge(
     validated = check_targets(spec, validate_actions(spec, requests, actions, strict), targets)
     # Edits alone, or reverts alone, cannot change one another's outcome.
     is_order_free = {action.verb for action in actions} in ({"edit"}, {"revert"})
-    if timeline.cuts and not is_order_free:
+    if timeline.is_sliced and not is_order_free:
         # The rows of hot keys are read twice, and should not be parsed twice.
         validated = stage(validated)
+    return _with_outcome(layer, validated, timeline, None if is_order_free else IS_SOUND), timeline
+
+
+def judge_validated(layer: Layer, validated: DataFrame, counts: str = "true") -> DataFrame:
+    """:func:`action_outcomes` of validated requests, of which only those that pass ``counts`` can change a key."""
+    timeline = Timeline.of(validated, layer.spec.keys, "seq")
+    return _with_outcome(layer, validated, timeline, f"{IS_SOUND} AND {counts}").drop("_slice")
+
+
+def _with_outcome(layer: Layer, validated: DataFrame, timeline: Timeline, counts: str | None) -> DataFrame:
     started, start = timeline.attach(validated, layer.key_states("_start")), "coalesce(_start, 'absent')"
-    if is_order_free:
-        judged = started.selectExpr("*", f"{start} AS _state")
+    if counts:
+        judged = with_state(layer.spec, started, timeline, start, counts)
     else:
-        judged = with_state(spec, started, timeline, start)
-    return judged.selectExpr("*", f"{outcome_of(spec)} AS outcome").drop("_start"), timeline
+        judged = started.selectExpr("*", f"{start} AS _state")
+    return judged.selectExpr("*", f"{outcome_of(layer.spec)} AS outcome").drop("_start")
 
 
 def check_targets(spec: ObjectType, requests: DataFrame, targets: Sequence[Layer]) -> DataFrame:
@@ -134,5 +147,6 @@ def with_status_code(judged: DataFrame) -> DataFrame:
 
 def refusal_columns(spec: ObjectType) -> list[str]:
     """What is kept of a refused request: who sent what, the body if it was invalid, the outcome and the reason."""
-    reason = "coalesce('invalid ' || error, _missing_target || ' is not visible', 'key state is ' || _state)"
+    by_state = f"IF(_state = '{OUTBID}', 'another object holds the target', 'key state is ' || _state)"
+    reason = f"coalesce('invalid ' || error, _missing_target || ' is not visible', {by_state})"
     return ["seq", "ts", "op", *spec.keys, "editor", "body", "outcome", f"{reason} AS reason"]

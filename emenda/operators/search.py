@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from emenda.functions.text import WHITE_SPACE, quote, trimmed
 from emenda.operators.layer import Layer, visibility_of
 from emenda.operators.reconcile import provenance
-from emenda.plans.keyed import aggregate, lookup
-from emenda.plans.staging import stage
+from emenda.plans.keyed import aggregate, lookup, union_all
+from emenda.plans.staging import stage, stage_measured
 
 PAGE_SIZE = 200
-
-# Up to this many terms are compiled into the scan; more are matched by a join.
-MAX_INLINE_TERMS = 128
 ANCHOR_LENGTH = 3
 
 
@@ -58,29 +55,29 @@ def search_terms(requests: DataFrame) -> DataFrame:
 
 
 def search_pages(
-    objects: DataFrame,
-    terms: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    limit: int = PAGE_SIZE,
-    max_inline_terms: int = MAX_INLINE_TERMS,
+    objects: DataFrame, terms: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int = PAGE_SIZE
 ) -> DataFrame:
     """The first page of every ``term``, with each object's ``page_position`` and the term's ``total_matches``.
 
-    A term may match every object, but only a page per task and term is shuffled.
+    A term is tested only on the objects that contain its anchor, the end of its longest literal run. Only the keys of
+    matches are kept, and only a page of them per task and term is shuffled.
     """
-    lowered = objects.selectExpr("*", *[f"lower({name}) AS _lower_{name}" for name in columns])
-    texts = [f"_lower_{name}" for name in columns]
-    listed = [row.term for row in terms.take(max_inline_terms + 1)]
-    if 0 < len(listed) <= max_inline_terms:
-        matched = F.array_compact(F.array(*[F.when(_fits(texts, _pattern(F.lit(term))), term) for term in listed]))
-        tested = stage(lowered.select(*objects.columns, matched.alias("_terms")))
-        found = tested.selectExpr("*", "explode(_terms) AS term")
-    else:
-        found = stage(_match_by_anchor(lowered, terms, texts).select(*objects.columns, "term"))
-    position = f"row_number() OVER (PARTITION BY term ORDER BY {', '.join(keys)}) AS page_position"
-    pages = found.selectExpr("term", position, *objects.columns).where(f"page_position <= {limit}")
-    return pages.join(aggregate(found, ["term"], total_matches="count(*)"), "term")
+    texts, order = [f"_lower_{name}" for name in columns], ", ".join(keys)
+    lowered = objects.selectExpr(*keys, *[f"lower({name}) AS _lower_{name}" for name in columns])
+    anchored, found = stage_measured(_with_anchor(terms), bare="count_if(anchor IS NULL)")
+    text = f"concat_ws('%', {', '.join(texts)})"
+    pieces = [f"regexp_extract_all({text}, '(?s)(?=(.{{{n}}})).', 1)" for n in range(1, ANCHOR_LENGTH + 1)]
+    contained = lowered.selectExpr("*", "1L AS _stands_for", f"explode(array_distinct(concat({', '.join(pieces)}))) AS anchor")
+    candidates = [lookup(contained, anchored, ["anchor"], "inner")]
+    if found["bare"]:
+        candidates.append(_wildcard_candidates(lowered, anchored.where("anchor IS NULL"), texts, order, limit))
+    matches = stage(union_all(candidates).where(_fits(texts, F.col("pattern"))).select("term", *keys, "_stands_for"))
+
+    position = f"row_number() OVER (PARTITION BY term ORDER BY {order}) AS page_position"
+    pages = matches.selectExpr("term", position, *keys).where(f"page_position <= {limit}")
+    totals = aggregate(matches, ["term"], total_matches="sum(_stands_for)")
+    pages = lookup(pages.join(totals, "term"), objects, keys, "inner")
+    return pages.select("term", "page_position", *objects.columns, "total_matches")
 
 
 def _pattern(term: Column) -> Column:
@@ -93,18 +90,23 @@ def _fits(texts: Sequence[Column | str], pattern: Column) -> Column:
     return reduce(or_, [F.like(text, pattern) for text in texts])
 
 
-def _match_by_anchor(objects: DataFrame, terms: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """Test a term only on the objects that contain its anchor, the end of its longest literal run.
-
-    Every match contains the anchor, so none is missed. A term of wildcards alone has the empty anchor, which all
-    objects contain.
-    """
-    runs = f"split(pattern, {quote(r'[%_\\]')})"
-    longest = f"array_max(transform({runs}, run -> struct(length(run), run))).run"
-    anchored = terms.withColumn("pattern", _pattern(F.col("term"))).selectExpr(
-        "*", f"right({longest}, {ANCHOR_LENGTH}) AS anchor"
-    )
-    text = f"concat_ws('%', {', '.join(texts)})"
-    pieces = [f"regexp_extract_all({text}, '(?s)(?=(.{{{n}}})).', 1)" for n in range(1, ANCHOR_LENGTH + 1)]
-    contained = objects.selectExpr("*", f"explode(array_distinct(concat(array(''), {', '.join(pieces)}))) AS anchor")
-    return lookup(contained, anchored, ["anchor"], "inner").where(_fits(texts, F.col("pattern")))
+def _with_anchor(terms: DataFrame) -> DataFrame:
+    """Add each term's ``pattern`` and ``anchor``. A term of wildcards alone has no anchor."""
+    runs = f"regexp_extract_all(pattern, {quote(r'(?s)(?:[^%_\\]|\\.)++')}, 0)"
+    literal = f"regexp_replace(run, {quote(r'(?s)\\(.)')}, '$1')"
+    longest = f"array_max(transform({runs}, run -> struct(length({literal}), {literal} AS run))).run"
+    patterns = terms.withColumn("pattern", _pattern(F.col("term")))
+    return patterns.selectExpr("*", f"right({longest}, {ANCHOR_LENGTH}) AS anchor")
+
+
+def _wildcard_candidates(objects: DataFrame, terms: DataFrame, texts: Sequence[str], order: str, limit: int) -> DataFrame:
+    """Wildcards alone ask only for a length. So a page of the objects of each length stands for all of that length."""
+    lengths = [f"coalesce(length({text}), -1)" for text in texts]
+    sized = objects.selectExpr("*", f"greatest(-1, {', '.join(lengths)}) AS _length")
+    ranked = sized.selectExpr("*", f"row_number() OVER (PARTITION BY _length ORDER BY {order}) AS _rank")
+    pages = ranked.where(f"_rank <= {limit}").join(aggregate(sized, ["_length"], _all="count(*)"), "_length")
+    pages = pages.selectExpr(*objects.columns, "_length", "IF(_rank = 1, _all, 0) AS _stands_for")
+    needs = terms.selectExpr("*", "length(replace(pattern, '%')) AS _needed")
+    needed = needs.selectExpr("collect_set(_needed)").scalar()
+    enough = pages.withColumn("_needed", F.explode(needed)).where("_length >= _needed")
+    return lookup(enough, needs, ["_needed"], "inner")

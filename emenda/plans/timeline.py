@@ -1,33 +1,27 @@
 """Running aggregates along each key's history, without sending a hot key to one task.
 
 A window partitioned by key puts all rows of a key into one task. Here the keys with many rows are found
-first, and their histories are cut into slices at quantiles of the order column. The window runs per key and
+first, and each of their histories is cut into slices at quantiles of its own. The window runs per key and
 slice, and each slice starts from the totals of the slices before it. Other keys are one slice each, so a log
 without hot keys costs one plain window.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
-from emenda.plans.keyed import aggregate
+from emenda.plans.keyed import aggregate, lookup
+from emenda.plans.staging import stage_measured
 
 SLICE_ROWS_SETTING = "spark.emenda.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# A key that is not among the MAX_HOT_KEYS largest holds less than 1 / MAX_HOT_KEYS of the rows, and a slice
-# holds about 1 / MAX_SLICES of them at worst. Both limits bound the plan's size; neither affects results.
-MAX_HOT_KEYS = 10_000
-MAX_SLICES = 10_000
-
-# With this many sampled rows, the size of a slice is known to about 5%.
-SAMPLES_PER_SLICE = 400
+# With this many sampled rows, the size of a slice is known to about an eighth.
+SAMPLES_PER_SLICE = 64
 
 STRICTLY_PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -60,12 +54,17 @@ def slice_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Timeline:
-    """How to spread a log by ``keys``. ``order`` is a numeric expression that is unique within a key."""
+    """How to spread a log by ``keys``. ``order`` is an integer expression that is unique within a key.
+
+    If any key is hot, ``cuts`` has a row for each: its ``_history``, which is the value of ``key_hash``, and the
+    ``_cuts`` at which its second and later slices begin.
+    """
 
     keys: tuple[str, ...]
     order: str
-    is_hot: str = "false"
-    cuts: tuple[float, ...] = ()
+    key_hash: str
+    cuts: DataFrame | None = None
+    most_slices: int = 1
 
     @classmethod
     def of(cls, log: DataFrame, keys: Sequence[str], order: str) -> Timeline:
@@ -73,51 +72,51 @@ class Timeline:
 
         Like Spark's range partitioning this looks at a sample, which decides where rows go but never what they yield.
         """
-        limit = slice_rows(log.sparkSession)
-        key_hash = f"xxhash64({', '.join(keys)})"
-        share = min(1.0, SAMPLES_PER_SLICE / limit)
-        hashes = log.selectExpr(f"{key_hash} AS key_hash").sample(share, seed=0)
-        sizes = aggregate(hashes, ["key_hash"], size=f"count(*) / {share}D")
-        hot = sizes.where(f"size > {limit}").orderBy("size", ascending=False).take(MAX_HOT_KEYS)
-        if not hot:
-            return cls(tuple(keys), order)
-
-        listed, hot_rows = ", ".join(f"{row.key_hash}L" for row in hot), sum(row.size for row in hot)
-        is_hot, slices = f"{key_hash} IN ({listed})", min(MAX_SLICES, math.ceil(hot_rows / limit))
-        positions = log.where(is_hot).selectExpr(f"CAST({order} AS double) AS position")
-        positions = positions.sample(min(1.0, SAMPLES_PER_SLICE * slices / hot_rows), seed=0)
-        cuts = positions.approxQuantile("position", [i / slices for i in range(1, slices)], 0.2 / slices)
-        return cls(tuple(keys), order, is_hot, tuple(sorted(set(cuts))))
+        limit, key_hash = slice_rows(log.sparkSession), f"xxhash64({', '.join(keys)})"
+        step = min(SAMPLES_PER_SLICE, limit)
+        sample = log.selectExpr(f"{key_hash} AS _history", f"bigint({order}) AS place").sample(step / limit, seed=0)
+        cuts = f"filter(sort_array(collect_set(place)), (place, i) -> i > 0 AND i % {step} = 0)"
+        hot = aggregate(sample, ["_history"], _cuts=cuts).where("size(_cuts) > 0")
+        hot, found = stage_measured(hot, most_slices="max(size(_cuts)) + 1")
+        return cls(tuple(keys), order, key_hash, *((hot, found["most_slices"]) if found["most_slices"] else ()))
 
     @property
-    def last_slice(self) -> int:
-        return len(self.cuts) + 1
+    def is_sliced(self) -> bool:
+        return self.cuts is not None
 
     @property
     def partition(self) -> list[str]:
-        return [*self.keys, "_slice"] if self.cuts else list(self.keys)
+        return [*self.keys, "_slice"] if self.is_sliced else list(self.keys)
 
     def narrowed(self, *more_keys: str) -> Timeline:
         """The timeline of a longer key, for rows that this one has sliced already."""
         return replace(self, keys=(*self.keys, *more_keys))
 
+    def with_cuts(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_cuts`` of each row's key, which are null unless it is hot."""
+        return lookup(rows.selectExpr("*", f"{self.key_hash} AS _history"), self.cuts, ["_history"]).drop("_history")
+
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice`` if any key is hot: 1 and up along the history of a hot key, 0 for other keys."""
-        if not self.cuts or "_slice" in rows.columns:
+        """Add ``_slice`` if any key is hot: 1 and up along the history of a hot key, 0 for other keys.
+
+        The binary search is written out step by step, so that it runs in generated code and no row copies the cuts.
+        """
+        if not self.is_sliced or "_slice" in rows.columns:
             return rows
-        splits = [-math.inf, *self.cuts, math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
-        bucketed = bucketizer.transform(rows.selectExpr("*", f"CAST({self.order} AS double) AS _position"))
-        return bucketed.selectExpr(*rows.columns, f"IF({self.is_hot}, CAST(_bucket AS int) + 1, 0) AS _slice")
+        placed = self.with_cuts(rows).selectExpr("*", "IF(_cuts IS NULL, 0, 1) AS _slice")
+        for jump in (1 << bit for bit in reversed(range((self.most_slices - 1).bit_length()))):
+            further = f"IF(get(_cuts, _slice + {jump - 2}) <= {self.order}, _slice + {jump}, _slice) AS _slice"
+            placed = placed.selectExpr(*rows.columns, "_cuts", further)
+        return placed.drop("_cuts")
 
     def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """Left-join a table with one row per key, copying a hot key's row to each of its slices.
+        """Left-join a table with one row per key, copying a hot key's row to each of its own slices.
 
         The result is partitioned as :meth:`with_earlier` needs it, so the log is shuffled once for both.
         """
-        if self.cuts:
-            slices = f"IF({self.is_hot}, sequence(1, {self.last_slice}), array(0))"
-            table = table.selectExpr("*", f"explode({slices}) AS _slice")
+        if self.is_sliced:
+            slices = "coalesce(sequence(1, array_size(_cuts) + 1), array(0))"
+            table = self.with_cuts(table).selectExpr(*table.columns, f"explode({slices}) AS _slice")
         return self.sliced(rows).join(table, self.partition, "left")
 
     def with_earlier(self, rows: DataFrame, **marks: Mark) -> DataFrame:
@@ -135,9 +134,9 @@ class Timeline:
             return f"{forms[name].window.format(value=value)} OVER ({ordered} {STRICTLY_PRECEDING})"
 
         values = {name: running(name, value, self.partition, self.order) for name, (_, value) in marks.items()}
-        if self.cuts:
+        if self.is_sliced:
             totals = {name: forms[name].total.format(value=marks[name][1], order=self.order) for name in marks}
-            carried = aggregate(rows.where(self.is_hot), self.partition, **totals).selectExpr(
+            carried = aggregate(rows.where("_slice > 0"), self.partition, **totals).selectExpr(
                 *self.partition, *[f"{running(name, name, self.keys, '_slice')} AS _carry{name}" for name in marks]
             )
             rows = rows.join(carried, self.partition, "left")
