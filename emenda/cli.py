@@ -33,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("emenda").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(), given.catalog, given.schema, given.location)
-    commands = Commands(warehouse, types, types[given.type], None if given.once else timedelta(seconds=given.every))
+    every = None if given.once else timedelta(seconds=given.every)
+    commands = Commands(warehouse, types, types[given.type], every, given.files_per_batch)
     result = given.command(commands, **{option.name: getattr(given, option.name) for option in _options(given.command)})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -53,6 +54,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--output", help="write the whole result to this new folder instead of showing its first rows")
     parser.add_argument("--every", type=float, default=BRIDGE_INTERVAL.total_seconds(), help="seconds between batches")
     parser.add_argument("--once", action="store_true", help="stop a stream when it has caught up")
+    parser.add_argument("--files-per-batch", type=int, default=1000, help="the most files that a stream takes at a time")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in vars(Commands).items():
         if name.startswith("_"):

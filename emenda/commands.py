@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emenda.jobs import actions, bridge, cascade, cycle, feeds, ingest, publish, setup, upkeep
 from emenda.jobs.tables import durable_layer, immediate_layer
-from emenda.model.spec import ObjectType
-from emenda.operators import history, links, reconcile, search
+from emenda.model.spec import Action, ObjectType
+from emenda.operators import links, reconcile, search
 from emenda.operators.bridge import bridge_status, overlay_gold_drift
 from emenda.operators.ingest import run_rows
 from emenda.operators.upkeep import SchemaChange, edit_store_profile, key_integrity_check, orphaned_edits
@@ -34,20 +34,23 @@ _INPUT_COLUMNS = {
 
 @dataclass(frozen=True)
 class Commands:
-    """Jobs on the type ``spec``, one of the declared ``types``. Streams run at the cadence ``every``."""
+    """Jobs on the type ``spec``, one of the declared ``types``.
+
+    Streams run at the cadence ``every``, and take at most ``files_per_batch`` files of each input at a time.
+    """
 
     warehouse: Warehouse
     types: Mapping[str, ObjectType]
     spec: ObjectType
     every: timedelta | None
+    files_per_batch: int | None
 
     def setup(self, source: str = "", hot: str = "", durable: str = "") -> DataFrame:
         """Create the type's tables where absent, loading them from Parquet paths, and its views."""
-        spark, spec = self.warehouse.spark, self.spec
-        given = ((source, spec.source_columns), (hot, spec.hot_columns), (durable, spec.durable_columns))
-        rows = [schemas.read_files(spark, path, columns) if path else None for path, columns in given]
-        setup.register_object(self.warehouse, spec, source=rows[0], durable=rows[2])
-        setup.register_hot_store(self.warehouse, spec, hot=rows[1])
+        setup.register_object(self.warehouse, self.spec, source or None, durable or None)
+        setup.register_hot_store(self.warehouse, self.spec, hot=hot or None)
+        if self.spec.clearable:
+            setup.register_null_views(self.warehouse, self.spec)
         return setup.list_relations(self.warehouse)
 
     def refresh(self, extract: str, audit: bool = False) -> DataFrame:
@@ -72,12 +75,15 @@ class Commands:
         """Apply requests to the hot store: create, edit, revert and delete, or else the ops named."""
         offered = {action.op: action for action in (*self.spec.actions(), *self.spec.link_actions())}
         chosen = [offered[op] for op in ops] or self.spec.actions()
-        pointers = [*self.spec.of_kind("key"), *(prop for action in chosen for prop in action.properties)]
-        targets = [self.types[name] for name in sorted({prop.target for prop in pointers if prop.target})]
         (log,) = self._read(requests=requests)
-        judged = actions.apply_requests(self.warehouse, self.spec, log, chosen, targets, strict)
+        judged = actions.apply_requests(self.warehouse, self.spec, log, chosen, self._targets(chosen), strict)
         return judged.groupBy("op", "outcome").count()
 
+    def apply_exclusive(self, requests: str, link: str) -> DataFrame:
+        """Apply requests, those that set a one-to-one link included, and refuse targets that are taken."""
+        target = self.types[self.spec[link].target]
+        return actions.apply_exclusive_requests(self.warehouse, self.spec, link, *self._read(requests=requests), target)
+
     def apply_batches(self, requests: str, serial: bool = False) -> DataFrame:
         """Apply all-or-nothing batches of requests on a link type and on the type at its first end."""
         near, far = self._ends()
@@ -98,6 +104,11 @@ class Commands:
         """Apply requests, bridge them, and publish the reconciled objects."""
         return cycle.requests_to_gold(self.warehouse, self.spec, *self._read(requests=requests))
 
+    def write_graph(self, requests: str) -> DataFrame:
+        """Apply requests on a link type and on the type at its first end, bridge both, and publish the live links."""
+        near, far = self._ends()
+        return cycle.graph_requests_to_gold(self.warehouse, *self._read(requests=requests), near, self.spec, far)
+
     def cycle(self, requests: str, extract: str) -> DataFrame:
         """Apply requests, merge upstream's refresh, and run the bridge."""
         return cycle.run_cycle(self.warehouse, self.spec, *self._read(requests=requests, extract=extract))
@@ -134,14 +145,13 @@ class Commands:
 
     def as_of(self, instant: str, source_feed: str, edit_feed: str) -> DataFrame:
         """Show the objects as analysts saw them at an ISO instant."""
-        layer = durable_layer(self.warehouse.snapshot(), self.spec)
         both = self._read(source_feed=source_feed, edit_feed=edit_feed)
-        return history.gold_as_of(layer, *both, datetime.fromisoformat(instant))
+        return publish.objects_as_of(self.warehouse, self.spec, *both, datetime.fromisoformat(instant))
 
     def traverse(self, direction: str = "forward", starts: str = "") -> DataFrame:
         """Follow a link type forward or backward, from the keys in a Parquet path or else from all objects."""
         tables = self.warehouse.snapshot()
-        ends = [reconcile.gold(durable_layer(tables, end)) for end in self._ends()]
+        ends = [durable_layer(tables, end) for end in self._ends()]
         keys = self.warehouse.spark.read.parquet(starts) if starts else None
         return links.traverse_links(durable_layer(tables, self.spec), *ends, direction, keys)
 
@@ -172,6 +182,10 @@ class Commands:
         """Archive and remove the hot rows that say nothing."""
         return upkeep.purge_edits(self.warehouse, self.spec)
 
+    def service(self) -> DataFrame:
+        """Profile both edit stores, rehearse a recovery beside the hot store, and purge it."""
+        return upkeep.service_edit_stores(self.warehouse, self.spec).groupBy("decision", "recovery").count()
+
     def rebuild(self) -> DataFrame:
         """Recover the hot store from the durable edit table."""
         return upkeep.rebuild_hot_store(self.warehouse, self.spec).groupBy("recovery").count()
@@ -212,11 +226,17 @@ class Commands:
         return stream_gold(self.warehouse, self.spec, *both, self.every)
 
     def stream_actions(self, requests: str, source_feed: str = "") -> StreamingQuery:
-        """Apply requests as they arrive, against the stored source or, given its feed, against a moving one."""
+        """Apply requests as they arrive, against the stored source or, given its feed, against a moving one.
+
+        Against the stored source this includes the requests on every many-to-one link whose target type is set up.
+        """
         if source_feed:
             both = self._stream(requests=requests, source_feed=source_feed)
             return stream_live_overlay(self.warehouse, self.spec, *both, self.every)
-        return stream_actions(self.warehouse, self.spec, *self._stream(requests=requests), self._ends(), self.every)
+        tables = self.warehouse.snapshot()
+        linking = [a for a in self.spec.link_actions() if self.types[a.properties[0].target].hot_table in tables]
+        chosen, (log,) = [*self.spec.actions(), *linking], self._stream(requests=requests)
+        return stream_actions(self.warehouse, self.spec, log, self._targets(chosen), self.every, chosen)
 
     def stream_rates(self, requests: str) -> StreamingQuery:
         """Count write requests per bridge interval as they arrive."""
@@ -228,13 +248,19 @@ class Commands:
     def _ends(self) -> list[ObjectType]:
         return [self.types[key.target] for key in self.spec.of_kind("key") if key.target]
 
+    def _targets(self, chosen: Sequence[Action]) -> list[ObjectType]:
+        pointers = [*self.spec.of_kind("key"), *(prop for action in chosen for prop in action.supplied)]
+        return [self.types[name] for name in sorted({prop.target for prop in pointers if prop.target})]
+
     def _read(self, **paths: str) -> list[DataFrame]:
         spark = self.warehouse.spark
         return [schemas.read_files(spark, path, _INPUT_COLUMNS[kind](self.spec)) for kind, path in paths.items()]
 
     def _stream(self, **paths: str) -> list[DataFrame]:
-        spark = self.warehouse.spark
-        return [schemas.stream_files(spark, path, _INPUT_COLUMNS[kind](self.spec)) for kind, path in paths.items()]
+        return [
+            schemas.stream_files(self.warehouse.spark, path, _INPUT_COLUMNS[kind](self.spec), self.files_per_batch)
+            for kind, path in paths.items()
+        ]
 
 
 def _pairs(texts: Sequence[str]) -> dict[str, str]:

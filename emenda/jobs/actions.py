@@ -10,13 +10,15 @@ from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import Action, ObjectType
 from emenda.operators.actions import edit_where
 from emenda.operators.batches import EditBatches, apply_edit_batches, replay_batches_serially
+from emenda.operators.exclusive_links import exclusive_outcomes
+from emenda.operators.graph_writes import link_outcomes_in_step
 from emenda.operators.outcomes import IS_ACCEPTED, action_outcomes, refusal_columns
 from emenda.operators.patches import changed_edits
 from emenda.operators.search import get_objects
 from emenda.operators.validation import validate_actions
-from emenda.plans.keyed import aggregate, lookup, within_range
+from emenda.plans.keyed import aggregate, lookup, union_all, within_range
 from emenda.plans.staging import stage
-from emenda.sources.warehouse import Snapshot, Warehouse
+from emenda.sources.warehouse import Commit, Snapshot, Warehouse
 
 
 def screen_requests(warehouse: Warehouse, spec: ObjectType, requests: DataFrame, strict: bool = False) -> DataFrame:
@@ -46,16 +48,44 @@ def apply_requests(
     Refused requests go to ``<type>_refused_requests`` with a reason. All are entered in ``<type>_answered_requests`` by
     the same commit, so none is applied twice. One that first comes in a later run applies after all of this run's.
     """
-    ledger = spec.table("answered_requests")
     with warehouse.commit() as commit:
-        requests = _unanswered(commit.before, ledger, requests, "seq")
-        layer = immediate_layer(commit.before, spec)
-        ends = [immediate_layer(commit.before, target) for target in targets]
-        judged = commit.append(ledger, action_outcomes(layer, requests, actions, ends, strict)).result()
-        refused = judged.where(f"NOT {IS_ACCEPTED}").selectExpr(*refusal_columns(spec))
-        commit.upsert(spec.table("refused_requests"), refused, ["seq"])
-        commit.upsert(spec.hot_table, changed_edits(spec, layer.edits, judged), spec.keys)
-    return judged
+        layer, *ends = (immediate_layer(commit.before, each) for each in (spec, *targets))
+        requests = _unanswered(commit.before, spec.table("answered_requests"), requests)
+        return _store_outcomes(commit, spec, action_outcomes(layer, requests, actions, ends, strict))
+
+
+def apply_exclusive_requests(
+    warehouse: Warehouse, spec: ObjectType, link: str, requests: DataFrame, target: ObjectType
+) -> DataFrame:
+    """:func:`apply_requests` for all actions and for setting ``link``, of whose ``target`` each may be held only once.
+
+    Returns the requests to set the link, with their ``outcome``, the object's ``target_after``, and who the target is
+    ``held_by`` on a conflict. These rows are appended to ``<type>_<link>_answers``.
+    """
+    name = spec[link].link_name
+    actions = [*spec.actions(), *(action for action in spec.link_actions() if action.op == f"set_{name}")]
+    with warehouse.commit() as commit:
+        layer, end = (immediate_layer(commit.before, each) for each in (spec, target))
+        requests = _unanswered(commit.before, spec.table("answered_requests"), requests)
+        judged, claims = exclusive_outcomes(layer, link, requests, actions, [end])
+        asked = _store_outcomes(commit, spec, judged).where(f"op = 'set_{name}'").select("seq", *spec.keys, "outcome")
+        return commit.append(spec.table(f"{name}_answers"), asked.join(claims, "seq", "left")).result()
+
+
+def apply_graph_requests(
+    warehouse: Warehouse, requests: DataFrame, objects: ObjectType, links: ObjectType, far_end: ObjectType
+) -> None:
+    """:func:`apply_requests` for ``objects`` and their ``links`` in one order, where a delete also unlinks its object.
+
+    Both hot stores change in one commit, so nobody sees a delete without its links' tombstones.
+    """
+    with warehouse.commit(in_step=[objects.hot_table, links.hot_table]) as commit:
+        near, pairs, far = (immediate_layer(commit.before, spec) for spec in (objects, links, far_end))
+        on_objects, on_links = (
+            _unanswered(commit.before, spec.table("answered_requests"), requests) for spec in (objects, links)
+        )
+        judged = _store_outcomes(commit, objects, action_outcomes(near, on_objects))
+        _store_outcomes(commit, links, link_outcomes_in_step(pairs, on_links, near, judged, far))
 
 
 def apply_batches(
@@ -70,13 +100,19 @@ def apply_batches(
 
     Batches are judged side by side, or one after another if ``serial``. Both stores change in one commit, which also
     enters the batches in ``<type>_answered_batches`` and the failed ones in ``<type>_rejected_batches``.
+
+    A request that comes after its batch has been answered is not applied. It goes to ``<type>_late_batch_requests``,
+    and the batch's entry is marked as not ``is_complete``, so that its sender can put it right.
     """
-    ledger = objects.table("answered_batches")
     with warehouse.commit(in_step=[objects.hot_table, links.hot_table]) as commit:
         layers = [immediate_layer(commit.before, spec) for spec in (objects, links, far_end)]
-        batches = EditBatches.of(_unanswered(commit.before, ledger, requests, "batch_id"), *layers)
+        is_write = F.col("op").isin([action.op for spec in (objects, links) for action in spec.actions()])
+        due, incomplete = _set_late_requests_aside(commit, objects, requests.where(is_write).dropna(subset="batch_id"))
+        batches = EditBatches.of(due, *layers)
         verdicts = replay_batches_serially(batches) if serial else apply_edit_batches(batches)
-        verdicts = commit.append(ledger, verdicts).result()
+        entries = union_all([verdicts.withColumn("is_complete", F.lit(True)), *incomplete])
+        entries = commit.upsert(objects.table("answered_batches"), entries, ["batch_id"]).result()
+        verdicts = entries.where("is_complete").drop("is_complete")
         commit.append(objects.table("rejected_batches"), verdicts.where("verdict != 'committed'"))
         for spec, changed in zip((objects, links), batches.changes(verdicts.where("verdict = 'committed'"))):
             commit.upsert(spec.hot_table, changed, spec.keys)
@@ -123,7 +159,29 @@ def answer_gets(warehouse: Warehouse, spec: ObjectType, requests: DataFrame) ->
     return answers.where("object_origin IS NOT NULL")
 
 
-def _unanswered(tables: Snapshot, ledger: str, requests: DataFrame, column: str) -> DataFrame:
+def _store_outcomes(commit: Commit, spec: ObjectType, judged: DataFrame) -> DataFrame:
+    judged = commit.append(spec.table("answered_requests"), judged).result()
+    refused = judged.where(f"NOT {IS_ACCEPTED}").selectExpr(*refusal_columns(spec))
+    commit.upsert(spec.table("refused_requests"), refused, ["seq"])
+    commit.upsert(spec.hot_table, changed_edits(spec, commit.before.read(spec.hot_table), judged), spec.keys)
+    return judged
+
+
+def _unanswered(tables: Snapshot, ledger: str, requests: DataFrame) -> DataFrame:
     if ledger not in tables:
         return requests
-    return lookup(requests, within_range(tables.read(ledger), requests, column), [column], "left_anti")
+    return lookup(requests, within_range(tables.read(ledger), requests, "seq"), ["seq"], "left_anti")
+
+
+def _set_late_requests_aside(commit: Commit, spec: ObjectType, batched: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The new requests of unanswered batches, and the corrected entries of the answered batches that have new ones."""
+    seen, ledger = spec.table("batched_requests"), spec.table("answered_batches")
+    fresh = _unanswered(commit.before, seen, batched)
+    commit.append(seen, fresh.select("seq").distinct())
+    if ledger not in commit.before:
+        return fresh, []
+    answered = within_range(commit.before.read(ledger), batched, "batch_id")
+    reasons = answered.selectExpr("batch_id", "'its batch was already ' || verdict AS reason")
+    late = commit.append(spec.table("late_batch_requests"), lookup(fresh, reasons, ["batch_id"], "inner").distinct())
+    incomplete = answered.join(late.result(), "batch_id", "left_semi").withColumn("is_complete", F.lit(False))
+    return lookup(fresh, reasons, ["batch_id"], "left_anti"), [incomplete]

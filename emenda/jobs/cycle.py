@@ -4,10 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from emenda.jobs.actions import apply_requests
+from emenda.jobs.actions import apply_graph_requests, apply_requests
 from emenda.jobs.bridge import run_bridge
 from emenda.jobs.ingest import refresh_source
-from emenda.jobs.setup import register_hot_store, register_keyed_view, register_object
+from emenda.jobs.setup import (
+    register_hot_store,
+    register_keyed_view,
+    register_live_links,
+    register_null_views,
+    register_object,
+)
 from emenda.jobs.tables import Seed
 from emenda.model.spec import ObjectType
 from emenda.sources.warehouse import Snapshot, Warehouse
@@ -22,6 +28,21 @@ def requests_to_gold(
     return warehouse.namespace.table(register_keyed_view(warehouse, spec))
 
 
+def graph_requests_to_gold(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    objects: ObjectType,
+    links: ObjectType,
+    far_end: ObjectType,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Apply requests on objects and their links together, bridge both, and return the view of the live links."""
+    apply_graph_requests(warehouse, requests, objects, links, far_end)
+    for spec in (objects, links):
+        run_bridge(warehouse, spec, now)
+    return warehouse.namespace.table(register_live_links(warehouse, links, (objects, far_end)))
+
+
 def run_cycle(
     warehouse: Warehouse,
     spec: ObjectType,
@@ -31,14 +52,20 @@ def run_cycle(
     source: Seed = None,
     hot: Seed = None,
     durable: Seed = None,
+    bridge_first: bool = False,
 ) -> DataFrame:
     """Set up what is missing, then apply users' requests, merge upstream's refresh, and run the bridge.
 
-    Returns the bridge's status. Fails if the source table changes during any stage but the refresh.
+    With ``bridge_first``, the edits that are already in the hot store are bridged before any request applies. Returns
+    the bridge's status. Fails if the source table changes during any stage but the refresh.
     """
     register_object(warehouse, spec, source, durable)
     register_hot_store(warehouse, spec, source, hot)
+    if spec.clearable:
+        register_null_views(warehouse, spec)
     at_start = warehouse.snapshot()
+    if bridge_first:
+        run_bridge(warehouse, spec, now)
     apply_requests(warehouse, spec, requests)
     _check_source_unchanged(warehouse, spec, at_start)
 

@@ -25,7 +25,7 @@ def create_mirror(warehouse: Warehouse, spec: ObjectType) -> None:
     state = spec.table("mirror_state")
     with warehouse.commit() as commit:
         if state not in commit.before:
-            commit.replace(state, feed_target(spec, commit.before.read(spec.source_table)))
+            commit.replace(state, feed_target(spec, commit.before.read(spec.source_table)), spec.keys)
     live = f"SELECT {', '.join(spec.source_columns)} FROM {warehouse.namespace.qualify(state)} WHERE NOT is_deleted"
     warehouse.namespace.create_view(spec.table("mirror"), live)
 

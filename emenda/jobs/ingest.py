@@ -7,16 +7,14 @@ Unreadable lines go to ``<type>_quarantine`` with their reason, in the same comm
 from pyspark.sql import DataFrame
 
 from emenda.functions.times import instant
-from emenda.model.spec import ObjectType
+from emenda.model.spec import LINEAGE_COLUMNS, DeclarationError, ObjectType
 from emenda.operators import ingest
 from emenda.operators.feeds import audit_changes
 from emenda.operators.layer import latest_source
-from emenda.plans.keyed import lookup
+from emenda.plans.keyed import lookup, within_range
 from emenda.plans.staging import stage
 from emenda.sources.warehouse import Commit, Warehouse
 
-_BATCH = ["_etl_run_id", "_etl_ts"]
-
 
 def quarantine(commit: Commit, spec: ObjectType, lines: DataFrame) -> None:
     """File the unreadable ones among checked ``lines``, each once however often it is delivered."""
@@ -24,42 +22,56 @@ def quarantine(commit: Commit, spec: ObjectType, lines: DataFrame) -> None:
 
 
 def refresh_source(warehouse: Warehouse, spec: ObjectType, extract: DataFrame, audit: bool = False) -> DataFrame:
-    """Merge the extract's ``refresh`` runs into the source table. Returns the rows and time of each run."""
+    """Merge the extract's ``refresh`` runs into the source table. Returns the rows and time of each run.
+
+    Only the partitions that hold a delivered key are rewritten. A mirrored source has no columns for lineage, so the
+    run that last wrote each of its rows is kept in ``<type>_lineage``.
+    """
     lines = ingest.check_lines(spec, extract, "refresh")
+    stamped = spec.table("lineage") if spec.mirrored else spec.source_table
     with warehouse.commit() as commit:
         quarantine(commit, spec, lines)
         batch = stage(ingest.refresh_rows(spec, lines))
-        commit.replace(spec.source_table, ingest.upsert_base(spec, commit.before.read(spec.source_table), batch))
+        fresh, stale = batch.select(*spec.source_columns), _stored_rows(commit, spec, batch)
+        commit.upsert(spec.source_table, ingest.replacements(spec, stale, fresh), spec.keys)
+        if spec.mirrored:
+            commit.upsert(stamped, batch.select(*spec.keys, *LINEAGE_COLUMNS), spec.keys)
         if audit:
-            _record_changes(commit, spec, _mirror_of(commit, spec, batch), batch)
-    return ingest.refresh_summary(spec, _rows_of_runs(warehouse, spec, lines))
+            _record_changes(commit, spec, latest_source(spec, stale), fresh)
+    return ingest.refresh_summary(spec, _rows_of_runs(warehouse.read(stamped), lines))
 
 
 def append_source(warehouse: Warehouse, spec: ObjectType, extract: DataFrame, audit: bool = False) -> DataFrame:
-    """Append the extract's ``append`` batches to the source table. Returns their runs' rows, by run and key.
-
-    A batch is the lines of one run that were cut at one time. It is entered in ``<type>_appended_batches`` by the
-    commit that appends it, and is skipped from then on.
-    """
+    """Append the extract's ``append`` batches to the source table. Returns their runs' rows, by run and key."""
     lines = ingest.check_lines(spec, extract, "append")
-    ledger = spec.table("appended_batches")
     with warehouse.commit() as commit:
-        quarantine(commit, spec, lines)
-        rows = ingest.append_rows(spec, lines).drop("line_id")
-        if ledger in commit.before:
-            rows = lookup(rows, commit.before.read(ledger), _BATCH, "left_anti")
-        appended = commit.append(spec.source_table, rows).result()
-        commit.append(ledger, appended.selectExpr(*_BATCH).distinct())
+        appended = append_lines(commit, spec, lines)
         if audit:
-            old = _mirror_of(commit, spec, appended)
+            old = latest_source(spec, _stored_rows(commit, spec, appended))
             _record_changes(commit, spec, old, latest_source(spec, old.unionByName(appended)))
-    return _rows_of_runs(warehouse, spec, lines).orderBy("_etl_run_id", *spec.keys)
+    return _rows_of_runs(warehouse.read(spec.source_table), lines).orderBy("_etl_run_id", *spec.keys)
+
+
+def append_lines(commit: Commit, spec: ObjectType, lines: DataFrame) -> DataFrame:
+    """Add the good ones among checked ``lines`` to the source table, if there is one. Returns the rows added.
+
+    The same commit enters them in ``<type>_ingested`` with their ``line_id``. So each line lands exactly once, however
+    its batch is split over runs or delivered again.
+    """
+    if spec.mirrored:
+        raise DeclarationError(f"{spec.source_table} has one row per key, so it can only be refreshed")
+    quarantine(commit, spec, lines)
+    ledger, rows = spec.table("ingested"), ingest.append_rows(spec, lines)
+    if ledger in commit.before:
+        rows = rows.join(within_range(commit.before.read(ledger), lines, "line_id"), "line_id", "left_anti")
+    appended = commit.append(ledger, rows).result().drop("line_id")
+    if spec.source_table in commit.before:
+        commit.append(spec.source_table, appended, spec.keys)
+    return appended
 
 
-def _mirror_of(commit: Commit, spec: ObjectType, delivered: DataFrame) -> DataFrame:
-    """The source rows that counted for the delivered keys before the commit."""
-    mirror = latest_source(spec, commit.before.read(spec.source_table))
-    return mirror.join(delivered.selectExpr(*spec.keys).distinct(), spec.keys, "left_semi")
+def _stored_rows(commit: Commit, spec: ObjectType, delivered: DataFrame) -> DataFrame:
+    return commit.before.read(spec.source_table, only=delivered.select(*spec.keys).distinct())
 
 
 def _record_changes(commit: Commit, spec: ObjectType, old: DataFrame, new: DataFrame) -> None:
@@ -67,6 +79,5 @@ def _record_changes(commit: Commit, spec: ObjectType, old: DataFrame, new: DataF
     commit.append(spec.table("source_feed"), audit_changes(old, new, spec.keys).selectExpr("*", *stamp))
 
 
-def _rows_of_runs(warehouse: Warehouse, spec: ObjectType, lines: DataFrame) -> DataFrame:
-    runs = lines.selectExpr("run_id AS _etl_run_id").distinct()
-    return lookup(warehouse.read(spec.source_table), runs, ["_etl_run_id"], "left_semi")
+def _rows_of_runs(stamped: DataFrame, lines: DataFrame) -> DataFrame:
+    return lookup(stamped, lines.selectExpr("run_id AS _etl_run_id").distinct(), ["_etl_run_id"], "left_semi")

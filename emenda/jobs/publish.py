@@ -1,17 +1,19 @@
 """Stored results for downstream readers. A rebuild replaces a table at once, so nobody reads a partial one."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from emenda.functions.times import instant
 from emenda.jobs.tables import durable_layer
 from emenda.model.spec import ObjectType
 from emenda.operators.audit import edit_audit_trail
-from emenda.operators.history import gold_history
+from emenda.operators.history import gold_as_of, gold_history
 from emenda.operators.layer import Layer
 from emenda.operators.reconcile import gold, key_census
 from emenda.plans.keyed import union_all
-from emenda.sources.warehouse import Warehouse
+from emenda.sources.warehouse import Commit, Warehouse
 
 
 def materialize_gold(
@@ -49,12 +51,24 @@ def write_history(warehouse: Warehouse, spec: ObjectType, source_feed: DataFrame
     History begins with the stored tables as the first run finds them, and every run takes the whole feeds since then.
     """
     with warehouse.commit() as commit:
-        source = commit.baseline(spec.table("history_first_source"), spec.source_table)
-        edits = commit.baseline(spec.table("history_first_edits"), spec.durable_table)
-        stored = commit.replace(spec.table("history"), gold_history(Layer(spec, source, edits), source_feed, edit_feed))
+        stored = commit.replace(spec.table("history"), gold_history(_first_layer(commit, spec), source_feed, edit_feed))
     return stored.result()
 
 
+def objects_as_of(
+    warehouse: Warehouse, spec: ObjectType, source_feed: DataFrame, edit_feed: DataFrame, moment: datetime
+) -> DataFrame:
+    """The objects as analysts saw them at ``moment``, from the same beginning as :func:`write_history`.
+
+    A moment before the last bridge run that this beginning holds is refused, since what it overwrote is gone.
+    """
+    with warehouse.commit() as commit:
+        first = _first_layer(commit, spec)
+    if not first.edits.where(f"synced_at > {instant(moment)}").isEmpty():
+        raise ValueError(f"the history of {spec.name} begins after {moment.isoformat()}")
+    return gold_as_of(first, source_feed, edit_feed, moment)
+
+
 def write_audit_trail(warehouse: Warehouse, spec: ObjectType, edit_feed: DataFrame) -> DataFrame:
     """Store who changed which override and when as ``<type>_audit_trail``.
 
@@ -64,3 +78,8 @@ def write_audit_trail(warehouse: Warehouse, spec: ObjectType, edit_feed: DataFra
         edits = commit.baseline(spec.table("audit_first_edits"), spec.durable_table)
         stored = commit.replace(spec.table("audit_trail"), edit_audit_trail(spec, edit_feed, edits))
     return stored.result()
+
+
+def _first_layer(commit: Commit, spec: ObjectType) -> Layer:
+    source = commit.baseline(spec.table("history_first_source"), spec.source_table)
+    return Layer(spec, source, commit.baseline(spec.table("history_first_edits"), spec.durable_table))

@@ -1,12 +1,13 @@
 """Standing up a type: its tables, and the reconciled views that SQL users query."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from emenda.jobs.tables import Seed, create_missing, declared_columns
 from emenda.model.spec import DeclarationError, ObjectType
 from emenda.operators import views
+from emenda.operators.links import end_column
 from emenda.plans.keyed import union_all
 from emenda.sources.stored_table import StoredTable
 from emenda.sources.warehouse import Warehouse
@@ -37,6 +38,22 @@ def register_keyed_view(warehouse: Warehouse, spec: ObjectType) -> str:
     return warehouse.namespace.create_view(spec.table("objects"), views.with_computed_columns(spec, objects))
 
 
+def register_null_views(warehouse: Warehouse, spec: ObjectType) -> None:
+    """Create ``<type>_overlay_with_nulls`` and ``<type>_gold_with_nulls``, in which cleared properties read as null."""
+    namespace = warehouse.namespace
+    source, hot, durable = map(namespace.qualify, (spec.source_table, spec.hot_table, spec.durable_table))
+    immediate, bridged = (views.one_row_per_key(spec, source, edits, with_nulls=True) for edits in (hot, durable))
+    namespace.create_view(spec.table("overlay_with_nulls"), immediate)
+    namespace.create_view(spec.table("gold_with_nulls"), views.with_computed_columns(spec, bridged))
+
+
+def register_live_links(warehouse: Warehouse, links: ObjectType, ends: Sequence[ObjectType]) -> str:
+    """Create the view ``<type>_live``: the reconciled links whose two ``ends`` analysts can both see."""
+    pairs, *objects = (warehouse.namespace.qualify(register_keyed_view(warehouse, spec)) for spec in (links, *ends))
+    tests = [f"{end_column(links, end)} IN (SELECT {end.keys[0]} FROM {view})" for end, view in zip(ends, objects)]
+    return warehouse.namespace.create_view(links.table("live"), f"SELECT * FROM {pairs} WHERE {' AND '.join(tests)}")
+
+
 def register_link_view(warehouse: Warehouse, spec: ObjectType, link: str, target: ObjectType) -> str:
     """Create the view ``<type>_with_<link>``: every object beside the object that its ``link`` points at."""
     namespace = warehouse.namespace

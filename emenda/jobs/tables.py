@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from emenda.model.spec import ObjectType
-from emenda.operators.layer import Layer, latest_source
-from emenda.sources.schemas import conform
+from emenda.operators.layer import Layer
+from emenda.sources.schemas import conform, read_files
 from emenda.sources.stored_table import StoredTable
 from emenda.sources.warehouse import Commit, Snapshot
 
-# What a new table starts with: rows to check and copy, the path of Parquet files to use in place, or nothing.
+# What a new table starts with: rows, or the path of Parquet files, to check and copy; or nothing.
 Seed = DataFrame | str | None
 
 
@@ -26,8 +26,7 @@ def durable_layer(tables: Snapshot, spec: ObjectType) -> Layer:
 
 def narrow_layer(tables: Snapshot, spec: ObjectType, edits: str, keys: DataFrame) -> Layer:
     """The source under the table ``edits``, for the distinct ``keys`` of one micro-batch."""
-    mirror = latest_source(spec, tables.read(spec.source_table)).join(keys, spec.keys, "left_semi")
-    return Layer(spec, mirror, tables.read(edits, only=keys), keyed=True)
+    return Layer(spec, tables.read(spec.source_table, only=keys), tables.read(edits, only=keys))
 
 
 def declared_columns(spec: ObjectType) -> dict[str, dict[str, str]]:
@@ -54,8 +53,7 @@ def create_missing(commit: Commit, spec: ObjectType, seeds: Mapping[str, Seed])
         if table in commit.before:
             continue
         if isinstance(seed, str):
-            commit.adopt(table, seed, columns)
+            seed = read_files(commit.before.spark, seed, columns)
         elif seed is None:
-            commit.replace(table, StoredTable(columns).read(commit.before.spark))
-        else:
-            commit.replace(table, conform(seed, columns, required_columns(spec, table)))
+            seed = StoredTable(columns).read(commit.before.spark)
+        commit.replace(table, conform(seed, columns, required_columns(spec, table)), spec.keys)

@@ -23,7 +23,7 @@ def drop_all_edits(warehouse: Warehouse, spec: ObjectType, now: datetime | None
     with warehouse.commit() as commit:
         stores = _edit_stores(commit.before, spec)
         for table, rows in stores.items():
-            commit.replace(table, rows.limit(0))
+            commit.replace(table, rows.limit(0), spec.keys)
         commit.replace(spec.table("last_drop"), warehouse.spark.sql(f"SELECT {instant(now)} AS dropped_at"))
     counts = [rows.selectExpr(f"'{table}' AS table_name", "count(*) AS dropped_rows") for table, rows in stores.items()]
     return union_all(counts)
@@ -41,27 +41,44 @@ def purge_edits(warehouse: Warehouse, spec: ObjectType) -> DataFrame:
         purged = decisions.where("decision = 'purged'").drop("decision")
         kept = decisions.where("decision != 'purged'").drop("decision")
         commit.append(spec.table("purged_edits"), purged)
-        commit.replace(spec.hot_table, kept)
+        commit.upsert(spec.hot_table, purged.selectExpr("*", "true AS _removed"), spec.keys)
         before, after = (overlay(side.only(purged)) for side in (layer, Layer(spec, layer.source, kept)))
         if not same_rows(before, after):
             raise RuntimeError(f"purging {spec.hot_table} would change reconciled objects")
     return aggregate(decisions, [], rows_before="count(*)", rows_after="count_if(decision != 'purged')")
 
 
-def rebuild_hot_store(warehouse: Warehouse, spec: ObjectType) -> DataFrame:
-    """Make the hot store anew from its durable copy. Returns the comparison of both per key.
+def rebuild_hot_store(warehouse: Warehouse, spec: ObjectType, into: str | None = None) -> DataFrame:
+    """Make the hot store anew from its durable copy, in its place or ``into`` another table. Returns both rows per key.
 
     The former hot rows that are lost or overwritten are saved in ``<type>_unrecovered_edits``.
     """
     with warehouse.commit() as commit:
         rebuilt = upkeep.rebuild_edits(spec, commit.before.read(spec.durable_table))
         compared = upkeep.compare_rebuilt(spec, rebuilt, commit.before.read_or_empty(spec.hot_table, rebuilt))
-        commit.replace(spec.hot_table, rebuilt)
+        commit.replace(into or spec.hot_table, rebuilt, spec.keys)
         unrecovered = compared.where("recovery IN ('lost', 'differs')").selectExpr(*spec.keys, "former.*", "recovery")
         commit.append(spec.table("unrecovered_edits"), unrecovered)
     return compared
 
 
+def service_edit_stores(warehouse: Warehouse, spec: ObjectType) -> DataFrame:
+    """Routine upkeep: profile both stores, rehearse a recovery, and purge. Returns what each step found per key.
+
+    The profile goes to ``<type>_store_profile``, the rehearsed hot store to ``<type>_rebuilt``, and the hot store's
+    size before and after the purge to ``<type>_purges``.
+    """
+    with warehouse.commit() as commit:
+        layer, durable = immediate_layer(commit.before, spec), commit.before.read(spec.durable_table)
+        commit.replace(spec.table("store_profile"), upkeep.edit_store_profile(layer, durable))
+    recovered = rebuild_hot_store(warehouse, spec, into=spec.table("rebuilt")).select(*spec.keys, "rebuilt.*", "recovery")
+    sizes = purge_edits(warehouse, spec)
+    with warehouse.commit() as commit:
+        commit.append(spec.table("purges"), sizes)
+    decisions = warehouse.read(spec.table("purge_decisions")).select(*spec.keys, "decision")
+    return upkeep.key_profiles(layer, durable).join(decisions, spec.keys, "left").join(recovered, spec.keys)
+
+
 def migrate_edit_stores(warehouse: Warehouse, spec: ObjectType, change: upkeep.SchemaChange) -> None:
     """Carry the edit stores of ``spec`` through a schema change, archiving lost values in ``<type>_dropped_overrides``.
 
@@ -74,7 +91,7 @@ def migrate_edit_stores(warehouse: Warehouse, spec: ObjectType, change: upkeep.S
         for table, rows in _edit_stores(commit.before, spec).items():
             if not spec.edit_columns.items() <= dict(rows.dtypes).items():
                 continue
-            commit.replace(table, upkeep.migrate_edits(spec, rows, change))
+            commit.replace(table, upkeep.migrate_edits(spec, rows, change), list(map(change.new_name, spec.keys)))
             lost.append(upkeep.dropped_overrides(spec, rows, change).selectExpr(f"'{table}' AS table_name", "*"))
         if lost:
             commit.append(spec.table("dropped_overrides"), union_all(lost))

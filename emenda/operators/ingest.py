@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emenda.functions.logic import first_label, struct_of
+from emenda.functions.logic import first_label
 from emenda.functions.text import matches, strict_date
 from emenda.model.spec import ObjectType, exact_digits
 from emenda.plans.keyed import aggregate, by_property, greatest_per_key, lookup
 
 
 def check_lines(spec: ObjectType, extract: DataFrame, run_mode: str) -> DataFrame:
-    """The lines of one ``run_mode`` with the ``_reason`` why each is unreadable, null for a good line."""
-    faults = {f"missing {key}": f"{key} IS NULL OR {key} = ''" for key in spec.keys}
-    for name, data_type in spec.object_columns.items():
-        if data_type != "string":
-            faults[f"unreadable {name}"] = f"{name} IS NOT NULL AND {_typed(name, data_type)} IS NULL"
-    return extract.where(F.col("run_mode") == run_mode).selectExpr("*", f"{first_label(faults)} AS _reason")
+    """The lines of one ``run_mode`` with the ``_reason`` why each is unreadable, null for a good line.
+
+    A column may come typed or as text. In an extract without run modes, every line is a refresh.
+    """
+    faults = {f"missing {key}": f"coalesce(string({key}), '') = ''" for key in spec.keys}
+    for name, value in _typed_columns(spec, extract).items():
+        if value != name:
+            faults[f"unreadable {name}"] = f"{name} IS NOT NULL AND {value} IS NULL"
+    mode = F.col("run_mode") if "run_mode" in extract.columns else F.lit("refresh")
+    return extract.where(mode == run_mode).selectExpr("*", f"{first_label(faults)} AS _reason")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -25,7 +29,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def good_rows(spec: ObjectType, lines: DataFrame) -> DataFrame:
     """The good lines as typed source rows, stamped with their run. A line sent twice is still there twice."""
-    typed = [f"{_typed(name, data_type)} AS {name}" for name, data_type in spec.object_columns.items()]
+    typed = [f"{value} AS {name}" for name, value in _typed_columns(spec, lines).items()]
     return lines.where("_reason IS NULL").selectExpr("line_id", *typed, "run_id AS _etl_run_id", "batch_ts AS _etl_ts")
 
 
@@ -40,14 +44,14 @@ def upsert_base(spec: ObjectType, base: DataFrame, batch: DataFrame) -> DataFram
     A delivered row replaces every stored row of its key whole, and a new key is inserted. Keys that the batch
     lacks stay, because a refresh does not claim to be complete.
     """
-    keys = spec.keys
-    others = [name for name in base.columns if name not in keys]
-    fresh = batch.selectExpr(*keys, f"{struct_of(others)} AS _fresh")
-    refreshed = lookup(base, fresh, keys).selectExpr(
-        *[name if name in keys else f"IF(_fresh IS NULL, {name}, _fresh.{name}) AS {name}" for name in base.columns]
-    )
-    inserted = batch.join(base.selectExpr(*keys).distinct(), keys, "left_anti")
-    return refreshed.unionByName(inserted.selectExpr(*base.columns))
+    return lookup(base, batch.select(*spec.keys), spec.keys, "left_anti").unionByName(replacements(spec, base, batch))
+
+
+def replacements(spec: ObjectType, base: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each row of a refresh as often as the source has its key, and at least once."""
+    stored = base.select(*spec.keys)
+    inserted = lookup(batch, stored.distinct(), spec.keys, "left_anti")
+    return inserted.unionByName(lookup(stored, batch, spec.keys, "inner"))
 
 
 def append_rows(spec: ObjectType, lines: DataFrame) -> DataFrame:
@@ -104,8 +108,18 @@ def refresh_impact(spec: ObjectType, mirror: DataFrame, edits: DataFrame, batch:
     )
 
 
+def _typed_columns(spec: ObjectType, lines: DataFrame) -> dict[str, str]:
+    delivered = dict(lines.dtypes)
+    return {name: name if delivered[name] == kind else _typed(name, kind) for name, kind in spec.object_columns.items()}
+
+
 def _typed(text: str, data_type: str) -> str:
-    """Read delivered text as a type, or null. Dates and amounts are never trimmed, rounded or guessed at."""
+    """Read delivered text as a type, or null. Dates and amounts are never trimmed, rounded or guessed at.
+
+    Lists, maps and structs come as JSON.
+    """
+    if "<" in data_type:
+        return f"try_variant_get(try_parse_json({text}), '$', '{data_type}')"
     if data_type == "date":
         return strict_date(text)
     if data_type.startswith("decimal"):

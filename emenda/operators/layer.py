@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
@@ -10,7 +10,7 @@ from emenda.functions.logic import first_label
 from emenda.functions.text import one_of
 from emenda.model.rules import TOMBSTONE_STATES, VISIBLE_STATES
 from emenda.model.spec import ObjectType
-from emenda.plans.keyed import aggregate, greatest_per_key
+from emenda.plans.keyed import aggregate, greatest_per_key, lookup
 
 
 @dataclass(frozen=True)
@@ -40,15 +40,17 @@ class Layer:
         return self.side_by_side().where("edit.is_deleted IS NOT TRUE")
 
     def only(self, wanted: DataFrame | Column) -> Layer:
-        """Narrow both sides to the keys in a table, or to those that pass a condition on key columns.
+        """Narrow both sides by the key columns that a table has, or by a condition on key columns.
 
-        Spark cannot push a filter through the full join of the two sides, so it is applied before the join.
+        Spark cannot push this through the full join of the two sides, nor a join through the reduction of the source to
+        its latest rows, so it is applied right at the scans.
         """
         if isinstance(wanted, Column):
-            sides = [side.where(wanted) for side in (self.mirror(), self.edits)]
+            source, edits = (side.where(wanted) for side in (self.source, self.edits))
         else:
-            sides = [side.join(wanted, self.spec.keys, "left_semi") for side in (self.mirror(), self.edits)]
-        return Layer(self.spec, *sides, keyed=True)
+            keys = [key for key in self.spec.keys if key in wanted.columns]
+            source, edits = (lookup(side, wanted, keys, "left_semi") for side in (self.source, self.edits))
+        return replace(self, source=source, edits=edits)
 
     def key_facts(self) -> DataFrame:
         """Per key: ``source_rows``, and the edit row's two flags, null without one. One shuffle, of keys only."""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from emenda.model.spec import DeclarationError, ObjectType
 from emenda.operators.actions import tombstones
 from emenda.operators.layer import Layer, visibility_of
-from emenda.operators.reconcile import overlay
+from emenda.operators.reconcile import gold, overlay
 from emenda.operators.validation import requests_for
 from emenda.plans.keyed import aggregate, lookup, union_all
+from emenda.plans.staging import stage
 
 DIRECTIONS = ("forward", "backward")
 
@@ -41,19 +42,23 @@ def live_pairs(links: Layer, ends: Sequence[Layer]) -> DataFrame:
 
 
 def traverse_links(
-    links: Layer, left: DataFrame, right: DataFrame, direction: str = "forward", starts: DataFrame | None = None
+    links: Layer, left: Layer, right: Layer, direction: str = "forward", starts: DataFrame | None = None
 ) -> DataFrame:
     """One row per reconciled link with the columns of the objects at both ends; a missing end drops the link.
 
-    ``left`` and ``right`` are reconciled objects under the link's first and second key column. The hop goes
-    ``forward`` from left to right or ``backward``, from the keys in ``starts`` or else from all objects.
+    ``left`` and ``right`` are the types under the link's first and second key column. The hop goes ``forward`` from
+    left to right or ``backward``, from all objects or from the keys in ``starts``. In that case only those objects,
+    their links and the objects that these reach are reconciled.
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"the direction must be one of {DIRECTIONS}, not {direction!r}")
     ends = list(zip(links.spec.keys, (left, right), strict=True))
     (near_key, near), (far_key, far) = ends if direction == "forward" else reversed(ends)
     if starts is not None:
-        near = near.join(starts.selectExpr(near_key).distinct(), near_key, "left_semi")
+        starts = starts.select(near_key).distinct()
+        near, links = near.only(starts), links.only(starts)
+        far = far.only(stage(links.live_keys().select(far_key).distinct()))
+    near, far = gold(near), gold(far)
     hops = lookup(lookup(overlay(links), near, [near_key], "inner"), far, [far_key], "inner")
     return hops.selectExpr(*near.columns, *links.spec.values, *far.columns)
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from emenda.functions.logic import all_labels, struct_of
+from emenda.functions.text import quote
 from emenda.model.spec import ObjectType
 from emenda.operators.outcomes import IS_ACCEPTED
 from emenda.plans.keyed import aggregate
@@ -60,12 +61,19 @@ def edit_row(spec: ObjectType, stored: str, values: Mapping[str, str]) -> list[s
 
     def value(column: str) -> str:
         if column == "null_overrides":
-            return all_labels({name: value(CLEARED + name) for name in spec.values})
+            declared = f"array({', '.join(map(quote, spec.values))})"
+            others = f"array_except({tidy_names(f'{stored}.null_overrides')}, {declared})"
+            return f"sort_array(concat({others}, {all_labels({name: value(CLEARED + name) for name in spec.values})}))"
         return values.get(column, _kept(stored, column))
 
     return [f"{value(column)} AS {column}" for column in spec.hot_columns if column not in spec.keys]
 
 
+def tidy_names(names: str) -> str:
+    """A list of property names as edits write it: sorted, without nulls or repeats, and never null itself."""
+    return f"sort_array(array_distinct(array_compact(coalesce({names}, array()))))"
+
+
 def _kept(stored: str, column: str) -> str:
     """A column of the edit row ``stored``. A row that does not exist yet has null values and false flags."""
     if column.startswith(CLEARED):

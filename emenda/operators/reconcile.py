@@ -95,12 +95,16 @@ def reconcile_with_policy(layer: Layer, policy: Mapping[str, str]) -> DataFrame:
     return with_computed(spec, objects)
 
 
-def overlay_with_nulls(layer: Layer) -> DataFrame:
-    """:func:`overlay` of a clearable type, where a property named in ``null_overrides`` is null."""
-    spec = layer.spec
+def values_with_nulls(spec: ObjectType, source: str = "source") -> list[str]:
+    """:func:`winning_values` where a property named in ``null_overrides`` is null, and the ``cleared_count`` of these."""
     cleared = {name: f"array_contains(edit.null_overrides, '{name}')" for name in spec.values}
-    values = [f"IF({test}, NULL, coalesce(edit.{name}, source.{name})) AS {name}" for name, test in cleared.items()]
-    return layer.visible().selectExpr(*spec.keys, *values, f"{count_true(cleared.values())} AS cleared_count")
+    values = [f"IF({test}, NULL, coalesce(edit.{name}, {source}.{name})) AS {name}" for name, test in cleared.items()]
+    return [*values, f"{count_true(cleared.values())} AS cleared_count"]
+
+
+def overlay_with_nulls(layer: Layer, *extra: str) -> DataFrame:
+    """:func:`overlay` of a clearable type that honours its explicit nulls."""
+    return layer.visible().selectExpr(*layer.spec.keys, *values_with_nulls(layer.spec), *extra)
 
 
 def key_census(layer: Layer) -> DataFrame:

@@ -24,6 +24,17 @@ def overrides_any(spec: ObjectType, edit: str) -> str:
     return any_true([*(f"{edit}.{name} IS NOT NULL" for name in spec.values), *cleared])
 
 
+def row_kind(spec: ObjectType, edit: str) -> str:
+    """What the row ``edit`` is there for: a ``tombstone``, ``created``, ``overriding`` or ``empty``; null if absent."""
+    flags = {"tombstone": f"{edit}.is_deleted", "created": f"{edit}.is_new"}
+    return first_label(flags | {"overriding": overrides_any(spec, edit), "empty": f"NOT {edit}.is_new"})
+
+
+def redundant_overrides(spec: ObjectType, edit: str) -> str:
+    """How many overrides of the row ``edit`` just repeat the row ``source``."""
+    return count_true(f"{edit}.{name} = source.{name}" for name in spec.values)
+
+
 def key_integrity_check(layer: Layer) -> DataFrame:
     """One row per key and broken rule, for the key and ownership rules that no table enforces."""
     spec, keys = layer.spec, layer.spec.keys
@@ -54,12 +65,11 @@ def edit_store_profile(layer: Layer, durable: DataFrame) -> DataFrame:
             durable.selectExpr("'durable' AS _store", *spec.edit_columns, "src_updated_at AS updated_at"),
         ]
     )
-    kinds = {"tombstone": "is_deleted", "created": "is_new", "overriding": overrides_any(spec, "edit")}
     rows = both.alias("edit").join(layer.mirror().alias("source"), spec.keys, "left").selectExpr(
         "_store AS store",
-        f"{first_label(kinds, 'empty')} AS kind",
+        f"{row_kind(spec, 'edit')} AS kind",
         f"{count_true(f'edit.{name} IS NOT NULL' for name in spec.values)} AS overrides",
-        f"{count_true(f'edit.{name} = source.{name}' for name in spec.values)} AS redundant",
+        f"{redundant_overrides(spec, 'edit')} AS redundant",
         "updated_at",
     )
     return aggregate(
@@ -73,6 +83,17 @@ def edit_store_profile(layer: Layer, durable: DataFrame) -> DataFrame:
     )
 
 
+def key_profiles(layer: Layer, durable: DataFrame) -> DataFrame:
+    """Per key in either store: its ``hot_kind`` and ``durable_kind``, and its hot ``redundant_overrides``."""
+    spec = layer.spec
+    stores = layer.edits.alias("hot").join(durable.alias("durable"), spec.keys, "full")
+    return stores.join(layer.mirror().alias("source"), spec.keys, "left").selectExpr(
+        *spec.keys,
+        *[f"{row_kind(spec, store)} AS {store}_kind" for store in ("hot", "durable")],
+        f"{redundant_overrides(spec, 'hot')} AS redundant_overrides",
+    )
+
+
 def stale_overrides(layer: Layer, feed: DataFrame) -> DataFrame:
     """The overrides under which upstream has changed the value since the row was last edited.
 

@@ -1,28 +1,30 @@
 """The text of the catalog views through which SQL users read reconciled objects.
 
-Neither view is a full join, because a reader's filter on the key could not pass through one to the scans.
+Neither view is a full join, because a reader's filter on the key could not pass through one to the scans. Both honour
+the explicit nulls of a clearable type if asked ``with_nulls``.
 """
 
 from emenda.functions.logic import struct_of
 from emenda.model.spec import ObjectType
-from emenda.operators.reconcile import winning_values
+from emenda.operators.reconcile import values_with_nulls, winning_values
 
 
-def one_row_per_key(spec: ObjectType, source: str, edits: str) -> str:
+def one_row_per_key(spec: ObjectType, source: str, edits: str, with_nulls: bool = False) -> str:
     """The table ``source``, reduced to the row that upstream wrote last for each key, under the table ``edits``.
 
     Both sides go through a single aggregate. Leading its key with a hash gives the sort a numeric prefix.
     """
     if spec.mirrored:
-        return one_row_per_source_row(spec, source, edits)
-    keys = ", ".join(spec.keys)
-    source_row, edit_row = (struct_of([first, *spec.values]) for first in ("_etl_ts", "is_deleted"))
+        return one_row_per_source_row(spec, source, edits, with_nulls)
+    keys, values = ", ".join(spec.keys), values_with_nulls if with_nulls else winning_values
+    source_row = struct_of(["_etl_ts", *spec.values])
+    edit_row = struct_of(["is_deleted", *spec.values, *(["null_overrides"] if with_nulls else [])])
     latest = "max(source)"
     if maps := [name for name in spec.values if "map<" in spec[name].type]:
         comparable = [f"to_json(source.{name})" if name in maps else f"source.{name}" for name in spec.values]
         latest = f"max_by(source, IF(source IS NULL, NULL, {struct_of(['source._etl_ts', *comparable])}))"
     return f"""
-        SELECT {", ".join([keys, *winning_values(spec)])}
+        SELECT {", ".join([keys, *values(spec)])}
         FROM (
             SELECT {keys}, {latest} AS source, any_value(edit, true) AS edit
             FROM (
@@ -32,18 +34,18 @@ def one_row_per_key(spec: ObjectType, source: str, edits: str) -> str:
         WHERE edit.is_deleted IS NOT TRUE"""
 
 
-def one_row_per_source_row(spec: ObjectType, source: str, edits: str) -> str:
+def one_row_per_source_row(spec: ObjectType, source: str, edits: str, with_nulls: bool = False) -> str:
     """Every row of the table ``source`` under the table ``edits``, and the edits that have no source row.
 
     In this form a small edit table is broadcast, and a much repeated source key can be split over tasks.
     """
-    keys = ", ".join(spec.keys)
+    keys, values = ", ".join(spec.keys), values_with_nulls if with_nulls else winning_values
     return f"""
-        SELECT {", ".join([keys, *winning_values(spec)])}
+        SELECT {", ".join([keys, *values(spec)])}
         FROM {source} AS source LEFT JOIN {edits} AS edit USING ({keys})
         WHERE edit.is_deleted IS NOT TRUE
         UNION ALL
-        SELECT {", ".join(spec.object_columns)}
+        SELECT {", ".join([keys, *values(spec, source="edit")])}
         FROM {edits} AS edit LEFT ANTI JOIN (SELECT DISTINCT {keys} FROM {source}) AS known USING ({keys})
         WHERE NOT edit.is_deleted"""
 

@@ -1,7 +1,7 @@
 """Ready-made runs of the operators, jobs and streams over a folder of workforce tables.
 
 Every public function of an area takes ``(spark, folder)`` and returns a DataFrame. The folder is only read: a query
-that runs a job does so in a trial warehouse of its own. Each ``<area>_sql`` module states the results of its area in
+that runs a job does so in a trial warehouse of its own. An ``<area>_sql`` module states the results of its area in
 plain DuckDB SQL, which the tests hold the queries to.
 """
 
@@ -11,7 +11,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-AREAS = ("objects", "upstream", "actions", "edits", "links", "payroll")
+AREAS = ("objects", "upstream", "actions", "edits", "links", "projects", "payroll")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

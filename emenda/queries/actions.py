@@ -86,9 +86,8 @@ def actions_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def object_layer_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Employees after a cycle of requests, refresh and bridge, with the source salary beside the effective one."""
     data = Dataset(spark, folder)
-    warehouse = data.trial_warehouse()
-    seeds = [data.seed(table) for table in ("employee_base", "employee_write", "employee_app_changes")]
-    run_cycle(warehouse, EMPLOYEE, data.requests(), data.read("employee_extract"), RUN_TIME, *seeds)
+    warehouse = data.trial_warehouse("employee_base", "employee_write", "employee_app_changes")
+    run_cycle(warehouse, EMPLOYEE, data.requests(), data.read("employee_extract"), RUN_TIME)
     return gold(
         durable_layer(warehouse.snapshot(), EMPLOYEE),
         "source.salary AS source_salary",

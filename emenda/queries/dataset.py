@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emenda.jobs.tables import Seed, create_missing, declared_columns
+from emenda.jobs.tables import create_missing, declared_columns
 from emenda.model.spec import ObjectType
 from emenda.model.workforce import ASSIGNMENT, DEPARTMENT, EMPLOYEE, PROJECT, WORKFORCE
 from emenda.operators.layer import Layer
@@ -28,6 +28,8 @@ FILES = {
     "departments": DEPARTMENT.source_columns | {"is_deleted": "boolean"},
     "project_sync": PROJECT.source_columns,
     "project_write": PROJECT.hot_columns,
+    "project_requests": schemas.request_columns(PROJECT),
+    "project_extract": schemas.extract_columns(PROJECT),
     "assignment_base": ASSIGNMENT.source_columns,
     "assignment_edits": ASSIGNMENT.hot_columns | {"synced_at": "timestamp", "tier": "string"},
 }
@@ -87,15 +89,14 @@ class Dataset:
         """What analysts see: the source under the durable edits."""
         return Layer(spec, self.read(spec.source_table), self.read(spec.durable_table))
 
-    def seed(self, table: str) -> Seed:
-        """What a stored copy of a core table starts from: its file in place if it has one, else its rows."""
-        return self.path(table) if table in FILES else self.read(table)
-
     def trial_warehouse(self, *tables: str) -> Warehouse:
         """A new namespace under the checkpoint folder that holds these core tables. Jobs may change it freely."""
         schema = f"emenda_trial_{uuid.uuid4().hex}"
         warehouse = Warehouse(self.spark, self.spark.catalog.currentCatalog(), schema, scratch_folder(self.spark).path)
         with warehouse.commit() as commit:
             for table in tables:
-                create_missing(commit, _OWNERS[table], {table: self.seed(table)})
+                if table in FILES:
+                    commit.borrow(table, self.path(table), FILES[table])
+                else:
+                    create_missing(commit, _OWNERS[table], {table: self.read(table)})
         return warehouse

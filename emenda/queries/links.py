@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emenda.functions.logic import first_label
 from emenda.jobs import cascade, setup
 from emenda.jobs.actions import apply_batches, apply_requests
 from emenda.jobs.bridge import run_bridge
-from emenda.jobs.tables import immediate_layer
+from emenda.jobs.cycle import graph_requests_to_gold
+from emenda.jobs.tables import declared_columns, durable_layer, immediate_layer
+from emenda.jobs.upkeep import service_edit_stores
 from emenda.model.spec import ObjectType
 from emenda.model.workforce import ASSIGNMENT, DEPARTMENT, EMPLOYEE, PROJECT, WORKFORCE
 from emenda.operators import graph, hierarchy, links
@@ -28,6 +31,16 @@ def set_department_links(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read("employee_write")
 
 
+def stream_department_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every employee beside their department, once all requests on employees and on that link have streamed in."""
+    data = Dataset(spark, folder)
+    warehouse, actions = _editing_warehouse(data, EMPLOYEE, DEPARTMENT), EMPLOYEE.actions() + EMPLOYEE.link_actions()
+    stream_actions(warehouse, EMPLOYEE, data.stream("action_requests"), [DEPARTMENT], actions=actions).awaitTermination()
+    employees, departments = (immediate_layer(warehouse.snapshot(), spec) for spec in (EMPLOYEE, DEPARTMENT))
+    linked = links.traverse_fk(overlay(employees, "edit.editor", "edit.updated_at"), "department_id", departments)
+    return linked.select(*EMPLOYEE.object_columns, *DEPARTMENT.values, "editor", "updated_at")
+
+
 def employee_with_department(spark: SparkSession, folder: str) -> DataFrame:
     """The view that shows every employee beside their department, if that is live."""
     tables = "employee_base", "employee_app_changes", "department_sync", "department_app_changes"
@@ -58,9 +71,9 @@ def traverse_links(
 ) -> DataFrame:
     """Assignments with both ends resolved: from employees to their projects, or ``backward``."""
     data = Dataset(spark, folder)
-    employees = overlay(data.durable(EMPLOYEE)).selectExpr("employee_id", "first_name", "status")
-    projects = overlay(data.durable(PROJECT)).selectExpr("project_id", "project_name", "priority")
-    return links.traverse_links(data.durable(ASSIGNMENT), employees, projects, direction, starts)
+    hops = links.traverse_links(data.durable(ASSIGNMENT), *map(data.durable, ENDS), direction, starts)
+    shown = {*ASSIGNMENT.object_columns, "first_name", "status", "project_name", "priority"}
+    return hops.select(*[name for name in hops.columns if name in shown])
 
 
 def link_action_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +99,28 @@ def stream_link_actions(spark: SparkSession, folder: str) -> DataFrame:
     return overlay(immediate_layer(warehouse.snapshot(), ASSIGNMENT), f"{ORIGIN} AS link_origin")
 
 
+def graph_write_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Every assignment as ``live``, ``dangling`` or ``unlinked``, after employee and link requests reached analysts."""
+    data = Dataset(spark, folder)
+    warehouse = data.trial_warehouse(*[table for spec in (ASSIGNMENT, *ENDS) for table in declared_columns(spec)])
+    live = graph_requests_to_gold(warehouse, data.requests(), EMPLOYEE, ASSIGNMENT, PROJECT, RUN_TIME)
+    pairs = durable_layer(warehouse.snapshot(), ASSIGNMENT).side_by_side()
+    return pairs.join(live.selectExpr(*ASSIGNMENT.keys, "true AS is_live"), ASSIGNMENT.keys, "left").selectExpr(
+        *ASSIGNMENT.keys,
+        f"{first_label({'unlinked': 'is_deleted', 'live': 'is_live'}, 'dangling')} AS state",
+        *[f"IF(is_deleted, NULL, coalesce(edit.{name}, source.{name})) AS {name}" for name in ASSIGNMENT.values],
+        "editor",
+        "src_updated_at",
+    )
+
+
+def link_purge_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """For every edited assignment: what its two rows hold, what a purge decides, and what a recovery would leave."""
+    warehouse = Dataset(spark, folder).trial_warehouse(*declared_columns(ASSIGNMENT))
+    says_something = ["keep_tombstone", "keep_created", "keep_override"]
+    return service_edit_stores(warehouse, ASSIGNMENT).replace(says_something, "keep_state", "decision")
+
+
 def link_bridge_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The durable link table after one bridge run."""
     data = Dataset(spark, folder)

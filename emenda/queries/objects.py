@@ -27,18 +27,14 @@ def setup_object_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_view(spark: SparkSession, folder: str) -> DataFrame:
     """What analysts see through the view ``employee_gold``: source rows under durable edits, with the risk flag."""
-    data = Dataset(spark, folder)
-    warehouse = data.trial_warehouse()
-    view = setup.register_object(warehouse, EMPLOYEE, data.seed("employee_base"), data.seed("employee_app_changes"))
-    return warehouse.namespace.table(view)
+    warehouse = Dataset(spark, folder).trial_warehouse("employee_base", "employee_app_changes")
+    return warehouse.namespace.table(setup.register_object(warehouse, EMPLOYEE))
 
 
 def overlay_view(spark: SparkSession, folder: str) -> DataFrame:
     """What users see through the view ``employee_overlay``: one row per employee, under the hot edits."""
-    data = Dataset(spark, folder)
-    warehouse = data.trial_warehouse()
-    view = setup.register_hot_store(warehouse, EMPLOYEE, data.seed("employee_base"), data.seed("employee_write"))
-    return warehouse.namespace.table(view)
+    warehouse = Dataset(spark, folder).trial_warehouse("employee_base", "employee_write")
+    return warehouse.namespace.table(setup.register_hot_store(warehouse, EMPLOYEE))
 
 
 def object_provenance(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ from emenda.sources.stored_table import StoredTable
 # The comment on every relation made here. Relations without it belong to someone else and are left alone.
 OWNER_COMMENT = "maintained by emenda"
 
+_EMPTY_FOLDERS = ("empty-1", "empty-2")
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -58,29 +60,36 @@ class Namespace:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} COMMENT '{OWNER_COMMENT}' AS {query}")
         return name
 
-    def expose(self, name: str, table: StoredTable) -> None:
-        """Point ``name`` at a stored table.
+    def expose(self, name: str, table: StoredTable, data: Folder) -> None:
+        """Point the external table ``name`` at a stored table whose folders are in ``data``.
 
-        It is an external table until it first has several folders or other columns, and a view from then on.
+        Only jobs may write, since they keep the partitions and ledgers right. Spark refuses to insert into a table of
+        several folders, so two empty ones always belong to it. A borrowed table is a view for the same reason.
         """
-        relation, location, kind = self.qualify(name), quote(table.folders[0]), self.check_ownership(name)
-        is_reshaped = kind == "EXTERNAL" and self.table(name).dtypes != list(table.columns.items())
-        if kind == "VIEW" or is_reshaped or len(table.folders) > 1:
+        if table.borrowed:
             self.create_view(name, table.view_sql())
-        elif kind:
+            return
+        relation, kind = self.qualify(name), self.check_ownership(name)
+        folders = [*(path.removeprefix(f"{data.path}/") for path in table.folders), *_EMPTY_FOLDERS]
+        location = quote(f"{data.path}/{{{','.join(folders)}}}")
+        if kind == "EXTERNAL" and self.table(name).dtypes == list(table.columns.items()):
             self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
-        else:
-            self.spark.sql(
-                f"CREATE TABLE {relation} ({ddl(table.columns)}) USING parquet "
-                f"LOCATION {location} COMMENT '{OWNER_COMMENT}'"
-            )
+            return
+        for folder in _EMPTY_FOLDERS:
+            (data / folder).make()
+        if kind:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {relation}")
+        self.spark.sql(
+            f"CREATE TABLE {relation} ({ddl(table.columns)}) USING parquet OPTIONS (recursiveFileLookup true) "
+            f"LOCATION {location} COMMENT '{OWNER_COMMENT}'"
+        )
 
     @contextmanager
     def switched_together(self, tables: Mapping[str, tuple[StoredTable, StoredTable]]) -> Iterator[None]:
         """Move several names from their old to their new table with a single statement.
 
-        Each name first becomes a view of both, which a shared one-row view chooses between. The block must give the
-        names their plain definitions back.
+        For that moment each name is a view of both, which a shared one-row view chooses between. The block must make
+        them tables again.
         """
         switch = self.create_view(f"switch_{uuid.uuid4().hex}", "SELECT false AS is_on")
         is_on = f"(SELECT is_on FROM {self.qualify(switch)})"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -21,12 +21,18 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def write(self, rows: DataFrame, measures: Mapping[str, str], options: Mapping[str, str] | None = None) -> dict:
+    def write(
+        self,
+        rows: DataFrame,
+        measures: Mapping[str, str],
+        options: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] | None = None,
+    ) -> dict:
         """Write ``rows`` as Parquet into this new folder, and return the SQL aggregates in ``measures``."""
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *[F.expr(f"{measure} AS {name}") for name, measure in measures.items()])
-        rows.write.options(**(options or {})).parquet(self.path)
+        rows.write.options(**(options or {})).parquet(self.path, partitionBy=partition_by)
         return observation.get if measures else {}
 
     def qualified(self) -> Folder:
@@ -38,13 +44,22 @@ class Folder:
         files, path = self._open()
         return files.exists(path)
 
-    def children(self) -> list[Folder]:
+    def children(self, prefix: str) -> list[Folder]:
+        """The entries whose names begin with ``prefix``."""
         files, path = self._open()
-        return [self / entry.getPath().getName() for entry in files.listStatus(path)] if self.exists() else []
+        names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+        return [self / name for name in names if name.startswith(prefix)]
 
-    def size(self) -> int:
+    def last_number(self, known: int, suffix: str) -> int:
+        """The last of files that are numbered without gaps, found from a ``known`` one without listing them."""
+        step = 1
+        while step:
+            known, step = (known + step, step * 2) if (self / f"{known + step}{suffix}").exists() else (known, step // 2)
+        return known
+
+    def make(self) -> None:
         files, path = self._open()
-        return files.getContentSummary(path).getLength()
+        files.mkdirs(path)
 
     def remove(self) -> None:
         """Delete the folder. This is only for folders that the running job has named and made itself."""

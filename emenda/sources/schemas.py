@@ -8,7 +8,12 @@ from emenda.model.spec import ObjectType, ddl
 
 
 def extract_columns(spec: ObjectType) -> dict[str, str]:
-    """Lines that upstream delivers for the source table. Keys and properties come as text."""
+    """Lines that upstream delivers for the source table.
+
+    Keys and properties come as text. A mirrored type gets typed rows instead, and all of them are refreshes.
+    """
+    if spec.mirrored:
+        return {"line_id": "bigint", "run_id": "string", "batch_ts": "timestamp"} | spec.object_columns
     delivery = {"line_id": "bigint", "run_id": "string", "run_mode": "string", "batch_ts": "timestamp"}
     return delivery | dict.fromkeys(spec.object_columns, "string")
 

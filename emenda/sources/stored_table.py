@@ -1,84 +1,78 @@
-"""A table as a list of Parquet folders, and the query that reads them as one."""
+"""A table as the Parquet folders of its partitions. Reading it is a plain scan."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emenda.model.spec import ddl
+from emenda.plans.keyed import lookup
 
-UPSERT_COLUMNS = {"_removed": "boolean", "_commit": "bigint"}
+PARTITION = "_part"
+
+PARTITIONS_SETTING = "spark.emenda.partitions"
+DEFAULT_PARTITIONS = 8
+
+# Numbers and times grow along a log, so neighbours share a partition and a batch touches only the newest few.
+_RANGES = {"int": "{} DIV 1000000", "bigint": "{} DIV 1000000", "timestamp": "unix_seconds({}) DIV 2592000"}
+_RANGE_PARTITIONS = 4096
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The first folder holds whole rows. Later ones hold appended rows or, if there are ``keys``, upserts.
+    """``partitioning`` is SQL for a row's partition, from its column ``key``. A table without a key has one partition.
 
-    An upsert row carries the ``_commit`` that wrote it and whether it has ``_removed`` its key.
+    A ``borrowed`` table reads folders that are not its own.
     """
 
     columns: dict[str, str]
     folders: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
-
-    def with_folders(self, *folders: str) -> StoredTable:
-        return StoredTable(self.columns, list(folders), self.keys)
+    key: str | None = None
+    partitioning: str = "0"
+    borrowed: bool = False
+
+    @classmethod
+    def empty(cls, spark: SparkSession, columns: dict[str, str], key: str | None) -> StoredTable:
+        """A table without rows. Texts and other keys without an order in time are partitioned by hash."""
+        if key is None:
+            return cls(columns)
+        if columns[key] in _RANGES:
+            return cls(columns, [], key, f"pmod({_RANGES[columns[key]].format(key)}, {_RANGE_PARTITIONS})")
+        partitions = int(spark.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
+        return cls(columns, [], key, f"pmod(xxhash64({key}), {partitions})")
+
+    @property
+    def is_hashed(self) -> bool:
+        return "xxhash64" in self.partitioning
+
+    @property
+    def partition_sql(self) -> str:
+        return f"int(coalesce({self.partitioning}, 0))"
+
+    def with_folders(self, folders: Iterable[str]) -> StoredTable:
+        return replace(self, folders=sorted(folders))
+
+    def in_partitions(self, numbers: Collection[int]) -> StoredTable:
+        """The part of a partitioned table that lies in these partitions."""
+        names = {f"{PARTITION}={number}" for number in numbers}
+        return self.with_folders(path for path in self.folders if path.rpartition("/")[2] in names)
 
     def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those with the distinct keys in another frame.
-
-        Those are picked right at the scans, so that a micro-batch never shuffles a whole table.
-        """
-
-        def picked(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "left_semi").selectExpr(*rows.columns)
-
-        if len(self.folders) <= 1 or not self.keys:
-            return picked(self.read_versions(spark))
-        first, later = spark.read.schema(ddl(self.columns)).parquet(self.folders[0]), self._later(spark, 1)
-        return spark.sql(self._current_sql("{first}", "{later}"), first=picked(first), later=picked(later))
-
-    def read_versions(self, spark: SparkSession) -> DataFrame:
-        """All stored rows, including those that upserts have replaced. This is a plain scan."""
+        """The rows, or ``only`` those with the distinct keys in another frame, for which other partitions stay unread."""
+        if only is not None:
+            table = self
+            if self.key in only.columns and len(self.folders) > 1:
+                keys = only.selectExpr(f"try_cast({self.key} AS {self.columns[self.key]}) AS {self.key}")
+                table = self.in_partitions(keys.selectExpr(f"collect_set({self.partition_sql})").first()[0])
+            return lookup(table.read(spark), only, only.columns, "left_semi")
         if self.folders:
-            return spark.read.schema(ddl(self.columns)).parquet(*self.folders)
-        blank = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
-        return spark.sql(f"SELECT {blank} WHERE false")
-
-    def read_from(self, spark: SparkSession, start: int) -> DataFrame:
-        """The rows of one folder that could stand in for all folders from ``start`` on."""
-        if start == 0:
-            return self.read(spark)
-        later = self._later(spark, start)
-        return spark.sql(self._newest_sql("later", "{later}"), later=later) if self.keys else later
+            return spark.read.schema(ddl(self.columns)).parquet(*self.folders, recursiveFileLookup=not self.borrowed)
+        return spark.sql(self.view_sql())
 
     def view_sql(self) -> str:
         """:meth:`read` as the statement of a catalog view."""
-        first, *others = [f"parquet.`{path.replace('`', '``')}`" for path in self.folders]
-        if not (self.keys and others):
-            return _union_sql(self.columns, [first, *others])
-        return self._current_sql(first, f"({_union_sql(self.columns | UPSERT_COLUMNS, others)})")
-
-    def _later(self, spark: SparkSession, start: int) -> DataFrame:
-        columns = self.columns | (UPSERT_COLUMNS if self.keys else {})
-        return spark.read.schema(ddl(columns)).parquet(*self.folders[start:])
-
-    def _current_sql(self, first: str, later: str) -> str:
-        columns = ", ".join(self.columns)
-        versions = f"(SELECT {columns}, false AS _removed, 0L AS _commit FROM {first} UNION ALL SELECT * FROM later)"
-        return f"SELECT {columns} FROM ({self._newest_sql(versions, later)}) WHERE NOT _removed"
-
-    def _newest_sql(self, versions: str, later: str) -> str:
-        """The ``versions`` that no upsert in ``later`` supersedes. A reader's filters pass through to the scans."""
-        same_key = " AND ".join(f"later.{key} = versions.{key}" for key in self.keys)
-        return f"""
-            WITH later AS (SELECT * FROM {later})
-            SELECT * FROM {versions} AS versions
-            LEFT ANTI JOIN later ON {same_key} AND later._commit > versions._commit"""
-
-
-def _union_sql(columns: Iterable[str], relations: Iterable[str]) -> str:
-    listed = ", ".join(columns)
-    return " UNION ALL ".join(f"SELECT {listed} FROM {relation}" for relation in relations)
+        blank = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        scans = [f"SELECT {', '.join(self.columns)} FROM parquet.`{path.replace('`', '``')}`" for path in self.folders]
+        return " UNION ALL ".join(scans) or f"SELECT {blank} WHERE false"

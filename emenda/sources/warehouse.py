@@ -1,10 +1,9 @@
-"""The stored tables of one namespace, on plain Parquet.
+"""The stored tables of one namespace: partitioned Parquet, and one pointer that says which folders are current.
 
-Parquet tables have no ``MERGE`` and cannot be overwritten while they are read. So a job writes what it has
-computed into new folders, and then publishes them all at once by adding a numbered file that lists the folders
-of every table. A job that stops before that has changed nothing; of two jobs that race for a table, the second
-fails. Published folders are never changed or deleted. After each commit the catalog is pointed at the new
-folders, so SQL users find every table under ``catalog.schema.name``.
+Parquet cannot be overwritten while it is read, and a job must publish its rows together with its ledger and side
+outputs. So Spark writes the partitions that a job changes into new folders, and one small pointer file then publishes
+them all. A job that stops before that has changed nothing. The catalog follows the pointer, so SQL users find every
+table under ``catalog.schema.name``.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass
@@ -21,25 +20,24 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from emenda.model.spec import check_identifier
+from emenda.plans.keyed import lookup
 from emenda.plans.staging import staging_scope
 from emenda.sources.catalog import Namespace
 from emenda.sources.folders import Folder
-from emenda.sources.stored_table import StoredTable
+from emenda.sources.stored_table import PARTITION, StoredTable
 
 log = logging.getLogger(__name__)
 
-# A table with more folders than this has its newest ones merged.
-MAX_FOLDERS = 12
 PARALLEL_WRITES = 4
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another run changed a table after this one had begun. Nothing was published; run again."""
+    """Another run got in the way of this one. Nothing was published; run again."""
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables of a namespace as one commit left them."""
+    """All tables of a namespace as one pointer lists them."""
 
     spark: SparkSession
     version: int
@@ -66,26 +64,18 @@ class Warehouse:
         self.spark = spark
         self.namespace = Namespace(spark, catalog, schema)
         self.root = self.namespace.create(location)
-        self._commits = self.root / "_commits"
+        self._pointers = self.root / "_published"
         self._data = self.root / "_data"
         self._latest = Snapshot(spark, 0, {})
         self._expose(self.snapshot().tables)
 
     def snapshot(self) -> Snapshot:
-        """The newest commit. Commits are numbered without gaps, so it is found by doubling steps."""
-        known = self._latest
-        version, step = known.version, 1
-        while step:
-            if (self._commits / f"{version + step}.json").exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version == known.version:
-            return known
-        listed = json.loads(self._commits.read_text(f"{version}.json"))
-        newest = Snapshot(self.spark, version, {name: StoredTable(**table) for name, table in listed.items()})
-        self._latest = newest
-        return newest
+        """The tables of the newest pointer. Pointers are numbered, since no file can safely be replaced in place."""
+        version = self._pointers.last_number(self._latest.version, ".json")
+        if version != self._latest.version:
+            listed = json.loads(self._pointers.read_text(f"{version}.json"))
+            self._latest = Snapshot(self.spark, version, {name: StoredTable(**table) for name, table in listed.items()})
+        return self._latest
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -115,51 +105,49 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders that no table lists. They can go once the jobs and readers that are running now have ended."""
-        written = [folder.path for table in self._data.children() for folder in table.children()]
-        return sorted(set(written) - {path for table in self.snapshot().tables.values() for path in table.folders})
+        used = {path for table in self.snapshot().tables.values() for path in table.folders}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        written = [write.children(f"{PARTITION}=") if write.path in partly_used else [write] for write in self._data.children("w")]
+        return sorted({folder.path for folders in written for folder in folders} - used)
 
     def _publish(self, before: Snapshot, changed: Mapping[str, StoredTable]) -> None:
-        head = before
-        while True:
-            listed = {name: asdict(table) for name, table in {**head.tables, **changed}.items()}
-            if self._commits.create_text(f"{head.version + 1}.json", json.dumps(listed, indent=1)):
-                return
-            head = self.snapshot()
-            if overtaken := [name for name in changed if head.tables.get(name) != before.tables.get(name)]:
-                raise ConcurrentWriteError(f"another run has written {', '.join(overtaken)}")
+        """A table has one writer at a time. A job that finds that rule broken fails, and never undoes the other."""
+        head = self.snapshot()
+        listed = json.dumps({name: asdict(table) for name, table in {**head.tables, **changed}.items()})
+        is_overtaken = any(head.tables.get(name) != before.tables.get(name) for name in changed)
+        if is_overtaken or not self._pointers.create_text(f"{head.version + 1}.json", listed):
+            raise ConcurrentWriteError(f"another run published while this one wrote {', '.join(changed)}")
 
     def _expose(self, tables: Mapping[str, StoredTable]) -> None:
-        """Point the catalog at ``tables``, and again at any that another run has moved on in the meantime."""
-        while tables:
-            with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-                list(pool.map(self.namespace.expose, tables.keys(), tables.values()))
-            newest = self.snapshot().tables
-            tables = {name: newest[name] for name, table in tables.items() if newest[name] != table}
+        with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+            list(pool.map(lambda name: self.namespace.expose(name, tables[name], self._data), tables))
 
 
 class Commit:
     """The writes of one job run. ``before`` holds the tables as the run found them.
 
-    Among the commits that write one table, a later one has a greater ``number``.
+    Among the commits that write one table, a later one has a greater ``number``. A table is partitioned by the first
+    of the ``keys`` that it is written with.
 
-    Writes start at once and run side by side. Each returns a future of the rows that it wrote, so later steps
-    can read them instead of computing them again.
+    Writes start at once and run side by side. Each returns a future of the rows that it was given, as written, so
+    later steps can read them instead of computing them again.
     """
 
     def __init__(self, before: Snapshot, data: Folder):
         self.before = before
         self.number = before.version + 1
         self.rows_written: dict[str, int] = {}
+        self._spark = before.spark
         self._data = data
         self._pool = ThreadPoolExecutor(PARALLEL_WRITES)
         self._folders: list[Folder] = []
         self._writes: dict[str, Future[DataFrame]] = {}
         self._changed: dict[str, StoredTable] = {}
 
-    def adopt(self, name: str, path: str, columns: Mapping[str, str]) -> None:
-        """Start a table from existing Parquet files, which are neither copied nor ever changed."""
-        folder = Folder(self.before.spark, path).qualified()
-        self._changed[check_identifier(name)] = StoredTable(dict(columns), [folder.path])
+    def borrow(self, name: str, path: str, columns: Mapping[str, str]) -> None:
+        """For trials: read someone else's Parquet files, unchecked and as a view, until the first write copies them."""
+        folder = Folder(self._spark, path).qualified()
+        self._changed[check_identifier(name)] = StoredTable(dict(columns), [folder.path], borrowed=True)
 
     def baseline(self, name: str, table: str) -> DataFrame:
         """The rows that ``table`` had when it was first asked for under ``name``. Nothing is copied."""
@@ -169,27 +157,33 @@ class Commit:
         self._changed[check_identifier(name)] = self.before.tables[table]
         return rows
 
-    def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> Future[DataFrame]:
         """Make ``rows`` the whole table."""
-        return self._start(name, StoredTable(dict(rows.dtypes)), rows)
+        return self._start(self._add, name, self._empty(dict(rows.dtypes), keys), rows)
 
-    def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Add ``rows`` to the table, creating it if absent."""
-        return self._start(name, self._to_extend(name, rows, []), rows)
+    def append(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> Future[DataFrame]:
+        """Add ``rows`` to the table, creating it if absent. No stored row is rewritten."""
+        table = self._to_extend(name, dict(rows.dtypes), keys)
+        if table.borrowed:
+            return self._start(self._rewrite, name, table, rows, keys, False)
+        return self._start(self._add, name, table, rows)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Future[DataFrame]:
-        """Replace or add one row per key; only these rows are written. A true ``_removed`` deletes the key."""
-        table = self._to_extend(name, rows.drop("_removed"), list(keys))
-        flag = [] if "_removed" in rows.columns else ["false AS _removed"]
-        changes = rows.selectExpr("*", *flag, f"{self.number}L AS _commit")
-        return self._start(name, table, changes if table.folders else changes.where("NOT _removed"))
+        """Let ``rows`` take the place of all stored rows with their keys; a true ``_removed`` only deletes those.
+
+        Only the partitions that hold one of the keys are rewritten.
+        """
+        table = self._to_extend(name, dict(rows.drop("_removed").dtypes), keys)
+        if table.folders:
+            return self._start(self._rewrite, name, table, rows, keys, True)
+        return self._start(self._add, name, table, _without_removals(rows))
 
     def finish(self) -> dict[str, StoredTable]:
         """Wait for all writes and return the tables that have changed."""
         self._pool.shutdown()
         for write in self._writes.values():
             write.result()
-        return self._changed
+        return {name: table for name, table in self._changed.items() if table != self.before.tables.get(name)}
 
     def abandon(self) -> None:
         """Remove the folders that this commit has made and will not publish."""
@@ -197,47 +191,56 @@ class Commit:
         for folder in self._folders:
             folder.remove()
 
-    def _to_extend(self, name: str, rows: DataFrame, keys: list[str]) -> StoredTable:
-        columns = dict(rows.dtypes)
-        table = self.before.tables.get(name, StoredTable(columns))
+    def _empty(self, columns: dict[str, str], keys: Sequence[str]) -> StoredTable:
+        return StoredTable.empty(self._spark, columns, keys[0] if keys else None)
+
+    def _to_extend(self, name: str, columns: dict[str, str], keys: Sequence[str]) -> StoredTable:
+        table = self.before.tables.get(name) or self._empty(columns, keys)
         if table.columns != columns:
             raise ValueError(f"{name} has the columns {table.columns}, not {columns}")
-        if len(table.folders) > 1 and table.keys != keys:
-            raise ValueError(f"{name} has been written with the keys {table.keys}, not {keys}")
-        return StoredTable(table.columns, table.folders, keys)
+        return table
 
-    def _start(self, name: str, table: StoredTable, rows: DataFrame) -> Future[DataFrame]:
+    def _start(self, write: Callable[..., DataFrame], name: str, *arguments) -> Future[DataFrame]:
         if check_identifier(name) in self._writes:
             raise ValueError(f"{name} is written twice in one commit")
-        in_callers_job_group = inheritable_thread_target(self.before.spark)(self._write)
-        self._writes[name] = self._pool.submit(in_callers_job_group, name, table, rows)
+        in_callers_job_group = inheritable_thread_target(self._spark)(write)
+        self._writes[name] = self._pool.submit(in_callers_job_group, name, *arguments)
         return self._writes[name]
 
-    def _write(self, name: str, table: StoredTable, rows: DataFrame) -> DataFrame:
-        folder = self._new_folder(name)
-        self.rows_written[name] = folder.write(rows, {"written": "count(*)"})["written"]
-        if table.folders and not self.rows_written[name]:
+    def _add(self, name: str, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Make the table its present folders and new ones that hold ``rows``."""
+        folder, placed = self._new_folder(), rows.selectExpr("*", f"{table.partition_sql} AS {PARTITION}")
+        placed = placed.hint("rebalance", PARTITION) if table.is_hashed else placed
+        written = folder.write(placed, {"rows": "count(*)"}, partition_by=[PARTITION])["rows"]
+        self.rows_written.setdefault(name, written)
+        added = [partition.path for partition in folder.children(f"{PARTITION}=")]
+        if not added:
             folder.remove()
-            return table.with_folders().read(self.before.spark)
-        self._changed[name] = self._compacted(name, table.with_folders(*table.folders, folder.path))
-        return table.with_folders(folder.path).read(self.before.spark)
-
-    def _compacted(self, name: str, table: StoredTable) -> StoredTable:
-        """Merge the newest folders, going back only as far as they outweigh the next older one.
-
-        A large table is thus rewritten when its changes have grown as large as itself, not every few commits.
-        """
-        if len(table.folders) <= MAX_FOLDERS:
-            return table
-        sizes = [Folder(self.before.spark, path).size() for path in table.folders]
-        start = len(sizes) - 2
-        while start and sizes[start - 1] <= sum(sizes[start:]):
-            start -= 1
-        merged = self._new_folder(name)
-        merged.write(table.read_from(self.before.spark, start), {})
-        return table.with_folders(*table.folders[:start], merged.path)
-
-    def _new_folder(self, name: str) -> Folder:
-        folder = self._data / name / f"{self.number}-{uuid.uuid4().hex[:12]}"
+        self._changed[name] = table.with_folders([*table.folders, *added])
+        return table.with_folders(added).read(self._spark)
+
+    def _rewrite(self, name: str, table: StoredTable, rows: DataFrame, keys: Sequence[str], by_key: bool) -> DataFrame:
+        """Write the touched partitions anew. That is all of a table that is not yet partitioned by these keys."""
+        layout = table if keys and table.key == keys[0] else self._empty(table.columns, keys)
+        folder = self._new_folder()
+        found = folder.write(rows, {"rows": "count(*)", "partitions": f"collect_set({layout.partition_sql})"})
+        self.rows_written[name] = found["rows"]
+        if not found["rows"]:
+            folder.remove()
+            return table.with_folders([]).read(self._spark)
+        changes = self._spark.read.schema(rows.schema).parquet(folder.path)
+        touched = table.in_partitions(found["partitions"]) if layout is table else table
+        kept = touched.read(self._spark)
+        kept = lookup(kept, changes.select(*keys), keys, "left_anti") if by_key else kept
+        untouched = layout.with_folders(set(table.folders) - set(touched.folders))
+        self._add(name, untouched, kept.unionByName(_without_removals(changes)))
+        return changes.drop("_removed")
+
+    def _new_folder(self) -> Folder:
+        folder = self._data / f"w{self.number}-{uuid.uuid4().hex[:8]}"
         self._folders.append(folder)
         return folder
+
+
+def _without_removals(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _removed").drop("_removed") if "_removed" in rows.columns else rows

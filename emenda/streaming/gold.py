@@ -10,7 +10,7 @@ from emenda.model.spec import ObjectType
 from emenda.operators import history
 from emenda.plans.keyed import aggregate
 from emenda.plans.staging import stage
-from emenda.sources.warehouse import Commit, Warehouse
+from emenda.sources.warehouse import Commit, Snapshot, Warehouse
 from emenda.streaming.runner import start_stream
 
 
@@ -28,11 +28,7 @@ def stream_gold(
     got in both feeds to ``<type>_live_gold_progress``.
     """
     stored, inputs = spec.table("live_gold"), spec.table("live_gold_inputs")
-    with warehouse.commit() as first_start:
-        if inputs not in first_start.before:
-            snapshot = history.starting_versions(durable_layer(first_start.before, spec))
-            states = first_start.replace(inputs, history.newest_versions(spec, snapshot))
-            first_start.replace(stored, history.objects_of(spec, states.result()))
+    _build_if_absent(warehouse, spec)
 
     def apply_batch(commit: Commit, versions: DataFrame) -> None:
         refresh_no = f"{commit.number}L"
@@ -56,10 +52,21 @@ def stream_gold(
 
 
 def refresh_gold(warehouse: Warehouse, spec: ObjectType, source_feed: DataFrame, edit_feed: DataFrame) -> DataFrame:
-    """Catch up with the feed files that no earlier run has read, and return the objects that this changed."""
-    since = warehouse.snapshot().version
+    """Catch up with the feed files that no earlier run has read, and return the objects that differ from before."""
+    before = _build_if_absent(warehouse, spec)
     stream_gold(warehouse, spec, source_feed, edit_feed).awaitTermination()
-    tables = warehouse.snapshot()
-    no_changes = tables.read(spec.table("live_gold")).selectExpr("'' AS change_type", "*", "0L AS refresh_no")
-    changes = tables.read_or_empty(spec.table("live_gold_changes"), no_changes)
-    return changes.where(f"refresh_no > {since}").drop("refresh_no")
+    after, inputs = warehouse.snapshot(), spec.table("live_gold_inputs")
+    no_changes = after.read(inputs).selectExpr(*spec.keys, "0L AS refresh_no")
+    changes = after.read_or_empty(spec.table("live_gold_changes"), no_changes)
+    touched = changes.where(f"refresh_no > {before.version}").select(*spec.keys).distinct()
+    states = (tables.read(inputs, only=touched) for tables in (before, after))
+    return history.object_changes(spec, history.advanced_states(spec, *states))
+
+
+def _build_if_absent(warehouse: Warehouse, spec: ObjectType) -> Snapshot:
+    with warehouse.commit() as commit:
+        if spec.table("live_gold") not in commit.before:
+            snapshot = history.starting_versions(durable_layer(commit.before, spec))
+            states = commit.replace(spec.table("live_gold_inputs"), history.newest_versions(spec, snapshot), spec.keys)
+            commit.replace(spec.table("live_gold"), history.objects_of(spec, states.result()), spec.keys)
+    return warehouse.snapshot()

@@ -2,8 +2,8 @@
 
 ``<type>_journal`` holds every request with its outcome and the edit row that it found. When a late request comes, its
 key is wound back to the row that the next request found, and only the requests from there on are judged again. So a
-batch costs its own size plus its lateness, however long a key's history is. Winding back assumes that no other job has
-written the key's edit row in the meantime.
+batch costs its own size plus its lateness, however long a key's history is. What another job, such as a bulk edit
+or a cascade, has written to the key's row in the meantime is kept: it counts as later than any late request.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from emenda.jobs.tables import narrow_layer
 from emenda.model.spec import ObjectType
 from emenda.operators.layer import state_of
 from emenda.operators.outcomes import IS_ACCEPTED, outcome_of, refusal_columns, with_state
-from emenda.operators.patches import with_row_after, with_row_before
+from emenda.operators.patches import changed_edits, with_row_after, with_row_before
 from emenda.plans.keyed import aggregate, lookup, union_all, within_range
 from emenda.plans.staging import stage, stage_measured
 from emenda.plans.timeline import Timeline
@@ -27,7 +27,8 @@ def requests_to_judge(
     """The new requests, and the journal's requests that come after a new or a ``doubtful`` one of their key."""
     keys, journal = spec.keys, spec.table("journal")
     row_type = ",".join(f"{name}:{kind}" for name, kind in spec.hot_columns.items() if name not in keys)
-    arrived = stage(validated.selectExpr("*", "false AS _is_rerun", f"CAST(NULL AS struct<{row_type}>) AS _before"))
+    unjudged = ["false AS _is_rerun", f"CAST(NULL AS struct<{row_type}>) AS _before", "string(NULL) AS outcome"]
+    arrived = stage(validated.selectExpr("*", *unjudged))
     if journal not in tables:
         return arrived
     past = tables.read(journal)
@@ -48,17 +49,20 @@ def judge_and_store(
     """
     keys = spec.keys
     timeline = Timeline.of(requests, keys, "seq")
-    due, in_source = requests.drop("_before"), "source IS NOT NULL"
+    due, in_source = requests.drop("_before", "outcome"), "source IS NOT NULL"
     if presence is not None:
         due, in_source = lookup(due, presence, [*keys, "ts"]), f"coalesce(in_source, {in_source})"
-    started = timeline.attach(due, _starting_rows(commit.before, spec, requests))
+    starts = _starting_rows(commit.before, spec, requests)
+    started = timeline.attach(due, starts.drop("_current"))
     start = state_of(in_source, "_stored IS NOT NULL", "_stored.is_new", "_stored.is_deleted")
     judged = with_state(spec, started.selectExpr("*", f"{start} AS _start"), timeline)
     judged = with_row_before(spec, judged.selectExpr("*", f"{outcome_of(spec)} AS outcome"), timeline)
-    entries = judged.selectExpr(*requests.columns, "_state", "outcome", "source")
+    entries = judged.selectExpr(*requests.columns, "_state", "source")
     entries = with_row_after(spec, commit.upsert(spec.table("journal"), entries, ["seq"]).result())
 
     final = aggregate(entries.where(f"{IS_ACCEPTED} OR _is_rerun"), keys, _row="max_by(_after, seq)")
+    if spec.table("journal") in commit.before:
+        final = _with_outside_changes(spec, final, starts, requests.where("_is_rerun"))
     commit.upsert(spec.hot_table, final.selectExpr(*keys, "_row.*", "_row IS NULL AS _removed"), keys)
     refused = entries.where(f"NOT {IS_ACCEPTED} OR _is_rerun")
     refused = refused.selectExpr(*refusal_columns(spec), f"{IS_ACCEPTED} AS _removed")
@@ -67,7 +71,7 @@ def judge_and_store(
 
 
 def _starting_rows(tables: Snapshot, spec: ObjectType, requests: DataFrame) -> DataFrame:
-    """Per key: its ``source`` row, and the edit row that is ``_stored`` before the first of its ``requests``."""
+    """Per key: its ``source`` row, its ``_current`` edit row, and the one ``_stored`` before its ``requests``."""
     keys = spec.keys
     named = aggregate(
         requests, keys, _rewound="bool_or(_is_rerun)", _found="min_by(_before, IF(_is_rerun, seq, NULL))"
@@ -76,4 +80,32 @@ def _starting_rows(tables: Snapshot, spec: ObjectType, requests: DataFrame) -> D
     current = layer.edits.selectExpr(*keys, f"{struct_of(c for c in spec.hot_columns if c not in keys)} AS _current")
     source = layer.mirror().selectExpr(*keys, f"{struct_of(spec.object_columns)} AS source")
     joined = named.join(current, keys, "left").join(source, keys, "left")
-    return joined.selectExpr(*keys, "source", "IF(_rewound, _found, _current) AS _stored")
+    return joined.selectExpr(*keys, "source", "_current", "IF(_rewound, _found, _current) AS _stored")
+
+
+def _with_outside_changes(spec: ObjectType, final: DataFrame, starts: DataFrame, rewound: DataFrame) -> DataFrame:
+    """Lay over each replayed ``_row`` the columns in which the current row is not as the journal had left it."""
+    keys, columns = spec.keys, [name for name in spec.hot_columns if name not in spec.keys]
+    stored = starts.where("_stored IS NOT NULL").select(*keys, "_stored.*")
+    left = changed_edits(spec, stored, rewound).selectExpr(*keys, f"{struct_of(columns)} AS _left")
+    rows = final.join(starts, keys).join(left, keys, "left").withColumn("_left", F.coalesce("_left", "_stored"))
+
+    def same(a: str, b: str) -> str:
+        """Maps can only be compared as text."""
+        has_maps = any("map<" in kind for kind in spec.hot_columns.values())
+        return f"to_json(array({a})) = to_json(array({b}))" if has_maps else f"{a} <=> {b}"
+
+    def merged(name: str) -> str:
+        if name in ("editor", "updated_at"):
+            return f"IF(_row IS NULL OR _current.updated_at > _row.updated_at, _current.{name}, _row.{name})"
+        old, now, replayed = (f"{row}.{name}" for row in ("_left", "_current", "_row"))
+        if name in ("is_new", "is_deleted"):
+            old, now, replayed = (f"({flag} IS TRUE)" for flag in (old, now, replayed))
+        return f"IF({same(now, old)}, {replayed}, {now})"
+
+    both = struct_of(f"{merged(name)} AS {name}" for name in columns)
+    row = f"""
+        CASE WHEN {same("_current", "_left")} THEN _row
+             WHEN {same("_row", "_left")} OR coalesce(_row, _current) IS NULL THEN _current
+             ELSE {both} END"""
+    return rows.selectExpr(*keys, f"{row} AS _row")

@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from emenda.functions.times import BRIDGE_INTERVAL
 from emenda.jobs.feeds import advance_mirror, create_mirror
 from emenda.jobs.tables import narrow_layer
-from emenda.model.spec import ObjectType
+from emenda.model.spec import Action, ObjectType
 from emenda.operators.feeds import presence_at, presence_changes
 from emenda.operators.layer import Layer
-from emenda.operators.links import end_column
 from emenda.operators.outcomes import IS_ACCEPTED, check_targets
 from emenda.operators.traffic import request_rates, windowed_requests
 from emenda.operators.validation import validate_actions
@@ -31,16 +30,20 @@ def stream_actions(
     requests: DataFrame,
     targets: Sequence[ObjectType] = (),
     every: timedelta | None = None,
+    actions: Sequence[Action] | None = None,
 ) -> StreamingQuery:
     """Apply requests on objects or links to the hot store as they arrive. New links must end in the ``targets``.
 
+    ``actions`` are by default create, edit, revert and delete; add ``spec.link_actions()`` for many-to-one links.
     ``<type>_action_results`` gets the object as it looks right after each accepted request, and
     ``<type>_refused_requests`` gets the others. Both are corrected when a late request changes what later ones did.
     """
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        ends = [_named_end(commit.before, spec, target, batch) for target in targets]
-        validated = check_targets(spec, validate_actions(spec, batch), ends)
+        validated = validate_actions(spec, batch, actions)
+        if targets:
+            validated = stage(validated)
+            validated = check_targets(spec, validated, [_named(commit.before, spec, end, validated) for end in targets])
         entries = judge_and_store(commit, spec, requests_to_judge(commit.before, spec, validated))
         commit.upsert(spec.table("action_results"), _objects_after(spec, entries), ["seq"])
 
@@ -68,7 +71,7 @@ def stream_live_overlay(
         tables = commit.before
         feed, sent = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("change", "request"))
         advance_mirror(commit, spec, feed)
-        changes = commit.append(presence, presence_changes(spec, feed)).result()
+        changes = commit.append(presence, presence_changes(spec, feed), spec.keys).result()
         due = requests_to_judge(tables, spec, validate_actions(spec, sent), _overtaken_requests(tables, spec, changes))
         all_changes = changes.unionByName(tables.read_or_empty(presence, changes))
         judge_and_store(commit, spec, due, stage(presence_at(spec, due, all_changes)))
@@ -103,20 +106,18 @@ def stream_request_rates(
     return start_stream(warehouse, spec.table("request_rates"), requests, apply_batch, every)
 
 
-def _named_end(tables: Snapshot, link: ObjectType, end: ObjectType, batch: DataFrame) -> Layer:
-    """The objects at one end of a link type that a batch of requests names."""
-    named = batch.select(end_column(link, end)).toDF(*end.keys).distinct()
-    return narrow_layer(tables, end, end.hot_table, named)
+def _named(tables: Snapshot, spec: ObjectType, target: ObjectType, requests: DataFrame) -> Layer:
+    """The objects of the type ``target`` that a batch of validated requests points at."""
+    pointers = [prop.name for prop in spec.of_kind("key", "link") if prop.target == target.name]
+    named = requests.select(F.explode(F.array(*pointers))).toDF(*target.keys).distinct()
+    return narrow_layer(tables, target, target.hot_table, named)
 
 
 def _overtaken_requests(tables: Snapshot, spec: ObjectType, changes: DataFrame) -> DataFrame | None:
-    """The judged requests that are no earlier than a newly arrived change of their key.
-
-    A request's key and time are the same in all its journal entries, so these need not be reduced to the newest.
-    """
+    """The judged requests that are no earlier than a newly arrived change of their key."""
     if spec.table("journal") not in tables:
         return None
-    judged = tables.tables[spec.table("journal")].read_versions(tables.spark)
+    judged = tables.read(spec.table("journal"))
     recent = judged.where(F.col("ts") >= changes.selectExpr("min(instant)").scalar())
     changed_at = aggregate(changes, spec.keys, _changed_at="min(instant)")
     return lookup(recent, changed_at, spec.keys, "inner").where("ts >= _changed_at")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from emenda.jobs.feeds import advance_mirror, create_mirror
-from emenda.jobs.ingest import quarantine
+from emenda.jobs.ingest import append_lines
 from emenda.model.spec import ObjectType
-from emenda.operators.ingest import append_rows, check_lines
-from emenda.plans.keyed import within_range
+from emenda.operators.ingest import check_lines
 from emenda.sources.warehouse import Commit, Warehouse
 from emenda.streaming.runner import start_stream
 
@@ -33,16 +32,8 @@ def stream_ingest(
 
     If the type has a source table, the same commit appends the rows there too, so the reconciled views show them.
     """
-    ingested = spec.table("ingested")
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        lines = check_lines(spec, batch, "append")
-        quarantine(commit, spec, lines)
-        rows = append_rows(spec, lines)
-        if ingested in commit.before:
-            rows = rows.join(within_range(commit.before.read(ingested), lines, "line_id"), "line_id", "left_anti")
-        appended = commit.append(ingested, rows)
-        if spec.source_table in commit.before:
-            commit.append(spec.source_table, appended.result().drop("line_id"))
+        append_lines(commit, spec, check_lines(spec, batch, "append"))
 
     return start_stream(warehouse, spec.table("ingest"), extract, apply_batch, every)

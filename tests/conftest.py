@@ -30,8 +30,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample() -> Tables:
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_if_any() -> Tables | None:
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01") if "TEST_DATA_DIR" in os.environ else None
+
+
+@pytest.fixture(scope="session")
+def sample(sample_if_any) -> Tables:
+    return sample_if_any or pytest.skip("TEST_DATA_DIR does not name the sample tables")
 
 
 @pytest.fixture(scope="session")

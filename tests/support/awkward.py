@@ -65,6 +65,19 @@ OP_WEIGHTS = {
     "search": 3,
     "EDIT": 1,
 }
+# Fields of project requests as JSON text. The first two of each are valid.
+PROJECT_FIELDS = {
+    "projectName": ['" Apex "', '"B"', '" "', "7"],
+    "spent": ["10", "-1.005", '"1"', "null"],
+    "priority": ["3", "-2147483648", "2147483648", "1.0", "1e1", '"3"', "null"],
+    "budget": ["999999999999.994", "1.5e-2", "999999999999.995", '"5"', "true"],
+    "progress": ["0.25", "1", "1e999", '"0.5"'],
+    "isBillable": ["true", "false", '"true"', "0"],
+    "dueAt": ['"2026-03-01T23:59:59Z"', '"2024-02-29T00:00:00Z"', '"2026-03-01T24:00:00Z"', '"2026-03-01 10:00:00"'],
+    "tags": ["[]", r'["a", null, "7", "\"\u00e9"]', "[7]", '[["a"]]', '"a"', "null"],
+    "site": ["{}", '{"city": 1, "city": "Umea", "floorNo": 2, "x": [1]}', '{"floorNo": 1.5}', '{"city": null}', "[]"],
+}
+PROJECT_OP_WEIGHTS = {"create": 4, "edit": 12, "revert": 4, "clear": 3, "delete": 0.4, "set_lead": 4, "get": 1}
 TERMS = [None, " ", "lab", " LAB", "_", "%", "r\\_d", "r_d", "100\\", "\\desk", "v%e", "EMP-1", "É", "nothing", "a\\\\"]
 
 
@@ -103,6 +116,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for tier in ("hot", "durable", "other")
             for pair in dice.sample(pairs, 20)
         ],
+        "project_requests": dice.with_copies([dice.project_request(number) for number in range(400)]),
+        "project_extract": dice.with_copies(
+            [
+                dice.project(dice.hot([*PROJECTS, "app-1", "", None]))
+                | dice.pick(0, run_id=["r1", "r2"], batch_ts=[at(-3), at(9)])
+                | {"line_id": number}
+                for number in range(50)
+            ]
+        ),
     }
 
 
@@ -219,3 +241,23 @@ class _Dice(Random):
         is_careful = self.random() < 0.6
         fields = [name for name in OP_FIELDS.get(op, ()) if self.random() < (0.95 if op == "create" else 0.75)]
         return json.dumps({name: self.choice(FIELD_VALUES[name][: 4 if is_careful else None]) for name in fields})
+
+    def project_request(self, number):
+        op = self.choices(list(PROJECT_OP_WEIGHTS), list(PROJECT_OP_WEIGHTS.values()))[0]
+        made = [f"app-{n}" for n in range(8)]
+        key = self.choice(made) if op == "create" else (self.choice if op == "delete" else self.hot)(PROJECTS + made)
+        if op in ("revert", "clear"):
+            fields = {"property": json.dumps(self.choice(["leadEmployeeId", "parentProjectId", *PROJECT_FIELDS]))}
+        elif op == "set_lead":
+            fields = {"leadEmployeeId": json.dumps(self.choice([*EMPLOYEES[:14], 7, None]))}
+        else:
+            names = [name for name in PROJECT_FIELDS if self.random() < (0.8 if op == "create" else 0.25)]
+            fields = {name: self.choice(PROJECT_FIELDS[name][: self.choice([2, 2, 2, None])]) for name in names}
+        body = "{" + ", ".join(f'"{name}": {value}' for name, value in fields.items()) + "}"
+        return {
+            "seq": 3 * number,
+            "ts": at(number // 50 + self.randrange(3)),
+            "op": op,
+            "project_id": self.or_null(key, 0.02),
+            "body": body if self.random() < 0.95 else self.choice(ODD_BODIES),
+        } | self.pick(0.4, email=["ada@example.com", ""], user_name=["bo"])

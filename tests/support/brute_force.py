@@ -6,6 +6,7 @@ from itertools import count, groupby
 
 from emenda.queries.common_sql import PROJECTS
 from emenda.queries.links_sql import LIVE_LINKS
+from tests.support.project_service import PROJECT_OPS, ProjectService, shown
 from tests.support.service import ACCEPTED, LINK_OPS, OBJECT_OPS, PROPERTIES, Service, requests_in_order
 from tests.support.tables import Tables
 
@@ -79,8 +80,8 @@ def stream_actions(tables: Tables):
     for request in requests_in_order(tables, OBJECT_OPS):
         if service.handle(request) in ACCEPTED:
             row = service.employees[request["employee_id"]]
-            shown = reconcile(greatest(upstream[request["employee_id"]], "_etl_ts"), row)
-            yield request | {"editor": row["editor"], "visible": bool(shown)} | (shown or dict.fromkeys(PROPERTIES))
+            seen = reconcile(greatest(upstream[request["employee_id"]], "_etl_ts"), row)
+            yield request | {"editor": row["editor"], "visible": bool(seen)} | (seen or dict.fromkeys(PROPERTIES))
 
 
 def stream_live_overlay(tables: Tables):
@@ -92,8 +93,8 @@ def stream_live_overlay(tables: Tables):
         service.handle(request)
     for key in {*snapshot, *feed, *service.employees}:
         edit = service.employees.get(key)
-        if shown := reconcile(source_row(snapshot[key], feed[key], DUSK), edit):
-            yield shown | {"employee_id": key, "object_origin": origin(edit)}
+        if seen := reconcile(source_row(snapshot[key], feed[key], DUSK), edit):
+            yield seen | {"employee_id": key, "object_origin": origin(edit)}
 
 
 def batches_in_order(tables: Tables) -> list[list[dict]]:
@@ -184,3 +185,107 @@ def link_components(tables: Tables):
         sizes = {"component_employees": len(nodes) - len(projects), "component_projects": len(projects)}
         for kind, key in nodes:
             yield {"object_type": kind, "object_id": key, "component_id": min(projects)} | sizes
+
+
+def bridged(durable: dict, hot: dict, copied_at: str = "updated_at") -> dict:
+    def is_newer(key, row):
+        known = durable.get(key, {}).get(copied_at)
+        return known is None or row["updated_at"] is not None and row["updated_at"] > known
+
+    return durable | {key: row for key, row in hot.items() if is_newer(key, row)}
+
+
+def link_tier(tables: Tables, tier: str) -> dict:
+    return {(row["employee_id"], row["project_id"]): row for row in tables["assignment_edits"] if row["tier"] == tier}
+
+
+def stream_department_links(tables: Tables):
+    stored = served(tables, (*OBJECT_OPS, "set_department", "revert_department"))[0].employees
+    upstream = grouped(tables["employee_base"], "employee_id")
+    departments = {row["department_id"]: row for row in tables["departments"] if not row["is_deleted"]}
+    for key in {*stored, *upstream}:
+        if employee := reconcile(greatest(upstream[key], "_etl_ts"), stored.get(key)):
+            department, row = departments.get(employee["department_id"], {}), stored.get(key, {})
+            employee |= {name: department.get(name) for name in ("department_name", "cost_center")}
+            yield employee | {"employee_id": key, "editor": row.get("editor"), "updated_at": row.get("updated_at")}
+
+
+def graph_write_path(tables: Tables):
+    service, upstream = Service(tables), grouped(tables["assignment_base"], "employee_id", "project_id")
+    for request in requests_in_order(tables, OBJECT_OPS + LINK_OPS):
+        if service.handle(request) == "deleted" and request["op"] == "delete":
+            for project in {pair[1] for pair in (*upstream, *service.links) if pair[0] == request["employee_id"]}:
+                service.handle(request | {"op": "unlink", "project_id": project})
+    durable = {row["employee_id"]: row for row in tables["employee_app_changes"]}
+    employees, links = bridged(durable, service.employees, "src_updated_at"), bridged(link_tier(tables, "durable"), service.links)
+    for pair in {*upstream, *links}:
+        row, link = links.get(pair, {}), reconcile(greatest(upstream[pair], "_etl_ts"), links.get(pair), ("role", "start_date"))
+        has_ends = service.is_visible(employees, pair[0]) and pair[1] in service.projects
+        yield (link or {"role": None, "start_date": None}) | {
+            "employee_id": pair[0],
+            "project_id": pair[1],
+            "state": "unlinked" if link is None else "live" if has_ends else "dangling",
+            "editor": row.get("editor"),
+            "src_updated_at": row.get("updated_at"),
+        }
+
+
+def link_purge_edits(tables: Tables):
+    def kind(row):
+        tests = row and {"tombstone": row["is_deleted"], "created": row["is_new"], "overriding": overrides(row), "empty": True}
+        return row and next(name for name, holds in tests.items() if holds)
+
+    def overrides(row):
+        return {(name, row[name]) for name in ("role", "start_date") if row and row[name] is not None}
+
+    upstream = grouped(tables["assignment_base"], "employee_id", "project_id")
+    tiers = link_tier(tables, "hot"), link_tier(tables, "durable")
+    for pair in {*tiers[0], *tiers[1]}:
+        hot, durable = (tier.get(pair) for tier in tiers)
+        rebuilt = {name: durable and durable[name] for name in ("role", "start_date", "is_new", "is_deleted", "editor")}
+        rebuilt["updated_at"] = durable and (durable["updated_at"] or durable["synced_at"])
+        is_known = hot and kind(durable) == "empty" and (durable["updated_at"] or DAWN) >= (hot["updated_at"] or DUSK)
+        reasons = {"keep_state": kind(hot) != "empty", "keep_no_source": not upstream[pair], "keep_unpropagated": not is_known}
+        recoveries = {"lost": not durable, "extra": not hot, "intact": hot and rebuilt.items() <= hot.items()}
+        yield rebuilt | {
+            "employee_id": pair[0],
+            "project_id": pair[1],
+            "hot_kind": kind(hot),
+            "durable_kind": kind(durable),
+            "redundant_overrides": len(overrides(hot) & overrides(greatest(upstream[pair], "_etl_ts"))),
+            "decision": hot and next((name for name, holds in reasons.items() if holds), "purged"),
+            "recovery": next((name for name, holds in recoveries.items() if holds), "differs"),
+        }
+
+
+def replay_project_actions(tables: Tables):
+    service = ProjectService(tables)
+    for request in requests_in_order(tables, PROJECT_OPS, "project_requests"):
+        service.handle(request)
+    return [row | {"null_overrides": sorted(set(row["null_overrides"] or ()) - {None})} for row in service.store.values()]
+
+
+def set_project_leads(tables: Tables, service: ProjectService | None = None):
+    service = service or ProjectService(tables, exclusive=True)
+    for request in requests_in_order(tables, (*PROJECT_OPS, "set_lead"), "project_requests"):
+        outcome, held_by = service.handle(request)
+        if request["op"] == "set_lead":
+            yield request | {"outcome": outcome, "lead_after": service.leads.get(request["project_id"]), "held_by": held_by}
+
+
+def project_layer_cycle(tables: Tables):
+    given, replayed = ProjectService(tables), {row["project_id"]: row for row in replay_project_actions(tables)}
+    lines = sorted(tables["project_extract"], key=lambda line: (line["batch_ts"], line["line_id"]))
+    source = given.source | {line["project_id"]: line for line in lines if line["project_id"]}
+    durable = bridged(given.store, replayed)
+    for key in {*source, *durable}:
+        if project := shown(source.get(key), durable.get(key)):
+            left = None if None in (project["budget"], project["spent"]) else project["budget"] - project["spent"]
+            yield project | {
+                "project_id": key,
+                "remaining_budget": left,
+                "is_over_budget": None if left is None else left < 0,
+                "tag_count": None if project["tags"] is None else len(project["tags"]),
+                "_etl_run_id": source.get(key, {}).get("run_id"),
+                "object_origin": origin(durable.get(key)),
+            }

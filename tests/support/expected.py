@@ -1,6 +1,8 @@
 """The ready-made queries, and everything that each one's result is held to."""
 
 from importlib import import_module
+from importlib.util import find_spec
+from pathlib import Path
 
 from emenda.queries import all_queries
 from tests.support import brute_force, estimates
@@ -8,10 +10,19 @@ from tests.support.tables import Tables, assert_same_rows
 
 QUERIES = all_queries()
 
+# The names and types of each query's columns.
+COLUMNS = dict(line.split(": ", 1) for line in Path(__file__).with_name("columns.txt").read_text().splitlines())
+
+
+def statement_of(name: str) -> str | None:
+    """The SQL that stands beside a query, if any."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
+
 
 def check_result(name: str, tables: Tables, rows: list[dict]) -> None:
     """Hold a query's rows to its SQL statement, its brute-force version and its accuracy, whichever it has."""
-    statement = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+    statement = statement_of(name)
     slow_version, check_accuracy = getattr(brute_force, name, None), getattr(estimates, name, None)
     assert statement or slow_version or check_accuracy, f"nothing says what {name} should return"
     if statement:

@@ -17,32 +17,32 @@ class Invalid(Exception):
     pass
 
 
-def requests_in_order(tables: Tables, ops) -> list[dict]:
-    once = {row["seq"]: row for row in tables["action_requests"] if row["op"] in ops}
+def requests_in_order(tables: Tables, ops, log: str = "action_requests") -> list[dict]:
+    once = {row["seq"]: row for row in tables[log] if row["op"] in ops}
     return [once[seq] for seq in sorted(once)]
 
 
-def _require(condition, name):
+def require(condition, name):
     if not condition:
         raise Invalid(name)
 
 
-def _body(request) -> dict:
+def parsed_body(request, parse_int=Decimal) -> dict:
     try:
-        body = json.loads(request["body"], parse_float=Decimal, parse_int=Decimal, parse_constant=int)
+        body = json.loads(request["body"], parse_float=Decimal, parse_int=parse_int, parse_constant=int)
     except (TypeError, ValueError):
         body = None
-    _require(isinstance(body, dict), "body")
+    require(isinstance(body, dict), "body")
     return body
 
 
-def _label(body, field):
-    _require(isinstance(body.get(field), str) and 1 <= len(body[field].strip()) <= 120, field)
+def label(body, field):
+    require(isinstance(body.get(field), str) and 1 <= len(body[field].strip()) <= 120, field)
     return body[field].strip()
 
 
 def _date(body, field):
-    _require(isinstance(body.get(field), str) and re.fullmatch(r"\d{4}-\d\d-\d\d", body[field]), field)
+    require(isinstance(body.get(field), str) and re.fullmatch(r"\d{4}-\d\d-\d\d", body[field]), field)
     try:
         return date.fromisoformat(body[field])
     except ValueError:
@@ -52,43 +52,48 @@ def _date(body, field):
 def _salary(value):
     if value is None or isinstance(value, str):
         text = (value or "").strip() or "0"
-        _require(re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", text), "salary")
+        require(re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", text), "salary")
         value = Decimal(text)
-    _require(isinstance(value, Decimal) and 0 <= value <= Decimal("9999999999.99"), "salary")
+    require(isinstance(value, Decimal) and 0 <= value <= Decimal("9999999999.99"), "salary")
     return value.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
+def stamp(request) -> dict:
+    editor = next(name for name in (request["email"], request["user_name"], "local-demo-user") if name is not None)
+    return {"editor": editor, "updated_at": request["ts"]}
+
+
 def written_values(request) -> dict:
     """The columns that a request sets, a revert setting one to null. Raises :class:`Invalid` with its first fault."""
     op, key = request["op"], request["employee_id"]
-    _require(key is not None and (op != "create" or key.startswith("app-")), "employee_id")
-    _require(op not in LINK_OPS or request["project_id"] is not None, "project_id")
+    require(key is not None and (op != "create" or key.startswith("app-")), "employee_id")
+    require(op not in LINK_OPS or request["project_id"] is not None, "project_id")
     if op in ("delete", "unlink"):
         return {"is_deleted": True}
     if op == "revert_department":
         return {"department_id": None}
-    body, values = _body(request), {}
+    body, values = parsed_body(request), {}
     if op in ("revert", "revert_link"):
         revertible = ["salary", "status"] if op == "revert" else ["role", "startDate"]
-        _require(body.get("property") in revertible, "property")
+        require(body.get("property") in revertible, "property")
         return {body["property"].replace("Date", "_date"): None}
     if op == "set_department":
-        _require(isinstance(body.get("departmentId"), str), "departmentId")
+        require(isinstance(body.get("departmentId"), str), "departmentId")
         return {"department_id": body["departmentId"]}
     if op == "create":
-        values = {"first_name": _label(body, "firstName"), "department": _label(body, "department")}
+        values = {"first_name": label(body, "firstName"), "department": label(body, "department")}
         values |= {"hire_date": _date(body, "hireDate"), "status": "active"}
     if op in OBJECT_OPS and "salary" in body:
         values["salary"] = _salary(body["salary"])
     if op in OBJECT_OPS and "status" in body:
-        _require(body["status"] in ["active", "on_leave", "terminated"], "status")
+        require(body["status"] in ["active", "on_leave", "terminated"], "status")
         values["status"] = body["status"]
     if op in LINK_OPS and "role" in body:
-        _require(isinstance(body["role"], str), "role")
+        require(isinstance(body["role"], str), "role")
         values["role"] = body["role"]
     if op in LINK_OPS and "startDate" in body:
         values["start_date"] = _date(body, "startDate")
-    _require(values or op == "link", "empty")
+    require(values or op == "link", "empty")
     return values
 
 
@@ -129,9 +134,8 @@ class Service:
                 return "conflict" if key in store else "not_found"
         elif not self.is_visible(store, key):
             return "not_found"
-        editor = next(name for name in (request["email"], request["user_name"], "local-demo-user") if name is not None)
         store[key] = row | values | {"employee_id": employee, "project_id": project}
-        store[key] |= {"editor": editor, "updated_at": request["ts"]}
+        store[key] |= stamp(request)
         return "created" if op in ("create", "link") else "deleted" if "is_deleted" in values else "ok"
 
     def run_batch(self, requests, keep: bool = True) -> dict:

@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 
 from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
+from emenda.operators import batches
 from emenda.operators.actions import apply_actions
 from emenda.operators.layer import Layer
 from emenda.operators.reconcile import overlay_with_nulls
@@ -72,7 +73,50 @@ def test_a_log_can_be_replayed_in_consecutive_pieces(spark, awkward, spec, ends,
     assert_same_rows(layer.edits, expected(awkward))
 
 
-def test_a_long_chain_of_dependent_batches_and_a_giant_one(spark, tmp_path, tiny_slices):
+@pytest.fixture
+def lane_runs(monkeypatch):
+    """The block and the number of steps of every lane that serial batches run."""
+    runs, run_blocks = [], batches._run_blocks
+
+    def counted(planned, incoming):
+        runs.extend(planned.groupBy("block", "lane").count().select("block", "count").collect())
+        return run_blocks(planned, incoming)
+
+    monkeypatch.setattr(batches, "_run_blocks", counted)
+    return runs
+
+
+def test_the_contested_links_of_one_employee_are_spread_over_lanes(spark, tmp_path, tiny_slices, lane_runs):
+    hire = json.dumps({"firstName": "A", "department": "B", "hireDate": "2024-01-01"})
+    links = [("link", f"p-{n}") for n in range(100)]
+    steps = {1: [("create", None), *links[:99], ("delete", None), links[99]], 2: [("create", None), *links], 3: links[:1]}
+    requests = [
+        {"seq": 1000 * batch + n, "ts": at(n), "op": op, "employee_id": "app-1", "project_id": project, "batch_id": batch, "body": hire}
+        for batch in steps
+        for n, (op, project) in enumerate(steps[batch])
+    ]
+    tables = Tables.write(tmp_path, {"project_sync": [{"project_id": key} for _, key in links], "action_requests": requests})
+    expected = brute_force.edit_batches_serial(tables)
+    assert [row["failed_outcome"] for row in expected] == ["not_found", None, "conflict"]
+    assert_same_rows(QUERIES["edit_batches_serial"](spark, str(tables)), expected)
+    assert max(size for _, size in lane_runs) <= 2 * 12
+
+
+def test_a_long_line_of_projects_hands_its_leads_on(spark, tmp_path, tiny_slices):
+    """Each project asks for the lead that the one before gave up, until one asks too early."""
+    projects = [{"project_id": f"p-{n}", "lead_employee_id": f"emp-{n}"} for n in range(1, 50)]
+    requests = [
+        project | {"seq": 0 if n == 40 else n + 1, "ts": at(n), "op": "set_lead", "body": f'{{"leadEmployeeId": "emp-{n}"}}'}
+        for n, project in enumerate(projects)
+    ]
+    staff = [{"employee_id": f"emp-{n}"} for n in range(50)]
+    tables = Tables.write(tmp_path, {"project_sync": projects, "employee_base": staff, "project_requests": requests})
+    expected = list(brute_force.set_project_leads(tables))
+    assert [row["outcome"] for row in expected] == ["conflict", *40 * ["ok"], *8 * ["conflict"]]
+    assert_same_rows(QUERIES["set_project_leads"](spark, str(tables)), expected)
+
+
+def test_a_long_chain_of_dependent_batches_and_a_giant_one(spark, tmp_path, tiny_slices, lane_runs):
     """Batch n deletes employee n but needs employee n - 1, so each batch's fate flips that of the next."""
     chain = [(n, op, key) for n in range(1, 40) for op, key in (("delete", n), ("edit", n - 1))]
     fails_at_its_end = [(100, "delete", key) for key in (*range(2, 80, 2), 1)]
@@ -86,6 +130,7 @@ def test_a_long_chain_of_dependent_batches_and_a_giant_one(spark, tmp_path, tiny
     expected = brute_force.edit_batches_serial(tables)
     assert [row["is_committed"] for row in expected] == [n % 2 == 1 for n in range(1, 40)] + [False, True, False]
     assert_same_rows(QUERIES["edit_batches_serial"](spark, str(tables)), expected)
+    assert sum(size for _, size in lane_runs) <= (2 + batches.GUESSES) * len(requests)
 
 
 def test_a_lock_chain_that_crosses_many_slices_and_returns_to_old_versions(spark, tmp_path, tiny_slices):

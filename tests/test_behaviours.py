@@ -1,4 +1,4 @@
-"""The promises of an editable layer, told as one story for each of four very different types. All data is made up."""
+"""The promises of an editable layer, told as one story for each of five very different types. All data is made up."""
 
 import json
 from concurrent.futures import ThreadPoolExecutor
@@ -8,13 +8,13 @@ import pytest
 
 from emenda.jobs.actions import apply_requests
 from emenda.jobs.bridge import run_bridge
+from emenda.jobs.ingest import refresh_source
 from emenda.jobs.setup import register_hot_store, register_object
 from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import VERBS, ObjectType, Property
-from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
-from emenda.operators.ingest import upsert_base
+from emenda.model.workforce import ASSIGNMENT, DEPARTMENT, EMPLOYEE, PROJECT
 from emenda.operators.reconcile import overlay
-from emenda.sources.schemas import request_columns
+from emenda.sources.schemas import extract_columns, request_columns
 from emenda.sources.warehouse import Warehouse
 from tests.support.tables import at, frame, rows_of
 
@@ -47,6 +47,7 @@ class Story:
 
 STORIES = {
     "employee": Story(EMPLOYEE, "status", "active", "on_leave", "terminated"),
+    "department": Story(DEPARTMENT, "cost_center", "c-1", "c-2", "c-3"),
     "project": Story(PROJECT, "tags", ["a"], [], ["b", None]),
     "assignment": Story(ASSIGNMENT, "role", "member", "", "lead", second_key="p-1"),
     "stock": Story(STOCK, "units", 7, 0, 9, second_key=3),
@@ -85,8 +86,11 @@ def tell(spark, folder, story: Story) -> dict:
     seen = {"at once": view("overlay"), "before the bridge": view("gold")}
     run_bridge(warehouse, spec)
     seen |= {"after the bridge": view("gold"), "source": values(warehouse.read(spec.source_table))}
-    with warehouse.commit() as commit:
-        commit.replace(spec.source_table, upsert_base(spec, warehouse.read(spec.source_table), source(story.fresh)))
+    delivery = {"line_id": 1, "run_id": "r", "run_mode": "refresh", "batch_ts": at(5)}
+    fresh = {story.prop: story.fresh} | ({"labels": '{"a": "b"}'} if spec is STOCK else {})
+    as_delivered = (lambda value: value) if spec.mirrored else str
+    lines = [delivery | {k: as_delivered(v) for k, v in (story.key(name) | fresh).items()} for name in UPSTREAM]
+    seen["report"] = rows_of(refresh_source(warehouse, spec, frame(spark, extract_columns(spec), lines)))
     send(10, ("revert", "reverted"))
     run_bridge(warehouse, spec)
     layer = immediate_layer(warehouse.snapshot(), spec)
@@ -125,3 +129,4 @@ def test_a_refresh_reaches_unedited_and_reverted_values_only(told):
     story, seen = told
     expected = {"changed": story.edited, "app-made": story.edited, "reverted": story.fresh, "untouched": story.fresh}
     assert seen["in the end"] == seen["as a frame"] == expected
+    assert seen["report"] == [{"_etl_run_id": "r", "row_count": len(UPSTREAM), "refreshed_at": at(5)}]

@@ -11,14 +11,15 @@ from emenda.jobs.tables import immediate_layer
 from emenda.model.spec import DeclarationError, Property
 from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
 from emenda.operators.feeds import feed_continuity_check
-from emenda.operators.reconcile import overlay
+from emenda.operators.reconcile import overlay, overlay_with_nulls
 from emenda.operators.upkeep import SchemaChange
-from emenda.queries.dataset import RUN_TIME, Dataset
-from emenda.queries.edits import PROJECT_REDESIGN
+from emenda.queries.dataset import FILES, RUN_TIME, Dataset
+from emenda.queries.edits import MID_MARCH, PROJECT_REDESIGN
 from tests.support import brute_force
 from tests.support.expected import check_result
+from tests.support.project_service import ProjectService
 from tests.support.service import ACCEPTED, Service
-from tests.support.tables import assert_same_rows, at, by_key, frame, rows_of
+from tests.support.tables import Tables, assert_same_rows, at, by_key, frame, rows_of
 
 EMPLOYEE_TABLES = ("employee_base", "employee_write", "employee_app_changes")
 LINK_TABLES = ("assignment_base", "assignment_write", "project_sync", "project_write")
@@ -45,12 +46,98 @@ def written_by(warehouse, job) -> set[str]:
     return {name for name, table in warehouse.snapshot().tables.items() if table != before.get(name)}
 
 
-def test_the_view_shows_rows_that_sql_users_insert_later(spark, warehouse):
+def extract_of(spark, *lines):
+    delivery = {"run_id": "r", "run_mode": "append", "batch_ts": at(0)}
+    return frame(spark, FILES["employee_extract"], [delivery | line for line in lines])
+
+
+def test_the_view_shows_later_rows_and_the_tables_stay_tables(spark, warehouse):
     setup.register_object(warehouse, EMPLOYEE)
     assert warehouse.namespace.table("employee_gold").isEmpty()
-    source = warehouse.namespace.qualify("employee_base")
-    spark.sql(f"INSERT INTO {source} (employee_id, salary) VALUES ('e', 200000.01)")
-    assert by_key(warehouse.namespace.table("employee_gold"), "employee_id", "is_high_risk") == {"e": True}
+    ingest.append_source(warehouse, EMPLOYEE, extract_of(spark, {"line_id": 1, "employee_id": "e", "salary": "200000.01"}))
+    edit = {"employee_id": "f", "salary": 1, "is_new": True, "is_deleted": False, "updated_at": at(0)}
+    bridge.run_bridge(warehouse, EMPLOYEE, hot=frame(spark, EMPLOYEE.hot_columns, [edit]))
+    assert by_key(warehouse.namespace.table("employee_gold"), "employee_id", "is_high_risk") == {"e": True, "f": False}
+    assert [name for name, kind in warehouse.namespace.relations().items() if kind != "table"] == ["employee_gold"]
+
+
+def test_setup_checks_the_rows_of_a_path(spark, warehouse, tmp_path):
+    frame(spark, EMPLOYEE.source_columns, [{"first_name": "Nobody"}]).write.parquet(str(tmp_path / "landing"))
+    with pytest.raises(PySparkException, match="employee_id must not be null"):
+        setup.register_object(warehouse, EMPLOYEE, source=str(tmp_path / "landing"))
+
+
+def test_a_batch_that_is_split_over_runs_lands_every_line_once(spark, warehouse):
+    setup.register_object(warehouse, EMPLOYEE)
+    lines = [{"line_id": 1, "employee_id": "first"}, {"line_id": 2, "employee_id": "late"}]
+    for delivered in (lines[:1], lines, lines):
+        ingest.append_source(warehouse, EMPLOYEE, extract_of(spark, *delivered))
+    assert_same_rows(warehouse.read("employee_base").select("employee_id"), lines)
+
+
+def test_a_refresh_writes_only_the_partitions_of_its_keys(spark, warehouse, data):
+    setup.register_object(warehouse, EMPLOYEE, data.read("employee_base"))
+    before = set(warehouse.read("employee_base").inputFiles())
+    ingest.refresh_source(warehouse, EMPLOYEE, extract_of(spark, {"line_id": 1, "run_mode": "refresh", "employee_id": "emp-0"}))
+    after = set(warehouse.read("employee_base").inputFiles())
+    assert len(before - after) == len(after - before) == 1 < len(before)
+    assert not written_by(warehouse, lambda: ingest.refresh_source(warehouse, EMPLOYEE, extract_of(spark)))
+
+
+@pytest.mark.parametrize("serial", [False, True])
+def test_a_request_that_comes_after_its_batch_is_set_aside_once(spark, tmp_path, serial):
+    deletes = [{"seq": n, "ts": at(n), "op": "delete", "employee_id": f"emp-{n}", "batch_id": 7 + n // 2} for n in range(3)]
+    data = Dataset(spark, str(Tables.write(tmp_path, {"employee_base": deletes, "action_requests": deletes})))
+    warehouse = data.trial_warehouse(*EMPLOYEE_TABLES, *LINK_TABLES)
+    for log in (data.requests().where("seq = 0"), data.requests(), data.requests()):
+        actions.apply_batches(warehouse, log, EMPLOYEE, ASSIGNMENT, PROJECT, serial)
+    assert by_key(warehouse.read("employee_late_batch_requests"), "seq", "reason") == {1: "its batch was already committed"}
+    assert by_key(warehouse.read("employee_answered_batches"), "batch_id", "is_complete") == {7: False, 8: True}
+    assert by_key(warehouse.read("employee_write"), "employee_id", "is_deleted") == {"emp-0": True, "emp-2": True}
+
+
+def test_the_past_as_of_a_moment_does_not_show_later_edits(spark, staff, data, awkward):
+    feeds_ = data.read("employee_base_feed"), data.read("employee_write_feed")
+    publish.objects_as_of(staff, EMPLOYEE, *feeds_, MID_MARCH)
+    later = {"employee_id": "emp-0", "salary": 999, "is_new": False, "is_deleted": False, "updated_at": at(30_000)}
+    bridge.run_bridge(staff, EMPLOYEE, RUN_TIME, hot=frame(spark, EMPLOYEE.hot_columns, [later]))
+    check_result("gold_as_of", awkward, rows_of(publish.objects_as_of(staff, EMPLOYEE, *feeds_, MID_MARCH)))
+    with pytest.raises(ValueError, match="begins after"):
+        publish.objects_as_of(staff, EMPLOYEE, *feeds_, at(-1))
+
+
+def test_sql_readers_see_explicit_nulls_after_a_cycle_that_is_run_twice(data, awkward):
+    warehouse = data.trial_warehouse("project_sync", "project_write")
+    for _ in range(2):
+        cycle.run_cycle(warehouse, PROJECT, data.read("project_requests"), data.read("project_extract"), bridge_first=True)
+    published = rows_of(warehouse.namespace.table("project_gold_with_nulls"))
+    assert any(row["cleared_count"] for row in published)
+    check_result("project_layer_cycle", awkward, published)
+    immediate = overlay_with_nulls(immediate_layer(warehouse.snapshot(), PROJECT))
+    assert_same_rows(warehouse.namespace.table("project_overlay_with_nulls"), immediate)
+
+
+def test_one_to_one_links_hold_across_runs_and_their_conflicts_are_filed(workforce, data, awkward):
+    log, service = data.read("project_requests"), ProjectService(awkward, exclusive=True)
+    for requests in (log.where("seq < 600"), log):
+        actions.apply_exclusive_requests(workforce, PROJECT, "lead_employee_id", requests, EMPLOYEE)
+    conflicts = {row["seq"] for row in brute_force.set_project_leads(awkward, service) if row["held_by"]}
+    assert_same_rows(workforce.read("project_write"), list(service.store.values()))
+    reasons = by_key(workforce.read("project_refused_requests"), "seq", "reason")
+    assert {reasons[seq] for seq in conflicts} == {"another object holds the target"}
+
+
+def test_a_delete_and_the_tombstones_of_its_links_land_in_one_commit_and_once(workforce, data):
+    def apply():
+        actions.apply_graph_requests(workforce, data.requests(), EMPLOYEE, ASSIGNMENT, PROJECT)
+
+    version = workforce.snapshot().version
+    assert {"employee_write", "assignment_write"} <= written_by(workforce, apply)
+    assert not written_by(workforce, apply) and workforce.snapshot().version == version + 1
+    deleted = workforce.read("employee_answered_requests").where("outcome = 'deleted'")
+    assert immediate_layer(workforce.snapshot(), ASSIGNMENT).live_keys().join(deleted, "employee_id").isEmpty()
+    assert not workforce.read("assignment_answered_requests").where("op = 'cascade'").isEmpty()
+    assert workforce.namespace.relations()["assignment_write"] == "table"
 
 
 @pytest.mark.parametrize("column", ["employee_id", "is_deleted", "synced_at"])

@@ -26,11 +26,10 @@ def fits(text, term) -> bool:
     return text is not None and re.fullmatch(pattern, text.lower(), re.DOTALL) is not None
 
 
-@pytest.mark.parametrize("max_inline_terms", [100, 2], ids=["few terms", "many terms"])
-def test_search_pages_follow_the_pattern_rules(spark, max_inline_terms):
+def test_search_pages_follow_the_pattern_rules(spark):
     objects = frame(spark, {"id": "int", "text": "string"}, [{"id": n, "text": text} for n, text in enumerate(TEXTS)])
     terms = frame(spark, {"term": "string"}, [{"term": term} for term in TERMS])
-    pages = search.search_pages(objects, terms, ["id"], ["text"], limit=3, max_inline_terms=max_inline_terms)
+    pages = search.search_pages(objects, terms, ["id"], ["text"], limit=3)
     matches = {term: [n for n, text in enumerate(TEXTS) if fits(text, term)] for term in TERMS}
     expected = [
         {"term": term, "page_position": position, "id": n, "text": TEXTS[n], "total_matches": len(found)}

@@ -7,14 +7,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from emenda.jobs.tables import narrow_layer
 from emenda.model.workforce import EMPLOYEE
 from emenda.operators.reconcile import provenance
+from emenda.operators.search import get_objects
 from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.pointers import follow_to_end
 from emenda.plans.timeline import Timeline
 from emenda.queries.dataset import Dataset
 from tests.support.expected import QUERIES
-from tests.support.tables import assert_same_rows, frame, rows_of
+from tests.support.tables import assert_same_rows, by_key, frame, rows_of
 
 
 @pytest.fixture
@@ -44,6 +46,14 @@ def test_a_hot_key_is_cut_into_bounded_slices(log, tiny_slices):
     assert {number for key, number in sizes if key != "hot"} == {0}
 
 
+def test_every_hot_key_has_its_own_slices_and_is_copied_to_those_alone(spark, tiny_slices):
+    log = spark.range(12_000).selectExpr("IF(id < 2400, -1, id % 400) AS key", "id AS place")
+    timeline = Timeline.of(log, ["key"], "place")
+    cuts = by_key(timeline.with_cuts(log.select("key").distinct()), "key", "_cuts")
+    assert {key: len(found) + 1 for key, found in cuts.items()} == dict.fromkeys(range(400), 2) | {-1: 200}
+    assert set(Counter(map(tuple, timeline.sliced(log).drop("place").collect())).values()) == {12}
+
+
 def test_sliced_running_aggregates_equal_plain_windows(log, tiny_slices):
     timeline = Timeline.of(log, ["key"], "place")
     earlier = {"total": ("sum", "value"), "highest": ("max", "value"), "previous": ("last", "value")}
@@ -95,12 +105,36 @@ def test_a_filter_on_the_key_reaches_every_scan(spark, sample, plan_of):
         assert plan.count("EqualTo(employee_id,emp-000000001)") == plan.count("ReadSchema") > 1
 
 
-def test_filters_and_column_choices_reach_all_folders_of_an_upserted_table(spark, warehouse, plan_of):
+def scans_picked_before_any_shuffle(rows, column: str) -> list[bool]:
+    """For each scan of ``column``, whether a semi-join lies between it and the first shuffle above it."""
+    lines = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    above, picked = [], []
+    for line in lines:
+        depth = re.match(r"[ :+-]*", line).end()
+        above = [*(node for node in above if node[0] < depth), (depth, line[depth:])]
+        if "FileScan" in line and column in line:
+            nearest = next(text for _, text in reversed(above) if text.startswith("Exchange") or "LeftSemi" in text)
+            picked.append("LeftSemi" in nearest)
+    return picked
+
+
+def test_keys_are_picked_before_a_source_is_reduced(spark, awkward):
+    data = Dataset(spark, str(awkward))
+    wanted = spark.sql("SELECT 'emp-1' AS employee_id")
+    tables = data.trial_warehouse("employee_base", "employee_write").snapshot()
+    hops = QUERIES["traverse_links"](spark, str(awkward), "forward", wanted)
+    narrowed = narrow_layer(tables, EMPLOYEE, "employee_write", wanted).mirror()
+    for rows in (get_objects(data.immediate(EMPLOYEE), wanted), narrowed, hops):
+        assert set(scans_picked_before_any_shuffle(rows, "_etl_ts")) == {True}
+    assert set(scans_picked_before_any_shuffle(hops, "project_name")) == {True}
+
+
+def test_an_upserted_table_is_one_scan_that_filters_and_column_choices_reach(spark, warehouse, plan_of):
     for _ in range(3):
         with warehouse.commit() as commit:
             commit.upsert("things", spark.range(9, numPartitions=1).selectExpr("id", "'wide' AS payload"), ["id"])
     plan = plan_of(warehouse.read("things").where("id > 7").select("id"))
-    assert plan.count("GreaterThan(id,7)") == plan.count("ReadSchema") == 4
+    assert plan.count("GreaterThan(id,7)") == plan.count("ReadSchema") == 1
     assert "payload" not in plan
 
 

@@ -5,17 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from emenda.plans.timeline import SLICE_ROWS_SETTING
-from tests.support.expected import QUERIES, check_result
+from tests.support.expected import COLUMNS, QUERIES, check_result
 from tests.support.tables import Tables, rows_of
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, sample, awkward, tmp_path_factory):
+def inputs(spark, sample_if_any, awkward, tmp_path_factory):
     """Each input with its session. On the awkward tables a dozen rows make a key hot, so the paths for skew run."""
     skew_minded = spark.newSession()
     skew_minded.conf.set(SLICE_ROWS_SETTING, "12")
     empty = Tables.write(tmp_path_factory.mktemp("empty"), {})
-    return {"sample": (spark, sample), "awkward": (skew_minded, awkward), "empty": (spark, empty)}
+    return {"sample": (spark, sample_if_any), "awkward": (skew_minded, awkward), "empty": (spark, empty)}
 
 
 @pytest.fixture(scope="module")
@@ -24,17 +24,21 @@ def results(request, inputs):
 
     def run(name, source):
         session, tables = inputs[source]
-        return rows_of(QUERIES[name](session, str(tables)))
+        result = QUERIES[name](session, str(tables))
+        return ", ".join(map(" ".join, result.dtypes)), rows_of(result)
 
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
     with ThreadPoolExecutor(5) as pool:
-        yield {(case["name"], case["source"]): pool.submit(run, **case) for case in cases}
+        yield {(case["name"], case["source"]): pool.submit(run, **case) for case in cases if inputs[case["source"]][1]}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
 def test_query(name, source, inputs, results):
-    rows = results[name, source].result()
+    if (name, source) not in results:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
+    columns, rows = results[name, source].result()
+    assert columns == COLUMNS[name]
     assert rows or source != "sample"
     check_result(name, inputs[source][1], rows)

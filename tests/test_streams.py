@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from emenda.jobs.actions import bulk_edit
 from emenda.jobs.tables import immediate_layer
 from emenda.jobs.upkeep import drop_all_edits
 from emenda.model.spec import ObjectType
-from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
+from emenda.model.workforce import ASSIGNMENT, DEPARTMENT, EMPLOYEE, PROJECT
 from emenda.operators.reconcile import ORIGIN, overlay
 from emenda.plans.timeline import SLICE_ROWS_SETTING
 from emenda.queries.dataset import FILES, Dataset
@@ -27,7 +28,7 @@ from emenda.streaming.source import stream_ingest, stream_mirror
 from tests.support import brute_force
 from tests.support.expected import check_result
 from tests.support.service import ACCEPTED
-from tests.support.tables import arrow_table, assert_same_rows, at, by_key, rows_of
+from tests.support.tables import Tables, arrow_table, assert_same_rows, at, by_key, rows_of
 
 EMPLOYEE_TABLES = ("employee_base", "employee_write", "employee_app_changes")
 LINK_TABLES = ("assignment_base", "assignment_write", "project_sync", "project_write")
@@ -54,6 +55,11 @@ CASES = {
         ("action_requests",),
         {"employee_action_results": "stream_actions", "employee_write": "replay_actions"},
     ),
+    "departments": Case(
+        partial(stream_actions, targets=[DEPARTMENT], actions=EMPLOYEE.link_actions()),
+        ("action_requests",),
+        {"employee_write": "set_department_links"},
+    ),
     "alerts": Case(
         partial(stream_flag_alerts, flag="is_high_risk", inputs=["salary"]),
         ("employee_write_feed",),
@@ -82,7 +88,7 @@ class StopsAfterCommitting(Warehouse):
 
 def run_disorderly(spark, tables, case: Case, folder) -> Warehouse:
     """Deliver the inputs shuffled, in three overlapping parts with a restart for each, and crash during the second."""
-    needed = EMPLOYEE_TABLES + LINK_TABLES if case.spec.is_link else EMPLOYEE_TABLES
+    needed = EMPLOYEE_TABLES + (LINK_TABLES if case.spec.is_link else ("department_sync", "department_write"))
     warehouse = Dataset(spark, str(tables)).trial_warehouse(*needed)
     address = (spark, warehouse.namespace.catalog, warehouse.namespace.schema, warehouse.root.path)
     for part in range(3):
@@ -172,6 +178,39 @@ def test_an_incremental_refresh_records_its_progress_and_a_rerun_changes_nothing
     assert warehouse.snapshot().version == version
 
 
+def test_an_incremental_refresh_reports_the_net_change_of_all_its_batches(spark, tmp_path):
+    tables = Tables.write(tmp_path, {"employee_base": [{"employee_id": key, "salary": 100} for key in "ab"]})
+    (tmp_path / "pulled").mkdir()
+    for run, salaries in enumerate([{"a": 200, "b": 200}, {"a": None, "b": 300}]):
+        pull = {"is_new": False, "is_deleted": False, "updated_at": at(run), "pulled_at": at(run)}
+        rows = [pull | {"employee_id": key, "salary": salary} for key, salary in salaries.items()]
+        pq.write_table(arrow_table(FILES["employee_write_feed"], rows), tmp_path / "pulled" / f"{run}.parquet")
+    data = Dataset(spark, str(tables))
+    pulled = stream_files(spark, str(tmp_path / "pulled"), FILES["employee_write_feed"], files_per_batch=1)
+    changes = refresh_gold(data.trial_warehouse(*EMPLOYEE_TABLES), EMPLOYEE, data.stream("employee_base_feed"), pulled)
+    assert changes.select("change_type", "employee_id", "salary").collect() == [("update", "b", 300)]
+
+
+def test_a_late_request_keeps_what_another_job_has_written(spark, tmp_path):
+    tables = Tables.write(tmp_path, {"employee_base": [{"employee_id": key} for key in "abc"]})
+    warehouse = Dataset(spark, str(tables)).trial_warehouse(*EMPLOYEE_TABLES)
+    (tmp_path / "log").mkdir()
+
+    def stream(*edits):
+        rows = [{"seq": seq, "ts": at(seq), "op": "edit", "employee_id": key, "body": body} for seq, key, body in edits]
+        pq.write_table(arrow_table(FILES["action_requests"], rows), tmp_path / "log" / f"{edits[0][0]}.parquet")
+        log = stream_files(spark, str(tmp_path / "log"), FILES["action_requests"])
+        stream_actions(warehouse, EMPLOYEE, log).awaitTermination()
+
+    stream(*[(50 + n, key, '{"salary": 100}') for n, key in enumerate("abc")])
+    bulk_edit(warehouse, EMPLOYEE, "raise", "true", {"salary": "200"}, "bulk", at(60))
+    stream((70, "b", '{"status": "active"}'), (71, "c", '{"salary": 300}'))
+    stream(*[(30 + n, key, '{"status": "on_leave"}') for n, key in enumerate("abc")])
+    stored = warehouse.read("employee_write").select("employee_id", "salary", "status", "updated_at")
+    expected = [("a", 200, "on_leave", at(60)), ("b", 200, "active", at(70)), ("c", 300, "on_leave", at(71))]
+    assert sorted(tuple(row.values()) for row in rows_of(stored)) == expected
+
+
 def test_a_small_batch_reads_stored_rows_without_shuffling_them_and_is_planned_adaptively(spark, awkward, capsys):
     data = Dataset(spark, str(awkward))
 
