@@ -1,15 +1,15 @@
 """Run one ready-made query on a folder of tables: ``python -m emenda.queries gold_view /data/tables``."""
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Mapping
 
 from emenda.queries import all_queries
 from emenda.session import build_session
 
 
-def main() -> None:
+def run_chosen(queries: Mapping[str, Callable], program: str, description: str) -> None:
     """Run the query that the arguments name, and show or write its result."""
-    queries = all_queries()
-    parser = ArgumentParser(prog="python -m emenda.queries", description=__doc__)
+    parser = ArgumentParser(prog=program, description=description)
     parser.add_argument("query", choices=sorted(queries), metavar="query", help="one of: %(choices)s")
     parser.add_argument("folder")
     parser.add_argument("--output", help="write the whole result to this new folder instead of showing its first rows")
@@ -23,4 +23,4 @@ def main() -> None:
 
 
 if __name__ == "__main__":
-    main()
+    run_chosen(all_queries(), "python -m emenda.queries", __doc__)

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from os.path import commonprefix
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +19,6 @@ from emenda.sources.stored_table import StoredTable
 # The comment on every relation made here. Relations without it belong to someone else and are left alone.
 OWNER_COMMENT = "maintained by emenda"
 
-_EMPTY_FOLDERS = ("empty-1", "empty-2")
-
 
 @dataclass(frozen=True)
 class Namespace:
@@ -61,22 +61,22 @@ class Namespace:
         return name
 
     def expose(self, name: str, table: StoredTable, data: Folder) -> None:
-        """Point the external table ``name`` at a stored table whose folders are in ``data``.
+        """Point the external table ``name`` at a stored table's folders.
 
-        Only jobs may write, since they keep the partitions and ledgers right. Spark refuses to insert into a table of
-        several folders, so two empty ones always belong to it. A borrowed table is a view for the same reason.
+        Only jobs may write, since they keep partitions and ledgers right and leave borrowed folders alone. Spark refuses
+        to insert into a table of several folders, so two empty ones in ``data`` always belong to it. Files borrowed from
+        another file system cannot share a location with these, and get a view.
         """
-        if table.borrowed:
+        folders = [*table.folders, *((data / f"empty-{number}").make().path for number in (1, 2))]
+        if len({urlsplit(path)[:2] for path in folders}) > 1:
             self.create_view(name, table.view_sql())
             return
+        parent = commonprefix(folders).rpartition("/")[0]
+        location = quote(f"{parent}/{{{','.join(path[len(parent) + 1 :] for path in folders)}}}")
         relation, kind = self.qualify(name), self.check_ownership(name)
-        folders = [*(path.removeprefix(f"{data.path}/") for path in table.folders), *_EMPTY_FOLDERS]
-        location = quote(f"{data.path}/{{{','.join(folders)}}}")
         if kind == "EXTERNAL" and self.table(name).dtypes == list(table.columns.items()):
             self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
             return
-        for folder in _EMPTY_FOLDERS:
-            (data / folder).make()
         if kind:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {relation}")
         self.spark.sql(

@@ -57,9 +57,10 @@ class Folder:
             known, step = (known + step, step * 2) if (self / f"{known + step}{suffix}").exists() else (known, step // 2)
         return known
 
-    def make(self) -> None:
+    def make(self) -> Folder:
         files, path = self._open()
         files.mkdirs(path)
+        return self
 
     def remove(self) -> None:
         """Delete the folder. This is only for folders that the running job has named and made itself."""

@@ -68,7 +68,7 @@ class StoredTable:
                 table = self.in_partitions(keys.selectExpr(f"collect_set({self.partition_sql})").first()[0])
             return lookup(table.read(spark), only, only.columns, "left_semi")
         if self.folders:
-            return spark.read.schema(ddl(self.columns)).parquet(*self.folders, recursiveFileLookup=not self.borrowed)
+            return spark.read.schema(ddl(self.columns)).parquet(*self.folders, recursiveFileLookup=True)
         return spark.sql(self.view_sql())
 
     def view_sql(self) -> str:

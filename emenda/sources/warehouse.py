@@ -145,7 +145,7 @@ class Commit:
         self._changed: dict[str, StoredTable] = {}
 
     def borrow(self, name: str, path: str, columns: Mapping[str, str]) -> None:
-        """For trials: read someone else's Parquet files, unchecked and as a view, until the first write copies them."""
+        """For trials: read someone else's Parquet files, unchecked and in place, until the first write copies them."""
         folder = Folder(self._spark, path).qualified()
         self._changed[check_identifier(name)] = StoredTable(dict(columns), [folder.path], borrowed=True)
 
