@@ -7,7 +7,7 @@ at least one table: no link is ever missed.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import islice, repeat
+from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +46,11 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > total, bitorder="little"), "little", signed=True)
 
 
-def covering_masks(radius: int) -> list[int]:
-    """``2 ** (radius + 1) - 1`` signed 64-bit masks. Any ``radius`` positions are all clear in one of them."""
+def covering_masks(radius: int, within: int = -1) -> list[int]:
+    """``2 ** (radius + 1) - 1`` signed masks of the bits ``within``. Any ``radius`` bits are all clear in one of them."""
     vectors = range(1, 2 ** (radius + 1))
-    masks = [sum((vectors[bit % len(vectors)] & table).bit_count() % 2 << bit for bit in range(64)) for table in vectors]
+    positions = list(zip((bit for bit in range(64) if within >> bit & 1), cycle(vectors)))
+    masks = [sum((vector & table).bit_count() % 2 << bit for bit, vector in positions) for table in vectors]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
@@ -96,16 +97,23 @@ def cluster_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, bloc
 
 
 def _cells(classes: DataFrame, radius: int, block_size: int) -> DataFrame:
-    """Lists of ``members``, each about two blocks long at most, such that every pair within the radius shares one."""
-    buckets = [f"xxhash64({table}, fingerprint & {mask}L)" for table, mask in enumerate(covering_masks(radius))]
-    entries = classes.selectExpr("*", f"explode(array({', '.join(buckets)})) AS cell")
-    crowded, found = stage_measured(
-        aggregate(entries, ["cell"], blocks=f"int(ceil(count(*) / {block_size}))").where("blocks > 1"), cells="count(*)"
-    )
-    if found["cells"]:
+    """Lists of ``members``, each about two blocks long at most, such that every pair within the radius shares one.
+
+    Pairing the blocks of a bucket copies each member once per block. Where covering the bucket's remaining bits makes
+    fewer copies, that is done first. It leaves some 16 bits free, which bounds both the buckets and the copies.
+    """
+    masks = covering_masks(radius)
+    buckets = [f"xxhash64({table}, fingerprint & {mask}L)" for table, mask in enumerate(masks)]
+    entries = classes.selectExpr("*", f"posexplode(array({', '.join(buckets)})) AS (mask_no, cell)")
+    entries, most_blocks = _with_blocks(entries, block_size)
+    if most_blocks > len(masks):
+        finer = F.lit([covering_masks(radius, ~mask) for mask in masks]).cast("array<array<bigint>>")[F.col("mask_no")]
+        again = entries.withColumn("mask", F.explode_outer(F.when(F.col("blocks") > len(masks), finer)))
+        again = again.selectExpr(*classes.columns, "xxhash64(cell, mask, fingerprint & mask) AS cell")
+        entries, most_blocks = _with_blocks(again, block_size)
+    if most_blocks > 1:
         entries = (
-            lookup(entries, broadcast_if_few(crowded, found["cells"]), ["cell"])
-            .selectExpr("*", "int(pmod(xxhash64(fingerprint), coalesce(blocks, 1))) AS own")
+            entries.selectExpr("*", "int(pmod(xxhash64(fingerprint), coalesce(blocks, 1))) AS own")
             .selectExpr("*", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other")
             .selectExpr(*classes.columns, "xxhash64(cell, least(own, other), greatest(own, other)) AS cell")
         )
@@ -114,6 +122,15 @@ def _cells(classes: DataFrame, radius: int, block_size: int) -> DataFrame:
     return cells.select("members").where("size(members) > 1")
 
 
+def _with_blocks(entries: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """If any cell is crowded, add the number of ``blocks`` of such cells. Also returns the largest such number."""
+    sizes = aggregate(entries, ["cell"], blocks=f"int(ceil(count(*) / {block_size}))")
+    crowded, found = stage_measured(sizes.where("blocks > 1"), cells="count(*)", most="coalesce(max(blocks), 1)")
+    if found["cells"]:
+        entries = lookup(entries, broadcast_if_few(crowded, found["cells"]), ["cell"])
+    return entries, found["most"]
+
+
 def _spanning_links(fingerprints: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, radius: int) -> list[np.ndarray]:
     """Compare the members of consecutive cells of these ``sizes``, and tie each node to the smallest that it reaches.
 

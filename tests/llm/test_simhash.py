@@ -34,7 +34,7 @@ def test_every_difference_within_the_radius_is_masked_out_by_some_table(radius):
     assert np.any([differences & mask == 0 for mask in masks], axis=0).all()
 
 
-@pytest.mark.parametrize("block_size", [2048, 8])
+@pytest.mark.parametrize("block_size", [2048, 8, 1])
 def test_chains_and_crowds_match_all_pairs(spark, block_size):
     rng = random.Random(block_size)
 
