@@ -13,7 +13,7 @@ at an anchor, and each anchor's part of the array can be sorted and scanned by a
 Equal segments are recognised by a 128-bit digest. Every other comparison is on bytes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -25,8 +25,8 @@ from xxhash import xxh3_128_digest
 
 from emenda.llm.batches import flat_bytes, map_rows, map_texts
 from emenda.llm.corpus import broadcast_if_few, texts_of
-from emenda.llm.suffix_array import Repeat, Segment, cut_at_anchors, maximal_repeats
-from emenda.plans.keyed import aggregate, lookup
+from emenda.llm.suffix_array import Repeat, Segment, common_prefix, cut_at_anchors, maximal_repeats
+from emenda.plans.keyed import aggregate, greatest_per_key, lookup
 from emenda.plans.staging import stage, stage_measured
 
 MIN_LENGTH = 400
@@ -70,26 +70,60 @@ def repeat_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """All occurrences of the repeats that :func:`remove_repeats` removes, one per row.
+    """The maximal repeats that cover what :func:`remove_repeats` removes, with one row for every occurrence.
 
-    The columns are ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. The scans see one segment at
-    a time, so overlapping repeats with the same occurrences are joined here. A group is thus a maximal repeat, except
-    where a more frequent repeat of ``min_length`` or more lies inside it: it may then come as the parts on either side.
+    The columns are ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``. The only maximal repeats that
+    can be missing are those made up wholly of overlapping repeats of ``min_length`` that are more frequent. Many
+    slightly different copies of a text have far more such occurrences than rows, which removal never lists.
     """
     texts = _bytes_of(docs, id_col, text_col).where("text_id IS NOT NULL")
     found = stage(_Search(min_length, max_segments, by_group=True).occurrences(texts))
-    found = lookup(found, aggregate(found, ["repeat"], first="min(struct(text_id, start, end))"), ["repeat"])
-    # Repeats that overlap in one occurrence overlap in all if their occurrences lie alike relative to the first.
-    layout = [f"bit_xor(xxhash64({seed}, text_id, start - first.start))" for seed in range(2)]
-    parts = aggregate(found.distinct(), ["repeat", "first"], layout=f"struct({', '.join(layout)})")
-    groups = _merged(parts.select("repeat", "layout", "first.*"), ["text_id", "layout"], repeat="min_by(repeat, start)")
-    groups = groups.selectExpr("repeat", "end - start AS length")
-    groups = groups.join(aggregate(found, ["repeat"], n_occurrences="count(*)"), "repeat")
-    return lookup(found, groups, ["repeat"], "inner").selectExpr(
-        "lower(hex(repeat)) AS group_id", "length", "n_occurrences", "text_id AS doc_id", "start"
+    joined = stage(_joined_across_segments(found))
+    growth = _room_to_grow(joined, _merged(found, ["text_id"]), texts)
+    firsts = aggregate(joined, ["repeat"], first="min(struct(text_id, start, end))", n_occurrences="count(*)")
+    groups = firsts.join(growth, "repeat").selectExpr(
+        "*",
+        "first.end - first.start + before + after AS length",
+        "concat_ws(':', first.text_id, first.start - before, first.end + after) AS group_id",
+    )
+    return lookup(joined, greatest_per_key(groups, ["group_id"], []), ["repeat"], "inner").selectExpr(
+        "group_id", "length", "n_occurrences", "text_id AS doc_id", "start - before AS start"
     )
 
 
+def _joined_across_segments(found: DataFrame) -> DataFrame:
+    """A scan sees one segment at a time. Repeats whose occurrences lie alike and overlap are parts of one."""
+    placed = lookup(found, aggregate(found, ["repeat"], first="min(struct(text_id, start, end))"), ["repeat"])
+    layout = [f"bit_xor(xxhash64({seed}, text_id, start - first.start))" for seed in range(2)]
+    parts = aggregate(placed.distinct(), ["repeat", "first"], layout=f"struct({', '.join(layout)})")
+    wholes = _merged(parts.select("repeat", "layout", "first.*"), ["text_id", "layout"], repeat="min_by(repeat, start)")
+    lengths = wholes.selectExpr("repeat", "end - start AS length")
+    return lookup(found, lengths, ["repeat"], "inner").selectExpr("repeat", "text_id", "start", "start + length AS end")
+
+
+def _room_to_grow(repeats: DataFrame, spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """How many bytes ``before`` and ``after`` each repeat are the same in all its occurrences.
+
+    There are such bytes where it runs into a more frequent repeat, so they lie within the removed ``spans``. What all
+    of some strings begin with is what the least and the greatest begin with.
+    """
+    spans = spans.selectExpr("text_id", "start AS low", "end AS high")
+    placed = repeats.join(spans, "text_id").where("low <= start AND end <= high")
+    places = aggregate(placed, ["text_id"], places="collect_set(struct(repeat, low, start, end, high))")
+
+    def contexts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for text, found in rows:
+            for repeat, low, start, end, high in (place.values() for place in found):
+                yield repeat, text[low:start][::-1], text[end:high]
+
+    def shared(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((repeat, common_prefix(*before), common_prefix(*after)) for repeat, before, after in rows)
+
+    around = map_rows(texts.join(places, "text_id").drop("text_id"), contexts, "repeat binary, before binary, after binary")
+    extremes = {side: f"array(min({side}), max({side}))" for side in ("before", "after")}
+    return map_rows(aggregate(around, ["repeat"], **extremes), shared, "repeat binary, before int, after int")
+
+
 @dataclass(frozen=True)
 class _Search:
     """Without ``by_group``, the repeats of a segment are merged into ranges before they are carried to its places."""
@@ -150,7 +184,7 @@ class _Search:
 
     def _scan(self, segments: DataFrame) -> DataFrame:
         """The repeats inside each ``segment``."""
-        report: Callable = _each_occurrence if self.by_group else _covered_ranges
+        report = _each_occurrence if self.by_group else _covered_ranges
 
         def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
             for _, of_anchor in groupby(rows, itemgetter(0)):

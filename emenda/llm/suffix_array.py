@@ -89,7 +89,7 @@ def maximal_repeats(segments: Sequence[Segment], min_length: int) -> Iterator[Re
 def prefix_intervals(ordered: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
     """The common-prefix interval tree of sorted strings, children first, as ``(prefix length, first, end)``."""
     stack = []
-    for end, shared in enumerate([*map(_common_prefix, ordered, ordered[1:]), -1], start=1):
+    for end, shared in enumerate([*map(common_prefix, ordered, ordered[1:]), -1], start=1):
         first = end - 1
         while stack and stack[-1][0] > shared:
             depth, first = stack.pop()
@@ -98,7 +98,8 @@ def prefix_intervals(ordered: Sequence[bytes]) -> Iterator[tuple[int, int, int]]
             stack.append((shared, first))
 
 
-def _common_prefix(a: bytes, b: bytes) -> int:
+def common_prefix(a: bytes, b: bytes) -> int:
+    """How many bytes two strings begin with alike."""
     length = min(len(a), len(b))
     differing = int.from_bytes(a[:length]) ^ int.from_bytes(b[:length])
     return length - (differing.bit_length() + 7) // 8

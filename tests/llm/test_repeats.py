@@ -64,6 +64,24 @@ def test_groups_are_maximal_and_list_every_occurrence(spark):
     assert groups_of(frame(spark, rows)) == [(2000, [(1, 1), (2, 2), (2, 2003), (3, 3)])]
 
 
+def test_nested_groups_are_maximal_complete_and_cover_what_is_removed(spark):
+    rng = random.Random(3)
+    blocks = [prose(rng, rng.randint(2, 30)) for _ in range(7)] + ["ab" * 20]
+    texts = {i: "".join(rng.choices(blocks, k=rng.randint(1, 5))) for i in range(25)}
+    covered = set()
+    groups = groups_of(frame(spark, list(texts.items())), min_length=20)
+    for length, places in groups:
+        repeat = texts[places[0][0]][places[0][1] :][:length]
+        assert places == [(i, at) for i, text in texts.items() for at in range(len(text)) if text.startswith(repeat, at)]
+        for shift in (-1, length):
+            beside = {texts[i][at + shift : at + shift + 1] for i, at in places}
+            assert len(beside) > 1 or beside == {""}
+        covered |= {(i, at + step) for i, at in places for step in range(length)}
+    expected = brute_force(texts.items(), 20)
+    assert covered == {(i, at) for i, _, spans, _ in expected for span in spans for at in range(*span)}
+    assert len(set(map(repr, groups))) == len(groups)
+
+
 def test_the_query_matches_brute_force_on_the_sample(spark, corpus):
     expected = brute_force(table_rows(corpus, "documents", "doc_id", "text"), 400)
     digests = [(i, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for i, size, spans, kept in expected]
