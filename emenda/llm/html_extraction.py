@@ -12,7 +12,7 @@ last page of a range are also sent to the adjacent range, which makes the result
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, groupby
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -22,7 +22,18 @@ from pyspark.sql import functions as F
 from emenda.llm.addresses import host_of, path_of
 from emenda.llm.batches import map_rows
 from emenda.llm.corpus import named, shuffle_partitions
-from emenda.llm.html_lines import BODY, FURNITURE, HEADING, IN_ARTICLE, IN_MAIN, LINK, Line, read_lines, shared_lines
+from emenda.llm.html_lines import (
+    BODY,
+    FURNITURE,
+    HEADING,
+    IN_ARTICLE,
+    IN_MAIN,
+    LINK,
+    TITLE,
+    Line,
+    read_lines,
+    shared_lines,
+)
 from emenda.plans.keyed import aggregate
 
 _ORDER = ["host", "path", "tie"]
@@ -85,24 +96,30 @@ def article_lines(lines: Sequence[Line], shared: set[int], shared_with_all: set[
             weights[line.box] += len(line.text)
     body = max(weights, key=weights.get, default=None)
 
-    def is_template(position: int, line: Line) -> bool:
-        return not line.marks & BODY and position in (shared_with_all if line.box == body else shared)
+    def is_left(position: int, line: Line) -> bool:
+        is_template = not line.marks & BODY and position in (shared_with_all if line.box == body else shared)
+        is_menu = line.marks & (LINK | HEADING | BODY) == LINK
+        return not (is_template or is_menu or line.marks & FURNITURE)
 
-    def is_menu(line: Line) -> bool:
-        return line.marks & (LINK | HEADING | BODY) == LINK
+    stretches = groupby(enumerate(lines), lambda numbered: is_left(*numbered))
+    stretches = [[line for _, line in numbered] for is_kept, numbered in stretches if is_kept]
+    return [line.text for line in _declared_article(list(chain(*stretches))) or _around_body(stretches, body)]
 
-    left = [line for position, line in enumerate(lines) if not is_template(position, line)]
-    left = [line for line in left if not line.marks & FURNITURE and not is_menu(line)]
+
+def _declared_article(lines: list[Line]) -> list[Line]:
+    """The lines in ``<article>`` or else ``<main>``, unless they are so few that they must be teasers."""
     for zone in (IN_ARTICLE, IN_MAIN):
-        inside = [line for line in left if line.marks & zone]
-        is_titled = any(line.marks & (HEADING | LINK) == HEADING for line in inside)
-        if is_titled or 5 * _length(inside) > _length(left):
-            return [line.text for line in inside]
-    return [line.text for line in left]
+        inside = [line for line in lines if line.marks & zone]
+        is_titled = any(line.marks & (HEADING | LINK) == HEADING or line.marks & TITLE for line in inside)
+        if is_titled or 5 * sum(len(line.text) for line in inside) > sum(len(line.text) for line in lines):
+            return inside
+    return []
 
 
-def _length(lines: Sequence[Line]) -> int:
-    return sum(len(line.text) for line in lines)
+def _around_body(stretches: list[list[Line]], body: int | None) -> list[Line]:
+    """The template cuts a page into stretches. Those beyond the title and the body are slots for adverts and the like."""
+    central = [n for n, lines in enumerate(stretches) if any(line.box == body or line.marks & TITLE for line in lines)]
+    return list(chain(*(stretches[central[0] : central[-1] + 1] if central else stretches)))
 
 
 def _range_ends(keyed: DataFrame, ranges: int) -> tuple[list[tuple], list[tuple]]:

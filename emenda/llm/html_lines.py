@@ -5,11 +5,12 @@ from collections import Counter
 from collections.abc import Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 
 # What the markup says about a line, as bits. A line is BODY if no box lies between it and its <article>.
-FURNITURE, IN_MAIN, IN_ARTICLE, BODY, HEADING, LINK, _HIDDEN, _IN_HEADER = (1 << bit for bit in range(8))
+FURNITURE, IN_MAIN, IN_ARTICLE, BODY, HEADING, TITLE, LINK, _HIDDEN, _IN_HEADER = (1 << bit for bit in range(9))
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
@@ -40,10 +41,11 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert so many digits to a number.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+_MAX_WRAPPERS = 3
 
 
 class Line(NamedTuple):
-    """A block of text, its ``marks``, and the number of the innermost box (such as a ``div``) around it."""
+    """A block of text, its ``marks``, and its ``box``: a hash of the tags and classes of the ``div`` and such around it."""
 
     text: str
     marks: int
@@ -51,17 +53,29 @@ class Line(NamedTuple):
 
 
 class _Open(NamedTuple):
+    """An open element. ``suspect`` numbers the element that made it furniture, unless that one's tag leaves no doubt."""
+
     tag: str
     marks: int
     box: int
+    suspect: int | None = None
 
 
 def read_lines(html: str) -> list[Line]:
-    """The visible blocks of a page in order, with references decoded and white space collapsed. Any input is read."""
-    reader = _LineReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
-    reader.end_line()
+    """The visible blocks of a page in order, with references decoded and white space collapsed. Any input is read.
+
+    An element that looks like furniture but holds the title and most of the text is only a wrapper, such as a form
+    around a whole page. The page is then read again without that suspicion.
+    """
+    html, wrappers = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html), set()
+    for _ in range(_MAX_WRAPPERS + 1):
+        reader = _LineReader(wrappers)
+        reader.feed(html)
+        reader.close()
+        reader.end_line()
+        if (wrapper := reader.wrapper()) is None:
+            break
+        wrappers.add(wrapper)
     return reader.lines
 
 
@@ -106,10 +120,11 @@ class _LineReader(HTMLParser):
 
     CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]):
         super().__init__()
         self.lines: list[Line] = []
-        self._open, self._depths, self._boxes = [_Open("", 0, 0)], Counter(), 0
+        self._open, self._depths, self._elements = [_Open("", 0, 0)], Counter(), 0
+        self._wrappers, self._sizes, self._titled = wrappers, Counter(), set()
         self._texts: list[str] = []
         self._marks, self._box = -1, 0
 
@@ -123,10 +138,7 @@ class _LineReader(HTMLParser):
         elif tag == "a":
             self._close("a")
         if tag not in _VOID:
-            self._boxes += tag in _BOXES
-            box = self._boxes if tag in _BOXES else self._open[-1].box
-            self._open.append(_Open(tag, _marks_inside(tag, dict(attrs), self._open[-1].marks), box))
-            self._depths[tag] += 1
+            self._enter(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -134,11 +146,14 @@ class _LineReader(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        _, marks, box = self._open[-1]
+        _, marks, box, suspect = self._open[-1]
         if not marks & _HIDDEN:
             self._texts.append(data)
             if not data.isspace():
                 self._marks, self._box = self._marks & marks, box
+                self._sizes[suspect] += len(data)
+                if marks & TITLE:
+                    self._titled.add(suspect)
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers read ``<![...>`` as a comment. The standard parser fails on most of them."""
@@ -151,6 +166,22 @@ class _LineReader(HTMLParser):
             self.lines.append(Line(text, self._marks & (_HIDDEN - 1) | (FURNITURE if is_byline else 0), self._box))
         self._texts, self._marks = [], -1
 
+    def wrapper(self) -> int | None:
+        """The suspect that holds a title and over half of the text, if any."""
+        return next((suspect for suspect in self._titled if 2 * self._sizes[suspect] > self._sizes.total()), None)
+
+    def _enter(self, tag: str, attrs: dict) -> None:
+        _, around, box, suspect = self._open[-1]
+        marks, self._elements = _marks_inside(tag, attrs, around), self._elements + 1
+        if self._elements in self._wrappers or not marks & FURNITURE:
+            marks, suspect = marks & ~FURNITURE, None
+        elif not around & FURNITURE and tag in ("article", "div", "form", "section", "table"):
+            suspect = self._elements
+        if tag in _BOXES:
+            box = crc32(f"{tag}.{attrs.get('class')}".encode(), box) >> 1
+        self._open.append(_Open(tag, marks, box, suspect))
+        self._depths[tag] += 1
+
     def _close(self, tag: str) -> None:
         if depth := self._depths.get(tag):
             while self._depths[tag] == depth:
@@ -173,7 +204,7 @@ def _marks_inside(tag: str, attrs: dict, marks: int) -> int:
     elif tag == "header":
         marks |= _IN_HEADER if marks & (IN_ARTICLE | IN_MAIN) else FURNITURE
     elif tag in _HEADINGS:
-        return marks | HEADING
+        return marks | HEADING | (TITLE if tag == "h1" else 0)
     elif tag in _BOXES or attrs.get("class"):
         marks &= ~BODY
     is_named = tag != "body" and attrs and _names_furniture(attrs, outside=not marks & (IN_ARTICLE | IN_MAIN))

@@ -33,6 +33,15 @@ def test_differencing_alone_removes_a_template_wherever_the_ranges_are_cut(spark
     assert cut == [whole, whole]
 
 
+def test_slots_of_the_template_go_although_their_text_differs_on_every_page(spark):
+    page = """<div class=a1>Buy thing {0}</div><div class=b2>Site name</div><h1>Title {0}</h1><div class=c3>Print this</div>
+        <div class=d4>The first paragraph of {0}</div><div class=e5>Join us</div><div class=d4>The second of {0}</div>
+        <div class=f6>What readers say</div><div class=g7>Reader {0} agrees</div>"""
+    found = extract_main_text(frame(spark, [(i, f"//a.example/{i}", page.format(i)) for i in range(3)], SCHEMA))
+    expected = [(i, f"Title {i}\nThe first paragraph of {i}\nThe second of {i}") for i in range(3)]
+    assert bag(found.select("page_id", "text")) == expected
+
+
 def test_the_partner_is_the_nearest_path_of_the_same_host(spark):
     urls = ["http://a.example/blog/1", "https://A.example:8080/blog/2#top", "//a.example/shop/1", "a.example/shop/2"]
     rows = [(i, url, unmarked_page("a", [f"text {i}"])) for i, url in enumerate([*urls, "http://b.example/shop/3"])]
@@ -60,6 +69,7 @@ def test_odd_rows(spark):
         ("<p>a  <b>b</b>\n c&amp;d &#233;<i>e</i><br>f<p>g", ["a b c&d ée", "f", "g"]),
         ("<title>t</title><style>p{}</style><script>x='</p>'</script><!-- c --><p hidden>h</p>kept", ["kept"]),
         (f"<![odd]>a&#{'9' * 5000};b", ["a\N{REPLACEMENT CHARACTER}b"]),
+        ("<form><nav>n</nav><div class='post share-on'><h1>T</h1>the text</div><p class=ad>a</form>", ["T", "the text"]),
         ("<header>h</header><nav>n</nav><p>kept</p><aside>a</aside><form>f</form><footer>f</footer>", ["kept"]),
         ("<div class='has-sidebar'><p>kept</p><div id='cookieBanner'>c</div><div class='ad'>a</div></div>", ["kept"]),
         ("<article><header><h1>T</h1>by me</header><ul><li>x<li>y</ul><article>reply</article></article>z", ["T", "x", "y"]),
