@@ -59,6 +59,7 @@ def _with_copies(docs: DataFrame, verdicts: DataFrame, id_col: str, copies: str)
     whole = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
     rows = whole.join(broadcast_if_few(changes, found["ids"]), "doc_id", "left")
     if found["repeated"]:
-        one_of_each = rows.where("present > 1").dropDuplicates(["doc_id"])
+        repeated = rows.where("present > 1").withColumn("contents", F.sha2(F.to_json("row"), 256))
+        one_of_each = repeated.dropDuplicates(["contents"]).drop("contents")
         rows = rows.where("coalesce(present, 1) = 1").unionByName(one_of_each)
     return rows.selectExpr("row", "explode(array_repeat(0, coalesce(copies, 1)))").select("row.*")

@@ -107,7 +107,7 @@ def _index(entries: DataFrame, directory: Directory, key_bits: int) -> DataFrame
     n_buckets = buckets[-1] + 1
     owners = min(n_buckets, shuffle_partitions(spark))
     listed = F.split(F.lit(" ".join(map(str, buckets))), " ").cast("array<bigint>")
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("slot", "bucket"))
+    slots = stage(spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("slot", "bucket")))
     owned = (
         entries.selectExpr("*", f"int(shiftright(key, {key_bits - directory.depth})) AS slot")
         .join(F.broadcast(slots), "slot")

@@ -116,3 +116,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of identical texts, and the member that stays."""
     return find_exact_copies(read_documents(spark, folder))
+
+
+QUERIES = (
+    document_languages,
+    page_languages,
+    source_mix,
+    page_texts,
+    repeated_passages,
+    token_digests,
+    token_counts,
+    document_licenses,
+    near_copies,
+    quality_verdicts,
+    exact_copies,
+)

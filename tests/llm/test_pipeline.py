@@ -39,7 +39,7 @@ def empty_folder(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_an_empty_corpus_gives_an_empty_result_with_the_usual_columns(spark, vocabularies, empty_folder, query):
     result = query(spark, empty_folder)
     assert (", ".join(map(" ".join, result.dtypes)), result.collect()) == (COLUMNS[query], [])
