@@ -16,7 +16,7 @@ from emenda.llm.exact_dedup import find_exact_copies
 from emenda.llm.mixing import mix_sources, repeating_weights
 from emenda.llm.queries import RANK_FILE, SOURCE_WEIGHTS, languages_of, read_documents
 from emenda.llm.simhash import find_near_copies
-from emenda.plans.staging import stage
+from emenda.plans.staging import scratch_folder, staging_scope
 from emenda.session import build_session
 
 
@@ -57,10 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared checkpoint folder and reread."""
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the shared checkpoint folder and reread. What a stage wrote on the way is then removed.
+    """
     docs = read_documents(spark, sf_dir)
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with staging_scope():
+            apply(spark, docs, sf_dir).write.parquet(folder.path)
+        docs = spark.read.parquet(folder.path)
     return docs
 
 
