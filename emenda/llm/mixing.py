@@ -28,7 +28,6 @@ LANE_ROWS = 1000
 
 # Rounding counts in these parts of a copy, since sums of integers do not depend on their order.
 _PARTS = 1 << 20
-_OFFSETS = 8
 
 
 def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weigher:
@@ -43,7 +42,8 @@ def repeating_weights(pattern: Sequence[float]) -> Weigher:
     def weigh(sources: DataFrame) -> DataFrame:
         ranges = sources.repartitionByRange(F.asc_nulls_last("source"))
         ranges = stage(ranges.selectExpr("*", "spark_partition_id() AS part"))
-        starts = aggregate(ranges, ["part"], n="count(*)").selectExpr("part", "sum(n) OVER (ORDER BY part) - n AS start")
+        sizes = aggregate(ranges, ["part"], n="count(*)")
+        starts = sizes.selectExpr("part", "sum(n) OVER (ORDER BY part) - n AS start")
         rank = F.expr("start + row_number() OVER (PARTITION BY part ORDER BY source NULLS LAST) - 1")
         weight = F.lit([float(weight) for weight in pattern])[(rank % len(pattern)).cast("int")]
         return ranges.join(starts, "part").select(*sources.columns, weight.alias("weight"))
@@ -66,7 +66,7 @@ def mix_sources(
 
     Sizes count words. The sources divide ``share`` of all words by weight, but no target exceeds ``max_copies`` times
     its source's size; what is over goes to the others. Rates meet a target within ``tolerance``, and rounding moves
-    each lane by less than its longest document. The same ``seed`` gives the same mix, ties included.
+    each lane by at most half its longest document. The same ``seed`` gives the same mix, ties included.
 
     Null is a source like any other. A document without words changes no total and is taken once.
     """
@@ -165,21 +165,25 @@ def _solve_tilts(cells: DataFrame, sources: DataFrame, max_copies: int, toleranc
 
 
 def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
-    """Systematic rounding: along a lane, longest first, a document rounds up where the fractions pass a whole copy.
+    """Round by error diffusion: along a lane, longest first, a document rounds up if half its words are owed.
 
-    Of a few evenly spaced starting offsets, a lane takes the one that comes nearest to its due number of words.
+    What one document leaves owed or overpaid passes to the next, so the short ones at the end settle the account. Where
+    the ``room`` in the later documents could not settle what is still ``due``, a document rounds the other way.
     """
-    lane = "PARTITION BY source_key, lane"
     rows = rated.selectExpr(
         "*", f"pmod(xxhash64(doc_id, {seed}), lanes) AS lane", f"bigint(rint(rate * {_PARTS})) AS parts"
-    ).selectExpr("*", f"parts % {_PARTS} AS fraction")
-    ordered = f"{lane} ORDER BY size DESC, xxhash64({seed}, doc_id) ROWS UNBOUNDED PRECEDING"
-    rows = rows.selectExpr(
-        "*", f"sum(fraction) OVER ({ordered}) + pmod(xxhash64(source_key, lane, {seed}), {_PARTS}) AS reached"
     )
-    rounds_up = [f"int((reached + {k * _PARTS // _OFFSETS}) % {_PARTS} < fraction)" for k in range(_OFFSETS)]
-    choices = [
-        f"struct(abs(sum(({up} * {_PARTS} - fraction) * size) OVER ({lane})) AS error, {k} AS offset, {up} AS up)"
-        for k, up in enumerate(rounds_up)
-    ]
-    return rows.selectExpr(*rated.columns, f"int(parts DIV {_PARTS}) + least({', '.join(choices)}).up AS copies")
+    in_order = f"struct(size, xxhash64({seed}, doc_id) AS draw, parts, doc_id, rate)"
+    lane = ["source", "source_size", "target", "lane"]
+    lanes = aggregate(rows, lane, docs=f"sort_array(collect_list({in_order}), false)")
+    fraction, whole = f"doc.parts % {_PARTS} * doc.size", f"IF(doc.parts % {_PARTS} > 0, {_PARTS} * doc.size, 0)"
+    owed, room = f"(so_far.owed + {fraction})", f"(so_far.room - {whole})"
+    is_free = f"so_far.due BETWEEN {whole} AND {room}"
+    up = f"int({whole} > 0 AND IF({is_free}, 2 * {owed} >= {whole}, 2 * so_far.due > {whole} + {room}))"
+    due, all_room = (f"aggregate(docs, 0L, (total, doc) -> total + {words})" for words in (fraction, whole))
+    start = f"struct(0L AS owed, {due} AS due, {all_room} AS room, '' AS ups)"
+    step = f"struct({owed} - {up} * {whole}, so_far.due - {up} * {whole}, {room}, so_far.ups || string({up}))"
+    ups = f"aggregate(docs, {start}, (so_far, doc) -> {step}, total -> split(total.ups, ''))"
+    rounded = f"struct(doc.doc_id, doc.size, doc.rate, int(doc.parts DIV {_PARTS}) + int(up))"
+    each = f"inline(zip_with(docs, {ups}, (doc, up) -> {rounded}))"
+    return lanes.selectExpr(*lane, f"{each} AS (doc_id, size, rate, copies)")

@@ -37,7 +37,7 @@ def check_mix(mix, rows):
         assert all(row.copies in range(4) and row.taken == row.copies * row["size"] for row in docs)
         assert all(abs(row.copies - row.rate) < 1 for row in docs)
         assert sum(row.rate * row["size"] for row in docs) == pytest.approx(target, rel=1e-4)
-        assert abs(sum(row.taken for row in docs) - target) <= max(row["size"] for row in docs)
+        assert abs(sum(row.taken for row in docs) - target) <= max(row["size"] for row in docs) / 2 + 1
         tilts = [math.log(row.rate) / row["size"] for row in docs if row["size"] and 1e-200 < row.rate < 3]
         assert tilts == pytest.approx(tilts[:1] * len(tilts), rel=1e-6)
 
@@ -61,4 +61,4 @@ def test_a_hot_source_is_rounded_in_lanes_and_reruns_agree(spark, monkeypatch):
     assert bag(first) == bag(second)
     for source in ("hot", "b", "c"):
         docs = [row for row in first if row.source == source]
-        assert sum(row.taken for row in docs) == pytest.approx(docs[0].target, rel=0.003)
+        assert sum(row.taken for row in docs) == pytest.approx(docs[0].target, rel=0.001)
