@@ -55,7 +55,8 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id",
 def _with_copies(docs: DataFrame, verdicts: DataFrame, id_col: str, copies: str) -> DataFrame:
     """Only the ids whose number of rows changes are joined, so the texts stay in place while those are few."""
     counted = aggregate(verdicts.where("doc_id IS NOT NULL"), ["doc_id"], copies=f"int({copies})", present="count(*)")
-    changes, found = stage_measured(counted.where("copies != present"), ids="count(*)", repeated="count_if(present > 1)")
+    changes = counted.where("copies != present")
+    changes, found = stage_measured(changes, ids="count(*)", repeated="count_if(present > 1)")
     whole = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
     rows = whole.join(broadcast_if_few(changes, found["ids"]), "doc_id", "left")
     if found["repeated"]:

@@ -88,7 +88,7 @@ def article_lines(lines: Sequence[Line], shared: set[int], shared_with_all: set[
     """The lines of the article, given those ``shared`` with the nearest page and those shared with all neighbours.
 
     Shared lines are deleted. But articles also quote one another, so a shared line stays if the markup declares it
-    part of the article's body. In the box that holds most of the page's own text it goes only if every neighbour has it.
+    part of the article's body. In the box with most of the page's own text it goes only if every neighbour has it.
     """
     weights = Counter()
     for position, line in enumerate(lines):
@@ -117,7 +117,7 @@ def _declared_article(lines: list[Line]) -> list[Line]:
 
 
 def _around_body(stretches: list[list[Line]], body: int | None) -> list[Line]:
-    """The template cuts a page into stretches. Those beyond the title and the body are slots for adverts and the like."""
+    """The template cuts a page into stretches. Those beyond the title and the body are slots, as for adverts."""
     central = [n for n, lines in enumerate(stretches) if any(line.box == body or line.marks & TITLE for line in lines)]
     return list(chain(*(stretches[central[0] : central[-1] + 1] if central else stretches)))
 

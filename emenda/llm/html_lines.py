@@ -45,7 +45,7 @@ _MAX_WRAPPERS = 3
 
 
 class Line(NamedTuple):
-    """A block of text, its ``marks``, and its ``box``: a hash of the tags and classes of the ``div`` and such around it."""
+    """A block of text, its ``marks``, and its ``box``: a hash of the tags and classes of the containers around it."""
 
     text: str
     marks: int
@@ -53,7 +53,7 @@ class Line(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An open element. ``suspect`` numbers the element that made it furniture, unless that one's tag leaves no doubt."""
+    """An open element. ``suspect`` numbers the element that made it furniture, unless its tag leaves no doubt."""
 
     tag: str
     marks: int

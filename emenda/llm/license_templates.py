@@ -1,4 +1,4 @@
-"""How licences are named and announced, and prose that only sounds like it. The licence classifier learns from these."""
+"""What the licence classifier learns from: how licences are named and announced, and prose that sounds like it."""
 
 # The names and SPDX identifiers by which each family is cited.
 NAMES = {
@@ -6,7 +6,13 @@ NAMES = {
     "Apache": ("Apache License", "Apache License, Version 2.0", "Apache-2.0", "Apache Software License"),
     "BSD": ("BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
     "CC-BY": ("CC BY 3.0", "CC BY 4.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution License"),
-    "CC-BY-NC": ("CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-ND 4.0", "CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial"),
+    "CC-BY-NC": (
+        "CC BY-NC",
+        "CC BY-NC 4.0",
+        "CC BY-NC-ND 4.0",
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial",
+    ),
     "CC-BY-ND": ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"),
     "CC-BY-SA": ("CC BY-SA", "CC BY-SA 3.0", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"),
     "EPL": ("Eclipse Public License", "EPL-1.0", "EPL-2.0"),

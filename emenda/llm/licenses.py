@@ -123,7 +123,8 @@ def scan_licenses(
         similarities = model.templates.similarity(features.only(is_found), is_found.sum())
         first_paragraphs, findings = np.searchsorted(starts, offsets), [[] for _ in range(len(batch))]
         for paragraph, similarity in zip(np.flatnonzero(is_found), similarities):
-            row, family = first_paragraphs.searchsorted(paragraph, "right") - 1, probabilities[paragraph, 1:].argmax() + 1
+            row = first_paragraphs.searchsorted(paragraph, "right") - 1
+            family = probabilities[paragraph, 1:].argmax() + 1
             measures = round(float(probabilities[paragraph, family]), 4), round(float(similarity[family]), 4)
             number = int(paragraph - first_paragraphs[row])
             findings[row].append((number, model.families[family], *measures, measures[1] >= min_similarity))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Words are runs of ASCII letters and digits, in lower case, and of all bytes beyond ASCII. Other bytes become 0.
-_FOLDED = np.array([byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(256)], np.uint8)
+_FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 _LOW_BYTES = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 _FILTER_BITS = 20

@@ -119,7 +119,8 @@ def _room_to_grow(repeats: DataFrame, spans: DataFrame, texts: DataFrame) -> Dat
     def shared(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((repeat, common_prefix(*before), common_prefix(*after)) for repeat, before, after in rows)
 
-    around = map_rows(texts.join(places, "text_id").drop("text_id"), contexts, "repeat binary, before binary, after binary")
+    holding = texts.join(places, "text_id").drop("text_id")
+    around = map_rows(holding, contexts, "repeat binary, before binary, after binary")
     extremes = {side: f"array(min({side}), max({side}))" for side in ("before", "after")}
     return map_rows(aggregate(around, ["repeat"], **extremes), shared, "repeat binary, before int, after int")
 
@@ -140,9 +141,8 @@ class _Search:
         places = stage(self._places(texts, anchor_length))
         shared = aggregate(places, ["anchor"], copies="sum(copies)").where("copies > 1").select("anchor")
         places = stage(lookup(places, shared, ["anchor"], "inner"))
-        segments = stage(
-            aggregate(places, ["anchor", "segment"], copies="sum(copies)", at="min(struct(text_id, start, length, lead))")
-        )
+        first_place = "min(struct(text_id, start, length, lead))"
+        segments = stage(aggregate(places, ["anchor", "segment"], copies="sum(copies)", at=first_place))
         limit = self.max_segments if anchor_length < self.min_length else "NULL"
         crowded = aggregate(segments, ["anchor"], n="count(*)").where(f"n > {limit}")
         crowded, found = stage_measured(crowded, segments="sum(n)")
@@ -162,7 +162,8 @@ class _Search:
         if self.by_group:
             placed = placed.selectExpr("*", f"explode(sequence(at, at + (times - 1) * {stride}, {stride})) AS each")
             return placed.selectExpr("text_id", "repeat", "each + start AS start", "each + end AS end")
-        return placed.selectExpr("text_id", "repeat", "at + start AS start", f"at + (times - 1) * {stride} + end AS end")
+        last = f"at + (times - 1) * {stride}"
+        return placed.selectExpr("text_id", "repeat", "at + start AS start", f"{last} + end AS end")
 
     def _places(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         """Where each segment lies. Periodic text repeats one segment many ``times`` over, which makes one row."""

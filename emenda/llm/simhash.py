@@ -6,8 +6,9 @@ orthogonal to it. Any ``radius`` vectors have a common orthogonal one, so two fi
 at least one table: no link is ever missed.
 """
 
+import re
 from collections.abc import Iterable, Iterator
-from itertools import cycle, islice, repeat
+from itertools import cycle, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ HASH_SEED = 42
 # A bucket with more fingerprints than this is cut into blocks, and each pair of blocks is compared on its own.
 BLOCK_SIZE = 2048
 
-_SHINGLES_AT_ONCE = 1 << 15
+_WHOLE_WORDS = re.compile(rb"(?s).{1,65536}\S*")
 _MEMBERS_AT_ONCE = 1 << 17
 
 
@@ -37,17 +38,16 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
     A to Z are lower-cased. A text with too few words is a single shingle, and one without words has fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*[islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]))
-    hashes, ones, total = map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.zeros(64, np.int64), 0
-    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
-        ones += np.unpackbits(some.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        total += len(some)
+    ones, total = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        total += len(hashes)
     return int.from_bytes(np.packbits(2 * ones > total, bitorder="little"), "little", signed=True)
 
 
 def covering_masks(radius: int, within: int = -1) -> list[int]:
-    """``2 ** (radius + 1) - 1`` signed masks of the bits ``within``. Any ``radius`` bits are all clear in one of them."""
+    """``2 ** (radius + 1) - 1`` signed masks of the bits ``within``. Any ``radius`` bits are all clear in one."""
     vectors = range(1, 2 ** (radius + 1))
     positions = list(zip((bit for bit in range(64) if within >> bit & 1), cycle(vectors)))
     masks = [sum((vector & table).bit_count() % 2 << bit for bit, vector in positions) for table in vectors]
@@ -71,7 +71,8 @@ def find_near_copies(
         return [batch["doc_id"], [simhash(text, shingle_words) for text in batch["text"].to_pylist()]]
 
     texts = texts_of(docs, id_col, text_col).selectExpr("doc_id", "binary(text) AS text")
-    return cluster_fingerprints(map_texts(texts, fingerprints, "doc_id long, fingerprint long"), max_distance, block_size)
+    rows = map_texts(texts, fingerprints, "doc_id long, fingerprint long")
+    return cluster_fingerprints(rows, max_distance, block_size)
 
 
 def cluster_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -96,6 +97,18 @@ def cluster_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, bloc
     return lookup(rows, components, ["fingerprint"]).selectExpr("*", "doc_id <=> component_id AS kept")
 
 
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of a text, for some 64 KB of it at a time."""
+    words, is_short = [], True
+    for chunk in _WHOLE_WORDS.finditer(text):
+        words = words[max(0, len(words) - length + 1) :] + chunk[0].lower().split()
+        if len(words) >= length:
+            is_short = False
+            yield map(b" ".join, zip(*[words[skip:] for skip in range(length)]))
+    if words and is_short:
+        yield [b" ".join(words)]
+
+
 def _cells(classes: DataFrame, radius: int, block_size: int) -> DataFrame:
     """Lists of ``members``, each about two blocks long at most, such that every pair within the radius shares one.
 

@@ -33,7 +33,7 @@ class Segment(NamedTuple):
 
 
 class Repeat(NamedTuple):
-    """A string that reaches so far to the ``left`` and ``right`` of the anchor's start, and all segments that hold it."""
+    """A string that reaches so far ``left`` and ``right`` of the anchor's start, and all segments that hold it."""
 
     left: int
     right: int

@@ -42,7 +42,8 @@ class TokenCounter:
         spec = json.loads(tokenizer_json)
         _check_supported(spec)
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
-        self._merges = MergeTransducer([[part.translate(_UNSPELL).encode("latin-1") for part in pair] for pair in pairs])
+        merges = [[part.translate(_UNSPELL).encode("latin-1") for part in pair] for pair in pairs]
+        self._merges = MergeTransducer(merges)
         added = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._classes = np.full(sys.maxunicode + 1, _UNCLASSIFIED, np.uint8)
@@ -69,8 +70,8 @@ class TokenCounter:
         classes[marks] = CharClass.END
         starts, data = piece_starts(classes), text.encode()
         offsets = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[starts], len(data))
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        pieces = pieces.dictionary_encode()
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
         totals = np.cumsum(self._merges.count(*flat_bytes(pieces.dictionary))[pieces.indices.to_numpy()])
         return np.diff(totals[np.searchsorted(starts, marks)], prepend=0) - 1
 
@@ -112,7 +113,8 @@ def _char_class(char: str) -> CharClass:
     """Ask the tokenizer library which run a character continues, since its Unicode tables need not be Python's."""
     splitter = ByteLevel(add_prefix_space=False)
     runs = {"a": CharClass.LETTER, "1": CharClass.NUMBER, "!": CharClass.OTHER}
-    return next((kind for run, kind in runs.items() if len(splitter.pre_tokenize_str(run + char)) == 1), CharClass.SPACE)
+    continued = (kind for run, kind in runs.items() if len(splitter.pre_tokenize_str(run + char)) == 1)
+    return next(continued, CharClass.SPACE)
 
 
 def _check_supported(spec: dict) -> None:

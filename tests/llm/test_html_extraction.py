@@ -27,14 +27,15 @@ def test_differencing_alone_removes_a_template_wherever_the_ranges_are_cut(spark
     rng = random.Random(1)
     articles = {i: [prose(rng, 20) for _ in range(rng.randint(1, 4))] for i in range(45)}
     sites = {i: "hot.example" if i % 3 else f"site{i % 9}.example" for i in articles}
-    pages = frame(spark, [(i, f"https://{sites[i]}/{i % 7}", unmarked_page(sites[i], articles[i])) for i in sites], SCHEMA)
+    rows = [(i, f"https://{sites[i]}/{i % 7}", unmarked_page(sites[i], articles[i])) for i in sites]
+    pages = frame(spark, rows, SCHEMA)
     whole, *cut = (bag(extract_main_text(pages, ranges)) for ranges in (1, 4, 45))
     assert {page_id: text for page_id, _, text, *_ in whole} == {i: "\n".join(lines) for i, lines in articles.items()}
     assert cut == [whole, whole]
 
 
 def test_slots_of_the_template_go_although_their_text_differs_on_every_page(spark):
-    page = """<div class=a1>Buy thing {0}</div><div class=b2>Site name</div><h1>Title {0}</h1><div class=c3>Print this</div>
+    page = """<div class=a1>Buy {0}</div><div class=b2>Site name</div><h1>Title {0}</h1><div class=c3>Print this</div>
         <div class=d4>The first paragraph of {0}</div><div class=e5>Join us</div><div class=d4>The second of {0}</div>
         <div class=f6>What readers say</div><div class=g7>Reader {0} agrees</div>"""
     found = extract_main_text(frame(spark, [(i, f"//a.example/{i}", page.format(i)) for i in range(3)], SCHEMA))
@@ -69,10 +70,10 @@ def test_odd_rows(spark):
         ("<p>a  <b>b</b>\n c&amp;d &#233;<i>e</i><br>f<p>g", ["a b c&d ée", "f", "g"]),
         ("<title>t</title><style>p{}</style><script>x='</p>'</script><!-- c --><p hidden>h</p>kept", ["kept"]),
         (f"<![odd]>a&#{'9' * 5000};b", ["a\N{REPLACEMENT CHARACTER}b"]),
-        ("<form><nav>n</nav><div class='post share-on'><h1>T</h1>the text</div><p class=ad>a</form>", ["T", "the text"]),
+        ("<form><nav>n</nav><div class='post share-on'><h1>T</h1>a text</div><p class=ad>a</form>", ["T", "a text"]),
         ("<header>h</header><nav>n</nav><p>kept</p><aside>a</aside><form>f</form><footer>f</footer>", ["kept"]),
         ("<div class='has-sidebar'><p>kept</p><div id='cookieBanner'>c</div><div class='ad'>a</div></div>", ["kept"]),
-        ("<article><header><h1>T</h1>by me</header><ul><li>x<li>y</ul><article>reply</article></article>z", ["T", "x", "y"]),
+        ("<article><header><h1>T</h1>by me</header><ul><li>x<li>y</ul><article>reply</article></article>z", [*"Txy"]),
         ("<ul><li><a href=/>Home</a></ul><p>see <a href=/>this</a></p><div class=comments><p>no</div>", ["see this"]),
     ],
 )

@@ -21,7 +21,8 @@ def model(spark) -> LanguageModel:
 
 def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spark, model):
     rng = random.Random(2)
-    known = {"a.one.com": "ta", "b.one.com": "ul", "a.two.com": "ul", "a.three.com": "ta", "a.x.ta": "ta", "a.x.ul": "ul"}
+    known = dict.fromkeys(["a.one.com", "a.three.com", "a.x.ta"], "ta")
+    known |= dict.fromkeys(["b.one.com", "a.two.com", "a.x.ul"], "ul")
     corpus = [(prose(rng, 30, language), host, None, language) for host, language in known.items() for _ in range(20)]
     cases = [(AMBIGUOUS, host, None, language) for host, language in known.items()]
     cases += [(AMBIGUOUS, "https://new.two.com/x", None, "ul"), (AMBIGUOUS, "new.three.com", None, "ta")]
@@ -59,8 +60,10 @@ def test_addresses_and_declarations_are_read(spark):
     }
     host = host_of(F.col("value"))
     values = frame(spark, [(value,) for value in addresses], "value string")
-    assert {value: tuple(rest) for value, *rest in values.select("value", host, domain_of(host), suffix_of(host)).collect()} == addresses
-    pages = {"<HTML class=x LANG='de-AT'>": "de", '<meta content="fr" http-equiv="Content-Language">': "fr", "<p lang=es>": None}
+    parts = values.select("value", F.struct(host, domain_of(host), suffix_of(host)))
+    assert dict(parts.collect()) == addresses
+    pages = {"<HTML class=x LANG='de-AT'>": "de", '<meta content="fr" http-equiv="Content-Language">': "fr"}
+    pages["<p lang=es>"] = None
     values = frame(spark, [(value,) for value in pages], "value string")
     assert dict(values.select("value", declared_language(F.col("value"))).collect()) == pages
 

@@ -48,7 +48,8 @@ def test_every_paragraph_of_odd_rows_is_scanned(spark, model):
 
 def test_a_prediction_without_a_matching_template_is_not_confirmed(spark, model):
     (row,) = scan_licenses(frame(spark, [(1, "GNU Affero")]), model, min_probability=0.01).collect()
-    assert (row.license, [(finding.family, finding.confirmed) for finding in row.findings]) == (UNKNOWN, [("AGPL", False)])
+    assert row.license == UNKNOWN
+    assert [(finding.family, finding.confirmed) for finding in row.findings] == [("AGPL", False)]
 
 
 def test_the_training_sample_is_bounded(spark):

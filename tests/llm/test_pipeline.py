@@ -17,7 +17,8 @@ COLUMNS = {
     queries.page_languages: "page_id bigint, language string, confidence double, text_language string, kept boolean",
     queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string, "
     "rate double, copies int",
-    queries.page_texts: "page_id bigint, url string, text string, n_chars bigint, partner_id bigint, n_shared_lines int",
+    queries.page_texts: "page_id bigint, url string, text string, n_chars bigint, partner_id bigint, "
+    "n_shared_lines int",
     queries.repeated_passages: "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
     queries.token_digests: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
     queries.token_counts: "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
@@ -50,7 +51,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, vocabularies):
     original = prose(rng, 3000)
     planted = [(60, original), (61, original.upper()), (62, original + " ta"), (63, "12 34 56")]
     clean = [(100 + i, prose(rng, 80)) for i in range(20)]
-    rows = [(i, text, "ta" if (i or 0) >= 5 else None, [None, "a"][(i or 0) % 2], None) for i, text in odd_rows() + planted + clean]
+    texts = odd_rows() + planted + clean
+    rows = [(i, text, "ta" if (i or 0) >= 5 else None, [None, "a"][(i or 0) % 2], None) for i, text in texts]
     docs, results = frame(spark, rows, SCHEMA), []
     for _, apply in corpus_pipeline.STAGES:
         results.append(stage(apply(spark, results[-1] if results else docs, "unused")))

@@ -46,7 +46,8 @@ def groups_of(docs, **options):
 def test_odd_rows_and_the_exact_length(spark):
     passage = prose(random.Random(1), 300)
     rows = odd_rows() + [(60, f"<{passage[:400]}>"), (61, f"({passage[:400]})"), (62, "é" * 201), (63, "z" * 400)]
-    rows += [(64, f"<{passage[500:899]}>"), (65, f"({passage[500:899]})"), (66, f"ä{passage[900:]}"), (67, f"Ĥ{passage[900:]}")]
+    rows += [(64, f"<{passage[500:899]}>"), (65, f"({passage[500:899]})")]
+    rows += [(66, f"ä{passage[900:]}"), (67, f"Ĥ{passage[900:]}")]
     assert removed(frame(spark, rows)) == bag(brute_force(rows, 400))
 
 
@@ -72,7 +73,7 @@ def test_nested_groups_are_maximal_complete_and_cover_what_is_removed(spark):
     groups = groups_of(frame(spark, list(texts.items())), min_length=20)
     for length, places in groups:
         repeat = texts[places[0][0]][places[0][1] :][:length]
-        assert places == [(i, at) for i, text in texts.items() for at in range(len(text)) if text.startswith(repeat, at)]
+        assert places == [(i, at) for i in texts for at in range(len(texts[i])) if texts[i].startswith(repeat, at)]
         for shift in (-1, length):
             beside = {texts[i][at + shift : at + shift + 1] for i, at in places}
             assert len(beside) > 1 or beside == {""}
@@ -109,5 +110,6 @@ def test_segments_hold_each_window_once_and_equal_windows_share_their_anchor(tex
     for _, start, end, position, code in zip(*cuts):
         for window in range(start, end - 11):
             seen.append(window)
-            assert anchors.setdefault(data[window : window + 12], (position - window, code)) == (position - window, code)
+            its_anchor = position - window, code
+            assert anchors.setdefault(data[window : window + 12], its_anchor) == its_anchor
     assert seen == [window for start, end in zip(offsets, offsets[1:]) for window in range(start, end - 11)]

@@ -116,5 +116,6 @@ def test_a_tokenizer_of_another_kind_is_refused(spark, vocabularies):
 
 
 def test_the_count_query_matches_the_library(spark, corpus, library_count):
-    counts = [(i, len(text.encode()), library_count(text)) for i, text in table_rows(corpus, "documents", "doc_id", "text")]
+    texts = table_rows(corpus, "documents", "doc_id", "text")
+    counts = [(i, len(text.encode()), library_count(text)) for i, text in texts]
     assert bag(queries.token_counts(spark, corpus)) == bag((*row, row[2] > 512) for row in counts)
