@@ -2,8 +2,8 @@
 
 Run it as ``python corpus_pipeline.py FOLDER OUTPUT``, where ``FOLDER`` holds ``documents.parquet``.
 
-Each stage takes ``(spark, docs, sf_dir)`` and decides from ``docs`` alone. All but the last return rows of ``docs`` with
-all their columns. See :mod:`emenda.llm` for what nulls, empty tables and repeated rows mean.
+Each stage takes ``(spark, docs, sf_dir)`` and decides from ``docs`` alone. All but the last return whole rows of
+``docs``. See :mod:`emenda.llm` for what nulls, empty tables and repeated rows mean.
 """
 
 from argparse import ArgumentParser
