@@ -54,7 +54,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--output", help="write the whole result to this new folder instead of showing its first rows")
     parser.add_argument("--every", type=float, default=BRIDGE_INTERVAL.total_seconds(), help="seconds between batches")
     parser.add_argument("--once", action="store_true", help="stop a stream when it has caught up")
-    parser.add_argument("--files-per-batch", type=int, default=1000, help="the most files that a stream takes at a time")
+    parser.add_argument("--files-per-batch", type=int, default=1000, help="the most files in one batch of a stream")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in vars(Commands).items():
         if name.startswith("_"):

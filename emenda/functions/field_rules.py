@@ -15,7 +15,7 @@ def cleaning_steps(prop: Property, field: str) -> tuple[str, str]:
     """From a tagged field to the value of ``prop`` that it supplies, or to null if it breaks the property's rules.
 
     The first step reads the field and the second checks it. The second finds the first's result under the property's
-    name, so that nothing costly is computed twice. A number stays text until its bounds are checked, and is rounded once.
+    name, so that nothing costly is computed twice. A number stays text until its bounds are checked.
     """
     value = prop.name
     if prop.family not in _NUMBER_FAMILIES:
@@ -27,7 +27,7 @@ def cleaning_steps(prop: Property, field: str) -> tuple[str, str]:
         text, tests = f"IF({field} = 'null' OR {spelled} = '', '0', {spelled})", [matches(value, JSON_NUMBER)]
     if prop.bounds:
         low, high = map(Decimal, prop.bounds)
-        tests += [_is_at_most(value, high, "startswith"), _is_at_most(value, low.copy_negate(), "NOT startswith")]
+        tests += [_is_at_most(value, high), _is_at_most(value, low.copy_negate(), negated=True)]
     return text, f"CASE WHEN {' AND '.join(tests)} THEN {_number(value, prop.type)} END"
 
 
@@ -95,10 +95,10 @@ def _number(text: str, data_type: str) -> str:
     return f"IF({fits}, {cast}, NULL)"
 
 
-def _is_at_most(text: str, bound: Decimal, minus_test: str) -> str:
-    """Whether the JSON number ``text`` is at most ``bound``, told from its digits. ``NOT startswith`` flips its sign."""
+def _is_at_most(text: str, bound: Decimal, negated: bool = False) -> str:
+    """Whether the JSON number ``text``, or its negative if ``negated``, is at most ``bound``, told by its digits."""
     mantissa = f"btrim(substring_index(lower({text}), 'e', 1), '-')"
-    is_negative, is_zero = f"({minus_test}({text}, '-'))", f"btrim({mantissa}, '0.') = ''"
+    is_negative, is_zero = f"startswith({text}, '-') != {negated}", f"btrim({mantissa}, '0.') = ''"
     if not bound:
         return f"({is_negative} OR {is_zero})"
     # Magnitudes compare as the place of their first significant digit, and then as the text of their digits.

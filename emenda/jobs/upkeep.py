@@ -71,7 +71,8 @@ def service_edit_stores(warehouse: Warehouse, spec: ObjectType) -> DataFrame:
     with warehouse.commit() as commit:
         layer, durable = immediate_layer(commit.before, spec), commit.before.read(spec.durable_table)
         commit.replace(spec.table("store_profile"), upkeep.edit_store_profile(layer, durable))
-    recovered = rebuild_hot_store(warehouse, spec, into=spec.table("rebuilt")).select(*spec.keys, "rebuilt.*", "recovery")
+    compared = rebuild_hot_store(warehouse, spec, into=spec.table("rebuilt"))
+    recovered = compared.select(*spec.keys, "rebuilt.*", "recovery")
     sizes = purge_edits(warehouse, spec)
     with warehouse.commit() as commit:
         commit.append(spec.table("purges"), sizes)

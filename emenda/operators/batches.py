@@ -173,7 +173,8 @@ def _run_in_blocks(batches: EditBatches, steps: DataFrame, summary: DataFrame) -
         reruns.update(due)
         is_due = F.col("block").isin(due)
         incoming = compared.where(is_due).where("state IS NOT NULL")
-        assumed = compared.select(*needed.columns, F.when(is_due, F.col("state")).otherwise(F.col("assumed")).alias("state"))
+        now_assumed = F.when(is_due, F.col("state")).otherwise(F.col("assumed"))
+        assumed = compared.select(*needed.columns, now_assumed.alias("state"))
         results = stage(results.where(~is_due).unionByName(_run_blocks(planned.where(is_due), incoming)))
 
 
@@ -209,8 +210,8 @@ def _planned_steps(batches: EditBatches, steps: DataFrame, summary: DataFrame) -
     milestones = planned.where("link_key IS NULL AND verb IN ('create', 'delete')")
     firsts = aggregate(milestones, [*subject, "verb"], first="min_by(struct(*), seq)").select("first.*")
     hosts = planned.where("link_key IS NOT NULL").selectExpr(*subject, "lane AS host").distinct()
-    guests = firsts.join(hosts, subject).where("host != lane").withColumns({"lane": F.col("host"), "is_guest": F.lit(True)})
-    return stage(planned.unionByName(guests.drop("host")))
+    guests = firsts.join(hosts, subject).where("host != lane").drop("lane").withColumnRenamed("host", "lane")
+    return stage(planned.unionByName(guests.withColumn("is_guest", F.lit(True))))
 
 
 def _blocks(summary: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def _claims(layer: Layer, link: str, judged: DataFrame) -> DataFrame:
     """The requests that would give a visible ``holder`` another ``target`` or none, and the refused ones that tried."""
     (key,), setter = layer.spec.keys, f"set_{layer.spec[link].link_name}"
     applies = f"{IS_ACCEPTED} AND {one_of('_state', VISIBLE_STATES)}"
-    concerned = judged.where(f"{key} IS NOT NULL AND op = '{setter}' OR {applies} AND (property = '{link}' OR _verb = 'delete')")
+    ends_link = f"{applies} AND (property = '{link}' OR _verb = 'delete')"
+    concerned = judged.where(f"{key} IS NOT NULL AND op = '{setter}' OR {ends_link}")
     upstream = layer.mirror().selectExpr(key, f"{link} AS _upstream")
     return lookup(concerned, upstream, [key]).selectExpr(
         "seq",

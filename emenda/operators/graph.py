@@ -8,7 +8,6 @@ from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emenda.plans.components import renamed, smallest_connected
 from emenda.plans.keyed import aggregate, lookup, union_all

@@ -39,6 +39,7 @@ def link_outcomes_in_step(
     sent = stage(lookup(validated, spans, [end]).selectExpr(*validated.drop("_missing_target").columns, missing))
 
     ever_linked = links.live_keys().union(sent.where(f"_verb = 'create' AND {IS_SOUND}").select(*spec.keys)).distinct()
-    deletes = events.where("outcome = 'deleted'").selectExpr(end, "seq", "ts", "editor", "_verb", f"'{CASCADE_OP}' AS op")
+    deletes = events.where("outcome = 'deleted'")
+    deletes = deletes.selectExpr(end, "seq", "ts", "editor", "_verb", f"'{CASCADE_OP}' AS op")
     judged = judge_validated(links, union_all([sent, stage(lookup(ever_linked, deletes, [end], "inner"))]))
     return judged.where(f"op != '{CASCADE_OP}' OR {IS_ACCEPTED}")

@@ -96,7 +96,7 @@ def reconcile_with_policy(layer: Layer, policy: Mapping[str, str]) -> DataFrame:
 
 
 def values_with_nulls(spec: ObjectType, source: str = "source") -> list[str]:
-    """:func:`winning_values` where a property named in ``null_overrides`` is null, and the ``cleared_count`` of these."""
+    """:func:`winning_values` where the properties named in ``null_overrides`` are null, and their ``cleared_count``."""
     cleared = {name: f"array_contains(edit.null_overrides, '{name}')" for name in spec.values}
     values = [f"IF({test}, NULL, coalesce(edit.{name}, {source}.{name})) AS {name}" for name, test in cleared.items()]
     return [*values, f"{count_true(cleared.values())} AS cleared_count"]

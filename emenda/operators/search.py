@@ -67,7 +67,8 @@ def search_pages(
     anchored, found = stage_measured(_with_anchor(terms), bare="count_if(anchor IS NULL)")
     text = f"concat_ws('%', {', '.join(texts)})"
     pieces = [f"regexp_extract_all({text}, '(?s)(?=(.{{{n}}})).', 1)" for n in range(1, ANCHOR_LENGTH + 1)]
-    contained = lowered.selectExpr("*", "1L AS _stands_for", f"explode(array_distinct(concat({', '.join(pieces)}))) AS anchor")
+    anchors = f"explode(array_distinct(concat({', '.join(pieces)}))) AS anchor"
+    contained = lowered.selectExpr("*", "1L AS _stands_for", anchors)
     candidates = [lookup(contained, anchored, ["anchor"], "inner")]
     if found["bare"]:
         candidates.append(_wildcard_candidates(lowered, anchored.where("anchor IS NULL"), texts, order, limit))
@@ -99,7 +100,9 @@ def _with_anchor(terms: DataFrame) -> DataFrame:
     return patterns.selectExpr("*", f"right({longest}, {ANCHOR_LENGTH}) AS anchor")
 
 
-def _wildcard_candidates(objects: DataFrame, terms: DataFrame, texts: Sequence[str], order: str, limit: int) -> DataFrame:
+def _wildcard_candidates(
+    objects: DataFrame, terms: DataFrame, texts: Sequence[str], order: str, limit: int
+) -> DataFrame:
     """Wildcards alone ask only for a length. So a page of the objects of each length stands for all of that length."""
     lengths = [f"coalesce(length({text}), -1)" for text in texts]
     sized = objects.selectExpr("*", f"greatest(-1, {', '.join(lengths)}) AS _length")

@@ -35,7 +35,8 @@ def stream_department_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee beside their department, once all requests on employees and on that link have streamed in."""
     data = Dataset(spark, folder)
     warehouse, actions = _editing_warehouse(data, EMPLOYEE, DEPARTMENT), EMPLOYEE.actions() + EMPLOYEE.link_actions()
-    stream_actions(warehouse, EMPLOYEE, data.stream("action_requests"), [DEPARTMENT], actions=actions).awaitTermination()
+    requests = data.stream("action_requests")
+    stream_actions(warehouse, EMPLOYEE, requests, [DEPARTMENT], actions=actions).awaitTermination()
     employees, departments = (immediate_layer(warehouse.snapshot(), spec) for spec in (EMPLOYEE, DEPARTMENT))
     linked = links.traverse_fk(overlay(employees, "edit.editor", "edit.updated_at"), "department_id", departments)
     return linked.select(*EMPLOYEE.object_columns, *DEPARTMENT.values, "editor", "updated_at")

@@ -63,9 +63,9 @@ class Namespace:
     def expose(self, name: str, table: StoredTable, data: Folder) -> None:
         """Point the external table ``name`` at a stored table's folders.
 
-        Only jobs may write, since they keep partitions and ledgers right and leave borrowed folders alone. Spark refuses
-        to insert into a table of several folders, so two empty ones in ``data`` always belong to it. Files borrowed from
-        another file system cannot share a location with these, and get a view.
+        Only jobs may write, since they keep partitions and ledgers right and leave borrowed folders alone. Spark
+        refuses to insert into a table of several folders, so two empty ones in ``data`` always belong to it. Files
+        borrowed from another file system cannot share a location with these, and get a view.
         """
         folders = [*table.folders, *((data / f"empty-{number}").make().path for number in (1, 2))]
         if len({urlsplit(path)[:2] for path in folders}) > 1:

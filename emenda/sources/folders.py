@@ -54,7 +54,8 @@ class Folder:
         """The last of files that are numbered without gaps, found from a ``known`` one without listing them."""
         step = 1
         while step:
-            known, step = (known + step, step * 2) if (self / f"{known + step}{suffix}").exists() else (known, step // 2)
+            is_there = (self / f"{known + step}{suffix}").exists()
+            known, step = (known + step, step * 2) if is_there else (known, step // 2)
         return known
 
     def make(self) -> Folder:

@@ -60,7 +60,7 @@ class StoredTable:
         return self.with_folders(path for path in self.folders if path.rpartition("/")[2] in names)
 
     def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
-        """The rows, or ``only`` those with the distinct keys in another frame, for which other partitions stay unread."""
+        """The rows, or ``only`` those with the distinct keys in another frame, read from their partitions alone."""
         if only is not None:
             table = self
             if self.key in only.columns and len(self.folders) > 1:

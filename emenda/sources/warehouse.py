@@ -107,7 +107,8 @@ class Warehouse:
         """The folders that no table lists. They can go once the jobs and readers that are running now have ended."""
         used = {path for table in self.snapshot().tables.values() for path in table.folders}
         partly_used = {path.rpartition("/")[0] for path in used}
-        written = [write.children(f"{PARTITION}=") if write.path in partly_used else [write] for write in self._data.children("w")]
+        writes = self._data.children("w")
+        written = [write.children(f"{PARTITION}=") if write.path in partly_used else [write] for write in writes]
         return sorted({folder.path for folders in written for folder in folders} - used)
 
     def _publish(self, before: Snapshot, changed: Mapping[str, StoredTable]) -> None:

@@ -217,9 +217,11 @@ def graph_write_path(tables: Tables):
             for project in {pair[1] for pair in (*upstream, *service.links) if pair[0] == request["employee_id"]}:
                 service.handle(request | {"op": "unlink", "project_id": project})
     durable = {row["employee_id"]: row for row in tables["employee_app_changes"]}
-    employees, links = bridged(durable, service.employees, "src_updated_at"), bridged(link_tier(tables, "durable"), service.links)
+    employees = bridged(durable, service.employees, "src_updated_at")
+    links = bridged(link_tier(tables, "durable"), service.links)
     for pair in {*upstream, *links}:
-        row, link = links.get(pair, {}), reconcile(greatest(upstream[pair], "_etl_ts"), links.get(pair), ("role", "start_date"))
+        row = links.get(pair, {})
+        link = reconcile(greatest(upstream[pair], "_etl_ts"), links.get(pair), ("role", "start_date"))
         has_ends = service.is_visible(employees, pair[0]) and pair[1] in service.projects
         yield (link or {"role": None, "start_date": None}) | {
             "employee_id": pair[0],
@@ -232,8 +234,9 @@ def graph_write_path(tables: Tables):
 
 def link_purge_edits(tables: Tables):
     def kind(row):
-        tests = row and {"tombstone": row["is_deleted"], "created": row["is_new"], "overriding": overrides(row), "empty": True}
-        return row and next(name for name, holds in tests.items() if holds)
+        if row is None or row["is_deleted"]:
+            return row and "tombstone"
+        return "created" if row["is_new"] else "overriding" if overrides(row) else "empty"
 
     def overrides(row):
         return {(name, row[name]) for name in ("role", "start_date") if row and row[name] is not None}
@@ -245,7 +248,8 @@ def link_purge_edits(tables: Tables):
         rebuilt = {name: durable and durable[name] for name in ("role", "start_date", "is_new", "is_deleted", "editor")}
         rebuilt["updated_at"] = durable and (durable["updated_at"] or durable["synced_at"])
         is_known = hot and kind(durable) == "empty" and (durable["updated_at"] or DAWN) >= (hot["updated_at"] or DUSK)
-        reasons = {"keep_state": kind(hot) != "empty", "keep_no_source": not upstream[pair], "keep_unpropagated": not is_known}
+        reasons = {"keep_state": kind(hot) != "empty", "keep_no_source": not upstream[pair]}
+        reasons["keep_unpropagated"] = not is_known
         recoveries = {"lost": not durable, "extra": not hot, "intact": hot and rebuilt.items() <= hot.items()}
         yield rebuilt | {
             "employee_id": pair[0],
@@ -262,7 +266,8 @@ def replay_project_actions(tables: Tables):
     service = ProjectService(tables)
     for request in requests_in_order(tables, PROJECT_OPS, "project_requests"):
         service.handle(request)
-    return [row | {"null_overrides": sorted(set(row["null_overrides"] or ()) - {None})} for row in service.store.values()]
+    stored = service.store.values()
+    return [row | {"null_overrides": sorted(set(row["null_overrides"] or ()) - {None})} for row in stored]
 
 
 def set_project_leads(tables: Tables, service: ProjectService | None = None):
@@ -270,7 +275,8 @@ def set_project_leads(tables: Tables, service: ProjectService | None = None):
     for request in requests_in_order(tables, (*PROJECT_OPS, "set_lead"), "project_requests"):
         outcome, held_by = service.handle(request)
         if request["op"] == "set_lead":
-            yield request | {"outcome": outcome, "lead_after": service.leads.get(request["project_id"]), "held_by": held_by}
+            lead = service.leads.get(request["project_id"])
+            yield request | {"outcome": outcome, "lead_after": lead, "held_by": held_by}
 
 
 def project_layer_cycle(tables: Tables):

@@ -81,7 +81,8 @@ def shown(source, edit) -> dict | None:
     if edit["is_deleted"] if edit else source is None:
         return None
     cleared = set(edit and edit["null_overrides"] or ()) & set(PROJECT_PROPERTIES)
-    values = {name: next((r[name] for r in (edit, source) if r and r[name] is not None), None) for name in PROJECT_PROPERTIES}
+    sides = [row for row in (edit, source) if row]
+    values = {name: next((row[name] for row in sides if row[name] is not None), None) for name in PROJECT_PROPERTIES}
     return values | dict.fromkeys(cleared) | {"cleared_count": len(cleared)}
 
 
@@ -89,7 +90,8 @@ class ProjectService:
     """The projects' hot ``store``, and the ``leads`` that it results in. They are one-to-one if ``exclusive``."""
 
     def __init__(self, tables: Tables, exclusive: bool = False):
-        self.source, self.store = ({row["project_id"]: row for row in tables[name]} for name in ("project_sync", "project_write"))
+        self.source = {row["project_id"]: row for row in tables["project_sync"]}
+        self.store = {row["project_id"]: row for row in tables["project_write"]}
         self.staff, self.exclusive = Service(tables), exclusive
         self.leads = {key: self._lead(key, self.store.get(key)) for key in (*self.source, *self.store)}
 
@@ -110,7 +112,8 @@ class ProjectService:
             return "conflict", None
         if not {"create": True, "revert": row}.get(op, shown(self.source.get(key), row)):
             return "not_found", None
-        row = row or dict.fromkeys([*PROJECT_PROPERTIES, "legacy_code", "null_overrides"]) | {"is_new": False, "is_deleted": False}
+        blank = dict.fromkeys([*PROJECT_PROPERTIES, "legacy_code", "null_overrides"])
+        row = row or blank | {"is_new": False, "is_deleted": False}
         cleared = set(row["null_overrides"] or ()) - {None, *values} | set(values if op == "clear" else ())
         row = row | values | stamp(request) | {"project_id": key, "null_overrides": sorted(cleared)}
         lead = self._lead(key, row)

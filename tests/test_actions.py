@@ -89,13 +89,16 @@ def lane_runs(monkeypatch):
 def test_the_contested_links_of_one_employee_are_spread_over_lanes(spark, tmp_path, tiny_slices, lane_runs):
     hire = json.dumps({"firstName": "A", "department": "B", "hireDate": "2024-01-01"})
     links = [("link", f"p-{n}") for n in range(100)]
-    steps = {1: [("create", None), *links[:99], ("delete", None), links[99]], 2: [("create", None), *links], 3: links[:1]}
+    hired = [("create", None), *links]
+    steps = {1: [*hired[:-1], ("delete", None), hired[-1]], 2: hired, 3: links[:1]}
     requests = [
-        {"seq": 1000 * batch + n, "ts": at(n), "op": op, "employee_id": "app-1", "project_id": project, "batch_id": batch, "body": hire}
+        {"seq": 1000 * batch + n, "ts": at(n), "op": op, "project_id": project, "batch_id": batch}
+        | {"employee_id": "app-1", "body": hire}
         for batch in steps
         for n, (op, project) in enumerate(steps[batch])
     ]
-    tables = Tables.write(tmp_path, {"project_sync": [{"project_id": key} for _, key in links], "action_requests": requests})
+    projects = [{"project_id": key} for _, key in links]
+    tables = Tables.write(tmp_path, {"project_sync": projects, "action_requests": requests})
     expected = brute_force.edit_batches_serial(tables)
     assert [row["failed_outcome"] for row in expected] == ["not_found", None, "conflict"]
     assert_same_rows(QUERIES["edit_batches_serial"](spark, str(tables)), expected)
@@ -106,7 +109,8 @@ def test_a_long_line_of_projects_hands_its_leads_on(spark, tmp_path, tiny_slices
     """Each project asks for the lead that the one before gave up, until one asks too early."""
     projects = [{"project_id": f"p-{n}", "lead_employee_id": f"emp-{n}"} for n in range(1, 50)]
     requests = [
-        project | {"seq": 0 if n == 40 else n + 1, "ts": at(n), "op": "set_lead", "body": f'{{"leadEmployeeId": "emp-{n}"}}'}
+        {"seq": 0 if n == 40 else n + 1, "ts": at(n), "op": "set_lead", "body": f'{{"leadEmployeeId": "emp-{n}"}}'}
+        | project
         for n, project in enumerate(projects)
     ]
     staff = [{"employee_id": f"emp-{n}"} for n in range(50)]

@@ -54,7 +54,8 @@ def extract_of(spark, *lines):
 def test_the_view_shows_later_rows_and_the_tables_stay_tables(spark, warehouse):
     setup.register_object(warehouse, EMPLOYEE)
     assert warehouse.namespace.table("employee_gold").isEmpty()
-    ingest.append_source(warehouse, EMPLOYEE, extract_of(spark, {"line_id": 1, "employee_id": "e", "salary": "200000.01"}))
+    line = {"line_id": 1, "employee_id": "e", "salary": "200000.01"}
+    ingest.append_source(warehouse, EMPLOYEE, extract_of(spark, line))
     edit = {"employee_id": "f", "salary": 1, "is_new": True, "is_deleted": False, "updated_at": at(0)}
     bridge.run_bridge(warehouse, EMPLOYEE, hot=frame(spark, EMPLOYEE.hot_columns, [edit]))
     assert by_key(warehouse.namespace.table("employee_gold"), "employee_id", "is_high_risk") == {"e": True, "f": False}
@@ -78,7 +79,8 @@ def test_a_batch_that_is_split_over_runs_lands_every_line_once(spark, warehouse)
 def test_a_refresh_writes_only_the_partitions_of_its_keys(spark, warehouse, data):
     setup.register_object(warehouse, EMPLOYEE, data.read("employee_base"))
     before = set(warehouse.read("employee_base").inputFiles())
-    ingest.refresh_source(warehouse, EMPLOYEE, extract_of(spark, {"line_id": 1, "run_mode": "refresh", "employee_id": "emp-0"}))
+    line = {"line_id": 1, "run_mode": "refresh", "employee_id": "emp-0"}
+    ingest.refresh_source(warehouse, EMPLOYEE, extract_of(spark, line))
     after = set(warehouse.read("employee_base").inputFiles())
     assert len(before - after) == len(after - before) == 1 < len(before)
     assert not written_by(warehouse, lambda: ingest.refresh_source(warehouse, EMPLOYEE, extract_of(spark)))
@@ -86,12 +88,15 @@ def test_a_refresh_writes_only_the_partitions_of_its_keys(spark, warehouse, data
 
 @pytest.mark.parametrize("serial", [False, True])
 def test_a_request_that_comes_after_its_batch_is_set_aside_once(spark, tmp_path, serial):
-    deletes = [{"seq": n, "ts": at(n), "op": "delete", "employee_id": f"emp-{n}", "batch_id": 7 + n // 2} for n in range(3)]
+    deletes = [
+        {"seq": n, "ts": at(n), "op": "delete", "employee_id": f"emp-{n}", "batch_id": 7 + n // 2} for n in range(3)
+    ]
     data = Dataset(spark, str(Tables.write(tmp_path, {"employee_base": deletes, "action_requests": deletes})))
     warehouse = data.trial_warehouse(*EMPLOYEE_TABLES, *LINK_TABLES)
     for log in (data.requests().where("seq = 0"), data.requests(), data.requests()):
         actions.apply_batches(warehouse, log, EMPLOYEE, ASSIGNMENT, PROJECT, serial)
-    assert by_key(warehouse.read("employee_late_batch_requests"), "seq", "reason") == {1: "its batch was already committed"}
+    reasons = by_key(warehouse.read("employee_late_batch_requests"), "seq", "reason")
+    assert reasons == {1: "its batch was already committed"}
     assert by_key(warehouse.read("employee_answered_batches"), "batch_id", "is_complete") == {7: False, 8: True}
     assert by_key(warehouse.read("employee_write"), "employee_id", "is_deleted") == {"emp-0": True, "emp-2": True}
 
@@ -109,7 +114,8 @@ def test_the_past_as_of_a_moment_does_not_show_later_edits(spark, staff, data, a
 def test_sql_readers_see_explicit_nulls_after_a_cycle_that_is_run_twice(data, awkward):
     warehouse = data.trial_warehouse("project_sync", "project_write")
     for _ in range(2):
-        cycle.run_cycle(warehouse, PROJECT, data.read("project_requests"), data.read("project_extract"), bridge_first=True)
+        inputs = map(data.read, ("project_requests", "project_extract"))
+        cycle.run_cycle(warehouse, PROJECT, *inputs, bridge_first=True)
     published = rows_of(warehouse.namespace.table("project_gold_with_nulls"))
     assert any(row["cleared_count"] for row in published)
     check_result("project_layer_cycle", awkward, published)

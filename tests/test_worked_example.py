@@ -329,7 +329,9 @@ LINKS = {
         ("p3", 1, 0, 300, 1),
     ),
     "projects_sharing_staff": table("project_a project_b shared_staff staff_a staff_b", ("p1", "p2", 1, 2, 1)),
-    "project_ancestry": table("top_project_id depth ends_in", ("p1", 0, "root"), ("p1", 1, "root"), ("p3", 0, "dangling")),
+    "project_ancestry": table(
+        "top_project_id depth ends_in", ("p1", 0, "root"), ("p1", 1, "root"), ("p3", 0, "dangling")
+    ),
     "check_link_cardinality": table("project_id lead_employee_id projects", ("p1", "ann", 2), ("p2", "ann", 2)),
     "check_link_endpoints": table("seq employee_state accepted", (10, "deleted", False), (11, "visible", True)),
     "dangling_references": table(
