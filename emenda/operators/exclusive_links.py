@@ -6,7 +6,7 @@ slices of bounded size, one after another.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from heapq import heappop, heappush
 
 import pyarrow as pa
@@ -89,7 +89,7 @@ def _settle(claims: DataFrame, held: DataFrame) -> DataFrame:
     return settled.read()
 
 
-def _walk(batches):
+def _walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the rows of each part in order: first those without ``seq``, which say who holds what, then the claims."""
     current, targets, holders = None, {}, defaultdict(list)
     for batch in batches:

@@ -5,6 +5,7 @@ member of a project. Any hub may have a large part of all links.
 """
 
 from collections import defaultdict
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ BLOCK_SIZE = 256
 # 2^12 registers give a standard error of 1.6%.
 SKETCH_BITS = 12
 
+_OTHER_END = {"hub": "member", "member": "hub"}
+
 
 def reachable_from(pairs: DataFrame, starts: DataFrame) -> DataFrame:
     """Everything that the distinct hubs in ``starts`` reach: ``is_hub``, ``id``, ``hops`` and ``nearest_start``.
@@ -96,33 +99,58 @@ def fellow_member_counts(pairs: DataFrame) -> DataFrame:
     return lookup(members, estimates, ["hub_set"]).drop("hub_set")
 
 
+class Adjacency:
+    """The edges, partitioned once for each direction and cached, so that a hop shuffles only what it has reached.
+
+    A node with many edges has them in several ``lanes``. Each edge knows the lanes of its far end, so a hop can hand
+    that number to the next. The cache stands on staged edges, from which lost parts are rebuilt.
+    """
+
+    def __init__(self, edges: DataFrame):
+        spark = edges.sparkSession
+        lanes = f"int(ceil(count(*) / {slice_rows(spark)}))"
+        self._busy = {end: stage(aggregate(edges, [end], lanes=lanes).where("lanes > 1")) for end in _OTHER_END}
+        for end in _OTHER_END:
+            edges = self.with_lanes(edges, end).withColumnRenamed("lanes", f"{end}_lanes")
+        self._from = {
+            near: edges.selectExpr(near, f"pmod(hash({far}), {near}_lanes) AS lane", far, f"{far}_lanes AS far_lanes")
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), near, "lane")
+            .sortWithinPartitions(near, "lane")
+            .persist()
+            for near, far in _OTHER_END.items()
+        }
+
+    def with_lanes(self, nodes: DataFrame, end: str) -> DataFrame:
+        return lookup(nodes, self._busy[end], [end]).fillna(1, "lanes")
+
+    def hop(self, reached: DataFrame, near: str) -> DataFrame:
+        """The neighbours of the ``reached`` nodes, with their smallest ``nearest_start`` and their ``lanes``."""
+        spread = reached.selectExpr(near, "nearest_start", "explode(sequence(0, lanes - 1)) AS lane")
+        met = self._from[near].join(spread, [near, "lane"])
+        return aggregate(met, [_OTHER_END[near]], nearest_start="min(nearest_start)", lanes="max(far_lanes)")
+
+    def close(self) -> None:
+        for edges in self._from.values():
+            edges.unpersist()
+
+
 def _reachable_hubs(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Search level by level. Each level is the hubs two hops beyond the one before."""
-    levels, walked = StagedSeries(), []
-    edges, left = stage_measured(edges, hubs="approx_count_distinct(hub)")
-    found = levels.add(starts.selectExpr("hub", "hub AS nearest_start", "0 AS hops"), hubs="count(*)")
-    passed = 0
-    while found["hubs"]:
-        frontier, hops = levels.read(latest=1), 2 * (len(levels) - 1)
-        is_dragging_on = len(levels) % PATIENCE == 0
-        # Once most hubs lie behind the search, their edges are dropped, which makes its thin tail cheap.
-        if is_dragging_on or passed > left["hubs"] / 2:
-            edges = lookup(edges, levels.read().where(f"hops < {hops}"), ["hub"], "left_anti")
-            if is_dragging_on:
-                finished, edges = _walk_small_parts(edges, frontier)
-                walked.append(finished)
-            edges, left = stage_measured(edges, hubs="approx_count_distinct(hub)")
-            passed = 0
-        passed += found["hubs"]
-        neighbours = _hop(edges, _hop(edges, frontier, "hub", "member"), "member", "hub")
-        # Links go both ways, so a neighbour that has been seen before is on one of the last two levels.
-        unseen = neighbours.join(levels.read(latest=2), "hub", "left_anti")
-        found = levels.add(unseen.selectExpr("*", f"{hops + 2} AS hops"), hubs="count(*)")
-    return union_all([levels.read(), *walked])
-
-
-def _hop(edges: DataFrame, reached: DataFrame, near: str, far: str) -> DataFrame:
-    return aggregate(lookup(edges, reached, [near], "inner"), [far], nearest_start="min(nearest_start)")
+    edges, levels, walked = stage(edges), StagedSeries(), []
+    while True:
+        with closing(Adjacency(edges)) as links:
+            if not levels:
+                first = links.with_lanes(starts.selectExpr("hub", "hub AS nearest_start"), "hub")
+                levels.add(first.selectExpr("*", "0 AS hops"))
+            for _ in range(PATIENCE):
+                neighbours = links.hop(links.hop(levels.read(latest=1), "hub"), "member")
+                # Links go both ways, so a neighbour that has been seen before is on one of the last two levels.
+                unseen, hops = neighbours.join(levels.read(latest=2), "hub", "left_anti"), 2 * len(levels)
+                if not levels.add(unseen.selectExpr("*", f"{hops} AS hops"), hubs="count(*)")["hubs"]:
+                    return union_all([levels.read().drop("lanes"), *walked])
+        ahead = lookup(edges, levels.read().where(f"hops < {hops}"), ["hub"], "left_anti")
+        finished, edges = _walk_small_parts(ahead, levels.read(latest=1).drop("lanes"))
+        walked.append(finished)
 
 
 def _walk_small_parts(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:

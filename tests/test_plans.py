@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from contextlib import closing
 from random import Random
 
 import pytest
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from emenda.jobs.tables import narrow_layer
 from emenda.model.workforce import EMPLOYEE
+from emenda.operators.graph import Adjacency
 from emenda.operators.reconcile import provenance
 from emenda.operators.search import get_objects
 from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.pointers import follow_to_end
-from emenda.plans.timeline import Timeline
+from emenda.plans.staging import stage
+from emenda.plans.timeline import SLICE_ROWS_SETTING, Timeline
 from emenda.queries.dataset import Dataset
 from tests.support.expected import QUERIES
 from tests.support.tables import assert_same_rows, by_key, frame, rows_of
@@ -96,6 +99,19 @@ def test_long_chains_cycles_and_self_loops_are_followed(spark):
     assert_same_rows(ends, expected)
 
 
+def test_a_hop_shuffles_what_it_has_reached_but_not_the_edges_and_splits_a_hub(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SLICE_ROWS_SETTING, "10")
+    with closing(Adjacency(stage(session.range(300).selectExpr("id AS member", "id % 3 * id AS hub")))) as links:
+        start = stage(links.with_lanes(session.sql("SELECT 0L AS hub, 0L AS nearest_start"), "hub"))
+        assert (start.first().lanes, links.hop(start, "hub").count()) == (10, 100)
+        reached = links.hop(start, "hub")
+        reached.collect()
+        plan = reached._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
 def test_a_filter_on_the_key_reaches_every_scan(spark, sample, plan_of):
     is_wanted = F.col("employee_id") == "emp-000000001"
     narrowed = provenance(Dataset(spark, str(sample)).immediate(EMPLOYEE).only(is_wanted))
