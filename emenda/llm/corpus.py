@@ -28,7 +28,10 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str, **more: Column) -> Dat
 
 
 def let(name: str, value: str, body: str) -> str:
-    """SQL for ``body`` with ``value`` computed once as ``name``. Inside a lambda, Spark would redo it per element."""
+    """SQL for ``body`` with ``value`` taken once as ``name``.
+
+    Inside a lambda, Spark would compute an expression, and copy a binary column, again for every element.
+    """
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from emenda.llm.batches import flat_bytes, map_rows, map_texts
-from emenda.llm.corpus import broadcast_if_few, texts_of
+from emenda.llm.corpus import broadcast_if_few, let, texts_of
 from emenda.llm.suffix_array import Repeat, Segment, common_prefix, cut_at_anchors, maximal_repeats
 from emenda.plans.keyed import aggregate, greatest_per_key, lookup
 from emenda.plans.staging import stage, stage_measured
@@ -54,12 +54,13 @@ def remove_repeats(
     spans = aggregate(_merged(covered, ["text_id"]), ["text_id"], spans="sort_array(collect_list(struct(start, end)))")
     rows = named.join(spans, "text_id", "left").unionByName(texts.where("text_id IS NULL"), allowMissingColumns=True)
     gap_start = "coalesce(get(spans, i - 1).end, 0)"
-    gap = f"substring(text, {gap_start} + 1, coalesce(get(spans, i).start, length(text)) - {gap_start})"
+    gap = f"substring(data, {gap_start} + 1, coalesce(get(spans, i).start, length(data)) - {gap_start})"
+    kept = let("data", "text", f"binary(array_join(transform(sequence(0, size(spans)), i -> string({gap})), ''))")
     return rows.selectExpr("text_id", "text", "coalesce(spans, array()) AS spans").selectExpr(
         "text_id AS doc_id",
         "bigint(length(text)) AS n_bytes",
         "spans",
-        f"binary(array_join(transform(sequence(0, size(spans)), i -> string({gap})), '')) AS kept",
+        f"{kept} AS kept",
     )
 
 
@@ -226,10 +227,11 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, count: int | None = None)
     """Cut each segment's ``text`` from its first place. A text meets all its segments in one row."""
     wanted = segments.selectExpr("at.text_id", "struct(anchor, segment, copies, at.start, at.length, at.lead) AS cut")
     wanted = aggregate(wanted, ["text_id"], cuts="collect_list(cut)")
-    cut = "struct(c.anchor, c.segment, c.copies, c.lead, substring(text, c.start + 1, c.length) AS text)"
+    cut = "struct(c.anchor, c.segment, c.copies, c.lead, substring(data, c.start + 1, c.length) AS text)"
     found = texts.join(wanted if count is None else broadcast_if_few(wanted, count), "text_id")
     once = found.selectExpr("*", "row_number() OVER (PARTITION BY text_id ORDER BY text_id) AS copy").where("copy = 1")
-    return once.selectExpr(f"inline(transform(cuts, c -> {cut})) AS (anchor, segment, copies, lead, text)")
+    cuts = let("data", "text", f"transform(cuts, c -> {cut})")
+    return once.selectExpr(f"inline({cuts}) AS (anchor, segment, copies, lead, text)")
 
 
 def _merged(ranges: DataFrame, keys: list[str], **measures: str) -> DataFrame:
