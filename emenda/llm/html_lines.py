@@ -70,8 +70,8 @@ def read_lines(html: str) -> list[Line]:
     html, wrappers = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html), set()
     for _ in range(_MAX_WRAPPERS + 1):
         reader = _LineReader(wrappers)
-        reader.feed(html)
-        reader.close()
+        # The break ends the last line. Closing the parser would retry each unfinished tag, in quadratic time.
+        reader.feed(f"{html}<br>")
         reader.end_line()
         if (wrapper := reader.wrapper()) is None:
             break

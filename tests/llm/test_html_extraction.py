@@ -81,6 +81,11 @@ def test_markup_is_read_without_a_partner(page, expected):
     assert article_lines(read_lines(page), set(), set()) == expected
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", "<a b='", "</", "<script>"])
+def test_a_page_that_breaks_off_inside_markup_keeps_its_text(unfinished):
+    assert [line.text for line in read_lines("R&D" + unfinished * 50_000)] == ["R&D"]
+
+
 @given(st.lists(st.sampled_from(["<", ">", "</", "<![", "<!--", "p", "div", "a", "li", " ", "&#", "9", "=", "'"])))
 def test_no_markup_stops_the_reader(parts):
     assert all(line.text == " ".join(line.text.split()) != "" for line in read_lines("".join(parts)))
