@@ -32,7 +32,7 @@ PARALLEL_WRITES = 4
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another run got in the way of this one. Nothing was published; run again."""
+    """Another run changed a table after this one had begun. Nothing was published; run again."""
 
 
 @dataclass(frozen=True)
@@ -71,11 +71,13 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The tables of the newest pointer. Pointers are numbered, since no file can safely be replaced in place."""
-        version = self._pointers.last_number(self._latest.version, ".json")
-        if version != self._latest.version:
+        known = self._latest
+        version = self._pointers.last_number(known.version, ".json")
+        if version != known.version:
             listed = json.loads(self._pointers.read_text(f"{version}.json"))
-            self._latest = Snapshot(self.spark, version, {name: StoredTable(**table) for name, table in listed.items()})
-        return self._latest
+            known = Snapshot(self.spark, version, {name: StoredTable(**table) for name, table in listed.items()})
+            self._latest = known
+        return known
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -112,12 +114,14 @@ class Warehouse:
         return sorted({folder.path for folders in written for folder in folders} - used)
 
     def _publish(self, before: Snapshot, changed: Mapping[str, StoredTable]) -> None:
-        """A table has one writer at a time. A job that finds that rule broken fails, and never undoes the other."""
-        head = self.snapshot()
-        listed = json.dumps({name: asdict(table) for name, table in {**head.tables, **changed}.items()})
-        is_overtaken = any(head.tables.get(name) != before.tables.get(name) for name in changed)
-        if is_overtaken or not self._pointers.create_text(f"{head.version + 1}.json", listed):
-            raise ConcurrentWriteError(f"another run published while this one wrote {', '.join(changed)}")
+        """Write the next free pointer. A table has one writer at a time, and a job that finds otherwise fails."""
+        is_published = False
+        while not is_published:
+            head = self.snapshot()
+            if any(head.tables.get(name) != before.tables.get(name) for name in changed):
+                raise ConcurrentWriteError(f"another run has written one of {', '.join(changed)}")
+            listed = json.dumps({name: asdict(table) for name, table in {**head.tables, **changed}.items()})
+            is_published = self._pointers.create_text(f"{head.version + 1}.json", listed)
 
     def _expose(self, tables: Mapping[str, StoredTable]) -> None:
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
