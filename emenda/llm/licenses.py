@@ -6,9 +6,10 @@ only if the paragraph also holds most of one of that family's templates.
 """
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,23 @@ from emenda.llm.ngrams import Features, Vocabulary, packed
 
 UNKNOWN = "unknown"
 
+# A line of so many bytes that stops in the middle of a sentence has been wrapped, and its paragraph goes on.
+MIN_WRAPPED_BYTES, MAX_WRAPPED_BYTES = 10, 120
+
 _BACKGROUND_CHARS = 2000
 _EXAMPLES_PER_FAMILY = 200
 _FINDING = "struct<paragraph:int,family:string,probability:double,similarity:double,confirmed:boolean>"
 
 
+class Finding(NamedTuple):
+    """A paragraph that looks like a notice, named by the byte at which it begins."""
+
+    start: int
+    family: str
+    probability: float
+    similarity: float
+
+
 @dataclass(frozen=True)
 class Templates:
     """The share that each n-gram (row) has in each template (column), and each template's family."""
@@ -54,6 +67,17 @@ class LicenseModel:
     def probabilities(self, features: Features, n_paragraphs: int) -> np.ndarray:
         return _softmax(features.times(self.weights, n_paragraphs) + self.biases)
 
+    def classify(self, data: np.ndarray, starts: np.ndarray, min_probability: float) -> Iterator[Finding]:
+        """Those of the paragraphs that begin at ``starts`` in which some family has ``min_probability``."""
+        features = self.vocabulary.features(data, starts)
+        probabilities = self.probabilities(features, len(starts))
+        is_found = probabilities[:, 1:].max(axis=1) >= min_probability
+        similarities = self.templates.similarity(features.only(is_found), is_found.sum())
+        for start, probability, similarity in zip(starts[is_found].tolist(), probabilities[is_found], similarities):
+            family = probability[1:].argmax() + 1
+            measures = (round(float(measure[family]), 4) for measure in (probability, similarity))
+            yield Finding(start, self.families[family], *measures)
+
 
 def sample_paragraphs(docs: DataFrame, limit: int = 3000, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
     """At most ``limit`` paragraphs of a corpus, picked by hash and cut to 2,000 characters, as training background."""
@@ -108,26 +132,22 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: ``doc_id``, its likeliest ``license``, all its ``licenses``, and the ``findings`` behind them.
 
-    Every line of a text is a paragraph, numbered from 0. It is a finding if a family has ``min_probability``, and that
-    is ``confirmed`` at ``min_similarity`` to a template. Only confirmed findings name a licence; ties go to the earlier
-    paragraph. A text without any, null and empty ones included, has the license :data:`UNKNOWN`. Nothing shuffles.
+    A paragraph is a line or a run of wrapped lines, and has the number of its first line, from 0. It is a finding if a
+    family has ``min_probability``, and that is ``confirmed`` at ``min_similarity`` to a template. Only confirmed
+    findings name a licence; ties go to the earlier paragraph. A text without any, null and empty ones included, has the
+    license :data:`UNKNOWN`. Nothing shuffles.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batch: pa.RecordBatch) -> list:
-        model, (data, offsets) = shared.value, flat_bytes(batch["text"])
-        starts = np.append(0, np.flatnonzero(data == ord("\n"))[:-1] + 1)
-        features = model.vocabulary.features(data, starts)
-        probabilities = model.probabilities(features, len(starts))
-        is_found = probabilities[:, 1:].max(axis=1) >= min_probability
-        similarities = model.templates.similarity(features.only(is_found), is_found.sum())
-        first_paragraphs, findings = np.searchsorted(starts, offsets), [[] for _ in range(len(batch))]
-        for paragraph, similarity in zip(np.flatnonzero(is_found), similarities):
-            row = first_paragraphs.searchsorted(paragraph, "right") - 1
-            family = probabilities[paragraph, 1:].argmax() + 1
-            measures = round(float(probabilities[paragraph, family]), 4), round(float(similarity[family]), 4)
-            number = int(paragraph - first_paragraphs[row])
-            findings[row].append((number, model.families[family], *measures, measures[1] >= min_similarity))
+        data, offsets = flat_bytes(batch["text"])
+        lines = np.append(0, np.flatnonzero(data == ord("\n"))[:-1] + 1)
+        paragraphs = np.union1d(offsets[:-1], lines[1:][~_is_wrapped(data, lines)[:-1]])
+        first_lines, findings = np.searchsorted(lines, offsets), [[] for _ in range(len(batch))]
+        for found in _notices(shared.value, data, paragraphs, lines, min_probability):
+            row = offsets.searchsorted(found.start, "right") - 1
+            number = int(lines.searchsorted(found.start) - first_lines[row])
+            findings[row].append((number, *found[1:], found.similarity >= min_similarity))
         return [batch["doc_id"], findings]
 
     texts = texts_of(docs, id_col, text_col).selectExpr("doc_id", r"binary(concat(text, '\n')) AS text")
@@ -141,6 +161,32 @@ def scan_licenses(
     )
 
 
+def _is_wrapped(data: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Whether each of the lines that begin at ``lines`` goes on in the next."""
+    ends = np.append(lines[1:], len(data)) - 1
+    ends -= data[ends - 1] == ord("\r")
+    has_width = (ends - lines >= MIN_WRAPPED_BYTES) & (ends - lines <= MAX_WRAPPED_BYTES)
+    return has_width & ~np.isin(data[ends - 1], list(b".!?"))
+
+
+def _notices(
+    model: LicenseModel, data: np.ndarray, paragraphs: np.ndarray, lines: np.ndarray, min_probability: float
+) -> list[Finding]:
+    """The findings of all paragraphs, in order.
+
+    What looks like wrapped lines can be a list of different notices, so the lines are also judged alone. A line's
+    finding yields only to a better match of its paragraph, since it is then a fragment of a longer name.
+    """
+    whole = {found.start: found for found in model.classify(data, paragraphs, min_probability)}
+    notices = list(whole.values())
+    if len(lines) > len(paragraphs):
+        for found in model.classify(data, lines, min_probability):
+            around = whole.get(paragraphs[paragraphs.searchsorted(found.start, "right") - 1])
+            if around is None or (around.family != found.family and around.similarity <= found.similarity):
+                notices.append(found)
+    return sorted(notices)
+
+
 def _spellings(texts: Sequence[str]) -> list[str]:
     british = [text.replace("icense", "icence").replace("icenced", "icensed") for text in texts]
     return list(dict.fromkeys([*texts, *british]))

@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import pytest
 
@@ -39,6 +40,27 @@ def test_held_out_notices_are_identified_alone_and_inside_prose(spark, model):
     assert dict(zip(texts, (row.license for row in found))) == texts
 
 
+@pytest.mark.parametrize("margin, line_end", [("", "\n"), (" * ", "\r\n")])
+def test_a_notice_keeps_its_family_wherever_it_is_wrapped(spark, model, margin, line_end):
+    texts = {
+        line_end.join(margin + line for line in textwrap.wrap(notice, width)): [family] * (family != UNKNOWN)
+        for notice, family in HELD_OUT.items()
+        for width in range(30, 81)
+    }
+    found = scan_licenses(frame(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    assert dict(zip(texts, (row.licenses for row in found))) == texts
+
+
+def test_listed_notices_stay_apart_and_no_paragraph_crosses_a_blank_line_or_a_document(spark, model):
+    listed = "Credits\nPhoto by a friend, CC BY-SA 4.0\nCode under the MIT License\nFonts under the Apache License"
+    start, rest = "It is covered by the Mozilla", "Public License"
+    rows = [(1, listed), (2, f"{start}\n\n{rest}"), (3, start), (4, rest), (5, f"Read this.\n{start}\n{rest}")]
+    docs = frame(spark, rows, partitions=1).sortWithinPartitions("doc_id")
+    found = {row.doc_id: row for row in scan_licenses(docs, model).collect()}
+    assert [found[doc_id].licenses for doc_id, _ in rows] == [["Apache", "CC-BY-SA", "MIT"], [], [], [], ["MPL"]]
+    assert [finding.paragraph for finding in found[5].findings] == [1]
+
+
 def test_every_paragraph_of_odd_rows_is_scanned(spark, model):
     long = max((text or "" for _, text in odd_rows()), key=len)
     rows = [*odd_rows(), (60, f"Released under the MIT License.\n\n{long}\nAll rights reserved.")]
