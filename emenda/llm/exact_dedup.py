@@ -4,19 +4,26 @@ A text's key is a hash of it. A directory maps the leading bits of a key to a bu
 bucket has used up its bits. Each owner task gets a range of buckets, compares the texts of every key byte by byte, and
 writes one index entry per distinct text; different texts under one key form a chain. No hash ever decides that two
 texts are equal.
+
+:func:`find_exact_copies` indexes one corpus for one run. :func:`extend_index` keeps the index, one folder per bucket,
+so that a later delivery reads, splits and rewrites only the buckets that its keys fall in.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emenda.llm.corpus import BROADCAST_ROWS, broadcast_if_few, shuffle_partitions, texts_of
 from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.staging import stage, stage_measured
+from emenda.sources.folders import Folder
 
 # The directory is broadcast, so it stops doubling at 2 ** MAX_DEPTH slots. Beyond that, buckets grow and owners spill.
 MAX_DEPTH = 18
@@ -24,26 +31,37 @@ MAX_DEPTH = 18
 # Texts with more copies than this are merged where they are read, before they travel to their owner.
 HOT_COPIES = 1000
 
+_INDEX_FILE = "index.json"
+_STORED_ENTRY = "key long, text string, bytes long, keep_id long, group_size long, earlier_id long, is_chained boolean"
+_ENTRY_BYTES = "octet_length(text) + 32L AS bytes"
+
 
 @dataclass(frozen=True)
 class Directory:
     """For each value of a key's leading ``depth`` bits, how many of those bits name its bucket."""
 
-    local_depths: tuple[int, ...]
+    local_depths: tuple[int, ...] = (0,)
 
     @property
     def depth(self) -> int:
         return len(self.local_depths).bit_length() - 1
 
     @classmethod
-    def grown(cls, loads: list[int], capacity: int) -> Directory:
-        """Split overfull buckets until none is left. ``loads`` has the bytes under each of the longest prefixes."""
+    def grown(cls, loads: list[int], capacity: int, earlier: Directory | None = None) -> Directory:
+        """Split overfull buckets until none is left. ``loads`` has the bytes under each of the longest prefixes.
+
+        What an ``earlier`` directory has split stays split.
+        """
         before, local_depths, depth = [0, *accumulate(loads)], [0], 0
+        known = (earlier or cls()).local_depths
         while (width := len(loads) >> depth) > 1:
-            overfull = [before[start + width] - before[start] > capacity for start in range(0, len(loads), width)]
-            if not any(overfull):
+            splits = [
+                before[start + width] - before[start] > capacity or known[start * len(known) // len(loads)] > depth
+                for start in range(0, len(loads), width)
+            ]
+            if not any(splits):
                 break
-            local_depths = [bits + is_split for bits, is_split in zip(local_depths, overfull) for _ in range(2)]
+            local_depths = [bits + is_split for bits, is_split in zip(local_depths, splits) for _ in range(2)]
             depth += 1
         return cls(tuple(local_depths))
 
@@ -53,6 +71,32 @@ class Directory:
         return [count - 1 for count in accumulate(opens)]
 
 
+@dataclass(frozen=True)
+class StoredIndex:
+    """A directory, and for each of its slots the folder of the bucket. An empty bucket has no folder."""
+
+    key_bits: int
+    directory: Directory = Directory()
+    folders: tuple[str | None, ...] = (None,)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> StoredIndex:
+        stored = json.loads(Folder(spark, folder).read_text(_INDEX_FILE))
+        return cls(stored["key_bits"], Directory(tuple(stored["directory"]["local_depths"])), tuple(stored["folders"]))
+
+    def folders_of(self, keys: DataFrame) -> set[str]:
+        """The stored buckets in which these keys fall."""
+        slots = keys.selectExpr(f"shiftright(key, {self.key_bits - self.directory.depth})").distinct()
+        return {self.folders[slot] for (slot,) in slots.collect()} - {None}
+
+    def replaced(self, old: Collection[str], directory: Directory, new: dict[int, str]) -> StoredIndex:
+        """The index under a grown ``directory``, with ``new`` folders by bucket in the place of the ``old`` ones."""
+        left = [None if folder in old else folder for folder in self.folders]
+        doublings = directory.depth - self.directory.depth
+        folders = (new.get(bucket, left[slot >> doublings]) for slot, bucket in enumerate(directory.buckets()))
+        return StoredIndex(self.key_bits, directory, tuple(folders))
+
+
 def find_exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = 2 << 20, key_bits: int = 63
 ) -> DataFrame:
@@ -62,47 +106,113 @@ def find_exact_copies(
     each count in ``group_size`` and share their verdict, and a null id loses to any other. ``bucket_bytes`` is a
     bucket's capacity and ``key_bits`` the width of a key; results depend on neither.
     """
-    texts = texts_of(docs, id_col, text_col)
-    texts = texts.selectExpr("*", f"shiftrightunsigned(xxhash64(text), {64 - key_bits}) AS key")
-    probes, totals = stage_measured(
-        texts.selectExpr("doc_id", "key", "octet_length(text) + 32L AS bytes", "unhex(sha2(text, 256)) AS digest"),
-        rows="count(*)",
-        bytes="coalesce(sum(bytes), 0)",
-    )
-    # The second term keeps the number of hot keys within what may be broadcast.
-    hot_copies = max(HOT_COPIES, totals["rows"] // BROADCAST_ROWS)
-    is_hot = f"count(*) > {hot_copies}"
-    keys, found = stage_measured(
-        aggregate(probes, ["key"], is_hot=is_hot, bytes=f"IF({is_hot}, max(bytes), sum(bytes))"),
-        hot="count_if(is_hot)",
-    )
-    entries = texts.selectExpr("key", "text", "doc_id AS keep_id", "1L AS group_size")
-    if found["hot"]:
-        hot_keys = F.broadcast(keys.where("is_hot").select("key"))
-        merged = _merge_equal_texts(entries.join(hot_keys, "key", "left_semi"), ["key"])
-        entries = entries.join(hot_keys, "key", "left_anti").unionByName(merged)
-
-    directory = _directory(keys, totals["bytes"], bucket_bytes, key_bits)
-    index, found = stage_measured(_index(entries, directory, key_bits), chained="count(text)")
-    return _probe(index, found["chained"], probes, texts).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256"
-    )
+    delivery = _Delivery(texts_of(docs, id_col, text_col), key_bits)
+    directory = delivery.directory(delivery.keys, bucket_bytes, Directory())
+    # No later run compares its texts with these, so only the entries in a chain hold theirs.
+    index = _index(delivery.entries, directory, key_bits).withColumn("text", F.expr("IF(is_chained, text, NULL)"))
+    index, found = stage_measured(index.drop("earlier_id"), chained="count_if(is_chained)")
+    return delivery.verdicts(index, found["chained"])
+
+
+def extend_index(
+    docs: DataFrame,
+    folder: str,
+    earlier: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    bucket_bytes: int = 128 << 20,
+    key_bits: int = 63,
+) -> DataFrame:
+    """Store in the new ``folder`` the index of ``docs`` and of everything that the index in ``earlier`` holds.
 
+    Each row of ``docs`` gets what :func:`find_exact_copies` would give it among the rows of all deliveries so far, and
+    ``earlier_id``: the row that stayed for its text before this delivery, if any. A row that is delivered again counts
+    again. An index keeps the ``key_bits`` that it began with.
 
-def _merge_equal_texts(entries: DataFrame, keys: list[str]) -> DataFrame:
-    return aggregate(entries, [*keys, "text"], keep_id="max(keep_id)", group_size="sum(group_size)")
+    The earlier index is not changed, and the new one goes on using its untouched buckets, so keep both. The directory
+    is written last: a run that stops before that can simply be repeated.
+    """
+    spark, home = docs.sparkSession, Folder(docs.sparkSession, folder).qualified()
+    if (home / _INDEX_FILE).exists():
+        raise FileExistsError(f"{folder} already holds an index")
+    stored = StoredIndex.read(spark, earlier) if earlier else StoredIndex(key_bits)
+    delivery = _Delivery(texts_of(docs, id_col, text_col), stored.key_bits)
+    entries, loads = delivery.entries, delivery.keys
+    if touched := stored.folders_of(delivery.keys):
+        known = _read_buckets(spark, touched).withColumn("earlier_id", F.col("keep_id"))
+        entries, loads = (rows.unionByName(known.select(rows.columns)) for rows in (entries, loads))
+    directory = delivery.directory(loads, bucket_bytes, stored.directory)
+
+    buckets = home / f"buckets-{uuid.uuid4().hex}"
+    found = buckets.write(
+        _index(entries, directory, stored.key_bits).selectExpr("*", _ENTRY_BYTES),
+        {"buckets": "collect_set(bucket)", "chained": "count_if(is_chained)"},
+        partition_by=["bucket"],
+    )
+    written = {bucket: (buckets / f"bucket={bucket}").path for bucket in found["buckets"]}
+    if not home.create_text(_INDEX_FILE, json.dumps(asdict(stored.replaced(touched, directory, written)))):
+        raise FileExistsError(f"another run has stored an index in {folder}")
+    return delivery.verdicts(_read_buckets(spark, [buckets.path]), found["chained"], "earlier_id")
+
+
+class _Delivery:
+    """Texts on their way into an index: their ``entries``, and the bytes that each of their ``keys`` brings along."""
+
+    def __init__(self, texts: DataFrame, key_bits: int):
+        self._key_bits = key_bits
+        self._texts = texts.selectExpr("*", f"shiftrightunsigned(xxhash64(text), {64 - key_bits}) AS key")
+        probes, self._totals = stage_measured(
+            self._texts.selectExpr("doc_id", "key", _ENTRY_BYTES, "unhex(sha2(text, 256)) AS digest"),
+            rows="count(*)",
+            bytes="coalesce(sum(bytes), 0)",
+        )
+        # The second term keeps the number of hot keys within what may be broadcast.
+        is_hot = f"count(*) > {max(HOT_COPIES, self._totals['rows'] // BROADCAST_ROWS)}"
+        keys, found = stage_measured(
+            aggregate(probes, ["key"], is_hot=is_hot, bytes=f"IF({is_hot}, max(bytes), sum(bytes))"),
+            hot="count_if(is_hot)",
+        )
+        entries = self._texts.selectExpr(
+            "key", "text", "doc_id AS keep_id", "1L AS group_size", "bigint(NULL) AS earlier_id"
+        )
+        if found["hot"]:
+            hot_keys = F.broadcast(keys.where("is_hot").select("key"))
+            merged = _merge_equal_texts(entries.join(hot_keys, "key", "left_semi"), ["key"])
+            entries = entries.join(hot_keys, "key", "left_anti").unionByName(merged)
+        self.keys, self.entries, self._probes = keys.select("key", "bytes"), entries, probes.drop("bytes")
+
+    def directory(self, loads: DataFrame, bucket_bytes: int, earlier: Directory) -> Directory:
+        """Loads are counted three bits deeper than an even spread would need, which leaves room for uneven splits."""
+        even = max(earlier.depth, (self._totals["bytes"] // bucket_bytes).bit_length())
+        depth = min(MAX_DEPTH, self._key_bits, even + 3)
+        prefixes = loads.selectExpr(f"shiftright(key, {self._key_bits - depth}) AS prefix", "bytes")
+        by_prefix = dict(aggregate(prefixes, ["prefix"], bytes="sum(bytes)").collect())
+        return Directory.grown([by_prefix.get(prefix, 0) for prefix in range(1 << depth)], bucket_bytes, earlier)
+
+    def verdicts(self, index: DataFrame, chained: int, *more: str) -> DataFrame:
+        """Find each row's entry. Its owner has compared all texts of a key, so only a chain needs the bytes again."""
+        columns = ["doc_id", "keep_id", "group_size"]
+        found = lookup(self._probes, index.where("NOT is_chained"), ["key"], "inner").select(*columns, *more, "digest")
+        if chained:
+            chains = index.where("is_chained")
+            colliding = self._texts.join(broadcast_if_few(chains.select("key"), chained), "key", "left_semi")
+            walked = lookup(colliding, chains, ["key", "text"], "inner")
+            found = found.unionByName(walked.selectExpr(*columns, *more, "unhex(sha2(text, 256)) AS digest"))
+        return found.selectExpr(*columns, "doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256", *more)
+
+
+def _read_buckets(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    return spark.read.schema(_STORED_ENTRY).parquet(*folders, recursiveFileLookup=True)
 
 
-def _directory(keys: DataFrame, total_bytes: int, bucket_bytes: int, key_bits: int) -> Directory:
-    """Loads are counted three bits deeper than an even spread would need, which leaves room for uneven splits."""
-    depth = min(MAX_DEPTH, key_bits, (total_bytes // bucket_bytes).bit_length() + 3)
-    prefixes = keys.selectExpr(f"shiftright(key, {key_bits - depth}) AS prefix", "bytes")
-    loads = dict(aggregate(prefixes, ["prefix"], bytes="sum(bytes)").collect())
-    return Directory.grown([loads.get(prefix, 0) for prefix in range(1 << depth)], bucket_bytes)
+def _merge_equal_texts(entries: DataFrame, keys: list[str]) -> DataFrame:
+    return aggregate(
+        entries, [*keys, "text"], keep_id="max(keep_id)", group_size="sum(group_size)", earlier_id="max(earlier_id)"
+    )
 
 
 def _index(entries: DataFrame, directory: Directory, key_bits: int) -> DataFrame:
-    """One entry per distinct text, in key order, one partition per owner. Only entries in a chain hold their text."""
+    """One entry per distinct text, in key order, one partition per owner."""
     spark, buckets = entries.sparkSession, directory.buckets()
     n_buckets = buckets[-1] + 1
     owners = min(n_buckets, shuffle_partitions(spark))
@@ -114,19 +224,5 @@ def _index(entries: DataFrame, directory: Directory, key_bits: int) -> DataFrame
         .selectExpr(*entries.columns, "bucket", f"int(bucket * {owners} DIV {n_buckets}) AS owner")
         .repartitionById(owners, "owner")
     )
-    is_chained = "count(*) OVER (PARTITION BY owner, bucket, key) > 1"
-    return _merge_equal_texts(owned, ["owner", "bucket", "key"]).selectExpr(
-        "bucket", "key", "keep_id", "group_size", f"IF({is_chained}, text, NULL) AS text"
-    )
-
-
-def _probe(index: DataFrame, chained: int, probes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Find each row's entry. Its owner has compared all texts of a key, so only a chain needs the bytes again."""
-    columns = ["doc_id", "keep_id", "group_size"]
-    found = lookup(probes, index.where("text IS NULL"), ["key"], "inner").select(*columns, "digest")
-    if not chained:
-        return found
-    chains = index.where("text IS NOT NULL")
-    colliding = texts.join(broadcast_if_few(chains.select("key"), chained), "key", "left_semi")
-    walked = lookup(colliding, chains, ["key", "text"], "inner")
-    return found.unionByName(walked.selectExpr(*columns, "unhex(sha2(text, 256)) AS digest"))
+    is_chained = "count(*) OVER (PARTITION BY owner, bucket, key) > 1 AS is_chained"
+    return _merge_equal_texts(owned, ["owner", "bucket", "key"]).selectExpr("*", is_chained).drop("owner")

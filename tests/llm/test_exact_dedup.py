@@ -4,7 +4,8 @@ from hashlib import sha256
 import pytest
 
 from emenda.llm import exact_dedup, queries, queries_sql
-from emenda.llm.exact_dedup import Directory, find_exact_copies
+from emenda.llm.exact_dedup import Directory, StoredIndex, extend_index, find_exact_copies
+from emenda.sources.folders import Folder
 from tests.llm.support import bag, by_sql, frame, odd_rows
 
 
@@ -32,5 +33,48 @@ def test_only_overfull_buckets_split():
     assert Directory.grown([1, 1, 1, 1], capacity=10).buckets() == [0]
 
 
+def test_what_was_split_stays_split():
+    directory = Directory.grown([0, 0, 0, 0, 6, 0, 6, 0], capacity=10, earlier=Directory((2, 2, 1, 1)))
+    assert directory.local_depths == (2, 2, 2, 2)
+
+
+@pytest.mark.parametrize("key_bits", [63, 2])
+def test_each_delivery_is_judged_among_all_rows_so_far(spark, tmp_path, monkeypatch, key_bits):
+    monkeypatch.setattr(exact_dedup, "HOT_COPIES", 20)
+    first = [(200 + i, f"text {i % 10}") for i in range(15)] + [(199, "")]
+    second = odd_rows() + [(100 + i, "hot" if i % 3 == 0 else f"text {i % 25}") for i in range(90)]
+    last = [(300, "hot"), (301, "text 1"), (302, "new"), (70, None)]
+    seen, earlier = [], None
+    for number, rows in enumerate([first, [], second, last]):
+        folder, stayed = str(tmp_path / str(number)), {row[-1]: row[1] for row in brute_force(seen)}
+        found = extend_index(frame(spark, rows), folder, earlier, bucket_bytes=500, key_bits=key_bits)
+        seen, earlier = seen + rows, folder
+        assert bag(found) == bag((*row, stayed.get(row[-1])) for row in brute_force(seen) if row[0] in dict(rows))
+    buckets = set(StoredIndex.read(spark, earlier).folders) - {None}
+    indexed = spark.read.parquet(*buckets, recursiveFileLookup=True).select("text")
+    assert bag(indexed) == bag({(text or "",) for _, text in seen})
+
+
+def test_a_delivery_rewrites_only_its_buckets_and_doubles_the_directory_if_they_overflow(spark, tmp_path):
+    def deliver(name, ids, earlier=None):
+        rows = frame(spark, [(i, f"text {i}") for i in ids])
+        extend_index(rows, str(tmp_path / name), earlier and str(tmp_path / earlier), bucket_bytes=1000)
+        return StoredIndex.read(spark, str(tmp_path / name))
+
+    first, second, third = deliver("a", range(100)), deliver("b", [7], "a"), deliver("c", range(100, 500), "b")
+    assert len(set(first.folders)) >= 4 and len(set(first.folders) - set(second.folders)) == 1
+    assert third.directory.depth > second.directory.depth
+
+
+def test_an_interrupted_delivery_can_be_repeated_but_a_stored_index_is_never_replaced(spark, tmp_path):
+    docs, folder = frame(spark, [(1, "a"), (2, "a")]), str(tmp_path / "index")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "create_text", lambda *_: 1 / 0)
+        extend_index(docs, folder)
+    assert bag(extend_index(docs, folder).select("doc_id", "keep_id", "group_size")) == [(1, 2, 2), (2, 2, 2)]
+    with pytest.raises(FileExistsError):
+        extend_index(docs, folder)
+
+
 def test_the_query_matches_its_sql(spark, corpus):
     assert bag(queries.exact_copies(spark, corpus)) == by_sql(queries_sql.EXACT_COPIES, corpus)
