@@ -19,6 +19,12 @@ DEFAULT_PARTITIONS = 8
 _RANGES = {"int": "{} DIV 1000000", "bigint": "{} DIV 1000000", "timestamp": "unix_seconds({}) DIV 2592000"}
 _RANGE_PARTITIONS = 4096
 
+# So many tasks may each write a file of their own into every range. With more, a range's rows are gathered first.
+_FEW_WRITERS = 32
+
+# Partitions seldom share one of so many shuffle slots, so they are written side by side. Empty slots get no task.
+_MIN_SLOTS = 256
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -51,6 +57,14 @@ class StoredTable:
     def partition_sql(self) -> str:
         return f"int(coalesce({self.partitioning}, 0))"
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their partition, arranged so that a partition's files follow its size, not the cluster's."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.selectExpr("*", f"{self.partition_sql} AS {PARTITION}")
+        if self.is_hashed or (self.key and tasks > _FEW_WRITERS):
+            return rows.hint("rebalance", max(tasks, _MIN_SLOTS), PARTITION)
+        return rows
+
     def with_folders(self, folders: Iterable[str]) -> StoredTable:
         return replace(self, folders=sorted(folders))
 

@@ -214,9 +214,8 @@ class Commit:
 
     def _add(self, name: str, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Make the table its present folders and new ones that hold ``rows``."""
-        folder, placed = self._new_folder(), rows.selectExpr("*", f"{table.partition_sql} AS {PARTITION}")
-        placed = placed.hint("rebalance", PARTITION) if table.is_hashed else placed
-        written = folder.write(placed, {"rows": "count(*)"}, partition_by=[PARTITION])["rows"]
+        folder = self._new_folder()
+        written = folder.write(table.placed(rows), {"rows": "count(*)"}, partition_by=[PARTITION])["rows"]
         self.rows_written.setdefault(name, written)
         added = [partition.path for partition in folder.children(f"{PARTITION}=")]
         if not added:
