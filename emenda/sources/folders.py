@@ -10,6 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# A folder is read only after its write has returned, so it needs no marker file to say that it is complete.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -32,7 +35,7 @@ class Folder:
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *[F.expr(f"{measure} AS {name}") for name, measure in measures.items()])
-        rows.write.options(**(options or {})).parquet(self.path, partitionBy=partition_by)
+        rows.write.options(**_UNMARKED, **(options or {})).parquet(self.path, partitionBy=partition_by)
         return observation.get if measures else {}
 
     def qualified(self) -> Folder:
