@@ -46,18 +46,18 @@ def remove_repeats(
 
     A byte goes if a string of ``min_length`` bytes covers it that also starts anywhere else, be it in the same text
     and overlapping. All occurrences go, those in repeated rows too. Spans are maximal and in order, and may cut
-    through a character. Texts shorter than ``min_length`` stay whole, and rows without an id take no part.
+    through a character. Texts shorter than ``min_length`` stay whole. A row that lacks an id, or shares one with a
+    different text, is judged by its own bytes like any other.
     """
     texts = _bytes_of(docs, id_col, text_col)
-    named = texts.where("text_id IS NOT NULL")
-    covered = _Search(min_length, max_segments, by_group=False).occurrences(named)
+    covered = _Search(min_length, max_segments, by_group=False).occurrences(texts)
     spans = aggregate(_merged(covered, ["text_id"]), ["text_id"], spans="sort_array(collect_list(struct(start, end)))")
-    rows = named.join(spans, "text_id", "left").unionByName(texts.where("text_id IS NULL"), allowMissingColumns=True)
+    rows = texts.join(spans, "text_id", "left")
     gap_start = "coalesce(get(spans, i - 1).end, 0)"
     gap = f"substring(data, {gap_start} + 1, coalesce(get(spans, i).start, length(data)) - {gap_start})"
     kept = let("data", "text", f"binary(array_join(transform(sequence(0, size(spans)), i -> string({gap})), ''))")
     return rows.selectExpr("text_id", "text", "coalesce(spans, array()) AS spans").selectExpr(
-        "text_id AS doc_id",
+        "text_id.doc_id",
         "bigint(length(text)) AS n_bytes",
         "spans",
         f"{kept} AS kept",
@@ -77,7 +77,7 @@ def repeat_groups(
     can be missing are those made up wholly of overlapping repeats of ``min_length`` that are more frequent. Many
     slightly different copies of a text have far more such occurrences than rows, which removal never lists.
     """
-    texts = _bytes_of(docs, id_col, text_col).where("text_id IS NOT NULL")
+    texts = _bytes_of(docs, id_col, text_col)
     found = stage(_Search(min_length, max_segments, by_group=True).occurrences(texts))
     joined = stage(_joined_across_segments(found))
     growth = _room_to_grow(joined, _merged(found, ["text_id"]), texts)
@@ -85,10 +85,10 @@ def repeat_groups(
     groups = firsts.join(growth, "repeat").selectExpr(
         "*",
         "first.end - first.start + before + after AS length",
-        "concat_ws(':', first.text_id, first.start - before, first.end + after) AS group_id",
+        "concat_ws(':', first.text_id.doc_id, first.text_id.hash, first.start - before, first.end + after) AS group_id",
     )
     return lookup(joined, greatest_per_key(groups, ["group_id"], []), ["repeat"], "inner").selectExpr(
-        "group_id", "length", "n_occurrences", "text_id AS doc_id", "start - before AS start"
+        "group_id", "length", "n_occurrences", "text_id.doc_id", "start - before AS start"
     )
 
 
@@ -220,7 +220,9 @@ def _covered_ranges(segments: list[Segment], repeats: Iterator[Repeat]) -> Itera
 
 
 def _bytes_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return texts_of(docs, id_col, text_col).selectExpr("doc_id AS text_id", "binary(text) AS text")
+    """A ``text_id`` is never null, and its hash tells apart the texts of one ``doc_id``."""
+    texts = texts_of(docs, id_col, text_col)
+    return texts.selectExpr("struct(doc_id, xxhash64(text) AS hash) AS text_id", "binary(text) AS text")
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, count: int | None = None) -> DataFrame:

@@ -17,13 +17,13 @@ from tests.llm.support import bag, frame, odd_rows, prose, table_rows
 def brute_force(rows, length):
     rows = [(doc_id, (text or "").encode()) for doc_id, text in rows]
 
-    def windows(doc_id, data):
-        return [] if doc_id is None else [hash(data[i : i + length]) for i in range(len(data) - length + 1)]
+    def windows(data):
+        return [hash(data[i : i + length]) for i in range(len(data) - length + 1)]
 
-    counts = Counter(window for row in rows for window in windows(*row))
+    counts = Counter(window for _, data in rows for window in windows(data))
     for doc_id, data in rows:
         spans = []
-        for start in (start for start, window in enumerate(windows(doc_id, data)) if counts[window] > 1):
+        for start in (start for start, window in enumerate(windows(data)) if counts[window] > 1):
             first = spans.pop()[0] if spans and spans[-1][1] >= start else start
             spans.append((first, start + length))
         edges = [0, *(edge for span in spans for edge in span), len(data)]
@@ -51,6 +51,14 @@ def test_odd_rows_and_the_exact_length(spark):
     assert removed(frame(spark, rows)) == bag(brute_force(rows, 400))
 
 
+def test_texts_that_lack_an_id_or_share_one_are_judged_by_their_own_bytes(spark):
+    rng = random.Random(4)
+    passage, other = prose(rng, 150), prose(rng, 150)
+    rows = [(None, f"<{passage}>"), (1, f"(({passage}))"), (None, prose(rng, 150)), (1, prose(rng, 200))]
+    rows += [(2, f"[{other}]"), (2, f"{prose(rng, 90)}!{other}?"), (2, None), *2 * [(None, prose(rng, 100))]]
+    assert removed(frame(spark, rows)) == bag(brute_force(rows, 400))
+
+
 @pytest.mark.parametrize("length, max_segments", [(14, 2000), (40, 2)])
 def test_tangled_repeats_match_brute_force_also_if_anchors_are_crowded(spark, length, max_segments):
     rng = random.Random(length)
