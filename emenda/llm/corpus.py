@@ -12,6 +12,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A table of short, fixed-width rows is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = 250_000
 
+# The copies of one row are made in blocks of this many, which are dealt out to the tasks.
+COPIES_AT_ONCE = 10_000
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, dots and backticks included."""
@@ -45,6 +48,17 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def numbered_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Each row as often as its ``copies`` says, with a ``copy`` number from 0. ``most`` is the greatest such count."""
+    blocks = rows.where(f"copies BETWEEN 1 AND {COPIES_AT_ONCE}").selectExpr("*", "0L AS first_copy")
+    if most > COPIES_AT_ONCE:
+        firsts = f"explode(sequence(0L, copies - 1, {COPIES_AT_ONCE}L)) AS first_copy"
+        many = rows.where(f"copies > {COPIES_AT_ONCE}").selectExpr("*", firsts)
+        blocks = blocks.unionByName(many.repartition(shuffle_partitions(rows.sparkSession), "first_copy"))
+    numbers = f"explode(sequence(first_copy, least(copies, first_copy + {COPIES_AT_ONCE}) - 1)) AS copy"
+    return blocks.selectExpr("*", numbers).drop("copies", "first_copy")
+
+
 def repeat_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Every row of ``docs`` as often as ``plan`` (``doc_id``, ``copies``; one row per row of ``docs``) says."""
     return _with_copies(docs, plan, id_col, "sum(copies)")
@@ -57,13 +71,14 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id",
 
 def _with_copies(docs: DataFrame, verdicts: DataFrame, id_col: str, copies: str) -> DataFrame:
     """Only the ids whose number of rows changes are joined, so the texts stay in place while those are few."""
-    counted = aggregate(verdicts.where("doc_id IS NOT NULL"), ["doc_id"], copies=f"int({copies})", present="count(*)")
-    changes = counted.where("copies != present")
-    changes, found = stage_measured(changes, ids="count(*)", repeated="count_if(present > 1)")
+    counted = aggregate(verdicts.where("doc_id IS NOT NULL"), ["doc_id"], copies=copies, present="count(*)")
+    changes, found = stage_measured(
+        counted.where("copies != present"), ids="count(*)", repeated="count_if(present > 1)", most="max(copies)"
+    )
     whole = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
     rows = whole.join(broadcast_if_few(changes, found["ids"]), "doc_id", "left")
     if found["repeated"]:
         repeated = rows.where("present > 1").withColumn("contents", F.sha2(F.to_json("row"), 256))
         one_of_each = repeated.dropDuplicates(["contents"]).drop("contents")
         rows = rows.where("coalesce(present, 1) = 1").unionByName(one_of_each)
-    return rows.selectExpr("row", "explode(array_repeat(0, coalesce(copies, 1)))").select("row.*")
+    return numbered_copies(rows.selectExpr("row", "coalesce(copies, 1L) AS copies"), found["most"] or 1).select("row.*")

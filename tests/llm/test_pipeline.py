@@ -3,6 +3,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from emenda.llm import queries
@@ -71,3 +72,12 @@ def test_rows_are_repeated_as_planned(spark):
     docs = frame(spark, [(1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d")])
     plan = spark.createDataFrame([(1, 0), (2, 3), (3, 1), (3, 2), (None, 0)], "doc_id long, copies int")
     assert Counter(row.text for row in repeat_documents(docs, plan).collect()) == {"b": 3, "c": 3, "d": 1}
+
+
+def test_the_copies_of_a_very_frequent_row_are_made_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("emenda.llm.corpus.COPIES_AT_ONCE", 100)
+    docs = frame(spark, [(1, "a"), (2, "b"), *1001 * [(3, "c")]])
+    plan = spark.createDataFrame([(1, 100), (2, 101), *1001 * [(3, 3)]], "doc_id long, copies int")
+    made = repeat_documents(docs, plan).select("text", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.text for row in made) == {"a": 100, "b": 101, "c": 3003}
+    assert max(Counter(row.task for row in made).values()) < len(made) / 3
