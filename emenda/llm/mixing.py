@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emenda.llm.corpus import WORD, named, texts_of
+from emenda.llm.corpus import WORD, named, numbered_copies, texts_of
 from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.staging import stage, stage_measured
 
@@ -68,21 +68,22 @@ def mix_sources(
     its source's size; what is over goes to the others. Rates meet a target within ``tolerance``, and rounding moves
     each lane by at most half its longest document. The same ``seed`` gives the same mix, ties included.
 
-    Null is a source like any other. A document without words changes no total and is taken once.
+    Null is a source like any other. A document without words changes no total and is taken once. Rows that lack an id
+    or repeat one each get their own copies, and may be any share of a source.
     """
     if max_copies < 1 or share < 0:
         raise ValueError("max_copies must be at least 1, and share must not be negative")
     texts = texts_of(docs, id_col, text_col, source=named(source_col).cast("string"))
-    sized = stage(
-        texts.selectExpr(
-            "doc_id",
-            "source",
-            "coalesce(concat('=', source), '') AS source_key",
-            f"bigint(regexp_count(text, r'{WORD}')) AS size",
-        )
+    sized = texts.selectExpr(
+        "doc_id",
+        "source",
+        "coalesce(concat('=', source), '') AS source_key",
+        f"bigint(regexp_count(text, r'{WORD}')) AS size",
     )
+    # Rows that nothing tells apart are counted here and numbered later, which lets them take different lanes.
+    sized, alike = stage_measured(aggregate(sized, sized.columns, copies="count(*)"), most="coalesce(max(copies), 1)")
     # Documents of one source and size have one rate, so the solver needs only their number.
-    cells = stage(aggregate(sized, ["source_key", "source", "size"], docs="count(*)"))
+    cells = stage(aggregate(sized, ["source_key", "source", "size"], docs="sum(copies)"))
     sources = aggregate(
         cells,
         ["source_key", "source"],
@@ -94,7 +95,7 @@ def mix_sources(
     )
     tilts = _solve_tilts(cells, _with_targets(weigh(sources), share, max_copies), max_copies, tolerance)
     rated = lookup(sized, tilts, ["source_key"], "inner").selectExpr("*", f"{_rate(max_copies)} AS rate")
-    return _with_copies(rated, seed).selectExpr(
+    return _with_copies(numbered_copies(rated, alike["most"]), seed).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
     )
 
@@ -170,9 +171,8 @@ def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     What one document leaves owed or overpaid passes to the next, so the short ones at the end settle the account. Where
     the ``room`` in the later documents could not settle what is still ``due``, a document rounds the other way.
     """
-    rows = rated.selectExpr(
-        "*", f"pmod(xxhash64(doc_id, {seed}), lanes) AS lane", f"bigint(rint(rate * {_PARTS})) AS parts"
-    )
+    first_lane = f"pmod(xxhash64(coalesce(doc_id, size), {seed}), lanes)"
+    rows = rated.selectExpr("*", f"({first_lane} + copy) % lanes AS lane", f"bigint(rint(rate * {_PARTS})) AS parts")
     in_order = f"struct(size, xxhash64({seed}, doc_id) AS draw, parts, doc_id, rate)"
     lane = ["source", "source_size", "target", "lane"]
     lanes = aggregate(rows, lane, docs=f"sort_array(collect_list({in_order}), false)")

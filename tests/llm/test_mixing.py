@@ -6,6 +6,7 @@ import pytest
 
 from emenda.llm import mixing, queries
 from emenda.llm.mixing import fixed_weights, mix_sources, repeating_weights
+from emenda.plans.keyed import aggregate
 from tests.llm.support import bag, frame, odd_rows, table_rows
 
 SCHEMA = "doc_id long, text string, source string"
@@ -62,3 +63,28 @@ def test_a_hot_source_is_rounded_in_lanes_and_reruns_agree(spark, monkeypatch):
     for source in ("hot", "b", "c"):
         docs = [row for row in first if row.source == source]
         assert sum(row.taken for row in docs) == pytest.approx(docs[0].target, rel=0.001)
+
+
+@pytest.mark.parametrize("doc_id, longest", [(None, 40), (7, 1)], ids=["without an id", "one repeated row"])
+def test_rows_that_no_id_tells_apart_are_spread_over_the_lanes(spark, monkeypatch, doc_id, longest):
+    monkeypatch.setattr(mixing, "LANE_ROWS", 100)
+    monkeypatch.setattr("emenda.llm.corpus.COPIES_AT_ONCE", 50)
+    lane_sizes = []
+
+    def measuring_lanes(rows, keys, **measures):
+        if "lane" in keys:
+            lane_sizes.extend(lane["count"] for lane in rows.groupBy(*keys).count().collect())
+        return aggregate(rows, keys, **measures)
+
+    monkeypatch.setattr(mixing, "aggregate", measuring_lanes)
+    rng = random.Random(2)
+    rows = [(doc_id, "w w " * rng.randint(1, longest), "hot") for _ in range(2000)]
+    rows += [(100 + i, "w " * rng.randint(1, 2 * longest), rng.choice(["hot", "b"])) for i in range(2000)]
+    weigh = fixed_weights({"hot": 1, "b": 1})
+    first, second = (mix_sources(frame(spark, rows, SCHEMA, partitions), weigh).collect() for partitions in (1, 5))
+    assert max(lane_sizes) < 200
+    assert bag(first) == bag(second)
+    assert bag((row.doc_id, row["size"]) for row in first) == bag((i, len(text.split())) for i, text, _ in rows)
+    for source in ("hot", "b"):
+        docs = [row for row in first if row.source == source]
+        assert sum(row.taken for row in docs) == pytest.approx(docs[0].target, rel=0.005)
