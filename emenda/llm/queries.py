@@ -22,6 +22,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+PASSAGE_WORDS = 51
 REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -67,13 +68,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses if all strings of 400 bytes that occur twice are removed."""
-    return remove_repeats(read_documents(spark, folder)).selectExpr(
+    """What every document loses if all strings of 400 bytes that occur twice are removed.
+
+    The last two columns report the passages of over 50 words that it shares with other documents, removed or not.
+    """
+    return remove_repeats(read_documents(spark, folder), shared_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(shared, 0L, (total, span) -> total + span.end - span.start) AS n_shared_words",
+        "size(shared) > 0 AS shares_passage",
     )
 
 

@@ -11,29 +11,34 @@ at an anchor, and each anchor's part of the array can be sorted and scanned by a
    these steps with longer anchors. The longest anchor is a whole window, which has only itself as a segment.
 
 Equal segments are recognised by a 128-bit digest. Every other comparison is on bytes.
+
+Passages that are measured in words are found by the same steps, once each word is replaced by a 64-bit code.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from emenda.llm.batches import flat_bytes, map_rows, map_texts
 from emenda.llm.corpus import broadcast_if_few, let, texts_of
 from emenda.llm.suffix_array import Repeat, Segment, common_prefix, cut_at_anchors, maximal_repeats
 from emenda.plans.keyed import aggregate, greatest_per_key, lookup
-from emenda.plans.staging import stage, stage_measured
+from emenda.plans.staging import stage, stage_alone, stage_measured
 
 MIN_LENGTH = 400
 
 # The most distinct segments that one anchor's scan takes on.
 MAX_SEGMENTS = 2000
 
+_CODE_BYTES = 8
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -41,6 +46,7 @@ def remove_repeats(
     max_segments: int = MAX_SEGMENTS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    shared_words: int | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the bytes that are ``kept``.
 
@@ -48,20 +54,22 @@ def remove_repeats(
     and overlapping. All occurrences go, those in repeated rows too. Spans are maximal and in order, and may cut
     through a character. Texts shorter than ``min_length`` stay whole. A row that lacks an id, or shares one with a
     different text, is judged by its own bytes like any other.
+
+    A copied passage stays if its words are short or spaced differently. With ``shared_words``, the column ``shared``
+    reports all passages of at least so many words that another document has too, removed or not. These are maximal
+    spans, counted in words. ASCII white space parts words, and rows equal in id and text are one document.
     """
     texts = _bytes_of(docs, id_col, text_col)
+    rows, reported = texts, []
+    if shared_words is not None:
+        passages = stage_alone(docs.sparkSession, lambda: _shared_passages(texts, shared_words, max_segments))
+        rows, reported = _with_spans(texts, passages, "shared"), ["shared"]
     covered = _Search(min_length, max_segments, by_group=False).occurrences(texts)
-    spans = aggregate(_merged(covered, ["text_id"]), ["text_id"], spans="sort_array(collect_list(struct(start, end)))")
-    rows = texts.join(spans, "text_id", "left")
+    rows = _with_spans(rows, _spans_of(covered), "spans")
     gap_start = "coalesce(get(spans, i - 1).end, 0)"
     gap = f"substring(data, {gap_start} + 1, coalesce(get(spans, i).start, length(data)) - {gap_start})"
     kept = let("data", "text", f"binary(array_join(transform(sequence(0, size(spans)), i -> string({gap})), ''))")
-    return rows.selectExpr("text_id", "text", "coalesce(spans, array()) AS spans").selectExpr(
-        "text_id.doc_id",
-        "bigint(length(text)) AS n_bytes",
-        "spans",
-        f"{kept} AS kept",
-    )
+    return rows.selectExpr("text_id.doc_id", "bigint(length(text)) AS n_bytes", "spans", f"{kept} AS kept", *reported)
 
 
 def repeat_groups(
@@ -92,6 +100,18 @@ def repeat_groups(
     )
 
 
+def _shared_passages(texts: DataFrame, min_words: int, max_segments: int) -> DataFrame:
+    """The ``spans`` of words that lie in a run of ``min_words`` which another text has too."""
+    if min_words < 1:
+        raise ValueError("shared_words must be positive")
+    search = _Search(min_words, max_segments, by_group=False, owner="xxhash64(text_id)", code=_word_codes, width=8)
+    return _spans_of(search.occurrences(texts))
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    return pa.array([b"".join(map(xxh3_64_digest, text.split())) for text in texts.to_pylist()], pa.binary())
+
+
 def _joined_across_segments(found: DataFrame) -> DataFrame:
     """A scan sees one segment at a time. Repeats whose occurrences lie alike and overlap are parts of one."""
     placed = lookup(found, aggregate(found, ["repeat"], first="min(struct(text_id, start, end))"), ["repeat"])
@@ -128,35 +148,43 @@ def _room_to_grow(repeats: DataFrame, spans: DataFrame, texts: DataFrame) -> Dat
 
 @dataclass(frozen=True)
 class _Search:
-    """Without ``by_group``, the repeats of a segment are merged into ranges before they are carried to its places."""
+    """Without ``by_group``, the repeats of a segment are merged into ranges before they are carried to its places.
+
+    Lengths and positions count symbols of ``width`` bytes. If given, ``code`` turns the texts into such symbols.
+    ``owner`` is SQL over ``text_id``. A repeat that only one owner has is left out; null stands for several.
+    """
 
     min_length: int
     max_segments: int
     by_group: bool
+    owner: str = "bigint(NULL)"
+    code: Callable[[pa.Array], pa.Array] | None = None
+    width: int = 1
 
     def occurrences(self, texts: DataFrame, anchor_length: int | None = None) -> DataFrame:
         """Where ``texts`` (``text_id``, ``text``, and ``copies`` if not 1) repeat: ``repeat``, ``start``, ``end``."""
         if self.min_length < 1:
             raise ValueError("min_length must be positive")
         anchor_length = anchor_length or max(1, self.min_length // 3)
-        places = stage(self._places(texts, anchor_length))
-        shared = aggregate(places, ["anchor"], copies="sum(copies)").where("copies > 1").select("anchor")
-        places = stage(lookup(places, shared, ["anchor"], "inner"))
+        all_places = self._places(texts, anchor_length)
+        places = stage_alone(texts.sparkSession, lambda: _at_repeated_anchors(stage(all_places)))
         first_place = "min(struct(text_id, start, length, lead))"
-        segments = stage(aggregate(places, ["anchor", "segment"], copies="sum(copies)", at=first_place))
+        sole = "IF(every({0} IS NOT NULL) AND min({0}) = max({0}), min({0}), NULL)".format(self.owner)
+        segments = stage(aggregate(places, ["anchor", "segment"], copies="sum(copies)", at=first_place, owner=sole))
         limit = self.max_segments if anchor_length < self.min_length else "NULL"
         crowded = aggregate(segments, ["anchor"], n="count(*)").where(f"n > {limit}")
         crowded, found = stage_measured(crowded, segments="sum(n)")
 
         if found["segments"]:
-            in_crowd = _with_bytes(lookup(segments, crowded, ["anchor"], "left_semi"), texts, found["segments"])
-            in_crowd = stage(in_crowd.selectExpr("segment AS text_id", "text", "copies"))
+            in_crowd = self._with_bytes(lookup(segments, crowded, ["anchor"], "left_semi"), texts, found["segments"])
+            in_crowd = stage(in_crowd.selectExpr("struct(segment, owner) AS text_id", "text", "copies"))
             longer = self.min_length - (self.min_length - anchor_length) // 17
-            again = self.occurrences(in_crowd, longer).withColumnRenamed("text_id", "segment")
+            again = replace(self, owner="text_id.owner", code=None).occurrences(in_crowd, longer)
+            again = again.select("text_id.segment", "repeat", "start", "end")
             others = lookup(segments, crowded, ["anchor"], "left_anti")
-            inside = self._scan(_with_bytes(others, texts)).unionByName(again)
+            inside = self._scan(self._with_bytes(others, texts)).unionByName(again)
         else:
-            inside = self._scan(_with_bytes(segments, texts))
+            inside = self._scan(self._with_bytes(segments, texts))
 
         placed = lookup(places.withColumnRenamed("start", "at"), inside, ["segment"], "inner")
         stride = f"(length - {self.min_length} + 1)"
@@ -170,7 +198,8 @@ class _Search:
         """Where each segment lies. Periodic text repeats one segment many ``times`` over, which makes one row."""
 
         def cut(batch: pa.RecordBatch) -> list:
-            data, offsets = flat_bytes(batch["text"])
+            data, offsets = flat_bytes(self.code(batch["text"]) if self.code else batch["text"])
+            data, offsets = data.view(f"<u{self.width}"), offsets // self.width
             cuts, view = cut_at_anchors(data, offsets, self.min_length, anchor_length), memoryview(data)
             digests = [xxh3_128_digest(view[start:end]) for start, end in zip(cuts.starts.tolist(), cuts.ends.tolist())]
             digests = np.array(digests, object)
@@ -184,22 +213,50 @@ class _Search:
         described = "anchor long, segment binary, copies long, start int, length int, lead int, times int"
         return map_texts(texts, cut, f"text_id {dict(texts.dtypes)['text_id']}, {described}")
 
+    def _with_bytes(self, segments: DataFrame, texts: DataFrame, count: int | None = None) -> DataFrame:
+        """Cut each segment's ``text`` from its first place. A text meets all its segments in one row."""
+        place = "struct(anchor, segment, owner, copies, at.start, at.length, at.lead) AS cut"
+        wanted = aggregate(segments.selectExpr("at.text_id", place), ["text_id"], cuts="collect_list(cut)")
+        found = texts.join(wanted if count is None else broadcast_if_few(wanted, count), "text_id")
+        numbered = found.selectExpr("*", "row_number() OVER (PARTITION BY text_id ORDER BY text_id) AS copy")
+        once = numbered.where("copy = 1").select("text", "cuts")
+        if self.code:
+            schema = f"text binary, cuts {dict(once.dtypes)['cuts']}"
+            once = map_texts(once, lambda batch: [self.code(batch["text"]), batch["cuts"]], schema)
+        text = f"substring(data, c.start * {self.width} + 1, c.length * {self.width}) AS text"
+        cut = f"struct(c.anchor, c.segment, c.owner, c.copies, c.lead, {text})"
+        cuts = let("data", "text", f"transform(cuts, c -> {cut})")
+        return once.selectExpr(f"inline({cuts}) AS (anchor, segment, owner, copies, lead, text)")
+
     def _scan(self, segments: DataFrame) -> DataFrame:
-        """The repeats inside each ``segment``."""
+        """The repeats inside each ``segment``. Different symbols may begin or end alike, so only whole ones count."""
         report = _each_occurrence if self.by_group else _covered_ranges
 
         def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
             for _, of_anchor in groupby(rows, itemgetter(0)):
-                _, digests, *fields = zip(*of_anchor)
-                members = list(map(Segment, *fields))
-                for number, *found in report(members, maximal_repeats(members, self.min_length)):
-                    yield digests[number], *found
+                _, digests, owners, *fields = zip(*of_anchor)
+                members = [Segment(data, lead * self.width, copies) for data, lead, copies in zip(*fields)]
+                repeats = _of_several_owners(maximal_repeats(members, self.min_length * self.width), owners)
+                for number, name, start, end in report(members, repeats):
+                    yield digests[number], name, ceil(start / self.width), end // self.width
 
-        by_anchor = segments.select("anchor", "segment", "text", "lead", "copies").repartition("anchor")
+        by_anchor = segments.select("anchor", "segment", "owner", "text", "lead", "copies").repartition("anchor")
         schema = "segment binary, repeat binary, start int, end int"
         return map_rows(by_anchor.sortWithinPartitions("anchor"), scan, schema, at_once=4096)
 
 
+def _at_repeated_anchors(places: DataFrame) -> DataFrame:
+    repeated = aggregate(places, ["anchor"], copies="sum(copies)").where("copies > 1").select("anchor")
+    return lookup(places, repeated, ["anchor"], "inner")
+
+
+def _of_several_owners(repeats: Iterator[Repeat], owners: tuple[int | None, ...]) -> Iterator[Repeat]:
+    for repeat in repeats:
+        holders = {owners[number] for number in repeat.members}
+        if len(holders) > 1 or None in holders:
+            yield repeat
+
+
 def _each_occurrence(segments: list[Segment], repeats: Iterator[Repeat]) -> Iterator[tuple]:
     """Every repeat in every segment, named by a digest of its bytes."""
     for left, right, members in repeats:
@@ -225,15 +282,13 @@ def _bytes_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return texts.selectExpr("struct(doc_id, xxhash64(text) AS hash) AS text_id", "binary(text) AS text")
 
 
-def _with_bytes(segments: DataFrame, texts: DataFrame, count: int | None = None) -> DataFrame:
-    """Cut each segment's ``text`` from its first place. A text meets all its segments in one row."""
-    wanted = segments.selectExpr("at.text_id", "struct(anchor, segment, copies, at.start, at.length, at.lead) AS cut")
-    wanted = aggregate(wanted, ["text_id"], cuts="collect_list(cut)")
-    cut = "struct(c.anchor, c.segment, c.copies, c.lead, substring(data, c.start + 1, c.length) AS text)"
-    found = texts.join(wanted if count is None else broadcast_if_few(wanted, count), "text_id")
-    once = found.selectExpr("*", "row_number() OVER (PARTITION BY text_id ORDER BY text_id) AS copy").where("copy = 1")
-    cuts = let("data", "text", f"transform(cuts, c -> {cut})")
-    return once.selectExpr(f"inline({cuts}) AS (anchor, segment, copies, lead, text)")
+def _spans_of(ranges: DataFrame) -> DataFrame:
+    return aggregate(_merged(ranges, ["text_id"]), ["text_id"], spans="sort_array(collect_list(struct(start, end)))")
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    joined = texts.join(spans.withColumnRenamed("spans", name), "text_id", "left")
+    return joined.selectExpr(*texts.columns, f"coalesce({name}, array()) AS {name}")
 
 
 def _merged(ranges: DataFrame, keys: list[str], **measures: str) -> DataFrame:

@@ -106,9 +106,10 @@ def common_prefix(a: bytes, b: bytes) -> int:
 
 
 def _rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each position, built by doubling the length that is covered."""
-    covered = 8 if length >= 8 else 1
-    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=1).astype(np.uint64)
+    """A hash of the ``length`` symbols at each position, built by doubling the length that is covered."""
+    width = data.itemsize
+    covered = 8 // width if length * width >= 8 else 1
+    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered * width}", data, strides=width).astype(np.uint64)
     while step := min(covered, length - covered):
         hashes, covered = _mixed(hashes[:-step]) + hashes[step:], covered + step
     return _mixed(_mixed(hashes))

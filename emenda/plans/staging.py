@@ -5,9 +5,9 @@ size, which is what Spark checks before it broadcasts.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -16,6 +16,9 @@ from emenda.sources.folders import Folder
 # Without dictionaries a file is quicker to write, and its size says more about its size in memory.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+# Without this, the shuffle files of a finished query stay on disk until the next garbage collection.
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _staged: ContextVar[list[Folder] | None] = ContextVar("staged_folders", default=None)
 
 
@@ -63,6 +66,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return stage_measured(rows)[0]
 
 
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`stage` the rows that ``build`` returns, and free the disk of what it staged and shuffled on the way."""
+    outside, usual = copy_context(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with staging_scope():
+            return outside.run(stage, build())
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove, at the end of the block, the folders that were staged inside it."""

@@ -20,7 +20,8 @@ COLUMNS = {
     "rate double, copies int",
     queries.page_texts: "page_id bigint, url string, text string, n_chars bigint, partner_id bigint, "
     "n_shared_lines int",
-    queries.repeated_passages: "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
+    queries.repeated_passages: "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, "
+    "n_shared_words bigint, shares_passage boolean",
     queries.token_digests: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
     queries.token_counts: "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
     queries.document_licenses: "doc_id bigint, license string, licenses array<string>, "

@@ -30,6 +30,24 @@ def brute_force(rows, length):
         yield doc_id, len(data), spans, b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
+def shared_by_brute_force(rows, length):
+    def windows(text):
+        words = (text or "").encode().split()
+        return [hash(tuple(words[i : i + length])) for i in range(len(words) - length + 1)]
+
+    holders = Counter(window for _, text in set(rows) for window in set(windows(text)))
+    for doc_id, text in rows:
+        spans = []
+        for start in (start for start, window in enumerate(windows(text)) if holders[window] > 1):
+            first = spans.pop()[0] if spans and spans[-1][1] >= start else start
+            spans.append((first, start + length))
+        yield doc_id, spans
+
+
+def shared(docs, **options):
+    return bag((row.doc_id, list(map(tuple, row.shared))) for row in remove_repeats(docs, **options).collect())
+
+
 def removed(docs, **options):
     found = remove_repeats(docs, **options).collect()
     return bag((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found)
@@ -67,6 +85,34 @@ def test_tangled_repeats_match_brute_force_also_if_anchors_are_crowded(spark, le
     assert removed(frame(spark, rows), min_length=length, max_segments=max_segments) == bag(brute_force(rows, length))
 
 
+def test_the_query_reports_shared_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    def numbered(letter, count, between=" "):
+        return between.join(f"{letter}{i}" for i in range(count))
+
+    texts = [f"one {numbered('a', 51)} two", numbered("a", 51, "\r\n"), f"three {numbered('b', 50)}", numbered("b", 50)]
+    texts += [f"{numbered('c', 60)} four {numbered('c', 60)}", numbered("d", 200), None]
+    frame(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(0, 0, 51, True), (1, 0, 51, True), *((i, 0, 0, False) for i in range(2, 7))]
+    assert bag(found.select("doc_id", "n_removed", "n_shared_words", "shares_passage")) == expected
+
+
+def test_shared_passages_of_odd_rows_match_brute_force(spark):
+    passage = prose(random.Random(6), 55)
+    rows = odd_rows() + [(None, f"< {passage}"), (60, f"{passage} >"), (60, "ab " * 51), (61, "cd " * 500)]
+    assert shared(frame(spark, rows), shared_words=51) == bag(shared_by_brute_force(rows, 51))
+
+
+@pytest.mark.parametrize("length, max_segments", [(9, 2000), (14, 2)])
+def test_tangled_shared_passages_match_brute_force_also_if_anchors_are_crowded(spark, length, max_segments):
+    rng = random.Random(length)
+    blocks = [" ".join(rng.choices("ab", k=rng.randint(1, length))) for _ in range(25)]
+    rows = [(i, " ".join(rng.choices(blocks, k=rng.randint(0, 9)))) for i in range(80)]
+    rows += [(80, " ".join(rng.choices(blocks, k=60)).upper())]
+    found = shared(frame(spark, rows), shared_words=length, max_segments=max_segments)
+    assert found == bag(shared_by_brute_force(rows, length))
+
+
 def test_groups_are_maximal_and_list_every_occurrence(spark):
     passage = prose(random.Random(2), 500)[:2000]
     rows = [(1, f"A{passage}B"), (2, f"CC{passage}D{passage}"), (3, "EEE" + passage + "F"), (4, "unrelated")]
@@ -92,8 +138,11 @@ def test_nested_groups_are_maximal_complete_and_cover_what_is_removed(spark):
 
 
 def test_the_query_matches_brute_force_on_the_sample(spark, corpus):
-    expected = brute_force(table_rows(corpus, "documents", "doc_id", "text"), 400)
+    rows = table_rows(corpus, "documents", "doc_id", "text")
+    expected = brute_force(rows, 400)
     digests = [(i, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for i, size, spans, kept in expected]
+    words = [sum(end - start for start, end in spans) for _, spans in shared_by_brute_force(rows, 51)]
+    digests = [(*digest, count, count > 0) for digest, count in zip(digests, words)]
     assert bag(queries.repeated_passages(spark, corpus)) == bag(digests)
 
 

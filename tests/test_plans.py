@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from contextlib import closing
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -15,7 +16,7 @@ from emenda.operators.reconcile import provenance
 from emenda.operators.search import get_objects
 from emenda.plans.keyed import aggregate, lookup
 from emenda.plans.pointers import follow_to_end
-from emenda.plans.staging import stage
+from emenda.plans.staging import SHUFFLE_CLEANUP_SETTING, stage, stage_alone, staging_scope
 from emenda.plans.timeline import SLICE_ROWS_SETTING, Timeline
 from emenda.queries.dataset import Dataset
 from tests.support.expected import QUERIES
@@ -164,3 +165,24 @@ def test_judging_requests_reads_only_the_keys_of_the_source_and_runs_no_python(s
 def test_pages_are_cut_before_the_shuffle(spark, sample, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["console_page"](spark, str(sample)))
     assert "row_number(), 200, Partial" in plan_of(QUERIES["search_request_pages"](spark, str(sample)))
+
+
+def test_a_result_staged_alone_outlives_its_steps_but_not_the_enclosing_scope(spark):
+    steps = []
+
+    def files_of(rows):
+        return [Path(uri.removeprefix("file:")) for uri in rows.inputFiles()]
+
+    def build():
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+        numbers = stage(spark.range(5))
+        steps.extend(files_of(numbers))
+        return numbers.where("id > 2")
+
+    with staging_scope():
+        result = stage_alone(spark, build)
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+        assert steps and not any(file.exists() for file in steps)
+        assert sorted(row.id for row in result.collect()) == [3, 4]
+        files = files_of(result)
+    assert files and not any(file.exists() for file in files)
