stream_live_overlay: read a batch's source changes once

Symptom: Each micro-batch read both input streams six times, and working out whether the source had a key went over all requests five more times.
Evidence: A batch is an RDD scan that no filter reaches, and five steps each took the change feed from it. On 0.04 GB that was 8.7 M rows; the presence step read 4.0 M, and a hot key made its join shuffle every request three times.
Fix: Stage the feed's changes and the merged moments once, the latter only for keys with both requests and changes. Slice the requests before the presence join, so that a hot key's totals repeat it for that key's rows alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1593 -> 1493 s, shuffle 6.67 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.19 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 965 -> 1128 MB; at 6 GB of input CPU 6402 -> 4846 s, shuffle 42.08 -> 34.80 GB, spill 0.00 -> 0.00 GB, read 29.23 -> 19.05 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 998 -> 994 MB; with hot keys, at 1 GB of input CPU 1711 -> 1614 s, shuffle 6.47 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.12 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 1162 -> 994 MB.

@@ -10,6 +10,7 @@ from emenda.functions.text import quote
 from emenda.model.spec import ObjectType
 from emenda.operators.layer import latest_source
 from emenda.plans.keyed import aggregate, greatest_per_key, lookup, row_rank, union_all
+from emenda.plans.staging import stage
 from emenda.plans.timeline import Timeline
 
 # The feed rows that change a table. Within a commit they take effect in this order, which is alphabetical.
@@ -67,14 +68,15 @@ def presence_at(spec: ObjectType, requests: DataFrame, changes: DataFrame) -> Da
     """Per key and ``ts`` of the requests: whether the ``changes`` up to then leave the key ``in_source``.
 
     There is no row before a key's first change. This as-of join is a running maximum over both sides merged in time,
-    so a key's requests are never paired with all of its changes.
+    so a key's requests are never paired with all of its changes. Only the keys that both sides have take part.
     """
     keys, moment = spec.keys, [*spec.keys, "ts"]
     asked = requests.selectExpr(*moment, "true AS _is_asked")
     relevant = lookup(changes, asked.selectExpr(*keys).distinct(), keys, "left_semi")
-    events = union_all([asked, relevant.withColumnRenamed("instant", "ts")])
-    moments = aggregate(events, moment, change="max(change)", _is_asked="max(_is_asked)")
-    running = Timeline.of(events, keys, "unix_micros(ts)").with_earlier(moments, _earlier=("max", "change"))
+    affected = lookup(asked, relevant.selectExpr(*keys).distinct(), keys, "left_semi")
+    events = union_all([affected, relevant.withColumnRenamed("instant", "ts")])
+    moments = stage(aggregate(events, moment, change="max(change)", _is_asked="max(_is_asked)"))
+    running = Timeline.of(moments, keys, "unix_micros(ts)").with_earlier(moments, _earlier=("max", "change"))
     in_source = "greatest(change, _earlier)._change_type != 'delete' AS in_source"
     return running.where("_is_asked").selectExpr(*moment, in_source).where("in_source IS NOT NULL")
 

@@ -51,7 +51,8 @@ def judge_and_store(
     timeline = Timeline.of(requests, keys, "seq")
     due, in_source = requests.drop("_before", "outcome"), "source IS NOT NULL"
     if presence is not None:
-        due, in_source = lookup(due, presence, [*keys, "ts"]), f"coalesce(in_source, {in_source})"
+        # Sliced first, so that the totals of a hot key's slices repeat this join for that key's rows alone.
+        due, in_source = lookup(timeline.sliced(due), presence, [*keys, "ts"]), f"coalesce(in_source, {in_source})"
     starts = _starting_rows(commit.before, spec, requests)
     started = timeline.attach(due, starts.drop("_current"))
     start = state_of(in_source, "_stored IS NOT NULL", "_stored.is_new", "_stored.is_deleted")

@@ -11,7 +11,7 @@ from emenda.functions.times import BRIDGE_INTERVAL
 from emenda.jobs.feeds import advance_mirror, create_mirror
 from emenda.jobs.tables import narrow_layer
 from emenda.model.spec import Action, ObjectType
-from emenda.operators.feeds import presence_at, presence_changes
+from emenda.operators.feeds import CHANGES_TABLE, presence_at, presence_changes
 from emenda.operators.layer import Layer
 from emenda.operators.outcomes import IS_ACCEPTED, check_targets
 from emenda.operators.traffic import request_rates, windowed_requests
@@ -70,6 +70,8 @@ def stream_live_overlay(
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         tables = commit.before
         feed, sent = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("change", "request"))
+        # No filter reaches the files behind a batch, so each use of the feed would read both streams in full.
+        feed = stage(feed.where(CHANGES_TABLE))
         advance_mirror(commit, spec, feed)
         changes = commit.append(presence, presence_changes(spec, feed), spec.keys).result()
         due = requests_to_judge(tables, spec, validate_actions(spec, sent), _overtaken_requests(tables, spec, changes))

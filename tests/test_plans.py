@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emenda.jobs.tables import narrow_layer
 from emenda.model.workforce import EMPLOYEE
+from emenda.operators import feeds
 from emenda.operators.graph import Adjacency
 from emenda.operators.reconcile import provenance
 from emenda.operators.search import get_objects
@@ -88,6 +89,23 @@ def test_a_lookup_in_an_aggregated_table_is_split_at_the_hot_key(spark, plan_of)
     assert "skew=true" in plan_of(regrouped)
 
 
+def test_picking_the_requests_of_changed_keys_is_split_at_the_hot_key(spark, plan_of, monkeypatch):
+    session, staged = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    monkeypatch.setattr(feeds, "stage", lambda rows: staged.append(rows) or stage(rows))
+    key = "string(IF(id % 3 = 0, 0, id % 500)) AS employee_id"
+    requests = session.range(90_000, numPartitions=8).selectExpr(key, "timestamp_seconds(id) AS ts")
+    change = ["id AS _commit_version", "timestamp_seconds(id) AS _commit_timestamp", "'insert' AS _change_type"]
+    changes = feeds.presence_changes(EMPLOYEE, session.range(100).selectExpr(key, *change))
+    feeds.presence_at(EMPLOYEE, requests, stage(changes))
+    staged[0].toArrow()
+    assert "SortMergeJoin(skew=true) LeftSemi" in plan_of(staged[0])
+
+
 def test_a_lookup_matches_keys_of_different_widths(spark):
     rows, table = spark.range(3).selectExpr("CAST(id AS int) AS id"), spark.range(1, 2**32, 2**31)
     assert rows_of(lookup(rows, table, ["id"], "inner")) == [{"id": 1}]
