@@ -6,12 +6,15 @@ are then judged against those spans.
 
 from pyspark.sql import DataFrame
 
+from emenda.functions.text import one_of
+from emenda.model.rules import VISIBLE_STATES
 from emenda.operators.layer import Layer
 from emenda.operators.links import end_column
 from emenda.operators.outcomes import IS_ACCEPTED, IS_SOUND, check_targets, judge_validated
 from emenda.operators.validation import validate_actions
 from emenda.plans.keyed import aggregate, lookup, union_all
 from emenda.plans.staging import stage
+from emenda.plans.timeline import Timeline
 
 # The op of an unlink that nobody sent. It has the seq, time and editor of the delete that caused it.
 CASCADE_OP = "cascade"
@@ -26,6 +29,7 @@ def link_outcomes_in_step(
     """
     spec, end, (key,) = links.spec, end_column(links.spec, objects.spec), objects.spec.keys
     events = object_outcomes.where("outcome IN ('created', 'deleted')").withColumnRenamed(key, end)
+    events = stage(events.select(end, "seq", "ts", "editor", "_verb", "outcome"))
     spans = aggregate(
         union_all([objects.live_keys().toDF(end), events.select(end, "seq", "outcome")]),
         [end],
@@ -38,8 +42,21 @@ def link_outcomes_in_step(
     missing = f"IF(_verb = 'create' AND ({is_visible}) IS NOT TRUE, '{end}', _missing_target) AS _missing_target"
     sent = stage(lookup(validated, spans, [end]).selectExpr(*validated.drop("_missing_target").columns, missing))
 
-    ever_linked = links.live_keys().union(sent.where(f"_verb = 'create' AND {IS_SOUND}").select(*spec.keys)).distinct()
-    deletes = events.where("outcome = 'deleted'")
-    deletes = deletes.selectExpr(end, "seq", "ts", "editor", "_verb", f"'{CASCADE_OP}' AS op")
-    judged = judge_validated(links, union_all([sent, stage(lookup(ever_linked, deletes, [end], "inner"))]))
+    cascades = _cascades(links, end, sent, events.where("outcome = 'deleted'"))
+    # An object is deleted only once, so its cascade cannot make a pair hot.
+    judged = judge_validated(links, union_all([sent, cascades]), timeline=Timeline.of(sent, spec.keys, "seq"))
     return judged.where(f"op != '{CASCADE_OP}' OR {IS_ACCEPTED}")
+
+
+def _cascades(links: Layer, end: str, sent: DataFrame, deletes: DataFrame) -> DataFrame:
+    """An unlink for each pair of a deleted object that is visible now, or that a request in ``sent`` may link.
+
+    The pairs come from the same key states that the requests are then joined to, without null keys as in that join.
+    So Spark reads and shuffles the stored links once for both.
+    """
+    keys = links.spec.keys
+    states = links.key_states("_state").where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    visible = states.where(one_of("_state", VISIBLE_STATES)).select(*keys)
+    ever_linked = visible.union(sent.where(f"_verb = 'create' AND {IS_SOUND}").select(*keys))
+    unlinks = deletes.selectExpr(end, "seq", "ts", "editor", "_verb", f"'{CASCADE_OP}' AS op")
+    return lookup(ever_linked, unlinks, [end], "inner").distinct()

@@ -62,9 +62,14 @@ def judge(
     return _with_outcome(layer, validated, timeline, None if is_order_free else IS_SOUND), timeline
 
 
-def judge_validated(layer: Layer, validated: DataFrame, counts: str = "true") -> DataFrame:
-    """:func:`action_outcomes` of validated requests, of which only those that pass ``counts`` can change a key."""
-    timeline = Timeline.of(validated, layer.spec.keys, "seq")
+def judge_validated(
+    layer: Layer, validated: DataFrame, counts: str = "true", timeline: Timeline | None = None
+) -> DataFrame:
+    """:func:`action_outcomes` of validated requests, of which only those that pass ``counts`` can change a key.
+
+    Without a ``timeline``, the requests are read once more to find their hot keys.
+    """
+    timeline = timeline or Timeline.of(validated, layer.spec.keys, "seq")
     return _with_outcome(layer, validated, timeline, f"{IS_SOUND} AND {counts}").drop("_slice")
 
 

@@ -1,15 +1,44 @@
 """The write paths do not read again what they have read before, and odd rows fare the same for it."""
 
 import pytest
+from pyspark.sql import DataFrame
 
-from emenda.model.workforce import EMPLOYEE
+from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
 from emenda.operators.feeds import presence_at, presence_changes
+from emenda.operators.graph_writes import link_outcomes_in_step
+from emenda.operators.outcomes import action_outcomes
+from emenda.plans.staging import stage
 from emenda.queries.dataset import FILES, Dataset
+from emenda.sources.folders import Folder
 from emenda.streaming.requests import stream_live_overlay
 from tests.support.expected import check_result
 from tests.support.tables import Tables, assert_same_rows, at, rows_of
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every frame that is staged or stored during the test."""
+    frames, write = [], Folder.write
+
+    def record(folder, rows, *arguments, **options):
+        frames.append(rows)
+        return write(folder, rows, *arguments, **options)
+
+    monkeypatch.setattr(Folder, "write", record)
+    return frames
+
+
+def readers_of(table: DataFrame, frames: list[DataFrame]) -> int:
+    return sum(not set(table.inputFiles()).isdisjoint(rows.inputFiles()) for rows in frames)
+
+
+def judge_graph(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    """The outcomes of the requests on employees, and of those on their assignments."""
+    links, employees, projects = map(data.immediate, (ASSIGNMENT, EMPLOYEE, PROJECT))
+    on_employees = stage(action_outcomes(employees, data.requests()))
+    return on_employees, link_outcomes_in_step(links, data.requests(), employees, on_employees, projects)
+
+
 def test_the_live_overlay_reads_a_batch_once_for_each_of_its_sides(spark, awkward):
     data, inputs = Dataset(spark, str(awkward)), ("action_requests", "employee_base_feed")
     warehouse = data.trial_warehouse("employee_base", "employee_write")
@@ -39,3 +68,38 @@ def test_presence_is_found_without_going_back_to_the_requests_also_for_null_repe
     assert set(found.inputFiles()).isdisjoint(data.requests().inputFiles())
     no_changes = presence_changes(EMPLOYEE, data.read("employee_base_feed").limit(0))
     assert presence_at(EMPLOYEE, data.requests(), no_changes).isEmpty()
+
+
+def test_cascades_and_link_requests_share_one_read_of_the_links_and_of_the_object_outcomes(spark, awkward, written):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    data = Dataset(session, str(awkward))
+    on_employees, on_links = judge_graph(data)
+    assert readers_of(on_employees, [*written, on_links]) == 1
+    assert readers_of(data.read("assignment_base"), written) == 0
+    assert any(row.op == "cascade" for row in on_links.collect())
+    final_plan = on_links._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("assignment_base.parquet") == 1
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_delete_unlinks_each_visible_pair_once_among_null_repeated_and_hot_pairs(spark, tmp_path):
+    steps = [("link", "a", "stored"), ("link", "a", None), ("link", None, "new"), ("delete", None, None)]
+    steps += [("unlink", "a", "new"), ("link", "a", "new")] * 15 + [("delete", "a", None), ("delete", "a", None)]
+    steps += [("link", "a", "late")]
+    sent = [
+        {"seq": seq, "ts": at(seq), "op": op, "employee_id": employee, "project_id": project, "body": "{}"}
+        for seq, (op, employee, project) in enumerate(steps)
+    ]
+    pairs = [("a", "stored"), ("a", "hidden"), ("a", None), (None, "stored"), ("b", "stored")]
+    tombstone = {"employee_id": "a", "project_id": "hidden", "is_new": False, "is_deleted": True, "tier": "hot"}
+    tables = {
+        "action_requests": sent * 2,
+        "employee_base": [{"employee_id": key} for key in "aab"],
+        "project_sync": [{"project_id": key} for key in ("stored", "hidden", "new", "late")],
+        "assignment_base": [dict(zip(ASSIGNMENT.keys, pair)) for pair in pairs * 2],
+        "assignment_edits": [tombstone],
+    }
+    _, on_links = judge_graph(Dataset(spark, str(Tables.write(tmp_path, tables))))
+    cascades = on_links.where("op = 'cascade'").select("seq", *ASSIGNMENT.keys, "outcome")
+    assert sorted(cascades.collect()) == [(34, "a", "new", "deleted"), (34, "a", "stored", "deleted")]
