@@ -6,14 +6,16 @@ batch costs its own size plus its lateness, however long a key's history is. Wha
 or a cascade, has written to the key's row in the meantime is kept: it counts as later than any late request.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emenda.functions.logic import struct_of
 from emenda.jobs.tables import narrow_layer
 from emenda.model.spec import ObjectType
-from emenda.operators.layer import state_of
-from emenda.operators.outcomes import IS_ACCEPTED, outcome_of, refusal_columns, with_state
+from emenda.operators.layer import Layer, state_of
+from emenda.operators.outcomes import IS_ACCEPTED, check_targets, outcome_of, refusal_columns, with_state
 from emenda.operators.patches import changed_edits, with_row_after, with_row_before
 from emenda.plans.keyed import aggregate, lookup, union_all, within_range
 from emenda.plans.staging import stage, stage_measured
@@ -40,19 +42,26 @@ def requests_to_judge(
 
 
 def judge_and_store(
-    commit: Commit, spec: ObjectType, requests: DataFrame, presence: DataFrame | None = None
+    commit: Commit,
+    spec: ObjectType,
+    requests: DataFrame,
+    presence: DataFrame | None = None,
+    targets: Sequence[Layer] = (),
 ) -> DataFrame:
     """Judge the result of :func:`requests_to_judge`, and update the journal, the hot store and the refused requests.
 
     Upstream has the keys of the stored source table, except where ``presence`` says otherwise for a key and time.
+    New links must point at objects that are visible in ``targets``.
     Returns the new journal rows, each with the edit row ``_after`` it.
     """
     keys = spec.keys
     timeline = Timeline.of(requests, keys, "seq")
-    due, in_source = requests.drop("_before", "outcome"), "source IS NOT NULL"
+    # Sliced first, so that the totals of a hot key's slices repeat the joins below for that key's rows alone.
+    due, in_source = timeline.sliced(requests.drop("_before", "outcome")), "source IS NOT NULL"
+    if targets:
+        due = _check_new_targets(spec, due, targets)
     if presence is not None:
-        # Sliced first, so that the totals of a hot key's slices repeat this join for that key's rows alone.
-        due, in_source = lookup(timeline.sliced(due), presence, [*keys, "ts"]), f"coalesce(in_source, {in_source})"
+        due, in_source = lookup(due, presence, [*keys, "ts"]), f"coalesce(in_source, {in_source})"
     starts = _starting_rows(commit.before, spec, requests)
     started = timeline.attach(due, starts.drop("_current"))
     start = state_of(in_source, "_stored IS NOT NULL", "_stored.is_new", "_stored.is_deleted")
@@ -71,17 +80,28 @@ def judge_and_store(
     return entries
 
 
+def _check_new_targets(spec: ObjectType, requests: DataFrame, targets: Sequence[Layer]) -> DataFrame:
+    """:func:`check_targets` for the new requests. One that is judged again keeps what it found when it came."""
+    checked = check_targets(spec, requests.selectExpr("*", "_missing_target AS _was_missing"), targets)
+    missing = F.expr("IF(_is_rerun, _was_missing, _missing_target)")
+    return checked.withColumn("_missing_target", missing).drop("_was_missing")
+
+
 def _starting_rows(tables: Snapshot, spec: ObjectType, requests: DataFrame) -> DataFrame:
-    """Per key: its ``source`` row, its ``_current`` edit row, and the one ``_stored`` before its ``requests``."""
+    """Per key: its ``source`` row, its ``_current`` edit row, and the one ``_stored`` before its ``requests``.
+
+    A key that has none of the three may be left out.
+    """
     keys = spec.keys
-    named = aggregate(
-        requests, keys, _rewound="bool_or(_is_rerun)", _found="min_by(_before, IF(_is_rerun, seq, NULL))"
-    )
     layer = narrow_layer(tables, spec, spec.hot_table, requests.select(*keys).distinct())
     current = layer.edits.selectExpr(*keys, f"{struct_of(c for c in spec.hot_columns if c not in keys)} AS _current")
     source = layer.mirror().selectExpr(*keys, f"{struct_of(spec.object_columns)} AS source")
-    joined = named.join(current, keys, "left").join(source, keys, "left")
-    return joined.selectExpr(*keys, "source", "_current", "IF(_rewound, _found, _current) AS _stored")
+    if spec.table("journal") not in tables:
+        return current.join(source, keys, "full").selectExpr("*", "_current AS _stored")
+    rewound = aggregate(requests.where("_is_rerun"), keys, _rewound="true", _found="min_by(_before, seq)")
+    joined = rewound.join(current, keys, "full").join(source, keys, "full")
+    # These rows are needed again to find what other jobs have changed.
+    return stage(joined.selectExpr(*keys, "source", "_current", "IF(_rewound, _found, _current) AS _stored"))
 
 
 def _with_outside_changes(spec: ObjectType, final: DataFrame, starts: DataFrame, rewound: DataFrame) -> DataFrame:
@@ -89,7 +109,7 @@ def _with_outside_changes(spec: ObjectType, final: DataFrame, starts: DataFrame,
     keys, columns = spec.keys, [name for name in spec.hot_columns if name not in spec.keys]
     stored = starts.where("_stored IS NOT NULL").select(*keys, "_stored.*")
     left = changed_edits(spec, stored, rewound).selectExpr(*keys, f"{struct_of(columns)} AS _left")
-    rows = final.join(starts, keys).join(left, keys, "left").withColumn("_left", F.coalesce("_left", "_stored"))
+    rows = final.join(starts, keys, "left").join(left, keys, "left").withColumn("_left", F.coalesce("_left", "_stored"))
 
     def same(a: str, b: str) -> str:
         """Maps can only be compared as text."""

@@ -13,7 +13,7 @@ from emenda.jobs.tables import narrow_layer
 from emenda.model.spec import Action, ObjectType
 from emenda.operators.feeds import CHANGES_TABLE, presence_at, presence_changes
 from emenda.operators.layer import Layer
-from emenda.operators.outcomes import IS_ACCEPTED, check_targets
+from emenda.operators.outcomes import IS_ACCEPTED
 from emenda.operators.traffic import request_rates, windowed_requests
 from emenda.operators.validation import validate_actions
 from emenda.operators.views import one_row_per_source_row
@@ -40,11 +40,9 @@ def stream_actions(
     """
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        validated = validate_actions(spec, batch, actions)
-        if targets:
-            validated = stage(validated)
-            validated = check_targets(spec, validated, [_named(commit.before, spec, end, validated) for end in targets])
-        entries = judge_and_store(commit, spec, requests_to_judge(commit.before, spec, validated))
+        due = requests_to_judge(commit.before, spec, validate_actions(spec, batch, actions))
+        ends = [_named(commit.before, spec, end, due.where("NOT _is_rerun")) for end in targets]
+        entries = judge_and_store(commit, spec, due, targets=ends)
         commit.upsert(spec.table("action_results"), _objects_after(spec, entries), ["seq"])
 
     return start_stream(warehouse, spec.table("actions"), requests, apply_batch, every)
@@ -111,7 +109,7 @@ def stream_request_rates(
 def _named(tables: Snapshot, spec: ObjectType, target: ObjectType, requests: DataFrame) -> Layer:
     """The objects of the type ``target`` that a batch of validated requests points at."""
     pointers = [prop.name for prop in spec.of_kind("key", "link") if prop.target == target.name]
-    named = requests.select(F.explode(F.array(*pointers))).toDF(*target.keys).distinct()
+    named = stage(requests.select(F.explode(F.array(*pointers))).toDF(*target.keys).distinct())
     return narrow_layer(tables, target, target.hot_table, named)
 
 

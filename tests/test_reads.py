@@ -1,18 +1,23 @@
 """The write paths do not read again what they have read before, and odd rows fare the same for it."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from emenda.model.workforce import ASSIGNMENT, EMPLOYEE, PROJECT
+from emenda.model.workforce import ASSIGNMENT, DEPARTMENT, EMPLOYEE, PROJECT
 from emenda.operators.feeds import presence_at, presence_changes
 from emenda.operators.graph_writes import link_outcomes_in_step
 from emenda.operators.outcomes import action_outcomes
 from emenda.plans.staging import stage
 from emenda.queries.dataset import FILES, Dataset
 from emenda.sources.folders import Folder
-from emenda.streaming.requests import stream_live_overlay
+from emenda.sources.schemas import stream_files
+from emenda.streaming.requests import stream_actions, stream_live_overlay
 from tests.support.expected import check_result
-from tests.support.tables import Tables, assert_same_rows, at, rows_of
+from tests.support.tables import Tables, arrow_table, assert_same_rows, at, by_key, frame, rows_of
+
+LINKED_TABLES = ("employee_base", "employee_write", "department_sync", "department_write")
+ALL_ACTIONS = EMPLOYEE.actions() + EMPLOYEE.link_actions()
 
 
 @pytest.fixture
@@ -103,3 +108,44 @@ def test_a_delete_unlinks_each_visible_pair_once_among_null_repeated_and_hot_pai
     _, on_links = judge_graph(Dataset(spark, str(Tables.write(tmp_path, tables))))
     cascades = on_links.where("op = 'cascade'").select("seq", *ASSIGNMENT.keys, "outcome")
     assert sorted(cascades.collect()) == [(34, "a", "new", "deleted"), (34, "a", "stored", "deleted")]
+
+
+def test_a_batch_with_links_is_staged_once_and_its_targets_are_listed_once(spark, awkward, written):
+    data = Dataset(spark, str(awkward))
+    warehouse, log = data.trial_warehouse(*LINKED_TABLES), data.stream("action_requests")
+    stream_actions(warehouse, EMPLOYEE, log, [DEPARTMENT], actions=ALL_ACTIONS).awaitTermination()
+    assert sum("_verb" in rows.columns and "_state" not in rows.columns for rows in written) == 1
+    assert sum(rows.columns == DEPARTMENT.keys for rows in written) == 1
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_request_that_is_judged_again_keeps_its_target_among_null_repeated_and_hot_keys(spark, tmp_path):
+    tables = {
+        "employee_base": [{"employee_id": key} for key in ("a", "a", None)],
+        "departments": [{"department_id": key, "is_deleted": key == "opens"} for key in ("closes", "opens")],
+    }
+    warehouse = Dataset(spark, str(Tables.write(tmp_path, tables))).trial_warehouse(*LINKED_TABLES)
+    (tmp_path / "log").mkdir()
+
+    def move(seq, key, department):
+        return seq, "set_department", key, f'{{"departmentId": "{department}"}}'
+
+    def stream(*sent):
+        rows = [{"seq": seq, "ts": at(seq), "op": op, "employee_id": key, "body": body} for seq, op, key, body in sent]
+        pq.write_table(arrow_table(FILES["action_requests"], rows * 2), tmp_path / "log" / f"{sent[0][0]}.parquet")
+        log = stream_files(spark, str(tmp_path / "log"), FILES["action_requests"])
+        stream_actions(warehouse, EMPLOYEE, log, [DEPARTMENT], actions=ALL_ACTIONS).awaitTermination()
+
+    stream(*[move(seq, "a", "closes") for seq in range(10, 40)], move(40, "a", "opens"), move(41, "app-b", "closes"))
+    with warehouse.commit() as commit:
+        closed = {"department_id": "closes", "is_new": False, "is_deleted": True, "updated_at": at(42)}
+        commit.replace("department_write", frame(spark, DEPARTMENT.hot_columns, [closed]), DEPARTMENT.keys)
+    # This person is made up for the test.
+    person = '{"firstName": "Kim", "department": "Lab", "hireDate": "2020-01-01"}'
+    late = [move(1, "a", "closes"), move(2, "a", "opens"), (3, "create", "app-b", person)]
+    stream(*late, (50, "create", "app-c", person), move(51, None, "opens"), (52, "set_department", "a", None))
+
+    refused = by_key(warehouse.read("employee_refused_requests"), "seq", "outcome")
+    assert refused == {1: "not_found", 40: "not_found", 51: "invalid", 52: "invalid"}
+    linked = by_key(warehouse.read("employee_write"), "employee_id", "department_id")
+    assert linked == {"a": "closes", "app-b": "closes", "app-c": None}
